@@ -17,7 +17,7 @@ from spokehouse.functions.stations import (
     is_unavailable,
 )
 from spokehouse.models.hourly import station_deltas, station_hours
-from spokehouse.models.marts import RECENT_DAYS, station_names
+from spokehouse.models.marts import RECENT_DAYS, station_register
 from spokehouse.operators.sequences import runs
 from spokehouse.operators.skew import salted_join
 
@@ -101,7 +101,7 @@ def downtime_by_own_capacity(
             F.count_if(usable & (F.col("docks_available") <= 0)).alias("hours_full"),
         )
     )
-    names = station_names(snapshots).where("is_current_name").select(*STATION, "station_name")
+    names = station_register(snapshots).drop("capacity")
     downtime = percentage(F.col("hours_empty") + F.col("hours_full"), "hours_usable")
     return names.join(counts, STATION).withColumn("downtime_pct", downtime)
 

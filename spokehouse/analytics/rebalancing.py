@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.demand import EVENING_RUSH, MORNING_RUSH
@@ -103,12 +104,16 @@ def rebalancing_zones(stations: DataFrame, hop_m: int = 500) -> DataFrame:
     All stations in a cube whose diagonal is one hop are linked already, so the graph is built
     on such cells and stays small however crowded a place is.
     """
-    cell = F.struct("network_id", geo.grid_cell(hop_m / math.sqrt(3)).alias("at"))
-    placed = stations.withColumns(geo.cartesian(*POSITION)).withColumn("node", cell)
+    placed = (
+        stations.withColumns(geo.cartesian(*POSITION))
+        .withColumn("cube", geo.grid_cell(hop_m / math.sqrt(3)))
+        .withColumn("node", _cell_name(F.col("cube")[axis] for axis in geo.AXES))
+    )
     labels = connected_components(_linked_cells(placed, hop_m))
-    zoned = placed.join(materialize(labels, "zones"), "node", "left").select(
+    zoned = placed.join(labels, "node", "left").select(
         *STATION, "bikes_available", "capacity", F.coalesce("component", "node").alias("zone")
     )
+    zoned = materialize(zoned, "zones")
     totals = zoned.groupBy("zone").agg(
         F.min("station_id").alias("zone_id"),
         F.count("*").alias("zone_stations"),
@@ -119,20 +124,24 @@ def rebalancing_zones(stations: DataFrame, hop_m: int = 500) -> DataFrame:
     return salted_join(members, totals, ["zone"], spread=["station_id"]).drop("zone")
 
 
+def _cell_name(coordinates: Iterable[Column]) -> Column:
+    return F.concat_ws("/", "network_id", *coordinates)
+
+
 def _linked_cells(placed: DataFrame, hop_m: int) -> DataFrame:
     """The pairs of cells ``(a, b)`` that hold two stations within a hop of each other."""
-    cells = placed.groupBy("node").agg(
+    cells = placed.groupBy("network_id", "cube", "node").agg(
         geo.bounding_box().alias("box"), F.min(F.struct(*POSITION)).alias("sample")
     )
     # A hop spans less than two cells. Looking one way only finds each pair once.
-    steps = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    beside = [(F.col("a.at")[a] + F.col("step")[i]).alias(a) for i, a in enumerate(geo.AXES)]
+    steps = [f"array{step}" for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    beside = _cell_name(F.col("cube")[axis] + F.col("step")[i] for i, axis in enumerate(geo.AXES))
     sampled_m = geo.distance_m(*(f"{end}_sample.{name}" for end in "ab" for name in POSITION))
     close = materialize(
-        cells.toDF("a", "a_box", "a_sample")
-        .withColumn("step", F.explode(F.lit(steps)))
-        .withColumn("b", F.struct("a.network_id", F.struct(*beside).alias("at")))
-        .join(cells.toDF("b", "b_box", "b_sample"), "b")
+        cells.toDF("network_id", "cube", "a", "a_box", "a_sample")
+        .withColumn("step", F.explode(F.expr(f"array({', '.join(steps)})")))
+        .withColumn("b", beside)
+        .join(cells.select("node", "box", "sample").toDF("b", "b_box", "b_sample"), "b")
         .where(geo.box_distance_m(F.col("a_box"), F.col("b_box")) <= hop_m)
         .select("a", "b", (sampled_m <= hop_m).alias("is_proven")),
         "close-cells",

@@ -23,6 +23,8 @@ _ISO_8601 = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+# The form of nearly all weather times, which is worth a shortcut.
+_PLAIN_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
 def as_utc(moment: datetime | date) -> datetime:
@@ -87,6 +89,11 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * (DAY // SECOND))
 
 
+def hour_start(day: Column | str, hour: str) -> Column:
+    """The instant at which an hour of a UTC date starts."""
+    return F.timestamp_seconds((F.unix_date(day).cast("long") * 24 + F.col(hour)) * (HOUR // SECOND))
+
+
 def hour_of_day(ts: Column | str) -> Column:
     return F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int")
 
@@ -138,4 +145,5 @@ def parse_iso_timestamp(text: Column) -> Column:
     spelled = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7 $8")
     zero_filled = F.regexp_replace(spelled, r"(?<=[T:.])(?=[:. ])", "00")
     zoned = F.regexp_replace(zero_filled, " $", "Z")
-    return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
+    plain = F.when(text.rlike(_PLAIN_MINUTE), F.concat(text, F.lit(":00Z")))
+    return plain.when(text.rlike(_ISO_8601), zoned).try_cast("timestamp")

@@ -1,7 +1,4 @@
-"""From readings to station hours, and from station hours to estimated rides.
-
-The feeds report how many bikes stand at each station, not who rides where. Rides are inferred
-from how those counts change from one reported hour to the next.
+"""From readings to station hours.
 
 Readings shrink to one row per station and hour before anything is shuffled. From there on the
 calendar bounds the rows of a station, so a window per station is safe however often it reports.
@@ -16,13 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.numeric import percentage, safe_divide
-from spokehouse.functions.stations import (
-    NETWORK_HOUR,
-    STATION,
-    STATION_HOUR,
-    bikes_docked,
-    capacity,
-)
+from spokehouse.functions.stations import STATION, STATION_HOUR, bikes_docked, capacity
 
 
 def station_hours(snapshots: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -33,12 +24,9 @@ def station_hours(snapshots: DataFrame, since: datetime | None = None) -> DataFr
     """
     start = since and clock.next_boundary(since, clock.HOUR)
     recent = clock.rows_since(snapshots, "snapshot_ts_utc", start)
-    return _last_readings(recent, clock.truncate_to_hour("snapshot_ts_utc"))
-
-
-def _last_readings(snapshots: DataFrame, hour: Column) -> DataFrame:
+    hour = clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc")
     # One max_by per count, not one over a struct, keeps this a hash aggregation without a sort.
-    last = snapshots.groupBy(*STATION, hour.alias("date_hour_utc")).agg(
+    last = recent.groupBy(*STATION, hour).agg(
         F.max_by("bikes_available", "snapshot_ts_utc").alias("bikes_available"),
         F.max_by("docks_available", "snapshot_ts_utc").alias("docks_available"),
         F.max("snapshot_ts_utc").alias("last_snapshot_ts"),
@@ -78,43 +66,5 @@ def station_deltas(docked: DataFrame) -> DataFrame:
     return changes.withColumns({"arrivals": _rise(delta), "departures": _rise(-delta)})
 
 
-def network_flows(deltas: DataFrame) -> DataFrame:
-    """Sum the stations' ``delta`` into arrivals, departures and rides per network and hour.
-
-    A ride shows as a departure at one station and an arrival at another, and changes within an
-    hour can hide either, so the larger sum is the estimate. An hour in which no station has an
-    earlier hour to compare with has no row.
-    """
-    delta = F.col("delta")
-    arrivals, departures = F.sum(_rise(delta)).cast("int"), F.sum(_rise(-delta)).cast("int")
-    return (
-        deltas.where(delta.isNotNull())
-        .groupBy(*NETWORK_HOUR)
-        .agg(
-            arrivals.alias("arrivals"),
-            departures.alias("departures"),
-            F.greatest(arrivals, departures).alias("bikes_moved_estimate"),
-        )
-    )
-
-
 def _rise(change: Column) -> Column:
     return F.when(change < 0, 0).otherwise(change)
-
-
-def bikes_moved_hourly(docked: DataFrame) -> DataFrame:
-    """Estimated rides per network and hour, comparing only the station hours that are given."""
-    return network_flows(station_deltas(docked)).select(*NETWORK_HOUR, "bikes_moved_estimate")
-
-
-def hourly_flows(snapshots: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Arrivals, departures and rides from ``since`` on, exactly as a full rebuild has them.
-
-    Of the earlier history only each station's last reading matters. All of it is therefore
-    filed under the hour before ``since``, where it collapses ahead of the shuffle.
-    """
-    hour = clock.truncate_to_hour("snapshot_ts_utc")
-    if since is not None:
-        hour_before = clock.next_boundary(since, clock.HOUR) - clock.HOUR
-        hour = F.greatest(hour, clock.instant(hour_before))
-    return network_flows(station_deltas(_last_readings(snapshots, hour)))

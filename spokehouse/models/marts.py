@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.numeric import decimal_mean, decimal_sum, percentage, rounded_ratio
 from spokehouse.functions.stations import NETWORK_DAY, STATION, in_service
 from spokehouse.operators.latest import latest
+from spokehouse.session import materialize
 
 RECENT_DAYS = 30
 DAILY_HISTORY_DAYS = 90
@@ -112,53 +113,40 @@ def station_status_current(snapshots: DataFrame) -> DataFrame:
     return status_rows(latest(snapshots, STATION, "snapshot_ts_utc")).where(in_service())
 
 
-def station_names(snapshots: DataFrame) -> DataFrame:
-    """Every name a station has had, or one null, beside its latest known ``capacity``.
-
-    ``is_current_name`` marks the one used last.
-    """
+def station_register(snapshots: DataFrame) -> DataFrame:
+    """Each station's latest known ``station_name`` and ``capacity``; null if it never had one."""
     measured_at = F.when(F.col("capacity").isNotNull(), F.col("snapshot_ts_utc"))
-    names = snapshots.groupBy(*STATION, F.col("name").alias("station_name")).agg(
+    # With the name as part of the key, the pass over the readings needs no sort.
+    names = snapshots.groupBy(*STATION, "name").agg(
         F.max("snapshot_ts_utc").alias("used_at"),
         F.max(measured_at).alias("measured_at"),
         F.max_by("capacity", measured_at).alias("capacity"),
     )
-    station = Window.partitionBy(*STATION)
-    is_named = F.col("station_name").isNotNull()
-    current_name = F.max_by("station_name", F.when(is_named, F.col("used_at"))).over(station)
-    return names.select(
-        *STATION,
-        "station_name",
-        F.col("station_name").eqNullSafe(current_name).alias("is_current_name"),
-        F.max_by("capacity", "measured_at").over(station).alias("capacity"),
-    ).where(is_named | F.col("is_current_name"))
+    named_at = F.when(F.col("name").isNotNull(), F.col("used_at"))
+    return names.groupBy(*STATION).agg(
+        F.max_by("name", named_at).alias("station_name"),
+        F.max_by("capacity", "measured_at").alias("capacity"),
+    )
 
 
 def station_downtime(
-    docked: DataFrame,
-    snapshots: DataFrame,
-    as_of: datetime,
-    days: int = RECENT_DAYS,
-    every_name: bool = False,
+    docked: DataFrame, snapshots: DataFrame, as_of: datetime, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Each station's recent hours spent empty or full, judged by its latest known capacity.
 
     Hours with an unknown count have nothing docked and so count as empty. Stations whose
-    capacity is unknown or 0 are left out. A station comes under its current name, or with
-    ``every_name`` once under each name it has had.
+    capacity is unknown or 0 are left out.
     """
-    names = station_names(snapshots).where(F.col("capacity") != 0)
-    if not every_name:
-        names = names.where("is_current_name")
+    stations = station_register(snapshots).where(F.col("capacity") != 0)
     # Counting hours per fill level first leaves a few rows per station to join.
     recent = clock.rows_since(docked, "date_hour_utc", clock.first_hour(as_of, days))
     levels = recent.groupBy(*STATION, "bikes_docked").agg(F.count("*").alias("hours"))
 
-    def hours_at(level):
+    def hours_at(level: Column | int) -> Column:
         return F.sum(F.when(F.col("bikes_docked") == level, F.col("hours")).otherwise(0))
 
     return (
-        levels.join(names, STATION)
+        levels.join(stations, STATION)
         .groupBy(*STATION, "station_name", "capacity")
         .agg(
             F.sum("hours").alias("total_hours"),
@@ -171,16 +159,19 @@ def station_downtime(
 
 
 def station_problem_summary(
-    docked: DataFrame,
-    snapshots: DataFrame,
-    as_of: datetime,
-    days: int = RECENT_DAYS,
-    every_name: bool = True,
+    docked: DataFrame, snapshots: DataFrame, as_of: datetime, days: int = RECENT_DAYS
 ) -> DataFrame:
-    """The stations that recently stood empty or full, findable under any name they have had."""
-    downtime = station_downtime(docked, snapshots, as_of, days, every_name)
-    shares = {
+    """The stations that recently stood empty or full, once under each name they have had."""
+    # The names and the capacity both come from the whole history; this reads it once for both.
+    last_uses = snapshots.groupBy(*STATION, "name", "capacity").agg(
+        F.max("snapshot_ts_utc").alias("snapshot_ts_utc")
+    )
+    last_uses = materialize(last_uses, "station-names")
+    names = last_uses.select(*STATION, "name").dropna(subset="name").distinct()
+    problems = station_downtime(docked, last_uses, as_of, days).where(F.col("hours_problem") > 0)
+    shown = {
+        "station_name": F.col("name"),
         "empty_pct": percentage("hours_empty", "total_hours"),
         "full_pct": percentage("hours_full", "total_hours"),
     }
-    return downtime.where(F.col("hours_problem") > 0).drop("capacity").withColumns(shares)
+    return problems.join(names, STATION, "left").withColumns(shown).drop("name", "capacity")

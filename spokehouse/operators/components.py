@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +15,15 @@ from spokehouse.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the undirected edges ``(a, b)`` the id of its ``component``.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest.
-    That shrinks the graph by a constant factor whatever its shape, so even a chain needs only
-    a logarithmic number of passes. A component's id is one of its nodes.
+    In each pass every node merges into the lowest-hashing node that it is seen to be connected
+    to. That shrinks the graph by a constant factor whatever its shape, so even a chain needs
+    only a logarithmic number of passes. Nodes are text; if the names of linked ones sort close
+    together, one or two passes do it. A component's id is one of its nodes.
     """
     edges = materialize(edges, "edges")
     contractions = []
     while not edges.isEmpty():
-        merged = materialize(_lowest_neighbours(edges, seed=len(contractions)), "contraction")
+        merged = materialize(_lowest_reachable(edges, seed=len(contractions)), "contraction")
         contractions.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.toDF(end, "into"), end).withColumn(end, F.col("into"))
@@ -27,17 +32,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(ordered.distinct(), "edges")
 
-    labels = edges.toDF("node", "component")
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for merged in reversed(contractions):
         followed = merged.join(labels.toDF("into", "component"), "into", "left")
         labels = followed.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
-    return offers.groupBy("node").agg(F.min("low")["id"].alias("into"))
+def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the one to merge ``into``. Paths are followed within an Arrow batch."""
+
+    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends, nodes = pd.factorize(pd.concat([batch["a"], batch["b"]]))
+            ranks = np.empty(len(nodes), dtype=np.int64)
+            ranks[ends] = np.concatenate([batch["a_rank"], batch["b_rank"]])
+            order, parent = list(zip(ranks, nodes)), list(range(len(nodes)))
+
+            def root(node: int, parent: list[int] = parent) -> int:
+                while parent[node] != node:
+                    parent[node] = node = parent[parent[node]]
+                return node
+
+            for pair in ends.reshape(2, -1).T.tolist():
+                low, high = sorted(map(root, pair), key=order.__getitem__)
+                parent[high] = low
+            roots = [root(node) for node in range(len(nodes))]
+            yield pd.DataFrame({"node": nodes, "rank": ranks[roots], "into": nodes[roots]})
+
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    ranked = edges.repartitionByRange("a", "b").sortWithinPartitions("a").withColumns(ranks)
+    by_node = ranked.mapInPandas(offers, "node string, rank bigint, into string").groupBy("node")
+    return by_node.agg(F.min(F.struct("rank", "into"))["into"].alias("into"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """For each key, the row with the greatest ``time``. A key must not have one time twice.
+    """For each key, the row with the greatest ``time``. Rows that tie must be copies.
 
     This is an aggregation, so a hot key shrinks to a row per task before it is shuffled. Spark
     can only aggregate text by sorting its input; text such as a name seldom changes, so it

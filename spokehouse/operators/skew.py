@@ -1,8 +1,8 @@
-"""Joins on keys, such as the network, of which one may hold a large share of all rows.
+"""A join on keys, such as the network, of which one may hold a large share of all rows.
 
-Adaptive execution does not split a skewed join if one side is an aggregate on the join key, or
-if the next step relies on the join's partitioning. These joins do not depend on it. Spark
-still broadcasts the other side whenever its measured size allows.
+Adaptive execution splits a skewed join by itself, but not if one side is an aggregate on the
+join key, or if the next step relies on the join's partitioning. This join is for those cases.
+Spark still broadcasts the other side whenever its measured size allows.
 """
 
 from __future__ import annotations
@@ -23,17 +23,6 @@ def salted_join(
     ``other`` is copied only to the salts that a key's rows occupy, so a small key costs next to
     nothing. ``rows`` is read twice and should be cheap to read.
     """
-    salted = _with_salt(rows, spread)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))
     copies = salted.select(*on, "_salt").distinct().join(other, list(on))
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
-
-
-def drop_listed(rows: DataFrame, listed: DataFrame, spread: Sequence[str]) -> DataFrame:
-    """The ``rows`` that match no row of the much shorter table ``listed`` in all its columns."""
-    copies = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    kept = _with_salt(rows, spread).join(copies, [*listed.columns, "_salt"], "left_anti")
-    return kept.select(*rows.columns)
-
-
-def _with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(SALTS)).cast("int"))

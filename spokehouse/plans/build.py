@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
-from spokehouse.models import hourly, marts, staging
+from spokehouse.models import hourly, marts, rides, staging
 from spokehouse.plans import incremental
 from spokehouse.plans.ingest import STATION_FEED, IngestReport, ingest_polls
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import side_by_side
-from spokehouse.sources.raw import RawFolder
+from spokehouse.sources.raw import Sources
 from spokehouse.sources.table import Marks
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ MODELS = {
         hourly.bikes_docked_hourly, ["stg_station_snapshot"], lookback=incremental.DOCKED_LOOKBACK
     ),
     "bikes_moved_hourly": Model(
-        hourly.bikes_moved_hourly, ["bikes_docked_hourly"], lookback=incremental.MOVED_LOOKBACK
+        rides.bikes_moved_hourly, ["bikes_docked_hourly"], lookback=incremental.MOVED_LOOKBACK
     ),
     "station_status_current": Model(marts.station_status_current, ["stg_station_snapshot"]),
     "station_problem_summary": Model(
@@ -112,7 +112,7 @@ class Build:
     """The models of ``warehouse`` as of one time, from the raw tables in ``sources``."""
 
     warehouse: Warehouse
-    sources: RawFolder | Warehouse
+    sources: Sources
     as_of: datetime
     full_refresh: bool = False
 

@@ -14,20 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checks import count_failures
-from spokehouse.operators.skew import drop_listed
 from spokehouse.plans.build import MODELS, SOURCES, Build, layers, upstream
 from spokehouse.plans.quality import CHECKS
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize, side_by_side
-from spokehouse.sources.raw import RawFolder
+from spokehouse.sources.raw import Sources
 
 # For each tested source or model, its networks and whether they ``failed``.
 Verdicts = Mapping[str, DataFrame]
 
 
-def build_with_gates(
-    warehouse: Warehouse, sources: RawFolder | Warehouse, as_of: datetime
-) -> DataFrame:
+def build_with_gates(warehouse: Warehouse, sources: Sources, as_of: datetime) -> DataFrame:
     """Build and test all models; return each network's ``passed``, ``failed`` or ``skipped``.
 
     A model that fails its own test is stored, so that it can be inspected. A skipped network is
@@ -61,8 +58,9 @@ def _read_cleared(build: Build, verdicts: Verdicts, name: str, since: datetime |
     failed = [v.where("failed") for tested, v in verdicts.items() if tested not in already_applied]
     if not failed:
         return rows
-    time = next(column for column, kind in rows.dtypes if kind == "timestamp")
-    return drop_listed(rows, reduce(DataFrame.union, failed).select("network_id"), spread=[time])
+    # The verdicts are stored, so Spark knows their size: it broadcasts them while they are
+    # small, and beyond that splits the partition of a large network.
+    return rows.join(reduce(DataFrame.union, failed), "network_id", "left_anti")
 
 
 def _statuses(verdicts: Verdicts) -> DataFrame:

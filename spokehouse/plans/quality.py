@@ -21,8 +21,7 @@ from spokehouse.operators.checks import (
     station_capacity_valid,
     unique_combination,
 )
-from spokehouse.plans.warehouse import Warehouse
-from spokehouse.sources.raw import RawFolder
+from spokehouse.sources.raw import Sources
 
 CHECKS = {
     "station_snapshot": [
@@ -54,9 +53,7 @@ FRESHNESS = {
 }
 
 
-def tested_models(
-    sources: RawFolder | Warehouse, docked: DataFrame | None = None
-) -> dict[str, DataFrame]:
+def tested_models(sources: Sources, docked: DataFrame | None = None) -> dict[str, DataFrame]:
     """Everything that has tests. Pass the stored ``docked`` table to test that, not a new one."""
     stations, weather = sources.read("station_snapshot"), sources.read("weather_hourly")
     snapshots = staging.stage_snapshots(stations)
@@ -106,7 +103,7 @@ def _offenders(rows: DataFrame, time: str, checks: Mapping[str, Check]) -> DataF
     return found.select("check_name", "network_id", "station_id", ts, "bad_value")
 
 
-def source_freshness(sources: RawFolder | Warehouse, as_of: datetime) -> DataFrame:
+def source_freshness(sources: Sources, as_of: datetime) -> DataFrame:
     """Grade the age of each network's newest load in both raw tables.
 
     A network that only one table knows is graded in the other too, where it is in error.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, READING, STATION, STATION_HOUR
 from spokehouse.session import scratch_path
+from spokehouse.sources.files import Folder
+from spokehouse.sources.raw import RawFolder, Sources
 from spokehouse.sources.table import Layout, Table
 
 # Tables with rows per station are split by day. Those with rows per network or per poll are far
@@ -55,7 +57,7 @@ LAYOUTS = {
     # Streams, each of which has a warehouse folder of its own
     "readings": _READINGS,
     "set_aside": Layout(),
-    "station_hours": _STATION_HOURS,
+    "station_days": Layout([*STATION, "date"], "date"),
     "station_states": _READINGS,
     "station_heads": Layout(STATION),
     "load_slots": Layout(["network_id", "slot"], "slot", _WEEK),
@@ -82,11 +84,22 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
 
+    def tables(self) -> list[str]:
+        """The names of the tables that have been written."""
+        folders = Folder(self.spark, self.root).names("*/versions")
+        return [name for name in LAYOUTS if f"{name}/versions" in folders]
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
-        """Read a table the way ``RawFolder`` does, so that either can be a job's source."""
+        """The current rows of a table, optionally only from ``since`` on."""
         return self[name].read(since)
 
     def publish(self, name: str, rows: DataFrame, check_key: bool = False) -> DataFrame:
         """Replace a table whole and return it as it is served."""
         self[name].replace(rows, check_key=check_key)
         return self[name].serve()
+
+
+def open_sources(spark: SparkSession, path: str, file_format: str = "parquet") -> Sources:
+    """The raw tables at ``path``, which is either a warehouse or a folder of plain files."""
+    warehouse = Warehouse(spark, path)
+    return warehouse if warehouse.tables() else RawFolder(spark, path, file_format)

@@ -11,14 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.functions.clock import first_midnight
+from spokehouse.functions.clock import first_midnight, rows_since
 from spokehouse.functions.stations import STATION_HOUR
-from spokehouse.models import hourly, marts
+from spokehouse.models import hourly, marts, rides
 from spokehouse.operators.merge import OnSchemaChange
 from spokehouse.plans import build, gates, incremental
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import Warehouse, open_sources
 from spokehouse.queries.inputs import AS_OF, EARLIER_RUN, moved, raw, snapshots, weather
-from spokehouse.sources.raw import RawFolder
+from spokehouse.sources.raw import LoadedBefore
 
 # Computes a table's rows from the staged readings, from a time on or, given None, all of them.
 _Model = Callable[[DataFrame, datetime | None], DataFrame]
@@ -26,7 +26,8 @@ _Model = Callable[[DataFrame, datetime | None], DataFrame]
 
 def build_all_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild all nine models, and count the rows of each."""
-    full = build.Build(Warehouse.scratch(spark), RawFolder(spark, data_dir), as_of, full_refresh=True)
+    sources = open_sources(spark, data_dir)
+    full = build.Build(Warehouse.scratch(spark), sources, as_of, full_refresh=True)
     full.run()
     return full.row_counts()
 
@@ -35,15 +36,15 @@ def refresh_all_models(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Two scheduled runs of all models, then control totals of the three incremental tables."""
-    warehouse = Warehouse.scratch(spark)
-    build.Build(warehouse, RawFolder(spark, data_dir, loaded_before=earlier_run), earlier_run).run()
-    build.Build(warehouse, RawFolder(spark, data_dir), as_of).run()
+    warehouse, sources = Warehouse.scratch(spark), open_sources(spark, data_dir)
+    build.Build(warehouse, LoadedBefore(sources, earlier_run), earlier_run).run()
+    build.Build(warehouse, sources, as_of).run()
     return build.control_totals(warehouse)
 
 
 def build_with_test_gates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build all models but hold each network back after a failed test; report every status."""
-    return gates.build_with_gates(Warehouse.scratch(spark), RawFolder(spark, data_dir), as_of)
+    return gates.build_with_gates(Warehouse.scratch(spark), open_sources(spark, data_dir), as_of)
 
 
 def _replay(
@@ -74,17 +75,17 @@ def moved_hourly_incremental(
 ) -> DataFrame:
     """Hourly rides after an update that reads only 72 hours and so undercounts at their edge."""
 
-    def rides(readings: DataFrame, since: datetime | None) -> DataFrame:
-        return hourly.bikes_moved_hourly(hourly.bikes_docked_hourly(readings, since))
+    def estimates(readings: DataFrame, since: datetime | None) -> DataFrame:
+        return rides.estimates(rides.hourly_flows(rows_since(readings, "snapshot_ts_utc", since)))
 
-    return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", rides)
+    return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", estimates)
 
 
 def moved_hourly_incremental_exact(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
     """Hourly rides after a 72-hour update that also knows each station's last earlier hour."""
-    return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", hourly.hourly_flows)
+    return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", rides.hourly_flows)
 
 
 def daily_weather_rides_incremental(
@@ -94,8 +95,8 @@ def daily_weather_rides_incremental(
 
     def daily(run_time: datetime, readings: DataFrame, since: datetime | None) -> DataFrame:
         since = since or first_midnight(run_time, marts.DAILY_HISTORY_DAYS)
-        rides = hourly.hourly_flows(readings, since)
-        return marts.daily_weather_rides(rides, weather(spark, data_dir, since), run_time)
+        flows = rides.hourly_flows(readings, since)
+        return marts.daily_weather_rides(flows, weather(spark, data_dir, since), run_time)
 
     runs = partial(daily, earlier_run), partial(daily, as_of)
     stored = _replay(spark, data_dir, earlier_run, "daily_weather_rides", *runs)

@@ -6,8 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.models import hourly, staging
-from spokehouse.sources.raw import RawFolder
+from spokehouse.models import hourly, rides, staging
+from spokehouse.plans.warehouse import open_sources
+from spokehouse.sources.raw import LoadedBefore
 
 # The time that reports are made for, and that of the run before it in a replay of two runs.
 AS_OF = datetime(2026, 1, 19, 12, tzinfo=UTC)
@@ -15,19 +16,20 @@ EARLIER_RUN = datetime(2026, 1, 15, 10, 25, tzinfo=UTC)
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return RawFolder(spark, data_dir).read(name)
+    return open_sources(spark, data_dir).read(name)
 
 
 def snapshots(
     spark: SparkSession, data_dir: str, loaded_before: datetime | None = None
 ) -> DataFrame:
     """The staged readings; with ``loaded_before``, those that a run at that time had seen."""
-    folder = RawFolder(spark, data_dir, loaded_before=loaded_before)
-    return staging.stage_snapshots(folder.read("station_snapshot"))
+    sources = open_sources(spark, data_dir)
+    seen = LoadedBefore(sources, loaded_before) if loaded_before else sources
+    return staging.stage_snapshots(seen.read("station_snapshot"))
 
 
 def weather(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
-    return staging.stage_weather(RawFolder(spark, data_dir).read("weather_hourly", since))
+    return staging.stage_weather(open_sources(spark, data_dir).read("weather_hourly", since))
 
 
 def docked(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
@@ -35,4 +37,4 @@ def docked(spark: SparkSession, data_dir: str, since: datetime | None = None) ->
 
 
 def moved(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
-    return hourly.hourly_flows(snapshots(spark, data_dir), since)
+    return rides.hourly_flows(snapshots(spark, data_dir), since)

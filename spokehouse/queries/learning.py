@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.learning import demand, outage, repairs, usage
 from spokehouse.models import history, hourly
+from spokehouse.models.rides import bikes_moved_hourly, estimates
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
 from spokehouse.session import materialize, side_by_side
@@ -21,7 +22,7 @@ def hourly_demand_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """The last week's hourly rides beside their prediction; also stores the demand outlook."""
-    rides = materialize(hourly.bikes_moved_hourly(docked(spark, data_dir)), "rides")
+    rides = materialize(estimates(moved(spark, data_dir)), "rides")
     conditions, outlook = weather(spark, data_dir), Warehouse.scratch(spark)["demand_outlook"]
     backtest, _ = side_by_side(
         spark,
@@ -58,5 +59,5 @@ def predictive_maintenance_schedule(
     readings, conditions = snapshots(spark, data_dir), weather(spark, data_dir)
     hours = materialize(hourly.station_hours(readings), "station-hours")
     risks = repairs.repair_risk(hours, conditions, as_of)
-    positions, rides = history.latest_station_attributes(readings), hourly.bikes_moved_hourly(hours)
+    positions, rides = history.latest_station_attributes(readings), bikes_moved_hourly(hours)
     return repairs.schedule_visits(risks, positions, rides, conditions, as_of, min_risk)

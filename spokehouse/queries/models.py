@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.clock import first_hour, first_midnight
-from spokehouse.models import hourly, marts
+from spokehouse.models import hourly, marts, rides
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
 
@@ -32,8 +32,8 @@ def bikes_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per network and hour, estimated from the changes in docked bikes."""
-    rides = hourly.bikes_moved_hourly(docked(spark, data_dir))
-    return Warehouse.scratch(spark).publish("bikes_moved_hourly", rides)
+    estimates = rides.estimates(moved(spark, data_dir))
+    return Warehouse.scratch(spark).publish("bikes_moved_hourly", estimates)
 
 
 def station_hourly_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def rides_by_day_of_week(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last 90 days' rides beside each day's rain, wind, temperature and humidity."""
-    rides = moved(spark, data_dir, first_midnight(as_of, marts.DAILY_HISTORY_DAYS))
-    daily = marts.daily_weather_rides(rides, weather(spark, data_dir), as_of)
+    recent = moved(spark, data_dir, first_midnight(as_of, marts.DAILY_HISTORY_DAYS))
+    daily = marts.daily_weather_rides(recent, weather(spark, data_dir), as_of)
     return Warehouse.scratch(spark).publish("daily_weather_rides", daily)
 
 

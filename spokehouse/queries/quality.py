@@ -9,26 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.analytics import feeds
 from spokehouse.plans import quality
 from spokehouse.plans.incremental import DOCKED_LOOKBACK
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import Warehouse, open_sources
 from spokehouse.queries.inputs import AS_OF, raw, snapshots
-from spokehouse.sources.raw import RawFolder
 
 
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen declared data tests, each with its number of failures."""
-    report = quality.run_checks(quality.tested_models(RawFolder(spark, data_dir)))
+    report = quality.run_checks(quality.tested_models(open_sources(spark, data_dir)))
     return Warehouse.scratch(spark).publish("test_report", report)
 
 
 def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The very rows that fail the data tests, so that they can be traced."""
-    rows = quality.failed_check_rows(quality.tested_models(RawFolder(spark, data_dir)))
+    rows = quality.failed_check_rows(quality.tested_models(open_sources(spark, data_dir)))
     return Warehouse.scratch(spark).publish("failed_check_rows", rows)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How stale each network's station and weather data is, against the declared limits."""
-    report = quality.source_freshness(RawFolder(spark, data_dir), as_of)
+    report = quality.source_freshness(open_sources(spark, data_dir), as_of)
     return Warehouse.scratch(spark).publish("freshness_report", report)
 
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress to about five bytes each, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,6 +40,9 @@ def build_session(
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine."""
     sized = {
+        "spark.driver.memory": "6g",
+        # Batch jobs want throughput from the collector, not short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Listing a local disk directly is faster than starting a job to do it.

@@ -16,8 +16,10 @@ class Folder:
         self._fs = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        """The paths below this folder that match a glob pattern, in sorted order."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,25 +12,42 @@ from spokehouse.functions.clock import instant, rows_since
 from spokehouse.sources.schemas import RAW_SCHEMAS, RAW_TIME_COLUMNS
 
 
+class Sources(Protocol):
+    """Where a job finds the raw tables: a ``RawFolder``, or the ``Warehouse`` they landed in."""
+
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        """One raw table, optionally only from ``since`` on."""
+
+
+@dataclass(frozen=True)
+class LoadedBefore:
+    """Sources with the station table as it stood at an earlier ``time``, to replay a past run."""
+
+    sources: Sources
+    time: datetime
+
+    def read(self, name: str, since: datetime | None = None) -> DataFrame:
+        rows = self.sources.read(name, since)
+        if name != "station_snapshot":
+            return rows
+        return rows.where(rows["loaded_at_utc"] < instant(self.time))
+
+
 @dataclass(frozen=True)
 class RawFolder:
     """Holds each raw table as ``<name>.<file_format>``, either one file or a folder of files.
 
     ``file_format`` is any of Spark's file formats that names its columns: ``parquet``, ``orc``
-    or ``json`` (one object per line). With ``loaded_before``, the station table is read as it
-    stood at that time, which lets a past run be replayed.
+    or ``json`` (one object per line).
     """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
-    loaded_before: datetime | None = None
 
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """One raw table under its declared schema, optionally only from ``since`` on."""
         rows = self._configure(self.spark.read, name).load(f"{self.path}/{self._entry(name)}")
-        if self.loaded_before and name == "station_snapshot":
-            rows = rows.where(rows["loaded_at_utc"] < instant(self.loaded_before))
         return rows_since(rows, RAW_TIME_COLUMNS[name], since)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -39,6 +57,12 @@ class RawFolder:
         pattern = f"{self.path}/{{{self._entry(name)}}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).load(pattern)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Deliver more rows to a raw table that is a folder of files."""
+        path = f"{self.path}/{self._entry(name)}"
+        to_the_microsecond = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+        rows.write.save(path, self.file_format, "append", timestampFormat=to_the_microsecond)
+
     def _entry(self, name: str) -> str:
         return f"{name}.{self.file_format}"
 

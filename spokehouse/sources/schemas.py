@@ -17,6 +17,9 @@ RAW_SCHEMAS = {
     "station_batches": f"batch_id bigint, {_READING}, received_at timestamp",
 }
 
+# The list of networks to poll.
+NETWORK_LIST = "network_id string, stations_url string, latitude double, longitude double"
+
 # The column that places each raw table's rows in time.
 RAW_TIME_COLUMNS = {
     "station_snapshot": "snapshot_ts_utc",

@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all-or-nothing.
+"""Publishing Parquet tables so that a write is all-or-nothing.
 
 Overwriting plain Parquet deletes before it writes, so a job that dies, or a reader that comes
 at the wrong moment, finds half a table. Here Spark writes every change to a new folder, and
@@ -29,11 +29,13 @@ from spokehouse.operators.merge import require_unique, upsert
 from spokehouse.session import cached
 from spokehouse.sources.files import Folder
 
-NULL_PARTITION = "none"
+# Spark's name for the partition of null values. It also holds a table that is not split.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PART = "_part"
 _A_MONDAY = date(1970, 1, 5)
 
 Marks = Mapping[str, str]
+Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,9 @@ class _Version:
     writes: list[_Write] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
 
+    def partitions(self) -> set[str]:
+        return {label for write in self.writes for label in write.partitions}
+
 
 class MissingTableError(LookupError):
     """The table has not been written yet."""
@@ -82,7 +87,7 @@ class Table:
     with the rows. A job that restarts reads them to learn what it has already done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
         self.layout = layout
@@ -98,24 +103,24 @@ class Table:
     def mark(self, name: str) -> str | None:
         return self._current().marks.get(name)
 
-    def partitions(self) -> set[str]:
-        return {label for write in self._current().writes for label in write.partitions}
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self._label(rows)).distinct().collect()}
+        labels = rows.select(self._label(rows).alias(_PART)).distinct()
+        names = labels.select(F.col(_PART).cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The current rows; with ``since``, those from then on, without opening older files."""
+        version = self._current()
         if since is None:
-            return self._scan(self._current(), lambda label: True)
+            return self._scan(version, version.partitions())
         day = clock.as_utc(since).date()
         first = str(day - timedelta((day - _A_MONDAY).days % self.layout.days))
-        rows = self._scan(self._current(), lambda label: label >= first)
+        rows = self._scan(version, {label for label in version.partitions() if label >= first})
         return rows.where(self._time(rows) >= clock.instant(since))
 
     def read_partitions(self, labels: Collection[str]) -> DataFrame:
-        return self._scan(self._current(), lambda label: label in labels)
+        return self._scan(self._current(), labels)
 
     def serve(self) -> DataFrame:
         """The current rows in the order that readers expect, nulls last."""
@@ -127,33 +132,43 @@ class Table:
 
     def newest(self) -> datetime | None:
         """The latest time in the table, found in its last partition; ``None`` if it is empty."""
-        labels = self.partitions() - {NULL_PARTITION}
+        labels = self._current().partitions() - {NULL_PARTITION}
         if not labels:
             return None
         rows = self.read_partitions({max(labels)})
         return clock.fetch_time(rows, F.max(self._time(rows)))
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that the table no longer uses, for a retention job to expire.
+
+        A write that is still running shows up too, so ask while the table has no writer.
+        """
+        current = {
+            f"{write.folder}/{_PART}={label}"
+            for write in self._current().writes
+            for label in write.partitions
+        }
+        present = Folder(self.spark, self.path).names(f"data/*/{_PART}=*")
+        return [f"{self.path}/{name}" for name in present if name not in current]
+
     def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> None:
         """Make ``rows`` the whole table. With ``check_key``, a repeated key stops the commit."""
         base = self._current()
         write = self._write(rows)
         if check_key:
             written = _Version(base.number + 1, write.columns, [write])
-            require_unique(self._scan(written, lambda label: True), self.layout.key)
-        self._commit(base, write, lambda label: False, marks)
+            require_unique(self._scan(written, write.partitions), self.layout.key)
+        self._commit(base, write, base.partitions(), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._commit(self._current(), self._write(rows), lambda label: True, marks)
+        self._commit(self._current(), self._write(rows), (), marks)
 
     def replace_partitions(self, labels: Collection[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of the named partitions, even where that empties one."""
-        self._commit(self._current(), self._write(rows), lambda label: label not in labels, None)
+        self._commit(self._current(), self._write(rows), labels, None)
 
     def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = upsert,
-        marks: Marks | None = None,
+        self, batch: DataFrame, combine: Combine = upsert, marks: Marks | None = None
     ) -> set[str]:
         """Merge ``batch`` in, creating the table if needed; return the partitions it touched.
 
@@ -162,14 +177,13 @@ class Table:
         """
         base, key = self._current(), self.layout.key
         if not base.number:
-            write = self._write(combine(batch.limit(0), batch, key))
+            write = self._write(combine(self._no_rows(dict(batch.dtypes)), batch, key))
             touched = set(write.partitions)
         else:
             with cached(batch):
                 touched = self.partitions_of(batch)
-                stored = self._scan(base, lambda label: label in touched)
-                write = self._write(combine(stored, batch, key))
-        self._commit(base, write, lambda label: label not in touched, marks)
+                write = self._write(combine(self._scan(base, touched), batch, key))
+        self._commit(base, write, touched, marks)
         return touched
 
     def _time(self, rows: DataFrame) -> Column:
@@ -179,41 +193,39 @@ class Table:
     def _label(self, rows: DataFrame) -> Column:
         name = self.layout.partition_by
         if name is None:
-            return F.lit(NULL_PARTITION)
-        value = F.col(name)
-        if dict(rows.dtypes)[name] in ("timestamp", "date"):
-            day = clock.utc_date(self._time(rows))
-            into_period = F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.layout.days))
-            value = F.date_sub(day, into_period)
-        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+            return F.lit(None).cast("date")
+        if dict(rows.dtypes)[name] not in ("timestamp", "date"):
+            return F.col(name)
+        day = clock.utc_date(self._time(rows))
+        return F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.layout.days)))
 
     def _write(self, rows: DataFrame) -> _Write:
         folder = f"data/{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, self._label(rows))
-        if self.layout.partition_by:
-            # Unlike repartition, this spreads a large partition over as many tasks as it needs.
-            labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        # Unlike repartition, this spreads a large partition over as many tasks as it needs, and
+        # it gathers a small one into a single file.
+        split_by = [_PART] if self.layout.partition_by else []
+        balanced = rows.withColumn(_PART, self._label(rows)).hint("rebalance", *split_by)
+        balanced.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PART}=*")
         return _Write(folder, dict(rows.dtypes), [name.partition("=")[2] for name in names])
 
-    def _scan(self, version: _Version, wanted: Callable[[str], bool]) -> DataFrame:
+    def _scan(self, version: _Version, labels: Collection[str]) -> DataFrame:
         if not version.number:
             raise MissingTableError(f"No table at {self.path}")
-        paths_by_schema = {_ddl(version.columns): []}
+        paths_by_schema = {}
         for write in version.writes:
-            paths_by_schema.setdefault(_ddl(write.columns), []).extend(
-                f"{self.path}/{write.folder}/{_PART}={label}"
-                for label in filter(wanted, write.partitions)
-            )
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
+            for label in sorted(set(write.partitions).intersection(labels)):
+                path = f"{self.path}/{write.folder}/{_PART}={label}"
+                paths_by_schema.setdefault(schema, []).append(path)
         frames = [
             _conform(self.spark.read.schema(schema).parquet(*paths), version.columns)
             for schema, paths in paths_by_schema.items()
-            if paths
         ]
-        if not frames:
-            return _conform(self.spark.range(1).limit(0).drop("id"), version.columns)
-        return reduce(DataFrame.union, frames)
+        return reduce(DataFrame.union, frames) if frames else self._no_rows(version.columns)
+
+    def _no_rows(self, columns: Mapping[str, str]) -> DataFrame:
+        return _conform(self.spark.range(1).limit(0).drop("id"), columns)
 
     def _current(self) -> _Version:
         name = self._versions.last_name("*.json")
@@ -223,14 +235,14 @@ class Table:
         return _Version(**{**stored, "writes": [_Write(**write) for write in stored["writes"]]})
 
     def _commit(
-        self, base: _Version, new: _Write, stays: Callable[[str], bool], marks: Marks | None
+        self, base: _Version, new: _Write, replaced: Collection[str], marks: Marks | None
     ) -> None:
         # Forgetting dropped columns keeps their old values from returning with the name.
         remains = [
             _Write(
                 old.folder,
                 {name: kind for name, kind in old.columns.items() if name in new.columns},
-                list(filter(stays, old.partitions)),
+                [label for label in old.partitions if label not in replaced],
             )
             for old in base.writes
         ]
@@ -242,10 +254,6 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
 
 
-def _ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
-
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Give rows from before a schema change today's columns, with nulls in those they lack."""
     if rows.dtypes == list(columns.items()):

@@ -4,43 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.stations import NETWORK_HOUR, READING, STATION_HOUR
-from spokehouse.models.hourly import network_flows, station_hours
+from spokehouse.models.hourly import station_hours
+from spokehouse.models.rides import combine_days, network_flows, station_days
 from spokehouse.models.staging import stage_snapshots, stage_weather
+from spokehouse.operators.latest import latest
 from spokehouse.operators.merge import last_write_wins
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import side_by_side
 from spokehouse.streaming.runner import Stream, is_late
 from spokehouse.streaming.timeline import Timeline
 
-_COUNTS = [*READING, "bikes_available", "docks_available"]
-_HOUR_VALUES = ["bikes_docked", "capacity", "last_snapshot_ts"]
+_COUNTS = [*READING, "bikes_available", "capacity"]
 _SHOWN_WEATHER = ["temp_c", "precip_mm", "wind_mps"]
 
 
-def _hours(snapshots: DataFrame) -> DataFrame:
-    return station_hours(snapshots).select(*STATION_HOUR, *_HOUR_VALUES)
-
-
-def _from_latest_reading() -> list[Column]:
-    return [F.max_by(name, "last_snapshot_ts").alias(name) for name in _HOUR_VALUES]
-
-
 def docked_hourly(stream: Stream) -> None:
     """Keep ``bikes_docked_hourly`` current, and set readings that come too late aside."""
     table = stream.warehouse["bikes_docked_hourly"]
     late = is_late("loaded_at_utc")
 
     def keep_latest(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-        return stored.unionByName(fresh).groupBy(*key).agg(*_from_latest_reading())
+        return latest(stored.unionByName(fresh), key, "last_snapshot_ts")
 
     def step(raw: DataFrame, batch_id: int) -> None:
+        hours = station_hours(stage_snapshots(raw.where(~late)))
+        fresh = hours.select(*STATION_HOUR, "bikes_docked", "capacity", "last_snapshot_ts")
         side_by_side(
             raw.sparkSession,
-            lambda: table.merge(_hours(stage_snapshots(raw.where(~late))), keep_latest),
+            lambda: table.merge(fresh, keep_latest),
             lambda: stream.set_aside(raw.where(late), batch_id),
         )
 
@@ -58,17 +53,11 @@ def _update_rides(warehouse: Warehouse, snapshots: DataFrame) -> set[str]:
     """Take in new readings, and return the partitions of the ride table that were rewritten.
 
     A reading changes its own hour and the station's next reported one. The days of both are
-    summed again from the stored station hours.
+    summed again from the stored station days.
     """
-    timeline = Timeline(
-        warehouse["station_hours"],
-        warehouse["station_heads"],
-        "bikes_docked",
-        _from_latest_reading(),
-    )
-    hours = timeline.log.read_partitions(timeline.insert(_hours(snapshots)))
-    deltas = hours.withColumn("delta", F.col("bikes_docked") - F.col("previous_bikes_docked"))
-    return warehouse["bikes_moved_hourly"].merge(network_flows(deltas))
+    days = Timeline(warehouse["station_days"], warehouse["station_heads"], "closing", combine_days)
+    touched = days.insert(station_days(snapshots))
+    return warehouse["bikes_moved_hourly"].merge(network_flows(days.log.read_partitions(touched)))
 
 
 def rides_with_weather(stream: Stream) -> None:

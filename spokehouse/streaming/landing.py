@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +30,7 @@ def ingest_polls(stream: Stream, feed: Feed) -> None:
             table.merge(feed.writes(parsed), combine)
             feed.record_rejections(stream.warehouse, parsed)
 
-    stream.run(stream.read(f"{feed.name}_polls"), step)
+    stream.run(stream.read(feed.polls), step)
 
 
 def upsert_readings(stream: Stream) -> None:
@@ -67,7 +67,7 @@ def _lacks_key() -> Column:
     return F.col("station_id").isNull() | F.col("snapshot_ts_utc").isNull()
 
 
-def _run_screened(stream: Stream, reason: Column, land) -> None:
+def _run_screened(stream: Stream, reason: Column, land: Callable[[DataFrame], None]) -> None:
     """Set aside the delivered readings that have a ``reason``, and ``land`` the others."""
 
     def step(rows: DataFrame, batch_id: int) -> None:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.stations import READING, STATION, alert_colour, availability, in_service
 from spokehouse.models.marts import status_rows
 from spokehouse.models.staging import stage_snapshots
+from spokehouse.operators.latest import latest
 from spokehouse.operators.merge import upsert
 from spokehouse.plans.quality import FRESHNESS
-from spokehouse.session import cached
+from spokehouse.session import side_by_side
 from spokehouse.sources.table import NULL_PARTITION
 from spokehouse.streaming.runner import Stream, is_late
 from spokehouse.streaming.timeline import Timeline
@@ -35,11 +37,10 @@ def station_status(stream: Stream) -> None:
         return upsert(board, updates, key).where(in_service())
 
     def step(updates: DataFrame, batch_id: int) -> None:
-        # The state moves on as the batch is read, so it must be read exactly once.
-        with cached(updates):
-            stream.warehouse["status_board"].merge(updates, apply)
+        coloured = status_rows(updates).withColumn("alert", alert_colour())
+        stream.warehouse["status_board"].merge(coloured.drop("latitude", "longitude"), apply)
 
-    stream.run(status_rows(stations).withColumn("alert", alert_colour()), step, mode="update")
+    stream.run(stations, step, mode="update")
 
 
 def status_changes(stream: Stream) -> None:
@@ -47,21 +48,29 @@ def status_changes(stream: Stream) -> None:
 
     A late reading can add an event, move one or show that one never happened.
     """
-    warehouse = stream.warehouse
-    redelivered = [F.max_by(name, "is_new").alias(name) for name in ("state", "free_bikes")]
-    timeline = Timeline(warehouse["station_states"], warehouse["station_heads"], "state", redelivered)
-    before = F.coalesce("previous_state", F.lit("ok"))
+    warehouse, day = stream.warehouse, [*STATION, "date"]
+    history, date = warehouse["station_states"], clock.utc_date("snapshot_ts_utc").alias("date")
+    closing = partial(latest, key=day, time="snapshot_ts_utc")
+    closings = Timeline(warehouse["station_days"], warehouse["station_heads"], "state", closing)
+    within_day = Window.partitionBy(*day).orderBy("snapshot_ts_utc")
+    before = F.coalesce(F.lag("state").over(within_day), "previous_state", F.lit("ok"))
 
     def step(states: DataFrame, batch_id: int) -> None:
-        days = timeline.insert(states)
-        turns = timeline.log.read_partitions(days).where(F.col("state") != before)
-        events = turns.select(
+        days, _ = side_by_side(
+            states.sparkSession,
+            lambda: closings.insert(closing(states.select(*READING, date, "state"))),
+            lambda: history.merge(states),
+        )
+        openings = closings.log.read_partitions(days).select(*day, "previous_state")
+        readings = history.read_partitions(days).select("*", date).join(openings, day)
+        turns = readings.select(
             *STATION,
             F.col("snapshot_ts_utc").alias("changed_at"),
             before.alias("from_state"),
             F.col("state").alias("to_state"),
             "free_bikes",
         )
+        events = turns.where(F.col("from_state") != F.col("to_state"))
         warehouse["status_changes"].replace_partitions(days, events)
 
     in_time = stream.read("station_snapshot").where(~is_late("loaded_at_utc"))
@@ -77,12 +86,16 @@ def feed_silence(stream: Stream, until: datetime | None = None) -> None:
     the time of each micro-batch. Loads after ``until`` are ignored.
     """
     warehouse, limits = stream.warehouse, FRESHNESS["station_snapshot"]
+
     # No silence fits inside a slot of its minimum length, so a slot's two ends are enough.
-    ends = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
+    def ends(loads: DataFrame) -> DataFrame:
+        first, last = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+        return loads.groupBy("network_id", "slot").agg(first, last)
+
     timeline = Timeline(warehouse["load_slots"], warehouse["network_heads"], "last_load", ends)
 
     def step(loads: DataFrame, batch_id: int) -> None:
-        weeks = timeline.insert(loads.groupBy("network_id", "slot").agg(*ends))
+        weeks = timeline.insert(ends(loads))
         ended = timeline.log.read_partitions(weeks).select(
             "network_id",
             F.col("previous_last_load").alias("silent_from"),

@@ -2,92 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokehouse.functions import clock
-from spokehouse.operators.latest import latest
-from spokehouse.operators.sequences import with_previous
+from spokehouse.functions.clock import as_utc
 from spokehouse.session import cached
 from spokehouse.sources.table import Table
 
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class Timeline:
     """Stored time series in which every row also holds its predecessor's ``value``.
 
-    ``log`` has the rows, with the added column ``previous_<value>``; ``heads`` has the last row
-    of each series. What came before a new row can then be read from the stored row after it or
-    from the head, so an insert never reads further back than its own oldest row, however long a
-    series was silent.
+    A row sums up one period of a series, such as a station's day, so the calendar bounds the
+    length of a series. ``combine`` merges the rows that stand for the same period, and must give
+    the same result however often and in whatever order it sees them. The value is never null.
 
-    ``resolve`` are the aggregates that decide between a stored and a new row for the same time;
-    they may use the column ``is_new``. The value is never null.
+    ``log`` has the rows, with the added column ``previous_<value>``; ``heads`` has the last
+    value of each series. What came before a new row can then be read from the stored row after
+    it or from the head, so an insert never reads further back than its own oldest row, however
+    long a series was silent.
     """
 
     log: Table
     heads: Table
     value: str
-    resolve: Sequence[Column]
+    combine: Callable[[DataFrame], DataFrame]
 
     @property
     def series(self) -> list[str]:
         return list(self.heads.layout.key)
 
     @property
-    def time(self) -> str:
+    def period(self) -> str:
         return self.log.layout.partition_by
 
+    @property
+    def previous(self) -> str:
+        return f"previous_{self.value}"
+
     def insert(self, rows: DataFrame) -> set[str]:
         """Merge in rows with distinct keys; return the partitions of them and their successors.
 
         Inserting the same rows again returns the same partitions, so that whatever is derived
         from them is brought up to date on a replay too.
         """
-        if self.log.exists():
-            with cached(rows):
-                touched = self.log.merge(self._relinked(rows))
-        else:
-            touched = self.log.merge(with_previous(rows, self.series, self.time, [self.value]))
-        recent = self.log.read_partitions(touched).select(*self.series, self.time, self.value)
-        self.heads.merge(latest(recent, self.series, self.time), self._later_head)
+        with cached(rows):
+            if self.log.exists():
+                linked = self._among_stored(rows)
+            else:
+                linked = rows.withColumn(self.previous, F.lag(self.value).over(self._in_order()))
+            with cached(linked):
+                touched = self.log.merge(linked)
+                self.heads.merge(linked.select(*self.series, self.period, self.value), self._later)
         return touched
 
-    def _later_head(self, stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-        both = _flagged(stored, False).unionByName(_flagged(fresh, True))
-        last = F.max(F.struct(self.time, "is_new", self.value)).alias("last")
-        return both.groupBy(*key).agg(last).select(*key, "last.*").drop("is_new")
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self.series).orderBy(self.period)
 
-    def _relinked(self, rows: DataFrame) -> DataFrame:
+    def _later(self, stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+        both = stored.withColumn("rank", F.lit(0)).union(fresh.withColumn("rank", F.lit(1)))
+        last = F.max(F.struct(self.period, "rank", self.value)).alias("last")
+        return both.groupBy(*key).agg(last).select(*key, "last.*").drop("rank")
+
+    def _among_stored(self, rows: DataFrame) -> DataFrame:
         """The new rows and the stored rows that directly follow one, with their predecessors."""
-        series, time, previous = self.series, self.time, f"previous_{self.value}"
-        ahead = self.log.read(since=clock.fetch_time(rows, F.min(time)) or _END_OF_TIME)
-        if self.heads.exists():
-            ends = self.heads.read().withColumnRenamed(self.value, previous)
-            ends = ends.withColumn(time, clock.instant(_END_OF_TIME))
-            ahead = ahead.unionByName(ends, allowMissingColumns=True)
-        starts = rows.groupBy(*series).agg(F.min(time).alias("_start"))
-        ahead = ahead.join(starts, series).where(F.col(time) >= F.col("_start"))
-
-        # A stand-in for the last row before each series' first new one.
-        openers = ahead.groupBy(*series).agg(
-            clock.shift(F.min("_start"), -clock.MICROSECOND).alias(time),
-            F.min_by(previous, time).alias(self.value),
+        key, in_order = [*self.series, self.period], self._in_order()
+        first = min(self.log.partitions_of(rows), default=str(date.max))
+        stored = self.log.read(since=as_utc(date.fromisoformat(first)))
+
+        # What precedes the rows read: the first of them knows, and failing that the head does.
+        known = stored.groupBy(*self.series).agg(F.min_by(self.previous, self.period).alias("was"))
+        heads = self.heads.read() if self.heads.exists() else stored.limit(0)
+        silent = heads.join(known, self.series, "left_anti").select(*self.series, self.value)
+        openings = known.union(silent)
+
+        is_new = F.col("is_new").isNotNull()
+        return (
+            self.combine(stored.drop(self.previous).unionByName(rows))
+            .join(rows.select(*key, F.lit(True).alias("is_new")), key, "left")
+            .join(openings, self.series, "left")
+            .withColumn(self.previous, F.coalesce(F.lag(self.value).over(in_order), "was"))
+            .withColumn("is_affected", is_new | F.lag(is_new).over(in_order))
+            .where("is_affected")
+            .select(*rows.columns, self.previous)
         )
-        stored = ahead.where(F.col(self.value).isNotNull()).select(*rows.columns)
-        known = _flagged(stored.unionByName(openers, allowMissingColumns=True), False)
-        merged = known.unionByName(_flagged(rows, True)).groupBy(*series, time)
-        merged = merged.agg(*self.resolve, F.max("is_new").alias("is_new"))
-        linked = with_previous(merged, series, time, [self.value, "is_new"])
-        affected = linked.where(F.col("is_new") | F.col("previous_is_new"))
-        return affected.select(*rows.columns, previous)
-
-
-def _flagged(rows: DataFrame, is_new: bool) -> DataFrame:
-    return rows.withColumn("is_new", F.lit(is_new))
