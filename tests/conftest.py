@@ -1,29 +1,68 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import local_session
+from tests import awkward
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "4g"}
-    session = local_session(4, settings)
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        # On data this small, the optimising compiler costs more time than it saves.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(4, {**settings, "spark.sql.shuffle.partitions": "2"})
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the data sets of each size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_sets(tmp_path_factory) -> dict[str, str]:
+    """Folders of raw tables: the sample data in two sizes, a hostile set and an empty one."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sf0.001": str(root / "sf0.001"),
+        "sf0.01": str(root / "sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def case_pool():
+    with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, case_pool) -> Callable[[Callable[..., None]], None]:
+    """Call a check with the parameters of every selected case of this test, and await this one.
+
+    Small Spark jobs spend most of their time in planning, so running several at once is much
+    faster than one after the other.
+    """
+    pool, futures = case_pool
+
+    def run(check: Callable[..., None]) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in futures:
+                futures[case.nodeid] = pool.submit(check, **case.callspec.params)
+        futures[request.node.nodeid].result()
+
+    return run
