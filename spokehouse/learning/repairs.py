@@ -31,7 +31,7 @@ _FAULT_HOURS = 3
 _FROZEN_HOURS = 18
 
 
-def station_days(hours: DataFrame) -> DataFrame:
+def daily_faults(hours: DataFrame) -> DataFrame:
     """Each station day's ``fault``, null if it had none, and its ``swing`` in docked bikes."""
     bikes, capacity = F.col("bikes_available"), F.col("capacity")
     past_week = Window.partitionBy(*STATION).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
@@ -67,7 +67,7 @@ def repair_risk(hours: DataFrame, weather: DataFrame, as_of: datetime) -> DataFr
         F.avg((F.col("precip_mm") > 0).cast("int")).alias("wet"),
         F.avg((F.col("temp_c") < 0).cast("int")).alias("frost"),
     )
-    days = station_days(hours).where(F.col("date") < today).join(exposure, NETWORK_DAY, "left")
+    days = daily_faults(hours).where(F.col("date") < today).join(exposure, NETWORK_DAY, "left")
 
     by_day = Window.partitionBy(*STATION).orderBy("day_number")
     faulty = F.col("fault").isNotNull()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.demand import MORNING_RUSH
 from spokehouse.functions import clock
+from spokehouse.functions.numeric import decimal_sum
 from spokehouse.functions.stations import STATION, in_service
 from spokehouse.session import materialize, side_by_side
 
@@ -27,13 +28,14 @@ def weekday_profiles(docked: DataFrame) -> DataFrame:
         docked.where(in_service() & ~clock.is_weekend(clock.utc_date("date_hour_utc")))
         .groupBy(*STATION, clock.hour_of_day("date_hour_utc").alias("hour_of_day"))
         .agg(
-            F.avg(F.col("bikes_docked") / F.col("capacity")).alias("occupancy"),
+            # Rounding hides the order of summation, so that equal stations get equal profiles.
+            F.round(F.avg(F.col("bikes_docked") / F.col("capacity")), 12).alias("occupancy"),
             F.count("*").alias("hours"),
         )
     )
     curves = by_hour.groupBy(*STATION).agg(
         F.sum("hours").alias("hours"),
-        F.avg("occupancy").alias("level"),
+        (decimal_sum("occupancy") / _HOURS).alias("level"),
         F.sort_array(F.collect_list(F.struct("hour_of_day", "occupancy"))).alias("curve"),
     )
     profile = F.transform("curve.occupancy", lambda value: value - F.col("level"))

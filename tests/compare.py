@@ -35,6 +35,10 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: Path | str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
+
+
 def to_table(df: DataFrame) -> pa.Table:
     """The rows of ``df``, with UTC times that carry no zone."""
     table = df.toArrow()
