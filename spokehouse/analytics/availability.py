@@ -125,18 +125,35 @@ def outage_episodes(snapshots: DataFrame, max_gap: timedelta = timedelta(hours=2
     )
 
 
+def _steps(docked: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """The recent hours in service that directly follow another, with how they began."""
+    recent = clock.rows_since(docked, "date_hour_utc", clock.first_hour(as_of, days))
+    in_order, bikes = Window.partitionBy(*STATION).orderBy("date_hour_utc"), F.col("bikes_docked")
+    context = {
+        "hour_of_day": clock.hour_of_day("date_hour_utc"),
+        "hour_before": F.lag("date_hour_utc").over(in_order),
+        "delta": bikes - F.lag(bikes).over(in_order),
+        "began_empty": F.lag(bikes == 0).over(in_order),
+        "began_full": F.lag(bikes == F.col("capacity")).over(in_order),
+    }
+    steps = recent.where(in_service()).withColumns(context)
+    return steps.where(~clock.longer_than("hour_before", "date_hour_utc", clock.HOUR))
+
+
 def lost_rides(docked: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFrame:
     """The rides each station recently lost by starting an hour empty.
 
     Such an hour is priced at the station's mean departures at that time of day when it did have
     bikes. If it never had any at that time, the hour is counted as unpriced.
     """
-    recent = clock.rows_since(docked, "date_hour_utc", clock.first_hour(as_of, days))
-    steps = station_deltas(recent.where(in_service())).where(F.col("hours_since_previous") == 1)
-    began_empty = F.col("bikes_docked") == F.col("delta")
-    by_hour = steps.groupBy(*STATION, clock.hour_of_day("date_hour_utc")).agg(
-        F.count_if(began_empty).alias("starved"),
-        F.avg(F.when(~began_empty, F.col("departures"))).alias("usual"),
+    departures = F.greatest(-F.col("delta"), F.lit(0))
+    by_hour = (
+        _steps(docked, as_of, days)
+        .groupBy(*STATION, "hour_of_day")
+        .agg(
+            F.count_if("began_empty").alias("starved"),
+            F.avg(F.when(~F.col("began_empty"), departures)).alias("usual"),
+        )
     )
     starved, usual = F.col("starved"), F.col("usual")
     return (
@@ -150,6 +167,32 @@ def lost_rides(docked: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> D
     )
 
 
+def dock_expansion(
+    docked: DataFrame, as_of: datetime, days: int = RECENT_DAYS, quantile: float = 0.9
+) -> DataFrame:
+    """The returns each station recently turned away when full, and the docks that would take them.
+
+    An hour that starts full is priced at the station's mean arrivals at that time of day when it
+    had room. ``extra_docks`` is enough for a ``quantile`` of the days on which it was full.
+    """
+    full, arrivals = F.col("began_full"), F.greatest("delta", F.lit(0))
+    usual = F.avg(F.when(~full, arrivals)).over(Window.partitionBy(*STATION, "hour_of_day"))
+    return (
+        _steps(docked, as_of, days)
+        .withColumn("lost", F.coalesce(usual, F.lit(0.0)))
+        .where(full)
+        .groupBy(*STATION, clock.utc_date("date_hour_utc"))
+        .agg(F.count("*").alias("hours"), F.sum("lost").alias("lost"))
+        .groupBy(*STATION)
+        .agg(
+            F.count("*").alias("days_full"),
+            F.sum("hours").alias("hours_full"),
+            F.sum("lost").alias("lost_returns"),
+            F.ceil(F.round(F.percentile("lost", quantile), 6)).alias("extra_docks"),
+        )
+    )
+
+
 def capacity_change_impact(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """A station's downtime in the ``days`` before and after each change of its capacity.
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
+from spokehouse.functions.numeric import percentage
 from spokehouse.functions.stations import READING, STATION, availability, capacity, in_service
+from spokehouse.operators import slots
 from spokehouse.operators.sequences import runs, with_position
-from spokehouse.sources.polls import parse_station_polls, poll_entries
-from spokehouse.sources.schemas import READING_VALUES
+from spokehouse.session import materialize
+from spokehouse.sources.polls import parse_station_polls, parse_weather_polls, poll_entries
+from spokehouse.sources.schemas import READING_VALUES, WEATHER_MEASURES
 
 
 def late_snapshot_report(
@@ -31,29 +34,28 @@ def late_snapshot_report(
     )
 
 
-def feed_gaps(snapshots: DataFrame, longer_than: timedelta = clock.HOUR) -> DataFrame:
-    """Holes in each station's readings, with the number of network refreshes that they miss.
+def feed_gaps(snapshots: DataFrame) -> DataFrame:
+    """Holes of over an hour in a station's readings, with the network refreshes that they miss.
 
     If none is missed, the whole network was silent and the station is not to blame.
     """
-    # No gap fits inside a period of its own minimum length, so the first and last reading of
-    # each such period are all that has to be shuffled and sorted.
-    time = F.col("snapshot_ts_utc")
-    periods = snapshots.groupBy(*STATION, clock.period_number(time, longer_than)).agg(
-        F.min(time).alias("gap_end"), F.max(time).alias("last_at")
-    )
+    # No gap fits inside an hour, so each hour's first and last reading are all that matters.
+    time = "snapshot_ts_utc"
+    readings = slots.with_date_and_hour(snapshots, time)
+    days = slots.fold(readings, STATION, gap_end=f"min({time})", last_at=f"max({time})")
+    hours = slots.unfold(days.repartition(*STATION), "gap_end", "last_at")
     previous = F.lag("last_at").over(Window.partitionBy(*STATION).orderBy("gap_end"))
-    gaps = periods.select(*STATION, previous.alias("gap_start"), "gap_end").where(
-        clock.longer_than("gap_start", "gap_end", longer_than)
+    gaps = hours.select(*STATION, previous.alias("gap_start"), "gap_end").where(
+        clock.longer_than("gap_start", "gap_end", clock.HOUR)
     )
 
     # Numbering each network's refreshes turns counting those in a gap into a subtraction.
-    refreshes = snapshots.select("network_id", time).distinct()
-    numbered = with_position(refreshes, ["network_id"], "snapshot_ts_utc", "refresh")
-    ends = gaps.withColumn("snapshot_ts_utc", F.explode(F.array("gap_start", "gap_end")))
+    refreshes = materialize(snapshots.select("network_id", time).distinct(), "refreshes")
+    numbered = with_position(refreshes, ["network_id"], time, "refresh")
+    ends = gaps.withColumn(time, F.explode(F.array("gap_start", "gap_end")))
     missed = F.max("refresh") - F.min("refresh") - 1
     return (
-        ends.join(numbered, ["network_id", "snapshot_ts_utc"])
+        ends.join(numbered, ["network_id", time])
         .groupBy(*gaps.columns)
         .agg(
             clock.elapsed("gap_start", "gap_end", clock.MINUTE).alias("minutes"),
@@ -108,7 +110,7 @@ def duplicate_key_report(batches: DataFrame) -> DataFrame:
 
 def reported_capacity_mismatches(polls: DataFrame) -> DataFrame:
     """Stations whose feed states a number of slots other than their bikes plus free docks."""
-    entries = poll_entries(parse_station_polls(polls.distinct()))
+    entries = poll_entries(parse_station_polls(polls))
     difference = F.col("slots").cast("long") - F.col("free_bikes") - F.col("empty_slots")
     seen_at = F.when(difference != 0, F.col("fetched_at"))
     return (
@@ -123,3 +125,26 @@ def reported_capacity_mismatches(polls: DataFrame) -> DataFrame:
         )
         .where(F.col("mismatches") > 0)
     )
+
+
+def feed_field_coverage(station_polls: DataFrame, weather_polls: DataFrame) -> DataFrame:
+    """How many of the entries in each network's responses have each field filled in.
+
+    This is the first thing to look at when a network is added or a service changes its format.
+    """
+    stations = poll_entries(parse_station_polls(station_polls)).withColumn(
+        "updated_at", F.when(~F.col("time_is_fallback"), F.col("snapshot_ts_utc"))
+    )
+    feeds = {
+        "station": (stations, ["station_id", "updated_at", *READING_VALUES, "slots"]),
+        "weather": (poll_entries(parse_weather_polls(weather_polls)), WEATHER_MEASURES),
+    }
+    station_counts, weather_counts = (
+        entries.groupBy(F.lit(feed).alias("feed"), "network_id")
+        .agg(F.count("*").alias("entries"), *(F.count(name).alias(name) for name in fields))
+        .unpivot(["feed", "network_id", "entries"], fields, "field", "filled")
+        for feed, (entries, fields) in feeds.items()
+    )
+    share = percentage("filled", "entries").alias("filled_pct")
+    both = station_counts.union(weather_counts)
+    return both.select("feed", "network_id", "field", "entries", "filled", share)

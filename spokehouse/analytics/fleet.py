@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.numeric import reaches_share
-from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, STATION
+from spokehouse.functions.stations import NETWORK_DAY, STATION
+from spokehouse.models.rides import station_days
+from spokehouse.operators import slots
+from spokehouse.session import materialize
 
 WINDOW_DAYS = 7
 QUANTILE = 0.99
 MIN_COVERAGE = 0.7
 
 
-def _hourly_totals(docked: DataFrame, *more: Column) -> DataFrame:
-    return docked.groupBy(*NETWORK_HOUR).agg(
-        F.sum("bikes_docked").alias("total"), F.count("*").alias("stations_reporting"), *more
+def _hourly_totals(days: DataFrame) -> DataFrame:
+    totals = slots.combine(
+        days, ["network_id"], total="sum(levels[{hour}])", stations_reporting="count(levels[{hour}])"
     )
+    return slots.unfold(totals, "total", "stations_reporting")
+
+
+def _stored_days(snapshots: DataFrame) -> DataFrame:
+    """Every report here reads the station days twice; this way the readings are scanned once."""
+    return materialize(station_days(snapshots).select(*STATION, "date", "levels"), "station-days")
 
 
 def _estimate(quantile: float, min_coverage: float) -> list[Column]:
@@ -35,37 +44,35 @@ def _estimate(quantile: float, min_coverage: float) -> list[Column]:
 
 
 def fleet_size_estimate(
-    docked: DataFrame,
+    snapshots: DataFrame,
     as_of: datetime,
     window_days: int = WINDOW_DAYS,
     quantile: float = QUANTILE,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """Each network's fleet size, from the hours that start in the window before ``as_of``."""
-    recent = clock.rows_since(docked, "date_hour_utc", clock.first_hour(as_of, window_days))
-    window = recent.where(F.col("date_hour_utc") < clock.instant(as_of))
-    stations = window.groupBy("network_id").agg(F.count_distinct("station_id").alias("stations"))
-    hours = _hourly_totals(window).join(stations, "network_id")
+    recent = clock.rows_since(snapshots, "snapshot_ts_utc", clock.first_hour(as_of, window_days))
+    days = _stored_days(recent.where(F.col("snapshot_ts_utc") < clock.instant(as_of)))
+    stations = days.groupBy("network_id").agg(F.count_distinct("station_id").alias("stations"))
+    hours = _hourly_totals(days).join(stations, "network_id")
     return hours.groupBy("network_id", "stations").agg(*_estimate(quantile, min_coverage))
 
 
 def fleet_size_rolling(
-    docked: DataFrame,
+    snapshots: DataFrame,
     window_days: int = WINDOW_DAYS,
     quantile: float = QUANTILE,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """Each network's fleet size on every date it reported, over the window ending that date."""
-    day = F.col("day")
-    docked = docked.withColumn("day", clock.utc_date("date_hour_utc"))
+    days, day = _stored_days(snapshots), F.col("day")
     last_window = F.date_add(day, window_days - 1)
 
     # Each station day counts for later dates only until the station's next day takes over, so
     # plain counts are distinct counts.
     next_day = F.lead(day).over(Window.partitionBy(*STATION).orderBy(day))
     stations = (
-        docked.select(*STATION, day)
-        .distinct()
+        days.withColumnRenamed("date", "day")
         .withColumn("until", F.least(last_window, F.date_sub(next_day, 1)))
         .withColumn("date", F.explode(F.sequence(day, "until")))
         .groupBy(*NETWORK_DAY)
@@ -73,28 +80,29 @@ def fleet_size_rolling(
         .where(day == F.col("date"))
         .drop("day")
     )
-    hours = _hourly_totals(docked, F.max(day).alias("day"))
+    hours = _hourly_totals(days).withColumnRenamed("date", "day")
     windows = hours.withColumn("date", F.explode(F.sequence(day, last_window)))
     dates = windows.join(stations, NETWORK_DAY).groupBy(*NETWORK_DAY, "stations")
     return dates.agg(*_estimate(quantile, min_coverage))
 
 
-def hourly_station_coverage(docked: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+def hourly_station_coverage(snapshots: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """The share of expected stations that reported in each hour, silent hours included.
 
     A station is expected from its first reported hour to its last. Its span is never spelled
     out: a running sum over openings and closings gives the number expected.
     """
-    hour = F.col("hour")
-    reports = docked.select(*STATION, clock.period_number("date_hour_utc", clock.HOUR).alias("hour"))
-    spans = reports.groupBy(*STATION).agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+    days, hour = _stored_days(snapshots), F.col("hour")
+    number = clock.period_number("date_hour_utc", clock.HOUR)
+    reports = slots.unfold(days, "levels").groupBy(*STATION)
+    spans = reports.agg(F.min(number).alias("first"), F.max(number).alias("last"))
     edges = F.create_map("first", F.lit(1), F.col("last") + 1, F.lit(-1))
-    changes = spans.select("network_id", F.explode(edges).alias("hour", "change"))
     events = (
-        reports.select("network_id", hour, F.lit(0).alias("change"))
-        .unionByName(changes)
+        spans.select("network_id", F.explode(edges).alias("hour", "change"))
+        .unionByName(_hourly_totals(days).withColumn("hour", number), allowMissingColumns=True)
         .groupBy("network_id", hour)
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 0).alias("reports"))
+        .agg(F.sum("change").alias("change"), F.sum("stations_reporting").alias("reports"))
+        .fillna(0)
     )
 
     in_order = Window.partitionBy("network_id").orderBy(hour)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
@@ -14,7 +14,7 @@ from spokehouse.models.marts import ride_days, ride_hours
 from spokehouse.models.staging import is_forecast
 from spokehouse.operators.ridge import fit_ridge
 from spokehouse.session import materialize
-from spokehouse.sources.polls import POLL, json_object
+from spokehouse.sources.polls import POLL, distinct_polls, json_object
 from spokehouse.sources.schemas import WEATHER_RESPONSE
 
 FORECAST_VARIABLES = ["temperature_2m", "precipitation", "wind_speed_10m"]
@@ -29,7 +29,7 @@ def observed_daily_weather(weather: DataFrame, as_of: datetime) -> DataFrame:
     """Each network day's weather from observed hours only, with its forecast hours apart."""
     forecast = is_forecast(as_of)
 
-    def observed(measure: str):
+    def observed(measure: str) -> Column:
         return F.when(~forecast, F.col(measure))
 
     days = weather.groupBy("network_id", clock.utc_date("date_hour_utc").alias("date")).agg(
@@ -112,17 +112,23 @@ def weather_demand_regression(
 def forecast_error(polls: DataFrame) -> DataFrame:
     """How far forecasts miss the last observation of their hour, by variable and lead time."""
     values = materialize(_polled_values(polls), "polled-weather")
-    ahead = F.col("ts_utc") > F.col("fetched_at")
-    subject = ["network_id", "ts_utc", "variable"]
-    truth = F.max_by("value", F.struct("fetched_at", "poll_id")).alias("truth")
-    truths = values.where(~ahead).groupBy(*subject).agg(truth)
+    ahead, hour = F.col("ts_utc") > F.col("fetched_at"), ["network_id", "ts_utc"]
+    poll_order = F.struct("fetched_at", "poll_id")
+    observations = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), poll_order)).alias(name)
+        for name in FORECAST_VARIABLES
+    ]
+    truths = values.where(~ahead).groupBy(*hour).agg(F.struct(*observations).alias("truth"))
 
     # Polls between two runs of the weather model repeat its forecast; count those before joining.
     lead = F.ceil(clock.elapsed("fetched_at", "ts_utc", clock.HOUR)).cast("int").alias("lead_hours")
-    forecasts = values.where(ahead).groupBy(*subject, lead, "value").count()
-    error, count = F.col("value") - F.col("truth"), F.col("count")
+    forecasts = values.where(ahead).groupBy(*hour, lead, *FORECAST_VARIABLES).count()
+    error, count = F.col("error"), F.col("count")
     return (
-        forecasts.join(truths, subject)
+        forecasts.join(truths, hour)
+        .withColumns({name: F.col(name) - F.col("truth")[name] for name in FORECAST_VARIABLES})
+        .unpivot(["lead_hours", "count"], FORECAST_VARIABLES, "variable", "error")
+        .where(error.isNotNull())
         .groupBy("variable", "lead_hours")
         .agg(
             F.sum(count).alias("forecasts"),
@@ -134,11 +140,10 @@ def forecast_error(polls: DataFrame) -> DataFrame:
 
 def _polled_values(polls: DataFrame) -> DataFrame:
     """Each poll's last value per hour and variable. A short array does not cut the others."""
-    hourly = polls.select(*POLL, json_object("body", WEATHER_RESPONSE)["hourly"].alias("hourly"))
+    response = json_object("body", WEATHER_RESPONSE)
+    hourly = distinct_polls(polls).select(*POLL, response["hourly"].alias("hourly"))
     times = hourly.select("*", F.posexplode_outer("hourly.time").alias("position", "time"))
     position = F.col("position")
     values = {name: F.get(F.col("hourly")[name], position) for name in FORECAST_VARIABLES}
     last = [F.max_by(v, F.when(v.isNotNull(), position)).alias(name) for name, v in values.items()]
-    hour = clock.parse_iso_timestamp(F.col("time")).alias("ts_utc")
-    hours = times.groupBy(*POLL, hour).agg(*last)
-    return hours.unpivot([*POLL, "ts_utc"], FORECAST_VARIABLES, "variable", "value").dropna()
+    return times.groupBy(*POLL, clock.parse_iso_timestamp(F.col("time")).alias("ts_utc")).agg(*last)

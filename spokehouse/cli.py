@@ -83,8 +83,8 @@ def run_cycle(spark: SparkSession, args: Namespace) -> None:
 
 def run_build(spark: SparkSession, args: Namespace) -> None:
     """Bring the hourly and dashboard tables up to date."""
-    job = build.Build(_warehouse(spark, args), _sources(spark, args), args.as_of, args.full_refresh)
-    job.run(args.select)
+    places = _warehouse(spark, args), _sources(spark, args)
+    build.Build(*places, args.as_of, args.full_refresh, args.exact_rides).run(args.select)
 
 
 def run_gated_build(spark: SparkSession, args: Namespace) -> int:
@@ -241,6 +241,7 @@ def build_parser() -> ArgumentParser:
     choices = f"any of {', '.join(build.MODELS)}; +name adds its inputs, name+ what depends on it"
     option("--select", type=model, nargs="+", default=[], metavar="MODEL", help=choices)
     option("--full-refresh", action="store_true", help="ignore what is stored")
+    option("--exact-rides", action="store_true", help="avoid the undercount at the lookback's edge")
 
     command("gated-build", run_gated_build, "warehouse", "sources", "as_of")
     option = command("test", run_tests, "warehouse", "sources")

@@ -43,7 +43,7 @@ def outage_risk(
     examples = examples.withColumns(features).select(*STATION_HOUR, "outage", *features)
     examples = materialize(examples, "outage-examples")
 
-    risk = learn_probability(examples.where(is_training), list(features), "outage")
+    risk = learn_probability(examples.where(is_training), list(features), "outage", step=0.5)
     scored = clock.rows_since(examples, "date_hour_utc", train_until)
     return scored.select(*STATION_HOUR, "outage", risk.alias("risk"))
 
@@ -112,6 +112,6 @@ def _features() -> dict[str, Column]:
         "scatter": F.log(scatter),
         "station_odds": log_odds("station_rate"),
         "slot_odds": log_odds("slot_rate"),
-        "recent_downtime": F.col("recent_downtime"),
+        "recent_downtime": F.log1p(24 * F.col("recent_downtime")),
     }
     return {name: value.cast("float") for name, value in features.items()}

@@ -93,7 +93,7 @@ def repair_risk(hours: DataFrame, weather: DataFrame, as_of: datetime) -> DataFr
 
     is_settled = F.date_add("date", HORIZON_DAYS) < today
     training = examples.where(is_settled & F.col("fails_next").isNotNull())
-    risk = learn_probability(training, list(features), "fails_next").alias("risk")
+    risk = learn_probability(training, list(features), "fails_next", step=0.1).alias("risk")
     recent = examples.where(~is_settled).select(*STATION, "date", risk, "last_fault")
     return latest(recent, STATION, "date").drop("date")
 

@@ -3,38 +3,30 @@
 The feeds report how many bikes stand at each station, not who rides where. Rides are inferred
 from how those counts change from one reported hour to the next.
 
-Most reports start here, so this path is built to shuffle little. A station's key is far larger
-than its count, and a row per hour would mostly move keys around. The readings are therefore
-folded into one row per station and day, with a slot for each hour, in the task that scans them.
+Most reports start here, so this path is built to shuffle little: readings are folded into one
+row per station and day in the task that scans them, and hours only reappear in the result.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, STATION, bikes_docked
+from spokehouse.operators import slots
 
 
 def hourly_flows(snapshots: DataFrame, since: datetime | None = None) -> DataFrame:
-    """Arrivals, departures and rides from ``since`` on, exactly as a full rebuild has them.
+    """Arrivals, departures and rides from ``since`` on, exactly as a full rebuild has them."""
+    return _flows(snapshots.withColumn("bikes_docked", bikes_docked()), "snapshot_ts_utc", since)
 
-    Of the earlier history only each station's last reading matters. All of it is therefore
-    filed under the hour before ``since``, where it collapses ahead of the shuffle.
-    """
-    time = F.col("snapshot_ts_utc")
-    if since is not None:
-        time = F.greatest(time, clock.instant(clock.next_boundary(since, clock.HOUR) - clock.HOUR))
-    return _flows(_fold(snapshots.withColumn("bikes_docked", bikes_docked()), time))
 
-
-def bikes_moved_hourly(docked: DataFrame) -> DataFrame:
-    """Estimated rides per network and hour, comparing only the station hours that are given."""
-    hour = F.col("date_hour_utc")
-    return estimates(_flows(_fold(docked.withColumn("snapshot_ts_utc", hour), hour)))
+def bikes_moved_hourly(docked: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Estimated rides from ``since`` on, comparing only the station hours that are given."""
+    return estimates(_flows(docked, "date_hour_utc", since))
 
 
 def estimates(flows: DataFrame) -> DataFrame:
@@ -48,19 +40,30 @@ def station_days(snapshots: DataFrame) -> DataFrame:
     ``levels`` holds the bikes docked and ``times`` when they were read, both null in a silent
     hour. ``closing`` is the day's last level.
     """
-    readings = snapshots.withColumn("bikes_docked", bikes_docked())
-    return _fold(readings, F.col("snapshot_ts_utc"), _per_hour("max(snapshot_ts_utc)", "times"))
+    readings = slots.with_date_and_hour(snapshots, "snapshot_ts_utc")
+    days = slots.fold(
+        readings.withColumn("bikes_docked", bikes_docked()),
+        STATION,
+        levels="max_by(bikes_docked, snapshot_ts_utc)",
+        times="max(snapshot_ts_utc)",
+    )
+    return _with_closing(days)
 
 
 def combine_days(days: DataFrame) -> DataFrame:
     """Merge the rows that one station day has in ``days``, keeping each hour's last reading."""
-    merged = days.groupBy(*STATION, "date").agg(
-        _slots("max_by(levels[{hour}], times[{hour}])", "levels"),
-        _slots("max(times[{hour}])", "times"),
+    merged = slots.combine(
+        days, STATION, levels="max_by(levels[{hour}], times[{hour}])", times="max(times[{hour}])"
     )
     return _with_closing(merged)
 
 
+def docked_hours(days: DataFrame) -> DataFrame:
+    """Station days as a row per reported hour, already arranged for windows per station."""
+    hours = slots.unfold(days.repartition(*STATION), "levels")
+    return hours.select(*STATION, "date_hour_utc", F.col("levels").alias("bikes_docked"))
+
+
 def network_flows(days: DataFrame) -> DataFrame:
     """Sum station days that know their ``previous_closing`` into flows per network and hour.
 
@@ -74,45 +77,38 @@ def network_flows(days: DataFrame) -> DataFrame:
         F.array_prepend(F.array_compact(levels), F.col("previous_closing")).alias("trail"),
         F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: levels[h].isNotNull()).alias("hours"),
     )
-    changes = (
-        reported.select("*", F.posexplode_outer("hours").alias("step", "hour"))
-        .withColumn("delta", trail[step + 1] - trail[step])
-        .where(F.col("delta").isNotNull())
-    )
-    totals = changes.groupBy(*NETWORK_DAY).agg(
-        _per_hour("sum(greatest(delta, 0))", "rises"),
-        _per_hour("sum(greatest(-delta, 0))", "falls"),
+    changes = reported.select("*", F.posexplode_outer("hours").alias("step", "hour"))
+    return sum_changes(changes.withColumn("delta", trail[step + 1] - trail[step]))
+
+
+def sum_changes(changes: DataFrame) -> DataFrame:
+    """Flows from rows that give a station's ``delta`` in an ``hour`` of a ``date``."""
+    totals = slots.fold(
+        changes.where(F.col("delta").isNotNull()),
+        ["network_id"],
+        rises="sum(greatest(delta, 0))",
+        falls="sum(greatest(-delta, 0))",
     )
-    hours = totals.select("*", F.posexplode_outer("rises").alias("hour", "rise"))
-    arrivals, departures = F.col("rise").cast("int"), F.col("falls")[F.col("hour")].cast("int")
-    return hours.where(F.col("rise").isNotNull()).select(
-        "network_id",
-        clock.hour_start("date", "hour").alias("date_hour_utc"),
-        arrivals.alias("arrivals"),
-        departures.alias("departures"),
-        F.greatest(arrivals, departures).alias("bikes_moved_estimate"),
+    return slots.unfold(totals, "rises", "falls").select(
+        *NETWORK_HOUR,
+        F.col("rises").cast("int").alias("arrivals"),
+        F.col("falls").cast("int").alias("departures"),
+        F.greatest("rises", "falls").cast("int").alias("bikes_moved_estimate"),
     )
 
 
-def _flows(days: DataFrame) -> DataFrame:
+def _flows(levels: DataFrame, time: str, since: datetime | None) -> DataFrame:
+    # Of the history before ``since`` only each station's last level matters. All of it is filed
+    # under the hour before, where it collapses ahead of the shuffle.
+    filed_at = F.col(time)
+    if since is not None:
+        hour_before = clock.next_boundary(since, clock.HOUR) - clock.HOUR
+        filed_at = F.greatest(filed_at, clock.instant(hour_before))
+    filed = slots.with_date_and_hour(levels, filed_at)
+    days = _with_closing(slots.fold(filed, STATION, levels=f"max_by(bikes_docked, {time})"))
     in_order = Window.partitionBy(*STATION).orderBy("date")
     return network_flows(days.withColumn("previous_closing", F.lag("closing").over(in_order)))
 
 
-def _fold(readings: DataFrame, filed_at: Column, *more: Column) -> DataFrame:
-    filed = {"date": clock.utc_date(filed_at), "hour": clock.hour_of_day(filed_at)}
-    levels = _per_hour("max_by(bikes_docked, snapshot_ts_utc)", "levels")
-    return _with_closing(readings.withColumns(filed).groupBy(*STATION, "date").agg(levels, *more))
-
-
 def _with_closing(days: DataFrame) -> DataFrame:
     return days.withColumn("closing", F.element_at(F.array_compact("levels"), -1))
-
-
-def _per_hour(aggregate: str, name: str) -> Column:
-    return _slots(aggregate + " FILTER (WHERE hour = {hour})", name)
-
-
-def _slots(template: str, name: str) -> Column:
-    """An array with the SQL ``template`` filled in for each hour of the day."""
-    return F.expr(f"array({', '.join(template.format(hour=h) for h in range(24))})").alias(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,7 +31,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise ``DuplicateKeyError``, naming one offender, unless every key comes once."""
-    offender = repeated_keys(rows, key).first()
+    # Asking for the first row would search the partitions a few at a time.
+    offender = repeated_keys(rows, key).agg(F.min(F.struct(*key, "copies"))).first()[0]
     if offender is not None:
         raise DuplicateKeyError(f"Repeated key: {offender.asDict()}")
 
@@ -55,18 +56,23 @@ def upsert(
         raise ValueError(f"The batch adds the columns {added} and lacks the columns {removed}")
     appending = on_schema_change is OnSchemaChange.APPEND
     columns = stored.columns + added if appending else batch.columns
-    inherited = [*insert_only, *(removed if appending else [])]
-
-    written = batch
-    if inherited:
-        earlier = stored.select(*key, F.struct(*inherited).alias("_stored"))
-        is_new = F.col("_stored").isNull()
-        values = {name: F.col("_stored")[name] for name in inherited}
-        for name in insert_only:
-            values[name] = F.when(is_new, F.col(name)).otherwise(values[name])
-        written = batch.join(earlier, key, "left").withColumns(values).drop("_stored")
-    untouched = stored.join(batch.select(*key), key, "left_anti")
-    return untouched.unionByName(written, allowMissingColumns=True).select(*columns)
+    inherited = {*insert_only, *(removed if appending else [])}
+    if not inherited:
+        untouched = stored.join(batch.select(*key), key, "left_anti")
+        return untouched.unionByName(batch, allowMissingColumns=True).select(*columns)
+
+    def packed(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*key, F.struct(*(c for c in rows.columns if c not in key)).alias(side))
+
+    def merged(name: str) -> Column:
+        old, new = F.col("_stored"), F.col("_batch")
+        if name in added or name in removed:
+            return (new if name in added else old)[name]
+        first, second = (old, new) if name in inherited else (new, old)
+        return F.when(first.isNotNull(), first[name]).otherwise(second[name])
+
+    pairs = packed(stored, "_stored").join(packed(batch, "_batch"), key, "full")
+    return pairs.select(*(name if name in key else merged(name).alias(name) for name in columns))
 
 
 def last_write_wins(

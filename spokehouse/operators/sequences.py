@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import DAY, longer_than, period_number
@@ -58,45 +58,61 @@ def runs(
     second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
-    lane = [*series, "_lane"]
-    order = Window.partitionBy(*lane).orderBy("first_at")
+    # Spark sorts on a prefix of the first key, so the most specific one should lead.
+    order = Window.partitionBy(*reversed(series), "_lane").orderBy("first_at")
     continues = F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(order))
     if max_gap is not None:
         continues &= ~longer_than(F.lag("last_at").over(order), "first_at", max_gap)
 
-    def fuse(spans: DataFrame, joins_previous: Column, opens_day: Column) -> DataFrame:
-        marked = spans.withColumns(
-            {
-                "_starts": F.when(joins_previous, 0).otherwise(1),
-                "_opens_day": opens_day,
-                "next_at": F.coalesce("next_at", F.lead("first_at").over(order)),
-            }
-        )
-        numbered = marked.withColumn(
-            "_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        return numbered.groupBy(*lane, "_run", *values).agg(
+    lane = period_number(time, DAY).alias("_lane")
+    single = rows.select(*series, *values, lane, F.col(time).alias("first_at"))
+    by_day = single.repartition(*reversed(series), "_lane").withColumn("last_at", F.col("first_at"))
+    daily = _runs_within_days(by_day, order, continues)
+
+    # Only the first and last run of a day can go on past midnight. They meet in one lane per
+    # series, while the runs between them are complete and stay in the lane of their day.
+    at_edge = F.col("_opens_day") | F.col("next_at").isNull()
+    pieces = daily.where(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("_lane")))
+    marks = {
+        "_starts": F.when(F.col("_opens_day") & continues, 0).otherwise(1),
+        "next_at": F.coalesce("next_at", F.lead("first_at").over(order)),
+    }
+    run = F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        pieces.withColumns(marks)
+        .withColumn("_run", run)
+        .groupBy(*series, "_lane", "_run", *values)
+        .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("rows").alias("rows"),
             F.max_by("next_at", "last_at").alias("next_at"),
-            F.max("_opens_day").alias("_opens_day"),
         )
-
-    single = rows.select(
-        *series,
-        *values,
-        period_number(time, DAY).alias("_lane"),
-        F.col(time).alias("first_at"),
-        F.col(time).alias("last_at"),
-        F.lit(1).alias("rows"),
-        F.lit(None).cast("timestamp").alias("next_at"),
+        .where(keep)
+        .drop("_lane", "_run")
     )
-    daily = fuse(single, continues, F.lag("first_at").over(order).isNull())
 
-    # Only the first and last run of a day can go on past midnight. They meet in one lane per
-    # series, while the runs between them are complete and stay in the lane of their day.
-    at_edge = F.col("_opens_day") | F.col("next_at").isNull()
-    daily = daily.where(at_edge | keep).withColumn("_lane", F.when(~at_edge, F.col("_lane")))
-    whole = fuse(daily, F.col("_opens_day") & continues, F.col("_opens_day"))
-    return whole.where(keep).select(*series, *values, "first_at", "last_at", "rows", "next_at")
+
+def _runs_within_days(single: DataFrame, order: WindowSpec, continues: Column) -> DataFrame:
+    """A run reaches from its first row to the next one that starts a run, or to the day's end.
+
+    So only those rows are kept, and nothing has to be aggregated.
+    """
+    marks = {
+        "_row": F.row_number().over(order),
+        "_before": F.lag("first_at").over(order),
+        "_starts": ~continues,
+        "_closes_day": F.lead("first_at").over(order).isNull(),
+    }
+    turns = single.withColumns(marks).where(F.col("_starts") | F.col("_closes_day"))
+    following = F.lead(F.struct("_starts", "_row", "_before", "first_at")).over(order)
+    is_cut_off, row = F.col("_next._starts"), F.col("_next._row")
+    last_at = F.when(is_cut_off, F.col("_next._before")).otherwise(F.col("_next.first_at"))
+    last_row = F.when(is_cut_off, row - 1).otherwise(row)
+    extents = {
+        "last_at": F.coalesce(last_at, "first_at"),
+        "rows": F.coalesce(last_row, "_row") - F.col("_row") + 1,
+        "next_at": F.when(is_cut_off, F.col("_next.first_at")),
+        "_opens_day": F.col("_row") == 1,
+    }
+    return turns.withColumn("_next", following).where("_starts").withColumns(extents)

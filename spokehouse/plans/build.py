@@ -109,12 +109,17 @@ def layers(names: Collection[str]) -> list[list[str]]:
 
 @dataclass(frozen=True)
 class Build:
-    """The models of ``warehouse`` as of one time, from the raw tables in ``sources``."""
+    """The models of ``warehouse`` as of one time, from the raw tables in ``sources``.
+
+    An update of the rides reads only its lookback, in which each station's first hour has nothing
+    to compare with. ``exact_rides`` avoids that undercount at the price of scanning all hours.
+    """
 
     warehouse: Warehouse
     sources: Sources
     as_of: datetime
     full_refresh: bool = False
+    exact_rides: bool = False
 
     def run(self, select: Collection[str] = ()) -> None:
         """Bring the selected models up to date.
@@ -141,6 +146,8 @@ class Build:
         """Register, replace or update one model from the inputs that ``read`` supplies."""
         model = MODELS[name]
         compute = partial(model.compute, read, self.as_of)
+        if self.exact_rides and model.transform is rides.bikes_moved_hourly:
+            compute = partial(model.transform, read(model.inputs[0], None))
         if model.is_view:
             compute().createOrReplaceTempView(name)
         elif model.lookback is None or self.full_refresh:

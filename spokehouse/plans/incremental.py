@@ -72,7 +72,8 @@ def repair_docked_hours(table: Table, raw: DataFrame, loaded_since: datetime) ->
     fresh = bikes_docked_hourly(readings.join(touched, STATION_HOUR, "left_semi"))
 
     values = F.struct("bikes_docked", "capacity")
-    stored = table.read_partitions(table.partitions_of(touched))
+    # Station hours compress so well that their files make them look small enough to broadcast.
+    stored = table.read_partitions(table.partitions_of(touched)).hint("merge")
     compared = fresh.join(stored.select(*STATION_HOUR, values.alias("old")), STATION_HOUR, "left")
     changes = compared.where(~values.eqNullSafe(F.col("old"))).select(
         *STATION_HOUR,

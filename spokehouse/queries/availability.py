@@ -62,6 +62,13 @@ def lost_rides_estimate(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return availability.lost_rides(_recent_hours(spark, data_dir, as_of), as_of)
 
 
+def dock_expansion_estimate(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The returns that full stations turned away in the last 30 days, and the docks to add."""
+    return availability.dock_expansion(_recent_hours(spark, data_dir, as_of), as_of)
+
+
 def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A station's downtime in the week before and the week after each change of capacity."""
     return availability.capacity_change_impact(snapshots(spark, data_dir))

@@ -76,6 +76,23 @@ LOST_RIDES_ESTIMATE = f"""
            coalesce(sum(usual), 0) AS lost_rides
     FROM steps WHERE starved GROUP BY ALL"""
 
+DOCK_EXPANSION_ESTIMATE = f"""
+    WITH usable AS (FROM {HOURS} WHERE {LAST_30_DAYS} AND capacity > 0),
+    steps AS (
+        SELECT this.network_id, this.station_id, CAST(this.ts AS DATE) AS date,
+               prior.empty_slots <= 0 AS blocked,
+               avg(greatest(this.bikes_docked - prior.bikes_docked, 0)) FILTER (NOT blocked) OVER (
+                   PARTITION BY this.network_id, this.station_id, hour(this.ts)) AS usual
+        FROM usable AS this JOIN usable AS prior
+          ON this.network_id = prior.network_id AND this.station_id = prior.station_id
+         AND this.date_hour_utc = prior.date_hour_utc + INTERVAL 1 HOUR)
+    SELECT {STATION}, count(*) AS days_full, CAST(sum(blocked) AS BIGINT) AS hours_full,
+           sum(lost) AS lost_returns,
+           CAST(ceil(round(quantile_cont(lost, 0.9), 6)) AS BIGINT) AS extra_docks
+    FROM (SELECT {STATION}, date, count(*) AS blocked, coalesce(sum(usual), 0) AS lost
+          FROM steps WHERE blocked GROUP BY {STATION}, date)
+    GROUP BY ALL"""
+
 CAPACITY_CHANGE_IMPACT = f"""
     WITH kept AS (
         SELECT {STATION}, CAST(ts AS DATE) AS date, capacity, {STATE} <> 'ok' AS is_problem

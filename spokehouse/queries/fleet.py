@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import fleet
-from spokehouse.functions.clock import first_hour
-from spokehouse.queries.inputs import AS_OF, docked
+from spokehouse.queries.inputs import AS_OF, snapshots
 
 
 def fleet_size_estimate(
@@ -20,15 +19,15 @@ def fleet_size_estimate(
     min_coverage: float = fleet.MIN_COVERAGE,
 ) -> DataFrame:
     """Each network's fleet, as a high quantile of its docked bikes over well-covered hours."""
-    hours = docked(spark, data_dir, first_hour(as_of, window_days))
-    return fleet.fleet_size_estimate(hours, as_of, window_days, quantile, min_coverage)
+    readings = snapshots(spark, data_dir)
+    return fleet.fleet_size_estimate(readings, as_of, window_days, quantile, min_coverage)
 
 
 def fleet_size_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each network's fleet day by day, over a rolling week."""
-    return fleet.fleet_size_rolling(docked(spark, data_dir))
+    return fleet.fleet_size_rolling(snapshots(spark, data_dir))
 
 
 def hourly_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each network's stations that reported in every hour."""
-    return fleet.hourly_station_coverage(docked(spark, data_dir))
+    return fleet.hourly_station_coverage(snapshots(spark, data_dir))

@@ -38,7 +38,8 @@ def bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hourly_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly arrivals and departures, with the hours that a change spans."""
-    return hourly.station_deltas(docked(spark, data_dir))
+    days = rides.station_days(snapshots(spark, data_dir))
+    return hourly.station_deltas(rides.docked_hours(days))
 
 
 def station_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import feeds
+from spokehouse.analytics import bias, feeds
 from spokehouse.plans import quality
 from spokehouse.plans.incremental import DOCKED_LOOKBACK
 from spokehouse.plans.warehouse import Warehouse, open_sources
@@ -55,3 +55,14 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reported_capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose polls report a capacity other than their bikes plus free docks."""
     return feeds.reported_capacity_mismatches(raw(spark, data_dir, "station_polls"))
+
+
+def feed_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each network's station and weather responses fill in, and how often."""
+    polls = raw(spark, data_dir, "station_polls"), raw(spark, data_dir, "weather_polls")
+    return feeds.feed_field_coverage(*polls)
+
+
+def ride_estimate_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's estimated rides come from faulty counts, and how many it misses."""
+    return bias.ride_estimate_bias(snapshots(spark, data_dir))

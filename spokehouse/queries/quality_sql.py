@@ -4,13 +4,23 @@ from spokehouse.queries.inputs_sql import (
     AS_OF,
     BATCHES,
     HOURS,
+    RIDES,
     SNAPSHOTS,
     STATION,
     WEATHER,
+    hours_of,
     minutes,
+    percent,
+    rides_of,
     runs_of,
 )
-from spokehouse.queries.landing_sql import READING_KEY, READING_VALUES, STATION_ENTRIES
+from spokehouse.queries.landing_sql import (
+    MEASURES,
+    READING_KEY,
+    READING_VALUES,
+    STATION_ENTRIES,
+    WEATHER_ENTRIES,
+)
 from spokehouse.queries.models_sql import BIKES_DOCKED_HOURLY, STG_STATION_SNAPSHOT
 
 _NEVER_NULL = {
@@ -127,3 +137,36 @@ REPORTED_CAPACITY_MISMATCHES = f"""
            max(fetched_at) FILTER (difference <> 0) AS last_seen
     FROM (SELECT *, slots - free_bikes - empty_slots AS difference FROM {STATION_ENTRIES})
     WHERE station_id IS NOT NULL GROUP BY ALL HAVING mismatches > 0"""
+
+
+def _fields_of(feed: str, entries: str, fields: str) -> str:
+    return f"""
+        SELECT '{feed}' AS feed, network_id, field, count(*) AS entries, count(content) AS filled,
+               {percent("count(content)", "count(*)")} AS filled_pct
+        FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {entries})
+        UNPIVOT INCLUDE NULLS (content FOR field IN ({fields}))
+        GROUP BY network_id, field"""
+
+
+_TIMED_ENTRIES = f"(SELECT *, nullif(time_is_fallback, true) AS updated_at FROM {STATION_ENTRIES})"
+FEED_FIELD_COVERAGE = f"""
+    {_fields_of("station", _TIMED_ENTRIES, f"station_id, updated_at, {READING_VALUES}, slots")}
+    UNION ALL
+    {_fields_of("weather", WEATHER_ENTRIES, MEASURES)}"""
+
+_SOUND = f"(FROM {SNAPSHOTS} WHERE capacity > 0 AND free_bikes NOT IN (-1, 255))"
+RIDE_ESTIMATE_BIAS = f"""
+    WITH steps AS (
+        SELECT network_id, date_trunc('hour', ts) AS date_hour_utc,
+               level - lag(level) OVER (PARTITION BY {STATION} ORDER BY ts) AS delta
+        FROM (SELECT *, greatest(0, least(free_bikes, capacity)) AS level FROM {_SOUND})),
+    estimates AS (
+        SELECT network_id, date_hour_utc, rides AS plain, 0 AS sound, 0 AS fine FROM {RIDES}
+        UNION ALL SELECT network_id, date_hour_utc, 0, rides, 0 FROM {rides_of(hours_of(_SOUND))}
+        UNION ALL SELECT network_id, date_hour_utc, 0, 0, (sum(abs(delta)) + abs(sum(delta))) // 2
+                  FROM steps WHERE delta IS NOT NULL GROUP BY network_id, date_hour_utc)
+    SELECT network_id, CAST(date_hour_utc AS DATE) AS date, CAST(sum(plain) AS BIGINT) AS rides,
+           CAST(sum(plain - sound) AS BIGINT) AS phantom_rides,
+           CAST(sum(fine - sound) AS BIGINT) AS hidden_rides,
+           CAST(sum(fine) AS BIGINT) AS corrected_rides
+    FROM estimates GROUP BY ALL"""

@@ -160,6 +160,20 @@ class Table:
             require_unique(self._scan(written, write.partitions), self.layout.key)
         self._commit(base, write, base.partitions(), marks)
 
+    def load(self, files: DataFrame) -> None:
+        """Make a plain scan of files the whole table, without a shuffle where none is needed.
+
+        That is so if the scan keeps the cluster busy and is roughly in time order, as collected
+        readings tend to be. Otherwise every task would write a tiny file to every partition.
+        """
+        pieces = files.select(F.spark_partition_id().alias("task"), self._label(files).alias(_PART))
+        counts = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(_PART)
+        written, tasks, partitions = pieces.distinct().agg(*counts).first()
+        is_wide = 2 * tasks > self.spark.sparkContext.defaultParallelism
+        base = self._current()
+        write = self._write(files, is_arranged=is_wide and written <= 2 * (tasks + partitions))
+        self._commit(base, write, base.partitions(), None)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         self._commit(self._current(), self._write(rows), (), marks)
 
@@ -199,13 +213,13 @@ class Table:
         day = clock.utc_date(self._time(rows))
         return F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.layout.days)))
 
-    def _write(self, rows: DataFrame) -> _Write:
+    def _write(self, rows: DataFrame, is_arranged: bool = False) -> _Write:
         folder = f"data/{uuid.uuid4().hex}"
-        # Unlike repartition, this spreads a large partition over as many tasks as it needs, and
-        # it gathers a small one into a single file.
-        split_by = [_PART] if self.layout.partition_by else []
-        balanced = rows.withColumn(_PART, self._label(rows)).hint("rebalance", *split_by)
-        balanced.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        labelled = rows.withColumn(_PART, self._label(rows))
+        if self.layout.partition_by and not is_arranged:
+            # Unlike repartition, this spreads a large partition over as many tasks as it needs.
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PART}=*")
         return _Write(folder, dict(rows.dtypes), [name.partition("=")[2] for name in names])
 
