@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.stations import NETWORK_DAY, READING, STATION, bikes_docked, in_service
-from spokehouse.models.rides import hourly_flows, sum_changes
+from spokehouse.models.rides import hourly_flows, split_flows
 from spokehouse.operators.sequences import with_previous
-from spokehouse.operators.slots import with_date_and_hour
 
-# What feeds send in place of a number of bikes that they do not know.
-UNKNOWN_COUNTS = [-1, 255]
+# Numbers of bikes that feeds send for an unknown count and for a glitch of the sensor.
+FAULT_CODES = [-1, 255]
 
 
 def ride_estimate_bias(snapshots: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def ride_estimate_bias(snapshots: DataFrame) -> DataFrame:
     Phantom rides vanish when faulty readings are passed over. Hidden ones appear when every sound
     reading is compared with the one before it.
     """
-    sound = snapshots.where(in_service() & ~F.col("bikes_available").isin(UNKNOWN_COUNTS))
+    sound = snapshots.where(in_service() & ~F.col("bikes_available").isin(FAULT_CODES))
     methods = {
         "published": hourly_flows(snapshots),
         "sound": hourly_flows(sound),
@@ -51,5 +50,7 @@ def ride_estimate_bias(snapshots: DataFrame) -> DataFrame:
 def _flows_between_readings(snapshots: DataFrame) -> DataFrame:
     levels = snapshots.select(*READING, bikes_docked().alias("level"))
     steps = with_previous(levels, STATION, "snapshot_ts_utc", ["level"])
-    changes = steps.withColumn("delta", F.col("level") - F.col("previous_level"))
-    return sum_changes(with_date_and_hour(changes, "snapshot_ts_utc"))
+    delta = F.col("level") - F.col("previous_level")
+    hour = clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc")
+    hours = steps.where(delta.isNotNull()).groupBy("network_id", hour)
+    return split_flows(hours.agg(F.sum(F.abs(delta)).alias("gross"), F.sum(delta).alias("net")))

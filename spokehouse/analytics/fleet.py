@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
@@ -24,10 +24,9 @@ MIN_COVERAGE = 0.7
 
 
 def _hourly_totals(days: DataFrame) -> DataFrame:
-    totals = slots.combine(
-        days, ["network_id"], total="sum(levels[{hour}])", stations_reporting="count(levels[{hour}])"
-    )
-    return slots.unfold(totals, "total", "stations_reporting")
+    """Each network day's ``total`` of docked bikes and stations ``reporting``, hour by hour."""
+    sums = {"total": "sum(levels[{hour}])", "reporting": "count(levels[{hour}])"}
+    return slots.combine(days, ["network_id"], **sums)
 
 
 def _stored_days(snapshots: DataFrame) -> DataFrame:
@@ -35,12 +34,21 @@ def _stored_days(snapshots: DataFrame) -> DataFrame:
     return materialize(station_days(snapshots).select(*STATION, "date", "levels"), "station-days")
 
 
-def _estimate(quantile: float, min_coverage: float) -> list[Column]:
-    covered = reaches_share("stations_reporting", "stations", min_coverage)
-    return [
-        F.count_if(covered).alias("hours_used"),
-        F.percentile(F.when(covered, F.col("total")), quantile).alias("fleet_size"),
-    ]
+def _estimate(windows: GroupedData, quantile: float, min_coverage: float) -> DataFrame:
+    """The interpolated quantile of the covered hours of each window, which is a few days long."""
+    if not 0 <= quantile <= 1:
+        raise ValueError("The quantile must lie between 0 and 1")
+    hours = F.flatten(F.collect_list(F.arrays_zip("total", "reporting"))).alias("hours")
+    covered = F.filter("hours", lambda h: reaches_share(h["reporting"], "stations", min_coverage))
+    position = (F.col("hours_used") - 1) * quantile
+    below, above = (F.get("hours", snap(position).cast("int")) for snap in (F.floor, F.ceil))
+    return (
+        windows.agg(hours)
+        .withColumn("hours", F.sort_array(F.array_compact(covered["total"])))
+        .withColumn("hours_used", F.size("hours").cast("long"))
+        .withColumn("fleet_size", below + (above - below) * (position % 1.0))
+        .drop("hours")
+    )
 
 
 def fleet_size_estimate(
@@ -54,8 +62,8 @@ def fleet_size_estimate(
     recent = clock.rows_since(snapshots, "snapshot_ts_utc", clock.first_hour(as_of, window_days))
     days = _stored_days(recent.where(F.col("snapshot_ts_utc") < clock.instant(as_of)))
     stations = days.groupBy("network_id").agg(F.count_distinct("station_id").alias("stations"))
-    hours = _hourly_totals(days).join(stations, "network_id")
-    return hours.groupBy("network_id", "stations").agg(*_estimate(quantile, min_coverage))
+    windows = _hourly_totals(days).join(stations, "network_id").groupBy("network_id", "stations")
+    return _estimate(windows, quantile, min_coverage)
 
 
 def fleet_size_rolling(
@@ -80,10 +88,10 @@ def fleet_size_rolling(
         .where(day == F.col("date"))
         .drop("day")
     )
-    hours = _hourly_totals(days).withColumnRenamed("date", "day")
-    windows = hours.withColumn("date", F.explode(F.sequence(day, last_window)))
-    dates = windows.join(stations, NETWORK_DAY).groupBy(*NETWORK_DAY, "stations")
-    return dates.agg(*_estimate(quantile, min_coverage))
+    totals = _hourly_totals(days).withColumnRenamed("date", "day")
+    in_windows = totals.withColumn("date", F.explode(F.sequence(day, last_window)))
+    windows = in_windows.join(stations, NETWORK_DAY).groupBy(*NETWORK_DAY, "stations")
+    return _estimate(windows, quantile, min_coverage)
 
 
 def hourly_station_coverage(snapshots: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -97,11 +105,12 @@ def hourly_station_coverage(snapshots: DataFrame, min_coverage: float = MIN_COVE
     reports = slots.unfold(days, "levels").groupBy(*STATION)
     spans = reports.agg(F.min(number).alias("first"), F.max(number).alias("last"))
     edges = F.create_map("first", F.lit(1), F.col("last") + 1, F.lit(-1))
+    totals = slots.unfold(_hourly_totals(days), "reporting").withColumn("hour", number)
     events = (
         spans.select("network_id", F.explode(edges).alias("hour", "change"))
-        .unionByName(_hourly_totals(days).withColumn("hour", number), allowMissingColumns=True)
+        .unionByName(totals, allowMissingColumns=True)
         .groupBy("network_id", hour)
-        .agg(F.sum("change").alias("change"), F.sum("stations_reporting").alias("reports"))
+        .agg(F.sum("change").alias("change"), F.sum("reporting").alias("reports"))
         .fillna(0)
     )
 

@@ -238,7 +238,7 @@ def build_parser() -> ArgumentParser:
     command("cycle", run_cycle, "inbox", "warehouse", "since")
 
     option = command("build", run_build, "warehouse", "sources", "as_of")
-    choices = f"any of {', '.join(build.MODELS)}; +name adds its inputs, name+ what depends on it"
+    choices = f"any of {', '.join(build.PUBLISHED)}; +name adds its inputs, name+ its dependants"
     option("--select", type=model, nargs="+", default=[], metavar="MODEL", help=choices)
     option("--full-refresh", action="store_true", help="ignore what is stored")
     option("--exact-rides", action="store_true", help="avoid the undercount at the lookback's edge")
@@ -249,7 +249,8 @@ def build_parser() -> ArgumentParser:
     command("freshness", run_freshness, "warehouse", "sources", "as_of")
 
     option = command("snapshot", run_snapshot, "warehouse", "sources")
-    option("--run-time", type=timestamp, default=datetime.now(UTC), help="by default now")
+    times = "by default now; give several to catch up on missed runs"
+    option("--run-time", type=timestamp, nargs="+", default=[datetime.now(UTC)], help=times)
     command("backfill", run_backfill, "warehouse", "sources")
     option = command("repair", run_repair, "warehouse", "sources")
     option("--loaded-since", type=timestamp, required=True, help="time of the last repair")

@@ -11,8 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MEASURE_TYPE = "decimal(24,12)"
-_MEASURE_LIMIT = 1e11
+# Measures are summed in whole billionths, which is exact and much faster than decimal types.
+_UNITS = 10**9
+_EXACT_UP_TO = 1e6
 
 
 def _column(value: Column | str) -> Column:
@@ -29,7 +30,7 @@ def safe_divide(
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 1) -> Column:
-    """The exact quotient of a bigint or decimal and an integer, rounded; null over zero."""
+    """The exact quotient of two integers, rounded; null over zero."""
     numerator, denominator = _column(numerator), _column(denominator).cast("long")
     scale = 10**places
     size = F.abs(denominator)
@@ -50,21 +51,23 @@ def reaches_share(part: Column | str, whole: Column | str, share: float) -> Colu
 
 
 def decimal_sum(measure: Column | str) -> Column:
-    """Aggregate: the sum of a measure's decimal values, the same in any row order."""
-    total, fits = _exact_total(_column(measure))
-    return F.when(fits, total.cast("double")).otherwise(F.sum(measure))
+    """Aggregate: the sum of a measure's decimal values, so that 0.1 and 0.2 make 0.3."""
+    total, is_exact = _total_units(_column(measure))
+    return F.when(is_exact, total / _UNITS).otherwise(F.sum(measure))
 
 
 def decimal_mean(measure: Column | str, places: int = 1) -> Column:
     """Aggregate: the rounded mean of a measure's decimal values; null if all are null."""
-    total, fits = _exact_total(_column(measure))
-    exact = rounded_ratio(total, F.count(measure), places)
-    return F.when(fits, exact).otherwise(F.round(F.avg(measure), places))
+    total, is_exact = _total_units(_column(measure))
+    exact = rounded_ratio(total.cast("long"), F.count(measure) * _UNITS, places)
+    return F.when(is_exact, exact).otherwise(F.round(F.avg(measure), places))
 
 
-def _exact_total(measure: Column) -> tuple[Column, Column]:
-    """The decimal sum, and whether every value was small enough to be part of it."""
-    return F.sum(measure.try_cast(_MEASURE_TYPE)), F.max(F.abs(measure * 1.0)) < _MEASURE_LIMIT
+def _total_units(measure: Column) -> tuple[Column, Column]:
+    """The sum in units, and whether the values were short and small enough for it to be exact."""
+    units = F.rint(measure * float(_UNITS))
+    is_exact = F.bool_and(units / _UNITS == measure) & (F.sum(F.abs(units)) < _EXACT_UP_TO * _UNITS)
+    return F.when(is_exact, F.sum(units)), is_exact
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:

@@ -53,10 +53,15 @@ def _healthy_hours(snapshots: DataFrame, horizon: int) -> DataFrame:
     by_hour = Window.partitionBy(*STATION).orderBy("hour")
     later = by_hour.rangeBetween(horizon, horizon)
     bikes = F.col("bikes_docked")
+    # The difference of two running counts is far cheaper than a sliding frame.
+    now, day_before = (
+        F.count_if(is_unavailable()).over(by_hour.rangeBetween(Window.unboundedPreceding, end))
+        for end in (0, -24)
+    )
     context = {
         "outage": F.first(is_unavailable()).over(later),
         "change": (F.first(bikes).over(later) - bikes).cast("double"),
-        "recent_downtime": F.avg(is_unavailable().cast("int")).over(by_hour.rangeBetween(-23, 0)),
+        "recent_downtime": now - day_before,
     }
     return (
         station_hours(snapshots)
@@ -81,18 +86,18 @@ def _with_habits(hours: DataFrame, is_training: Column) -> DataFrame:
         return total / (F.sum(counts).over(peers) - counts + _PRIOR_EXAMPLES)
 
     outage = F.col("outage").cast("double")
-    change = clamp("change", -F.col("capacity"), F.col("capacity"))
-    overall = hours.withColumns(
+    change, capacity = F.col("change"), F.col("capacity")
+    overall = hours.withColumn("change", clamp(change, -capacity, capacity)).withColumns(
         {
             "station_rate": habit(outage, station, _PRIOR_OUTAGE_RATE),
-            "station_square": habit(change**2, station, _PRIOR_SQUARED_CHANGE),
+            "station_square": habit(change * change, station, _PRIOR_SQUARED_CHANGE),
         }
     )
     return overall.withColumns(
         {
             "slot_rate": habit(outage, slot, F.col("station_rate")),
             "drift": habit(change, slot, 0.0),
-            "square": habit(change**2, slot, F.col("station_square")),
+            "square": habit(change * change, slot, F.col("station_square")),
         }
     )
 
@@ -112,6 +117,6 @@ def _features() -> dict[str, Column]:
         "scatter": F.log(scatter),
         "station_odds": log_odds("station_rate"),
         "slot_odds": log_odds("slot_rate"),
-        "recent_downtime": F.log1p(24 * F.col("recent_downtime")),
+        "recent_downtime": F.log1p("recent_downtime"),
     }
     return {name: value.cast("float") for name, value in features.items()}

@@ -36,7 +36,8 @@ def daily_faults(hours: DataFrame) -> DataFrame:
     bikes, capacity = F.col("bikes_available"), F.col("capacity")
     past_week = Window.partitionBy(*STATION).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
     days = (
-        hours.groupBy(*STATION, clock.utc_date("date_hour_utc").alias("date"))
+        hours.repartition(*STATION)
+        .groupBy(*STATION, clock.utc_date("date_hour_utc").alias("date"))
         .agg(
             F.count_if(capacity == 0).alias("shut"),
             F.count_if(capacity.isNull() | (bikes < 0)).alias("unreadable"),

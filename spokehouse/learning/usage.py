@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.demand import MORNING_RUSH
 from spokehouse.functions import clock
-from spokehouse.functions.numeric import decimal_sum
 from spokehouse.functions.stations import STATION, in_service
 from spokehouse.session import materialize, side_by_side
 
@@ -35,12 +34,12 @@ def weekday_profiles(docked: DataFrame) -> DataFrame:
     )
     curves = by_hour.groupBy(*STATION).agg(
         F.sum("hours").alias("hours"),
-        (decimal_sum("occupancy") / _HOURS).alias("level"),
         F.sort_array(F.collect_list(F.struct("hour_of_day", "occupancy"))).alias("curve"),
     )
     profile = F.transform("curve.occupancy", lambda value: value - F.col("level"))
     complete = curves.where(F.size("curve") == _HOURS)
-    return complete.select(*STATION, "hours", profile.alias("profile"))
+    levelled = complete.withColumn("level", _total(F.col("curve.occupancy")) / _HOURS)
+    return levelled.select(*STATION, "hours", profile.alias("profile"))
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS, tries: int = 3) -> DataFrame:
@@ -79,5 +78,8 @@ def with_distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
 
 
 def _distance(centre: Column | Sequence[float]) -> Column:
-    squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) ** 2)
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return F.sqrt(_total(F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) ** 2)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

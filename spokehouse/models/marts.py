@@ -15,7 +15,6 @@ from spokehouse.functions import clock
 from spokehouse.functions.numeric import decimal_mean, decimal_sum, percentage, rounded_ratio
 from spokehouse.functions.stations import NETWORK_DAY, STATION, in_service
 from spokehouse.operators.latest import latest
-from spokehouse.session import materialize
 
 RECENT_DAYS = 30
 DAILY_HISTORY_DAYS = 90
@@ -94,6 +93,17 @@ def daily_weather_rides(
     )
 
 
+def station_digest(snapshots: DataFrame) -> DataFrame:
+    """The few readings that can stand in for all of them wherever only the latest matter.
+
+    They are a station's last on each ``date`` under each name, with and without both counts. So
+    they hold every name it has had, its newest reading, and its newest complete one.
+    """
+    kinds = {"date": clock.utc_date("snapshot_ts_utc"), "counted": F.col("capacity").isNotNull()}
+    last = latest(snapshots.withColumns(kinds), [*STATION, "name", *kinds], "snapshot_ts_utc")
+    return last.drop("counted")
+
+
 def status_rows(newest: DataFrame) -> DataFrame:
     """Present each station's newest reading in the columns of the status board."""
     return newest.select(
@@ -161,14 +171,12 @@ def station_downtime(
 def station_problem_summary(
     docked: DataFrame, snapshots: DataFrame, as_of: datetime, days: int = RECENT_DAYS
 ) -> DataFrame:
-    """The stations that recently stood empty or full, once under each name they have had."""
-    # The names and the capacity both come from the whole history; this reads it once for both.
-    last_uses = snapshots.groupBy(*STATION, "name", "capacity").agg(
-        F.max("snapshot_ts_utc").alias("snapshot_ts_utc")
-    )
-    last_uses = materialize(last_uses, "station-names")
-    names = last_uses.select(*STATION, "name").dropna(subset="name").distinct()
-    problems = station_downtime(docked, last_uses, as_of, days).where(F.col("hours_problem") > 0)
+    """The stations that recently stood empty or full, once under each name they have had.
+
+    ``snapshots`` is read twice, so pass their stored ``station_digest`` if they are many.
+    """
+    names = snapshots.select(*STATION, "name").dropna(subset="name").distinct()
+    problems = station_downtime(docked, snapshots, as_of, days).where(F.col("hours_problem") > 0)
     shown = {
         "station_name": F.col("name"),
         "empty_pct": percentage("hours_empty", "total_hours"),

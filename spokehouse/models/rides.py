@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
-from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, STATION, bikes_docked
+from spokehouse.functions.stations import NETWORK_HOUR, STATION, bikes_docked
 from spokehouse.operators import slots
 
 
@@ -26,7 +26,9 @@ def hourly_flows(snapshots: DataFrame, since: datetime | None = None) -> DataFra
 
 def bikes_moved_hourly(docked: DataFrame, since: datetime | None = None) -> DataFrame:
     """Estimated rides from ``since`` on, comparing only the station hours that are given."""
-    return estimates(_flows(docked, "date_hour_utc", since))
+    # Stored hours lie in no useful order, so folding them before the shuffle would gain nothing.
+    by_station = docked.select(*STATION, "date_hour_utc", "bikes_docked").repartition(*STATION)
+    return estimates(_flows(by_station, "date_hour_utc", since))
 
 
 def estimates(flows: DataFrame) -> DataFrame:
@@ -67,33 +69,35 @@ def docked_hours(days: DataFrame) -> DataFrame:
 def network_flows(days: DataFrame) -> DataFrame:
     """Sum station days that know their ``previous_closing`` into flows per network and hour.
 
-    A ride shows as a departure at one station and an arrival at another, and changes within an
-    hour can hide either, so the larger sum is the estimate. An hour in which no station has an
-    earlier hour to compare with has no row.
+    An hour in which no station has an earlier hour to compare with has no row.
     """
-    levels, trail, step = F.col("levels"), F.col("trail"), F.col("step")
-    reported = days.select(
-        *NETWORK_DAY,
-        F.array_prepend(F.array_compact(levels), F.col("previous_closing")).alias("trail"),
-        F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: levels[h].isNotNull()).alias("hours"),
-    )
-    changes = reported.select("*", F.posexplode_outer("hours").alias("step", "hour"))
-    return sum_changes(changes.withColumn("delta", trail[step + 1] - trail[step]))
 
+    def change(level: Column, hour: Column) -> Column:
+        across_gap = F.try_element_at(F.array_compact(F.slice("levels", 1, hour)), F.lit(-1))
+        return level - F.coalesce(F.get("levels", hour - 1), across_gap, "previous_closing")
 
-def sum_changes(changes: DataFrame) -> DataFrame:
-    """Flows from rows that give a station's ``delta`` in an ``hour`` of a ``date``."""
-    totals = slots.fold(
-        changes.where(F.col("delta").isNotNull()),
+    totals = slots.combine(
+        days.withColumn("deltas", F.transform("levels", change)),
         ["network_id"],
-        rises="sum(greatest(delta, 0))",
-        falls="sum(greatest(-delta, 0))",
+        gross="sum(abs(deltas[{hour}]))",
+        net="sum(deltas[{hour}])",
     )
-    return slots.unfold(totals, "rises", "falls").select(
+    return split_flows(slots.unfold(totals, "gross", "net"))
+
+
+def split_flows(hours: DataFrame) -> DataFrame:
+    """Arrivals, departures and rides from a network hour's ``gross`` and ``net`` change.
+
+    A ride shows as a departure at one station and an arrival at another, and changes within an
+    hour can hide either, so the larger of the two is the estimate.
+    """
+    gross, net = F.col("gross"), F.col("net")
+    arrivals, departures = ((gross + net) / 2).cast("int"), ((gross - net) / 2).cast("int")
+    return hours.select(
         *NETWORK_HOUR,
-        F.col("rises").cast("int").alias("arrivals"),
-        F.col("falls").cast("int").alias("departures"),
-        F.greatest("rises", "falls").cast("int").alias("bikes_moved_estimate"),
+        arrivals.alias("arrivals"),
+        departures.alias("departures"),
+        F.greatest(arrivals, departures).alias("bikes_moved_estimate"),
     )
 
 
@@ -111,4 +115,4 @@ def _flows(levels: DataFrame, time: str, since: datetime | None) -> DataFrame:
 
 
 def _with_closing(days: DataFrame) -> DataFrame:
-    return days.withColumn("closing", F.element_at(F.array_compact("levels"), -1))
+    return days.withColumn("closing", slots.last_filled("levels"))

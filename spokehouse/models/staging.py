@@ -12,7 +12,7 @@ from spokehouse.functions.stations import STATION, capacity
 from spokehouse.sources.schemas import WEATHER_MEASURES
 
 
-def stage_snapshots(raw: DataFrame) -> DataFrame:
+def stage_snapshots(raw: DataFrame, *more: Column) -> DataFrame:
     """One row per reading of a known station, with the capacity derived from its counts."""
     return raw.where(F.col("station_id").isNotNull()).select(
         *STATION,
@@ -23,6 +23,7 @@ def stage_snapshots(raw: DataFrame) -> DataFrame:
         capacity("free_bikes", "empty_slots").alias("capacity"),
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
+        *more,
     )
 
 

@@ -37,6 +37,12 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
         raise DuplicateKeyError(f"Repeated key: {offender.asDict()}")
 
 
+def replace_groups(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Delete every stored row whose key is in the batch, and insert the batch."""
+    untouched = stored.join(batch.select(*key), list(key), "left_anti")
+    return untouched.unionByName(batch, allowMissingColumns=True)
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,
@@ -58,8 +64,7 @@ def upsert(
     columns = stored.columns + added if appending else batch.columns
     inherited = {*insert_only, *(removed if appending else [])}
     if not inherited:
-        untouched = stored.join(batch.select(*key), key, "left_anti")
-        return untouched.unionByName(batch, allowMissingColumns=True).select(*columns)
+        return replace_groups(stored, batch, key).select(*columns)
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
         return rows.select(*key, F.struct(*(c for c in rows.columns if c not in key)).alias(side))

@@ -20,7 +20,7 @@ from spokehouse.operators.skew import salted_join
 from spokehouse.session import materialize
 
 POSITION = ["latitude", "longitude"]
-LEAF_SIZE = 32
+LEAF_SIZE = 128
 
 _WHOLE_EARTH_M = 2.0**24
 _SPLIT = 4

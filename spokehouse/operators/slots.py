@@ -35,6 +35,11 @@ def combine(days: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame
     return days.groupBy(*key, "date").agg(*arrays)
 
 
+def last_filled(array: str) -> Column:
+    """The value in the latest slot that has one."""
+    return F.expr(f"coalesce({', '.join(f'{array}[{hour}]' for hour in reversed(range(24)))})")
+
+
 def unfold(days: DataFrame, leading: str, *others: str) -> DataFrame:
     """One row per filled slot of the array ``leading``, with its ``date_hour_utc``.
 

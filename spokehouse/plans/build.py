@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 SOURCES = ("station_snapshot", "weather_hourly")
 
+# An inner step that is built along with whatever needs it, and is not reported on.
+DIGEST = "station_digest"
+
 Reader = Callable[[str, datetime | None], DataFrame]
 
 
@@ -59,10 +62,11 @@ MODELS = {
     "bikes_moved_hourly": Model(
         rides.bikes_moved_hourly, ["bikes_docked_hourly"], lookback=incremental.MOVED_LOOKBACK
     ),
-    "station_status_current": Model(marts.station_status_current, ["stg_station_snapshot"]),
+    DIGEST: Model(marts.station_digest, ["stg_station_snapshot"]),
+    "station_status_current": Model(marts.station_status_current, [DIGEST]),
     "station_problem_summary": Model(
         marts.station_problem_summary,
-        ["bikes_docked_hourly", "stg_station_snapshot"],
+        ["bikes_docked_hourly", DIGEST],
         window_days=marts.RECENT_DAYS,
     ),
     "hourly_ride_trend": Model(
@@ -78,6 +82,7 @@ MODELS = {
         window_days=marts.DAILY_HISTORY_DAYS,
     ),
 }
+PUBLISHED = [name for name in MODELS if name != DIGEST]
 
 
 def upstream(name: str) -> set[str]:
@@ -91,14 +96,14 @@ def select_models(patterns: Collection[str] = ()) -> list[str]:
     chosen = set()
     for pattern in patterns:
         name = pattern.strip("+")
-        if name not in MODELS:
-            raise ValueError(f"Unknown model {name!r}; choose from {', '.join(MODELS)}")
+        if name not in PUBLISHED:
+            raise ValueError(f"Unknown model {name!r}; choose from {', '.join(PUBLISHED)}")
         chosen.add(name)
         if pattern.startswith("+"):
             chosen |= upstream(name)
         if pattern.endswith("+"):
             chosen |= {other for other in MODELS if name in upstream(other)}
-    return [name for name in MODELS if name in chosen or not patterns]
+    return [name for name in PUBLISHED if name in chosen or not patterns]
 
 
 def layers(names: Collection[str]) -> list[list[str]]:
@@ -127,10 +132,12 @@ class Build:
         A build that stopped midway and is run again with the same settings skips the tables it
         had committed. Updating them twice would move their lookbacks and give another result.
         """
-        completed = self.warehouse["completed_builds"]
+        completed = self.warehouse["last_build"]
         mode = "full" if self.full_refresh else "incremental"
         build_id = f"{completed.version() + 1} {mode} {clock.as_utc(self.as_of).isoformat()}"
         names = select_models(select)
+        if any(DIGEST in MODELS[name].inputs for name in names):
+            names.append(DIGEST)
         pending = [
             name
             for name in names
@@ -140,7 +147,7 @@ class Build:
             jobs = [partial(self.store, name, self.read, {"build": build_id}) for name in layer]
             side_by_side(self.warehouse.spark, *jobs)
         entry = {"build_id": F.lit(build_id), "models": F.lit(names)}
-        completed.append(self.warehouse.spark.range(0, 1, 1, 1).withColumns(entry).drop("id"))
+        completed.replace(self.warehouse.spark.range(0, 1, 1, 1).withColumns(entry).drop("id"))
 
     def store(self, name: str, read: Reader, marks: Marks | None = None) -> None:
         """Register, replace or update one model from the inputs that ``read`` supplies."""
@@ -150,6 +157,8 @@ class Build:
             compute = partial(model.transform, read(model.inputs[0], None))
         if model.is_view:
             compute().createOrReplaceTempView(name)
+        elif name == DIGEST and self.sources == self.warehouse and not self.full_refresh:
+            incremental.update_digest(self.warehouse, marks)
         elif model.lookback is None or self.full_refresh:
             self.warehouse[name].replace(compute(), marks)
         else:
@@ -193,6 +202,6 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def run_polling_cycle(warehouse: Warehouse, polls: DataFrame) -> IngestReport:
     """Land the waiting station polls, and only then replace the current-status table."""
     report = ingest_polls(warehouse, STATION_FEED, polls)
-    snapshots = staging.stage_snapshots(warehouse.read(STATION_FEED.table))
-    warehouse["station_status_current"].replace(marts.station_status_current(snapshots))
+    digest = incremental.update_digest(warehouse)
+    warehouse["station_status_current"].replace(marts.station_status_current(digest))
     return report

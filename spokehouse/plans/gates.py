@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checks import count_failures
-from spokehouse.plans.build import MODELS, SOURCES, Build, layers, upstream
+from spokehouse.plans.build import MODELS, PUBLISHED, SOURCES, Build, layers, upstream
 from spokehouse.plans.quality import CHECKS
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize, side_by_side
@@ -77,7 +77,7 @@ def _statuses(verdicts: Verdicts) -> DataFrame:
             .otherwise("passed")
             .alias("status"),
         )
-        for name in MODELS
+        for name in PUBLISHED
     ]
     judged = networks.agg(F.collect_set("failure").alias("failures"))
     return judged.select("network_id", F.inline(F.array(*statuses)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,31 +12,39 @@ from pyspark.sql import functions as F
 from spokehouse.functions import clock
 from spokehouse.functions.stations import STATION
 from spokehouse.models import history, staging
+from spokehouse.operators.latest import latest
 from spokehouse.operators.versions import advance_history
 from spokehouse.plans.warehouse import Warehouse
-from spokehouse.session import cached
+from spokehouse.session import cached, materialize
 
 log = logging.getLogger(__name__)
 
 
-def snapshot_stations(warehouse: Warehouse, raw: DataFrame, run_time: datetime) -> bool:
-    """Record which stations are new or changed in the raw readings loaded before ``run_time``.
+def snapshot_stations(warehouse: Warehouse, raw: DataFrame, run_times: Iterable[datetime]) -> int:
+    """Record which stations are new or changed in the readings loaded before each run time.
 
-    History only moves forward: a run at or before the last recorded one does nothing and
-    returns ``False``, which makes any sequence of runs safe to repeat.
+    History only moves forward: runs at or before the last recorded one are skipped, which makes
+    any sequence of them safe to repeat. Each run is a commit of its own, but all share one scan
+    of the readings. Returns how many were recorded.
     """
     table = warehouse["station_capacity_history"]
-    run_time, last_run = clock.as_utc(run_time), table.mark("run_time")
-    if last_run and run_time <= datetime.fromisoformat(last_run):
-        log.warning("The history already reaches %s; nothing to record at %s", last_run, run_time)
-        return False
-    loaded_at = F.col("loaded_at_utc")
-    known = raw.where(loaded_at.isNull() | (loaded_at < clock.instant(run_time)))
-    current = history.latest_station_attributes(staging.stage_snapshots(known))
-    earlier = table.read() if table.exists() else None
-    versions = advance_history(earlier, current, STATION, history.ATTRIBUTES, run_time)
-    table.replace(versions, marks={"run_time": run_time.isoformat()})
-    return True
+    last_run = datetime.fromisoformat(table.mark("run_time") or "0001-01-01T00:00Z")
+    pending = sorted(time for time in set(map(clock.as_utc, run_times)) if time > last_run)
+    if not pending:
+        log.warning("The history already reaches %s; there is nothing to record", last_run)
+        return 0
+
+    first_run = sum(
+        F.when(F.col("loaded_at_utc") >= clock.instant(time), 1).otherwise(0) for time in pending
+    )
+    readings = staging.stage_snapshots(raw, first_run.alias("first_run")).dropna(subset="capacity")
+    newest = materialize(latest(readings, [*STATION, "first_run"], "snapshot_ts_utc"), "newest")
+    for run, run_time in enumerate(pending):
+        current = history.latest_station_attributes(newest.where(F.col("first_run") <= run))
+        earlier = table.read() if table.exists() else None
+        versions = advance_history(earlier, current, STATION, history.ATTRIBUTES, run_time)
+        table.replace(versions, marks={"run_time": run_time.isoformat()})
+    return len(pending)
 
 
 def backfill_station_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from spokehouse.functions import clock
 from spokehouse.functions.stations import NETWORK_HOUR, STATION, STATION_HOUR
 from spokehouse.models.hourly import bikes_docked_hourly
+from spokehouse.models.marts import station_digest
 from spokehouse.models.staging import stage_snapshots
-from spokehouse.operators.merge import OnSchemaChange, upsert
+from spokehouse.operators.merge import OnSchemaChange, replace_groups, upsert
+from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize
 from spokehouse.sources.table import Marks, Table
 
@@ -57,6 +59,21 @@ def update(
         table.replace(compute(None), marks)
 
 
+def update_digest(warehouse: Warehouse, marks: Marks | None = None) -> DataFrame:
+    """Bring ``station_digest`` up to date from the days of readings written since it was.
+
+    This is what spares the 20-minute cycle and the scheduled build a scan of the whole history.
+    """
+    raw, digest = warehouse["station_snapshot"], warehouse["station_digest"]
+    seen, marks = digest.mark("raw_version"), {**(marks or {}), "raw_version": str(raw.version())}
+    fresh = station_digest(stage_snapshots(raw.read_changed(int(seen or 0))))
+    if seen is None:
+        digest.replace(fresh, marks)
+    elif seen != marks["raw_version"]:
+        digest.merge(fresh, replace_groups, marks)
+    return digest.read()
+
+
 def repair_docked_hours(table: Table, raw: DataFrame, loaded_since: datetime) -> DataFrame:
     """Correct the station hours of newly loaded readings, however old, and return the changes.
 

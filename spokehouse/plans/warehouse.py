@@ -26,13 +26,14 @@ _POLLS = Layout(["poll_id"], "fetched_at", _WEEK)
 
 LAYOUTS = {
     # Landing
-    "station_snapshot": _READINGS,
+    "station_snapshot": Layout(READING, "snapshot_ts_utc", is_sorted=True),
     "weather_hourly": _WEATHER_HOURS,
     "rejected_station_polls": _POLLS,
     "rejected_weather_polls": _POLLS,
     "rejected_batches": Layout(["batch_id"], "received_at", _WEEK),
     "poll_outcome_log": Layout(["feed", "poll_id"], "fetched_at", _WEEK),
     # Models
+    "station_digest": Layout([*STATION, "date"], "date", _FOUR_WEEKS),
     "bikes_docked_hourly": _STATION_HOURS,
     "bikes_moved_hourly": _NETWORK_HOURS,
     "daily_weather_rides": Layout(NETWORK_DAY, "date", _FOUR_WEEKS, order_by=["date"]),
@@ -42,7 +43,7 @@ LAYOUTS = {
     ),
     "station_status_current": Layout(STATION, order_by=["station_name"]),
     "station_problem_summary": Layout([*STATION, "station_name"], order_by=["-downtime_pct"]),
-    "completed_builds": Layout(),
+    "last_build": Layout(),
     # History
     "station_capacity_history": Layout([*STATION, "valid_from"]),
     "station_history": Layout([*STATION, "version_no"]),

@@ -31,8 +31,7 @@ def station_capacity_history(
 ) -> DataFrame:
     """The type-2 history of capacity, name and position that successive snapshot runs record."""
     warehouse, readings = Warehouse.scratch(spark), raw(spark, data_dir, "station_snapshot")
-    for run_time in run_times:
-        snapshot_stations(warehouse, readings, run_time)
+    snapshot_stations(warehouse, readings, run_times)
     return warehouse.read("station_capacity_history")
 
 

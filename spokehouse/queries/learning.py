@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.learning import demand, outage, repairs, usage
 from spokehouse.models import history, hourly
-from spokehouse.models.rides import bikes_moved_hourly, estimates
+from spokehouse.models.rides import estimates
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
 from spokehouse.session import materialize, side_by_side
@@ -57,7 +57,10 @@ def predictive_maintenance_schedule(
 ) -> DataFrame:
     """Visits to stations likely to need repair, placed in the coming week's quietest hours."""
     readings, conditions = snapshots(spark, data_dir), weather(spark, data_dir)
-    hours = materialize(hourly.station_hours(readings), "station-hours")
-    risks = repairs.repair_risk(hours, conditions, as_of)
-    positions, rides = history.latest_station_attributes(readings), bikes_moved_hourly(hours)
+    risks, rides = side_by_side(
+        spark,
+        lambda: repairs.repair_risk(hourly.station_hours(readings), conditions, as_of),
+        lambda: materialize(estimates(moved(spark, data_dir)), "rides"),
+    )
+    positions = history.latest_station_attributes(readings)
     return repairs.schedule_visits(risks, positions, rides, conditions, as_of, min_risk)

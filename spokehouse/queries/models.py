@@ -10,6 +10,7 @@ from spokehouse.functions.clock import first_hour, first_midnight
 from spokehouse.models import hourly, marts, rides
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
+from spokehouse.session import materialize
 
 
 def stg_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +80,6 @@ def station_problem_summary(
 ) -> DataFrame:
     """Stations that stood empty or full in the last 30 days, the worst first."""
     recent = docked(spark, data_dir, first_hour(as_of, marts.RECENT_DAYS))
-    summary = marts.station_problem_summary(recent, snapshots(spark, data_dir), as_of)
+    digest = materialize(marts.station_digest(snapshots(spark, data_dir)), "digest")
+    summary = marts.station_problem_summary(recent, digest, as_of)
     return Warehouse.scratch(spark).publish("station_problem_summary", summary)

@@ -43,19 +43,23 @@ class Layout:
     """How a table is keyed, split and served.
 
     A timestamp or date in ``partition_by`` is cut into periods of ``days`` UTC days; any other
-    column is split by its value. In ``order_by`` a leading minus means descending.
+    column is split by its value. In ``order_by`` a leading minus means descending. The files of a
+    table that ``is_sorted`` are in key order, which costs a sort but makes them compress well,
+    lets filters on the key skip them, and lets a scan reduce each station before it shuffles.
     """
 
     key: Sequence[str] = ()
     partition_by: str | None = None
     days: int = 1
     order_by: Sequence[str] = ()
+    is_sorted: bool = False
 
 
 @dataclass(frozen=True)
 class _Write:
     """What is still current of one write: some of its columns, in some of its partitions."""
 
+    number: int
     folder: str
     columns: dict[str, str]
     partitions: list[str]
@@ -84,7 +88,8 @@ class Table:
     """One stored table.
 
     Every write takes ``marks``: small notes, such as a batch number, that are committed along
-    with the rows. A job that restarts reads them to learn what it has already done.
+    with the rows. A job that restarts reads them to learn what it has already done. They last
+    until the table is replaced whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -122,6 +127,12 @@ class Table:
     def read_partitions(self, labels: Collection[str]) -> DataFrame:
         return self._scan(self._current(), labels)
 
+    def read_changed(self, after_version: int) -> DataFrame:
+        """The current rows of every partition that was written to after a version."""
+        version = self._current()
+        writes = [write for write in version.writes if write.number > after_version]
+        return self._scan(version, {label for write in writes for label in write.partitions})
+
     def serve(self) -> DataFrame:
         """The current rows in the order that readers expect, nulls last."""
         order = [
@@ -153,33 +164,39 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> None:
         """Make ``rows`` the whole table. With ``check_key``, a repeated key stops the commit."""
-        base = self._current()
-        write = self._write(rows)
+        blank = _Version(self.version())
+        write = self._write(blank, self._arranged(rows))
         if check_key:
-            written = _Version(base.number + 1, write.columns, [write])
+            written = _Version(write.number, write.columns, [write])
             require_unique(self._scan(written, write.partitions), self.layout.key)
-        self._commit(base, write, base.partitions(), marks)
+        self._commit(blank, write, (), marks)
 
     def load(self, files: DataFrame) -> None:
         """Make a plain scan of files the whole table, without a shuffle where none is needed.
 
-        That is so if the scan keeps the cluster busy and is roughly in time order, as collected
-        readings tend to be. Otherwise every task would write a tiny file to every partition.
+        That is so if the scan is roughly in time order, as collected readings tend to be.
+        Otherwise every task would write a tiny file to every partition.
         """
         pieces = files.select(F.spark_partition_id().alias("task"), self._label(files).alias(_PART))
         counts = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(_PART)
         written, tasks, partitions = pieces.distinct().agg(*counts).first()
-        is_wide = 2 * tasks > self.spark.sparkContext.defaultParallelism
-        base = self._current()
-        write = self._write(files, is_arranged=is_wide and written <= 2 * (tasks + partitions))
-        self._commit(base, write, base.partitions(), None)
+        rows = files.withColumn(_PART, self._label(files))
+        if written > 2 * (tasks + partitions):
+            rows = self._arranged(files)
+        elif 2 * tasks <= self.spark.sparkContext.defaultParallelism:
+            rows = rows.hint("rebalance", _PART)
+        blank = _Version(self.version())
+        self._commit(blank, self._write(blank, rows), (), None)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._commit(self._current(), self._write(rows), (), marks)
+        self.replace_partitions((), rows, marks)
 
-    def replace_partitions(self, labels: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(
+        self, labels: Collection[str], rows: DataFrame, marks: Marks | None = None
+    ) -> None:
         """Put ``rows`` in the place of the named partitions, even where that empties one."""
-        self._commit(self._current(), self._write(rows), labels, None)
+        base = self._current()
+        self._commit(base, self._write(base, self._arranged(rows)), labels, marks)
 
     def merge(
         self, batch: DataFrame, combine: Combine = upsert, marks: Marks | None = None
@@ -189,14 +206,18 @@ class Table:
         ``combine(stored, batch, key)`` gets the stored rows of those partitions and returns
         what they should hold afterwards. A key must always fall in the same partition.
         """
-        base, key = self._current(), self.layout.key
+        base = self._current()
+
+        def write_over(stored: DataFrame) -> _Write:
+            return self._write(base, self._arranged(combine(stored, batch, self.layout.key)))
+
         if not base.number:
-            write = self._write(combine(self._no_rows(dict(batch.dtypes)), batch, key))
+            write = write_over(self._no_rows(dict(batch.dtypes)))
             touched = set(write.partitions)
         else:
             with cached(batch):
                 touched = self.partitions_of(batch)
-                write = self._write(combine(self._scan(base, touched), batch, key))
+                write = write_over(self._scan(base, touched))
         self._commit(base, write, touched, marks)
         return touched
 
@@ -213,15 +234,19 @@ class Table:
         day = clock.utc_date(self._time(rows))
         return F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), F.lit(self.layout.days)))
 
-    def _write(self, rows: DataFrame, is_arranged: bool = False) -> _Write:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Label the rows and give each task few partitions, and a large partition many tasks."""
+        labelled, order = rows.withColumn(_PART, self._label(rows)), [_PART, *self.layout.key]
+        if self.layout.is_sorted:
+            return labelled.repartitionByRange(*order).sortWithinPartitions(*order)
+        return labelled.hint("rebalance", _PART) if self.layout.partition_by else labelled
+
+    def _write(self, base: _Version, labelled: DataFrame) -> _Write:
         folder = f"data/{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, self._label(rows))
-        if self.layout.partition_by and not is_arranged:
-            # Unlike repartition, this spreads a large partition over as many tasks as it needs.
-            labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names(f"{_PART}=*")
-        return _Write(folder, dict(rows.dtypes), [name.partition("=")[2] for name in names])
+        labels = [name.partition("=")[2] for name in names]
+        return _Write(base.number + 1, folder, dict(labelled.drop(_PART).dtypes), labels)
 
     def _scan(self, version: _Version, labels: Collection[str]) -> DataFrame:
         if not version.number:
@@ -254,6 +279,7 @@ class Table:
         # Forgetting dropped columns keeps their old values from returning with the name.
         remains = [
             _Write(
+                old.number,
                 old.folder,
                 {name: kind for name, kind in old.columns.items() if name in new.columns},
                 [label for label in old.partitions if label not in replaced],
@@ -261,7 +287,7 @@ class Table:
             for old in base.writes
         ]
         writes = [write for write in (*remains, new) if write.partitions]
-        version = _Version(base.number + 1, new.columns, writes, {**base.marks, **(marks or {})})
+        version = _Version(new.number, new.columns, writes, {**base.marks, **(marks or {})})
         try:
             self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         except FileExistsError as error:

@@ -7,9 +7,20 @@ import pytest
 
 from spokehouse.models import hourly
 from spokehouse.plans import gates, history, incremental
-from spokehouse.plans.build import MODELS, Build, layers, select_models
+from spokehouse.plans.build import MODELS, PUBLISHED, Build, layers, run_polling_cycle, select_models
+from spokehouse.plans.warehouse import Warehouse
 from spokehouse.sources.raw import LoadedBefore, RawFolder
-from tests.builders import at, frame, raw_frame, reading, staged, weather_hour, write_tables
+from tests.builders import (
+    at,
+    frame,
+    poll,
+    raw_frame,
+    reading,
+    staged,
+    station_body,
+    weather_hour,
+    write_tables,
+)
 from tests.compare import rows
 from tests.faults import FailingWarehouse, Outage
 
@@ -18,7 +29,7 @@ LEVELS = "date_hour_utc", "bikes_docked"
 
 
 def test_selection_follows_the_dependencies():
-    assert select_models() == list(MODELS)
+    assert select_models() == PUBLISHED
     assert select_models(["+station_status_current"]) == [
         "stg_station_snapshot",
         "station_status_current",
@@ -83,6 +94,41 @@ def test_a_stopped_build_resumes_without_repeating_its_finished_tables(spark, wa
     assert warehouse["bikes_docked_hourly"].version() == 3
 
 
+@pytest.mark.parametrize(("exact_rides", "rides"), [(False, 1), (True, 6)])
+def test_exact_rides_keep_a_change_that_began_before_the_lookback(
+    spark, tmp_path_factory, concurrently, exact_rides, rides
+):
+    def check(exact_rides, rides):
+        steady = [reading("07:00", 1, 9), reading("08:00", 2, 8)]
+        back_again = [reading("2026-01-01 08:00", 1, 9, "b"), reading("08:00", 6, 4, "b")]
+        folder = write_tables(tmp_path_factory.mktemp("raw"), station_snapshot=steady + back_again)
+        warehouse = Warehouse.scratch(spark)
+        for _ in range(2):
+            job = Build(warehouse, RawFolder(spark, folder), AS_OF, exact_rides=exact_rides)
+            job.run(["+bikes_moved_hourly"])
+        assert rows(warehouse.read("bikes_moved_hourly")) == [("north", at("08:00"), rides)]
+
+    concurrently(check)
+
+
+def test_a_polling_cycle_catches_up_with_corrections_that_a_stopped_one_landed(spark, warehouse):
+    def polled(poll_id, time, station, bikes, name):
+        listed = {"id": station, "name": name, "free_bikes": bikes, "empty_slots": 1}
+        return raw_frame(spark, "station_polls", [poll(poll_id, "09:00", station_body(time, listed))])
+
+    old, new = "2025-11-01T08:00", "2026-01-12T08:00"
+    run_polling_cycle(warehouse, polled(1, old, "a", 1, "Typo").union(polled(2, old, "b", 1, "Mill")))
+    failing = FailingWarehouse(spark, warehouse.root, fails_at="station_digest")
+    with pytest.raises(Outage):
+        run_polling_cycle(failing, polled(3, old, "a", 2, "Quay"))
+    run_polling_cycle(warehouse, polled(4, new, "c", 3, "Park"))
+
+    expected = [("a", "Quay", 2), ("b", "Mill", 1), ("c", "Park", 3)]
+    board = warehouse.read("station_status_current")
+    assert rows(board, "station_id", "station_name", "bikes_available") == expected
+    assert rows(warehouse.read("station_digest"), "station_id", "name", "bikes_available") == expected
+
+
 def test_gates_keep_a_failed_network_out_of_everything_downstream(spark, warehouse, tmp_path):
     last_readings = {
         "sound": reading("09:00", 0, 4),
@@ -118,10 +164,10 @@ def test_gates_keep_a_failed_network_out_of_everything_downstream(spark, warehou
 def test_repeating_a_history_run_adds_no_version(spark, warehouse):
     raw = raw_frame(spark, "station_snapshot", [reading("08:00", 1, 1), reading("10:00", 2, 2)])
     recorded = [
-        history.snapshot_stations(warehouse, raw, at(time))
-        for time in ("09:00", "11:00", "11:00", "09:00")
+        history.snapshot_stations(warehouse, raw, map(at, times))
+        for times in (["09:00"], ["11:00", "09:00", "10:00"], ["11:00"], ["09:00"])
     ]
-    assert recorded == [True, True, False, False]
+    assert recorded == [1, 2, 0, 0]
     assert rows(warehouse.read("station_capacity_history"), "valid_from", "valid_to", "capacity") == [
         (at("09:00"), at("11:00"), 2),
         (at("11:00"), None, 4),

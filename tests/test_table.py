@@ -33,6 +33,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, table):
     [superseded] = table.superseded_folders()
     assert "2026-01-11" in kept and superseded.endswith("2026-01-12")
     assert table.mark("batch") == "1"
+    assert rows(table.read_changed(after_version=1)) == [(MONDAY, None), (TUESDAY, 3)]
     assert table.newest() == TUESDAY.replace(tzinfo=UTC)
 
 
@@ -76,6 +77,15 @@ def test_partitions_and_whole_tables_can_be_emptied(spark, table):
     assert (table.read().columns, table.read().count(), table.newest()) == (["ts", "value"], 0, None)
 
 
+@pytest.mark.parametrize("day", ["id div 100", "id % 20"], ids=["in order", "scattered"])
+def test_loading_writes_few_files_whatever_the_order_of_the_rows(spark, tmp_path, day):
+    given = spark.range(0, 2000, 1, 8).selectExpr(f"timestamp_seconds(({day}) * 86400 + id) AS ts")
+    table = Table(spark, str(tmp_path), Layout(["ts"], "ts", is_sorted=True))
+    table.load(given)
+    assert rows(table.read()) == rows(given)
+    assert len(table.read().inputFiles()) <= 20 + 8
+
+
 def test_a_table_is_served_in_order_with_nulls_last(spark, tmp_path):
     table = Table(spark, str(tmp_path), Layout(["ts"], order_by=["-value"]))
     with pytest.raises(MissingTableError):
