@@ -29,7 +29,8 @@ STATIONS_PER_TASK = 10_000
 
 _SITE = ["network_id", "gives", *POSITION]
 
-# Up to this rank, Spark trims a window's groups before it shuffles them.
+# Up to this rank, Spark trims a window's groups before it shuffles them. The later stations of
+# a crowded site keep their balance and take their turn in a later pass.
 _MAX_PER_SITE = 1000
 
 

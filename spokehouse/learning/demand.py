@@ -4,6 +4,10 @@ The forecast is the network's usual rides for that hour and type of day, with re
 counting most, times a factor for how the weather departs from what is usual then. The profile
 is a windowed average and the factor a ridge regression, so all networks are trained in the
 same few stages, each on at most one row per calendar hour.
+
+A faulty count or the end of a feed gap shows as a burst of rides. Everything is learned on a
+logarithmic scale, where such bursts weigh little. A prediction is therefore a typical hour, a
+little below the mean one.
 """
 
 from __future__ import annotations
@@ -21,11 +25,13 @@ from spokehouse.operators.ridge import fit_ridge
 from spokehouse.session import materialize
 
 MIN_TRAINING_HOURS = 48
-HALF_LIFE = timedelta(days=21)
+HALF_LIFE = timedelta(days=28)
+
+_WEATHER_PENALTY = 10.0
+_MAX_WEATHER_EFFECT = 2.0
 
-_WEATHER_PENALTY = 50.0
-_PRIOR_WEIGHT = 0.5
-_OUTLIER_QUANTILE = 0.99
+# A thinly observed slot leans on the next coarser average, which counts as this many hours.
+_PRIOR_WEIGHT = 2.0
 
 
 def _weather_levels() -> dict[str, Column]:
@@ -55,34 +61,26 @@ def predict_rides(
     hours = ride_hours(moved).join(conditions, NETWORK_HOUR, "left")
     hours = materialize(_with_profile(hours, is_past, min_hours), "demand-profile")
 
-    # Counts scatter more the higher they are; this weighting evens that out.
-    usual = F.col("usual")
-    scale = F.sqrt(usual + 1)
-    examples = hours.where(is_past).select(
-        "network_id",
-        ((F.col("learned") - usual) / scale).alias("excess"),
-        *((F.col(name) * usual / scale).alias(name) for name in levels),
-    )
+    examples = hours.where(is_past).withColumn("excess", F.log1p("rides") - F.col("usual"))
     effects = fit_ridge(examples, ["network_id"], list(levels), "excess", _WEATHER_PENALTY)
-    factor = 1 + sum(F.col(name) * F.col(f"{name}_coef") for name in levels)
-    predicted = (usual * clamp(factor, 0.1, 3.0)).alias("predicted_rides")
+    effect = sum(F.col(name) * F.col(f"{name}_coef") for name in levels)
+    level = F.col("usual") + clamp(effect, -_MAX_WEATHER_EFFECT, _MAX_WEATHER_EFFECT)
+    predicted = F.greatest(F.expm1(level), F.lit(0.0)).alias("predicted_rides")
     ahead = hours.where(~is_past).join(materialize(effects, "weather-effects"), "network_id")
     return ahead.select(*NETWORK_HOUR, "rides", predicted)
 
 
 def _with_profile(hours: DataFrame, is_past: Column, min_hours: int) -> DataFrame:
-    """Add the ``usual`` rides, and turn each weather level into its departure from the usual."""
+    """Add the ``usual`` log rides, and turn weather levels into departures from the usual."""
     network = Window.partitionBy("network_id")
     same_hour = Window.partitionBy("network_id", "hour_of_day")
     same_slot = Window.partitionBy("network_id", "hour_of_day", clock.is_weekend("date"))
 
-    # A faulty count or the end of a feed gap shows as a burst of rides; cap what is learned.
     past_rides = F.when(is_past, F.col("rides"))
-    ceiling = F.percentile(past_rides, _OUTLIER_QUANTILE).over(network)
     last_hour = F.max(F.when(is_past, F.col("date_hour_utc"))).over(network)
     weighted = hours.withColumns(
         {
-            "learned": F.when(is_past, F.least("rides", ceiling)),
+            "learned": F.log1p(past_rides),
             "weight": F.when(is_past, 0.5 ** clock.elapsed("date_hour_utc", last_hour, HALF_LIFE)),
             "past_hours": F.count(past_rides).over(network),
         }
@@ -100,7 +98,7 @@ def _with_profile(hours: DataFrame, is_past: Column, min_hours: int) -> DataFram
         F.coalesce(F.col(name) - mean(name, same_hour), F.lit(0.0)).alias(name)
         for name in _weather_levels()
     ]
-    return weighted.select(*NETWORK_HOUR, "rides", "learned", usual.alias("usual"), *departures)
+    return weighted.select(*NETWORK_HOUR, "rides", usual.alias("usual"), *departures)
 
 
 def demand_outlook(

@@ -64,7 +64,7 @@ def nearest_station(
             F.count("*").alias("sites"), geo.bounding_box().alias("box"), F.min("site").alias("site")
         )
         kept = materialize(_promising_cells(frontier, cells, group), "nearest")
-        leaves = kept.where(is_small).select(*seeker, "cell")
+        leaves = kept.where(is_small).select(*seeker, "cell", "reach")
         members = sites.select(*group, cell, "site")
         compared.append(salted_join(leaves, members, [*group, "cell"], spread=POSITION))
 
@@ -93,8 +93,11 @@ def _promising_cells(frontier: DataFrame, cells: DataFrame, group: Sequence[str]
 
 
 def _closest(pairs: DataFrame, seeker: Sequence[str]) -> DataFrame:
-    rings = pairs.groupBy(*seeker, _distance_to_site().alias("distance_m")).agg(
-        F.min("site").alias("site"), F.count("*").alias("ties")
+    rings = (
+        pairs.withColumn("distance_m", _distance_to_site())
+        .where(F.col("distance_m") <= F.col("reach"))
+        .groupBy(*seeker, "distance_m")
+        .agg(F.min("site").alias("site"), F.count("*").alias("ties"))
     )
     nearest = F.struct("distance_m", "site.station_id", "site.latitude", "site.longitude")
     return rings.groupBy(*seeker).agg(

@@ -11,6 +11,7 @@ import pytest
 from spokehouse.analytics import rebalancing, routes
 from spokehouse.analytics.moves import STATIONS_PER_TASK, rebalancing_moves
 from spokehouse.operators.districts import with_district
+from spokehouse.operators.nearest import nearest_station
 from spokehouse.queries import rebalancing as queries
 from spokehouse.queries.inputs import snapshots
 from spokehouse.queries.rebalancing_sql import NEAREST_RELIEF_STATION
@@ -60,6 +61,14 @@ def test_nearest_relief_stays_exact_when_cells_must_be_split(stations, data_sets
     assert_same(found, run_sql(NEAREST_RELIEF_STATION, data_sets["awkward"]))
 
 
+def test_a_cell_within_reach_offers_nothing_if_all_its_stations_are_beyond_it(spark):
+    seekers = frame(spark, PLACES, [("north", "middle", 50.0, 10.0)])
+    either_side = frame(spark, PLACES, [("north", "a", 50.01, 10.0), ("north", "b", 49.99, 10.0)])
+    assert nearest_station(seekers, either_side, ["network_id"], within_m=1111).isEmpty()
+    found = nearest_station(seekers, either_side, ["network_id"], within_m=1112)
+    assert rows(found, "nearest.station_id", "nearest.distance_m", "ties") == [("a", 1112, 2)]
+
+
 def test_a_zone_follows_a_chain_and_ends_at_501_metres(spark):
     north = {f"s{n:02d}": 500 * n for n in range(20)} | {"far": 500 * 19 + 501}
     readings = [
