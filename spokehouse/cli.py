@@ -15,6 +15,7 @@ from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +24,15 @@ from spokehouse.models.staging import stage_snapshots
 from spokehouse.plans import build, gates, history, incremental, ingest, quality
 from spokehouse.plans.warehouse import LAYOUTS, Warehouse, open_sources
 from spokehouse.queries.catalog import all_queries
-from spokehouse.session import build_session
+from spokehouse.session import build_session, local_session
 from spokehouse.sources import fetch
 from spokehouse.sources.raw import RawFolder, Sources
 from spokehouse.sources.table import MissingTableError
 from spokehouse.streaming import hourly, landing, monitoring
 from spokehouse.streaming.runner import Stream
 
+log = logging.getLogger(__name__)
+
 CHECK_FAILED = 3
 POLL_MINUTES = 20
 
@@ -96,8 +99,9 @@ def run_gated_build(spark: SparkSession, args: Namespace) -> int:
 def run_tests(spark: SparkSession, args: Namespace) -> int:
     """Run the declared data tests and store their report."""
     warehouse = _warehouse(spark, args)
-    docked = warehouse["bikes_docked_hourly"]
-    models = quality.tested_models(_sources(spark, args), docked.read() if docked.exists() else None)
+    stored = warehouse["bikes_docked_hourly"]
+    docked = stored.read() if stored.exists() else None
+    models = quality.tested_models(_sources(spark, args), docked)
     if args.store_failures:
         warehouse.publish("failed_check_rows", quality.failed_check_rows(models))
     return _verdict(warehouse.publish("test_report", quality.run_checks(models)), "fail")
@@ -130,16 +134,18 @@ def run_repair(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job until it has caught up, or for good. It needs its own warehouse."""
+    """Run a streaming job until it has caught up, or for good."""
     every = timedelta(minutes=args.every) if args.every else None
-    STREAMS[args.job](Stream(_inbox(spark, args), _warehouse(spark, args), every))
+    STREAMS[args.job](Stream(args.job, _inbox(spark, args), _warehouse(spark, args), every))
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a raw folder or a warehouse, and print or save its result."""
     query = all_queries()[args.name]
-    timing = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, args.data, **timing), args)
+    if "as_of" in inspect.signature(query).parameters:
+        log.info("Reporting as of %s", args.as_of.isoformat(timespec="seconds"))
+        query = partial(query, as_of=args.as_of)
+    _deliver(query(spark, args.data), args)
 
 
 def run_show(spark: SparkSession, args: Namespace) -> None:
@@ -147,12 +153,16 @@ def run_show(spark: SparkSession, args: Namespace) -> None:
     _deliver(_warehouse(spark, args)[args.table].serve(), args)
 
 
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the stored tables and the staging views."""
+    build.register_views(_warehouse(spark, args))
+    _deliver(spark.sql(args.statement), args)
+
+
 def run_superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no table uses any more. Nothing is deleted."""
-    warehouse = _warehouse(spark, args)
-    for name in warehouse.tables():
-        for folder in warehouse[name].superseded_folders():
-            print(folder)
+    """List the paths that no table uses any more. Run it between jobs; nothing is deleted."""
+    for path in _warehouse(spark, args).superseded_paths():
+        print(path)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -200,7 +210,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     }
     groups["warehouse"].add_argument("--warehouse", required=True, help="folder of stored tables")
     groups["inbox"].add_argument("--raw", required=True, help="folder of raw files")
-    groups["sources"].add_argument("--raw", help="where the raw tables are, if not in the warehouse")
+    groups["sources"].add_argument("--raw", help="raw tables to read instead of the warehouse's")
     for name in ("inbox", "sources"):
         formats = ["parquet", "orc", "json"]
         groups[name].add_argument("--raw-format", choices=formats, default="parquet")
@@ -218,7 +228,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spokehouse", description=__doc__)
-    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--cores", type=int, help="tune for one machine; not under spark-submit")
     commands, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
 
     def command(name: str, run: Callable, *options: str) -> Callable:
@@ -265,6 +275,8 @@ def build_parser() -> ArgumentParser:
     option("--data", required=True, help="folder of raw Parquet tables, or a warehouse")
     option = command("show", run_show, "warehouse", "output")
     option("table", choices=LAYOUTS, metavar="table", help="one of %(choices)s")
+    option = command("sql", run_sql, "warehouse", "output")
+    option("statement")
     command("superseded", run_superseded, "warehouse")
     return parser
 
@@ -275,7 +287,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
+    spark = spark or (local_session(args.cores) if args.cores else build_session())
     try:
-        return args.run(spark or build_session(args.master), args) or 0
-    except MissingTableError as error:
+        return args.run(spark, args) or 0
+    except (MissingTableError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

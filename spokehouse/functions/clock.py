@@ -91,7 +91,8 @@ def midnight(day: Column | str) -> Column:
 
 def hour_start(day: Column | str, hour: str) -> Column:
     """The instant at which an hour of a UTC date starts."""
-    return F.timestamp_seconds((F.unix_date(day).cast("long") * 24 + F.col(hour)) * (HOUR // SECOND))
+    hours = F.unix_date(day).cast("long") * 24 + F.col(hour)
+    return F.timestamp_seconds(hours * (HOUR // SECOND))
 
 
 def hour_of_day(ts: Column | str) -> Column:

@@ -112,6 +112,7 @@ def quiet_slots(
     hours = networks.withColumn("ahead", ahead).withColumn("date_hour_utc", hour)
     outlook = demand_outlook(moved, weather, as_of, hours, min_hours=1)
 
+    in_order = Window.partitionBy("network_id").orderBy("ahead")
     quietest_first = Window.partitionBy("network_id", F.floor(F.col("ahead") / 24)).orderBy(
         "predicted_rides", clock.hour_of_day("date_hour_utc")
     )
@@ -121,7 +122,7 @@ def quiet_slots(
         .where(F.col("quietness") <= per_day)
         .select(
             "network_id",
-            (F.row_number().over(Window.partitionBy("network_id").orderBy("ahead")) - 1).alias("slot"),
+            (F.row_number().over(in_order) - 1).alias("slot"),
             F.col("date_hour_utc").alias("visit_at"),
             F.col("predicted_rides").alias("expected_rides"),
         )

@@ -104,9 +104,10 @@ def station_digest(snapshots: DataFrame) -> DataFrame:
     return last.drop("counted")
 
 
-def status_rows(newest: DataFrame) -> DataFrame:
-    """Present each station's newest reading in the columns of the status board."""
-    return newest.select(
+def station_status_current(snapshots: DataFrame) -> DataFrame:
+    """Every station at its newest reading, unless that shows it shut or with an unknown count."""
+    newest = latest(snapshots, STATION, "snapshot_ts_utc")
+    return newest.where(in_service()).select(
         *STATION,
         F.col("name").alias("station_name"),
         "bikes_available",
@@ -118,11 +119,6 @@ def status_rows(newest: DataFrame) -> DataFrame:
     )
 
 
-def station_status_current(snapshots: DataFrame) -> DataFrame:
-    """Every station at its newest reading, unless that shows it shut or with an unknown count."""
-    return status_rows(latest(snapshots, STATION, "snapshot_ts_utc")).where(in_service())
-
-
 def station_register(snapshots: DataFrame) -> DataFrame:
     """Each station's latest known ``station_name`` and ``capacity``; null if it never had one."""
     measured_at = F.when(F.col("capacity").isNotNull(), F.col("snapshot_ts_utc"))

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from spokehouse.functions import geo
 from spokehouse.operators.skew import salted_join
 
-# From the whole earth down to a few streets. Powers of two, so that the grids nest.
-_SIDES_M = (2**24, 2**16, 2**14, 2**12, 2**10)
+# From a region down to a few streets. Powers of two, so that the grids nest.
+_SIDES_M = (2**16, 2**14, 2**12, 2**10)
 
 
 def with_district(stations: DataFrame, group: Sequence[str], size: int) -> DataFrame:
     """Add ``district``: the largest grid cell around each station with at most ``size`` of them.
 
-    A small network is one district. Where even the finest cell is too crowded, its stations are
-    dealt out by hash into districts of about ``size``. ``stations`` is read several times.
+    A small network is the one district ``all``. Where even the finest cell is too crowded, its
+    stations are dealt out by hash into districts of about ``size``. The input is read repeatedly.
     """
-    areas = [
-        F.concat_ws(".", F.lit(level), *(geo.grid_cell(side)[axis] for axis in geo.AXES))
-        for level, side in enumerate(_SIDES_M)
+    areas = [F.lit("all")] + [
+        F.concat_ws("-", F.lit(f"{side}m"), *(geo.grid_cell(side)[axis] for axis in geo.AXES))
+        for side in _SIDES_M
     ]
     options = stations.withColumns(geo.cartesian("latitude", "longitude")).select(
         *stations.columns, F.posexplode(F.array(*areas)).alias("_level", "_area")
@@ -30,10 +30,10 @@ def with_district(stations: DataFrame, group: Sequence[str], size: int) -> DataF
     area = [*group, "_area"]
     crowds = options.groupBy(*area).agg(F.ceil(F.count("*") / size).alias("_parts"))
     widest_first = Window.partitionBy(*group, "station_id").orderBy("_level")
-    part = F.pmod(F.xxhash64("_area", "station_id"), "_parts")
+    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64("_area", "station_id"), "_parts"))
     return (
         salted_join(options, crowds, area, spread=["station_id"])
-        .where((F.col("_parts") == 1) | (F.col("_level") == len(_SIDES_M) - 1))
+        .where((F.col("_parts") == 1) | (F.col("_level") == len(_SIDES_M)))
         .withColumn("_choice", F.row_number().over(widest_first))
         .where(F.col("_choice") == 1)
         .select(*stations.columns, F.concat_ws("/", "_area", part).alias("district"))

@@ -85,13 +85,13 @@ def last_write_wins(
 ) -> DataFrame:
     """Collapse many writes of a key into the row that applying them in ``order`` would leave.
 
-    Ties go to the highest of the remaining columns, left to right, with null lowest. Columns in
-    ``earliest`` take their minimum instead. The result can be collapsed again together with more
-    writes, so neither repeats nor the order of arrival have any effect.
+    Ties go to the highest of the remaining columns, left to right, with null lowest. The columns
+    in ``earliest`` instead come from the write in which they are lowest. The result can be
+    collapsed again with more writes, so neither repeats nor the order of arrival have any effect.
     """
     others = [name for name in writes.columns if name not in {*key, *order, *earliest}]
     collapsed = writes.groupBy(*key).agg(
         F.max(F.struct(*order, *others)).alias("_last"),
-        *(F.min(name).alias(name) for name in earliest),
+        *(F.min(F.struct(*earliest))[name].alias(name) for name in earliest),
     )
     return collapsed.select(*key, "_last.*", *earliest).select(*writes.columns)

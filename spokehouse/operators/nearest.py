@@ -61,7 +61,9 @@ def nearest_station(
     while True:
         cell = geo.grid_cell(side).alias("cell")
         cells = sites.groupBy(*group, geo.grid_cell(outer_side).alias("outer"), cell).agg(
-            F.count("*").alias("sites"), geo.bounding_box().alias("box"), F.min("site").alias("site")
+            F.count("*").alias("sites"),
+            geo.bounding_box().alias("box"),
+            F.min("site").alias("site"),
         )
         kept = materialize(_promising_cells(frontier, cells, group), "nearest")
         leaves = kept.where(is_small).select(*seeker, "cell", "reach")

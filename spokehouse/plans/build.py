@@ -143,6 +143,8 @@ class Build:
             for name in names
             if MODELS[name].is_view or self.warehouse[name].mark("build") != build_id
         ]
+        if finished := sorted(set(names) - set(pending)):
+            log.info("Resuming a stopped build, which had finished %s", ", ".join(finished))
         for layer in layers(pending):
             jobs = [partial(self.store, name, self.read, {"build": build_id}) for name in layer]
             side_by_side(self.warehouse.spark, *jobs)
@@ -182,6 +184,18 @@ class Build:
         return reduce(DataFrame.union, counts)
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Let SQL see each stored table as it is now, and the staging views of those that have one."""
+    stored = {name: warehouse.read(name) for name in warehouse.tables()}
+    staged = {
+        name: model.transform(stored[model.inputs[0]])
+        for name, model in MODELS.items()
+        if model.is_view and model.inputs[0] in stored
+    }
+    for name, rows in (stored | staged).items():
+        rows.createOrReplaceTempView(name)
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and summed measure of the three incremental tables per network, to reconcile runs."""
     measures = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, READING, ST
 from spokehouse.session import scratch_path
 from spokehouse.sources.files import Folder
 from spokehouse.sources.raw import RawFolder, Sources
-from spokehouse.sources.table import Layout, Table
+from spokehouse.sources.schemas import RAW_SCHEMAS
+from spokehouse.sources.table import Layout, MissingTableError, Table
 
 # Tables with rows per station are split by day. Those with rows per network or per poll are far
 # smaller and take longer periods, which spares them a multitude of tiny files.
@@ -55,18 +56,22 @@ LAYOUTS = {
     # Learned models
     "demand_outlook": Layout(NETWORK_HOUR, order_by=["date_hour_utc"]),
     "usage_profiles": Layout(["cluster"], order_by=["cluster"]),
-    # Streams, each of which has a warehouse folder of its own
-    "readings": _READINGS,
-    "set_aside": Layout(),
+    # Streams
+    "current_readings": _READINGS,
+    "distinct_readings": Layout(partition_by="snapshot_ts_utc"),
+    "live_docked_hourly": _STATION_HOURS,
+    "live_moved_hourly": _NETWORK_HOURS,
+    "rides_with_weather": _NETWORK_HOURS,
+    "status_board": Layout(STATION, order_by=["station_name"]),
+    "status_changes": Layout([*STATION, "changed_at"], "changed_at"),
+    "feed_silences": Layout(["network_id", "silent_from"], "silent_to", _WEEK),
+    # The workspace of one stream
+    "set_aside": Layout(partition_by="snapshot_ts_utc", days=_WEEK),
     "station_days": Layout([*STATION, "date"], "date"),
     "station_states": _READINGS,
     "station_heads": Layout(STATION),
     "load_slots": Layout(["network_id", "slot"], "slot", _WEEK),
     "network_heads": Layout(["network_id"]),
-    "rides_with_weather": _NETWORK_HOURS,
-    "status_board": Layout(STATION, order_by=["station_name"]),
-    "status_changes": Layout([*STATION, "changed_at"], "changed_at"),
-    "feed_silences": Layout(["network_id", "silent_from"], "silent_to", _WEEK),
 }
 
 
@@ -82,7 +87,13 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def within(self, folder: str) -> Warehouse:
+        """A warehouse of its own in a subfolder of this one."""
+        return replace(self, root=f"{self.root}/{folder}")
+
     def __getitem__(self, name: str) -> Table:
+        if name not in LAYOUTS:
+            raise MissingTableError(f"A warehouse holds no table named {name}")
         return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
 
     def tables(self) -> list[str]:
@@ -90,6 +101,12 @@ class Warehouse:
         folders = Folder(self.spark, self.root).names("*/versions")
         return [name for name in LAYOUTS if f"{name}/versions" in folders]
 
+    def superseded_paths(self) -> list[str]:
+        """The paths that no table uses any more, the working tables of streams included."""
+        parts = [self, *map(self.within, Folder(self.spark, self.root).names("streams/*"))]
+        tables = [part[name] for part in parts for name in part.tables()]
+        return [path for table in tables for path in table.superseded_paths()]
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """The current rows of a table, optionally only from ``since`` on."""
         return self[name].read(since)
@@ -103,4 +120,5 @@ class Warehouse:
 def open_sources(spark: SparkSession, path: str, file_format: str = "parquet") -> Sources:
     """The raw tables at ``path``, which is either a warehouse or a folder of plain files."""
     warehouse = Warehouse(spark, path)
-    return warehouse if warehouse.tables() else RawFolder(spark, path, file_format)
+    has_landed = not RAW_SCHEMAS.keys().isdisjoint(warehouse.tables())
+    return warehouse if has_landed else RawFolder(spark, path, file_format)

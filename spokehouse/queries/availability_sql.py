@@ -38,7 +38,8 @@ DOWNTIME_CONCENTRATION = f"""
         SELECT *, row_number() OVER (PARTITION BY network_id ORDER BY hours_problem DESC)
                   <= (count(*) OVER (PARTITION BY network_id) + 4) // 5 AS is_worst
         FROM {DOWNTIME})
-    SELECT network_id, count(*) AS stations, count(*) FILTER (hours_problem > 0) AS problem_stations,
+    SELECT network_id, count(*) AS stations,
+           count(*) FILTER (hours_problem > 0) AS problem_stations,
            CAST(sum(hours_problem) AS BIGINT) AS problem_hours,
            count(*) FILTER (is_worst) AS worst_stations,
            CAST(sum(hours_problem) FILTER (is_worst) AS BIGINT) AS worst_hours,

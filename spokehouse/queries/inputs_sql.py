@@ -87,7 +87,8 @@ RIDE_DAYS = f"""(
            avg(rides) AS level
     FROM {RIDES} GROUP BY ALL)"""
 
-LATEST_NAMES = f"(SELECT {STATION}, arg_max(name, ts) AS station_name FROM {SNAPSHOTS} GROUP BY ALL)"
+LATEST_NAMES = f"""(
+    SELECT {STATION}, arg_max(name, ts) AS station_name FROM {SNAPSHOTS} GROUP BY ALL)"""
 
 DOWNTIME = f"""(
     SELECT {STATION}, docks AS capacity, count(*) AS total_hours,

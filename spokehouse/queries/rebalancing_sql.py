@@ -1,6 +1,6 @@
 """The rebalancing queries in plain SQL, by brute force, for checks on small data."""
 
-from spokehouse.queries.inputs_sql import HOURS, NEWEST_SNAPSHOTS, STATE, STATION
+from spokehouse.queries.inputs_sql import HOURS, NEWEST_SNAPSHOTS, STATE
 
 _LOCATED = f"""(
     SELECT *, {STATE} AS state FROM {NEWEST_SNAPSHOTS}

@@ -16,8 +16,8 @@ from spokehouse.streaming import hourly, landing, monitoring
 from spokehouse.streaming.runner import Stream
 
 
-def _caught_up(spark: SparkSession, data_dir: str, job: Callable[..., None], *settings) -> Warehouse:
-    stream = Stream(RawFolder(spark, data_dir), Warehouse.scratch(spark))
+def _caught_up(spark: SparkSession, data_dir: str, job: Callable, *settings: object) -> Warehouse:
+    stream = Stream(job.__name__, RawFolder(spark, data_dir), Warehouse.scratch(spark))
     job(stream, *settings)
     return stream.warehouse
 
@@ -37,22 +37,23 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of an at-least-once stream, unless it came over 48 hours late."""
-    return _caught_up(spark, data_dir, landing.deduplicate_readings).read("readings")
+    return _caught_up(spark, data_dir, landing.deduplicate_readings).read("distinct_readings")
 
 
 def stream_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last delivered values of each reading in a stream of repeats and corrections."""
-    return _caught_up(spark, data_dir, landing.upsert_readings).read("readings").drop(*BATCH_ORDER)
+    warehouse = _caught_up(spark, data_dir, landing.upsert_readings)
+    return warehouse.read("current_readings").drop(*BATCH_ORDER)
 
 
 def stream_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-hour table kept from a stream, accepting readings up to 48 hours late."""
-    return _caught_up(spark, data_dir, hourly.docked_hourly).read("bikes_docked_hourly")
+    return _caught_up(spark, data_dir, hourly.docked_hourly).read("live_docked_hourly")
 
 
 def stream_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rides kept from a stream, with the hours that late readings affect corrected."""
-    return _caught_up(spark, data_dir, hourly.moved_hourly).read("bikes_moved_hourly")
+    return _caught_up(spark, data_dir, hourly.moved_hourly).read("live_moved_hourly")
 
 
 def stream_rides_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ a poll can be decoded again after a fix.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,7 @@ WEATHER_QUERY = {
     "timezone": "UTC",
 }
 _REQUESTS_PER_TASK = 8
+_ANSWER = "network_id string, url string, asked_at bigint, body string"
 
 
 def read_networks(spark: SparkSession, path: str) -> DataFrame:
@@ -49,22 +51,25 @@ def weather_requests(networks: DataFrame, service_url: str) -> DataFrame:
 def fetch_polls(
     requests: DataFrame, tries: int = 5, timeout_s: float = 30, first_pause_s: float = 1
 ) -> DataFrame:
-    """One poll for each ``network_id`` and ``url``; its body is null if every try failed.
+    """One poll for each ``network_id`` and ``url``.
 
-    The pause between tries doubles. Every action on the result asks again, so write it once.
+    A request is repeated, after pauses that double, until it gets valid JSON. If it never does,
+    the body is the last answer or null. Every action on the result asks again, so write it once.
     """
     pauses = [0, *(first_pause_s * 2**failures for failures in range(tries - 1))]
 
     def ask(url: str) -> tuple[int, str | None]:
-        asked_at = time.time_ns() // 1000
+        asked_at, body = time.time_ns() // 1000, None
         for pause in pauses:
             time.sleep(pause)
             try:
                 with urlopen(url, timeout=timeout_s) as response:
-                    return asked_at, response.read().decode("utf-8-sig", errors="replace")
+                    body = response.read().decode("utf-8-sig", errors="replace")
+                json.loads(body)
+                break
             except (OSError, HTTPException, ValueError):
                 continue
-        return asked_at, None
+        return asked_at, body
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
@@ -74,8 +79,7 @@ def fetch_polls(
 
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select("network_id", "url").distinct().repartition(tasks)
-    answers = spread.mapInPandas(ask_all, "network_id string, url string, asked_at long, body string")
-    return answers.select(
+    return spread.mapInPandas(ask_all, _ANSWER).select(
         F.xxhash64("network_id", "url", "asked_at").alias("poll_id"),
         "network_id",
         F.timestamp_micros("asked_at").alias("fetched_at"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta
@@ -31,6 +32,7 @@ from spokehouse.sources.files import Folder
 
 # Spark's name for the partition of null values. It also holds a table that is not split.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_PIECES = 8
 _PART = "_part"
 _A_MONDAY = date(1970, 1, 5)
 
@@ -72,6 +74,9 @@ class _Version:
     writes: list[_Write] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
 
+    def file_name(self) -> str:
+        return f"{self.number:010d}.json"
+
     def partitions(self) -> set[str]:
         return {label for write in self.writes for label in write.partitions}
 
@@ -149,18 +154,16 @@ class Table:
         rows = self.read_partitions({max(labels)})
         return clock.fetch_time(rows, F.max(self._time(rows)))
 
-    def superseded_folders(self) -> list[str]:
-        """The partition folders that the table no longer uses, for a retention job to expire.
+    def superseded_paths(self) -> list[str]:
+        """The folders and version files that are no longer used, for a retention job to expire.
 
         A write that is still running shows up too, so ask while the table has no writer.
         """
-        current = {
-            f"{write.folder}/{_PART}={label}"
-            for write in self._current().writes
-            for label in write.partitions
-        }
-        present = Folder(self.spark, self.path).names(f"data/*/{_PART}=*")
-        return [f"{self.path}/{name}" for name in present if name not in current]
+        version, root = self._current(), Folder(self.spark, self.path)
+        used = {f"versions/{version.file_name()}"}
+        used |= {f"{w.folder}/{_PART}={label}" for w in version.writes for label in w.partitions}
+        present = [*root.names(f"data/*/{_PART}=*"), *root.names("versions/*.json")]
+        return [f"{self.path}/{name}" for name in present if name not in used]
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> None:
         """Make ``rows`` the whole table. With ``check_key``, a repeated key stops the commit."""
@@ -189,7 +192,12 @@ class Table:
         self._commit(blank, self._write(blank, rows), (), None)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self.replace_partitions((), rows, marks)
+        """Add rows. A partition that has gathered too many pieces is rewritten as one."""
+        pieces = Counter(label for write in self._current().writes for label in write.partitions)
+        fragmented = {label for label, count in pieces.items() if count >= MAX_PIECES}
+        if fragmented:
+            rows = rows.unionByName(self.read_partitions(fragmented))
+        self.replace_partitions(fragmented, rows, marks)
 
     def replace_partitions(
         self, labels: Collection[str], rows: DataFrame, marks: Marks | None = None
@@ -289,7 +297,7 @@ class Table:
         writes = [write for write in (*remains, new) if write.partitions]
         version = _Version(new.number, new.columns, writes, {**base.marks, **(marks or {})})
         try:
-            self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+            self._versions.publish_text(version.file_name(), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
 

@@ -13,8 +13,8 @@ from spokehouse.models.rides import combine_days, network_flows, station_days
 from spokehouse.models.staging import stage_snapshots, stage_weather
 from spokehouse.operators.latest import latest
 from spokehouse.operators.merge import last_write_wins
-from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import side_by_side
+from spokehouse.sources.table import Table
 from spokehouse.streaming.runner import Stream, is_late
 from spokehouse.streaming.timeline import Timeline
 
@@ -23,8 +23,8 @@ _SHOWN_WEATHER = ["temp_c", "precip_mm", "wind_mps"]
 
 
 def docked_hourly(stream: Stream) -> None:
-    """Keep ``bikes_docked_hourly`` current, and set readings that come too late aside."""
-    table = stream.warehouse["bikes_docked_hourly"]
+    """Keep ``live_docked_hourly`` current, and set readings that come too late aside."""
+    table = stream.warehouse["live_docked_hourly"]
     late = is_late("loaded_at_utc")
 
     def keep_latest(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,21 +43,23 @@ def docked_hourly(stream: Stream) -> None:
 
 
 def moved_hourly(stream: Stream) -> None:
-    """Keep ``bikes_moved_hourly`` current from the readings that arrive in time."""
+    """Keep ``live_moved_hourly`` current from the readings that arrive in time."""
     in_time = stream.read("station_snapshot").where(~is_late("loaded_at_utc"))
     counts = stage_snapshots(in_time).select(*_COUNTS)
-    stream.run(counts, lambda snapshots, batch_id: _update_rides(stream.warehouse, snapshots))
+    rides = stream.warehouse["live_moved_hourly"]
+    stream.run(counts, lambda snapshots, batch_id: _update_rides(stream, rides, snapshots))
 
 
-def _update_rides(warehouse: Warehouse, snapshots: DataFrame) -> set[str]:
+def _update_rides(stream: Stream, rides: Table, snapshots: DataFrame) -> set[str]:
     """Take in new readings, and return the partitions of the ride table that were rewritten.
 
     A reading changes its own hour and the station's next reported one. The days of both are
     summed again from the stored station days.
     """
-    days = Timeline(warehouse["station_days"], warehouse["station_heads"], "closing", combine_days)
+    own = stream.workspace
+    days = Timeline(own["station_days"], own["station_heads"], "closing", combine_days)
     touched = days.insert(station_days(snapshots))
-    return warehouse["bikes_moved_hourly"].merge(network_flows(days.log.read_partitions(touched)))
+    return rides.merge(network_flows(days.log.read_partitions(touched)))
 
 
 def rides_with_weather(stream: Stream) -> None:
@@ -67,8 +69,7 @@ def rides_with_weather(stream: Stream) -> None:
     not revise it afterwards. Here both sides are stored, and the weeks that either one touches
     are joined again.
     """
-    warehouse = stream.warehouse
-    rides, weather = warehouse["bikes_moved_hourly"], warehouse["weather_hourly"]
+    rides, weather = stream.workspace["live_moved_hourly"], stream.workspace["weather_hourly"]
 
     def keep_last_loaded(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
         return last_write_wins(stored.unionByName(fresh), key, ["loaded_at_utc"])
@@ -79,12 +80,12 @@ def rides_with_weather(stream: Stream) -> None:
 
         ride_weeks, weather_weeks = side_by_side(
             events.sparkSession,
-            lambda: _update_rides(warehouse, of_kind("reading")),
+            lambda: _update_rides(stream, rides, of_kind("reading")),
             lambda: weather.merge(of_kind("weather"), keep_last_loaded),
         )
         weeks = ride_weeks | weather_weeks
         joined = _beside_weather(rides.read_partitions(weeks), weather.read_partitions(weeks))
-        warehouse["rides_with_weather"].replace_partitions(weeks, joined)
+        stream.warehouse["rides_with_weather"].replace_partitions(weeks, joined)
 
     snapshots = stage_snapshots(stream.read("station_snapshot"))
     readings = snapshots.select(F.struct(*_COUNTS).alias("reading"))

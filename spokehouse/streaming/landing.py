@@ -20,7 +20,7 @@ def ingest_polls(stream: Stream, feed: Feed) -> None:
     """Upsert a feed's arriving polls into its raw table, and record the rejected ones.
 
     Each row remembers the ``fetched_at`` and ``poll_id`` that wrote it, so that an older poll
-    which arrives later cannot undo a newer one.
+    which arrives later cannot undo a newer one. Imported rows count as older than any poll.
     """
     table = stream.warehouse[feed.table]
     combine = partial(_settle, order=POLL_ORDER, earliest=feed.insert_only)
@@ -34,8 +34,8 @@ def ingest_polls(stream: Stream, feed: Feed) -> None:
 
 
 def upsert_readings(stream: Stream) -> None:
-    """Keep each reading's last delivered values in ``readings``, with its first arrival time."""
-    table = stream.warehouse["readings"]
+    """Keep ``current_readings``: the last delivered values of each, with its first arrival time."""
+    table = stream.warehouse["current_readings"]
     combine = partial(_settle, order=BATCH_ORDER, earliest=["loaded_at_utc"])
     loaded_at = F.col("received_at").alias("loaded_at_utc")
 
@@ -46,12 +46,12 @@ def upsert_readings(stream: Stream) -> None:
 
 
 def deduplicate_readings(stream: Stream) -> None:
-    """Append each distinct reading to ``readings`` once. A correction is a reading of its own.
+    """Append each reading to ``distinct_readings`` once. A correction is a reading of its own.
 
     Repeats are recognised in the stored days that a micro-batch falls in, so the job holds no
     state that grows with the stream.
     """
-    table = stream.warehouse["readings"]
+    table = stream.warehouse["distinct_readings"]
 
     def land(rows: DataFrame) -> None:
         fresh = rows.select(*READING, *READING_VALUES).distinct()
@@ -88,4 +88,5 @@ def _settle(
     order: Sequence[str],
     earliest: Sequence[str],
 ) -> DataFrame:
-    return last_write_wins(stored.unionByName(writes), key, order, earliest)
+    both = writes.unionByName(stored, allowMissingColumns=True)
+    return last_write_wins(both, key, order, earliest)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,49 +10,45 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.stations import READING, STATION, alert_colour, availability, in_service
-from spokehouse.models.marts import status_rows
+from spokehouse.models.marts import station_status_current
 from spokehouse.models.staging import stage_snapshots
 from spokehouse.operators.latest import latest
-from spokehouse.operators.merge import upsert
 from spokehouse.plans.quality import FRESHNESS
 from spokehouse.session import side_by_side
 from spokehouse.sources.table import NULL_PARTITION
 from spokehouse.streaming.runner import Stream, is_late
 from spokehouse.streaming.timeline import Timeline
 
+_STATION_DAY = [*STATION, "date"]
+_SILENCE_LIMITS = FRESHNESS["station_snapshot"]
+
 
 def station_status(stream: Stream) -> None:
     """Keep ``status_board`` at each station's newest reading, with its alert colour.
 
-    Spark's state store holds one reading per station, also for stations that are off the board
-    because they are shut, so an older reading that arrives later cannot put them back.
+    Spark's state store also remembers stations that are off the board because they are shut, so
+    an older reading that arrives later cannot put them back.
     """
-    snapshots = stage_snapshots(stream.read("station_snapshot"))
-    values = [name for name in snapshots.columns if name not in STATION]
-    newest = F.max_by(F.struct(*values), "snapshot_ts_utc").alias("newest")
-    stations = snapshots.groupBy(*STATION).agg(newest).select(*STATION, "newest.*")
 
-    def apply(board: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-        return upsert(board, updates, key).where(in_service())
+    def step(newest: DataFrame, batch_id: int) -> None:
+        board = station_status_current(newest).drop("latitude", "longitude")
+        stream.warehouse["status_board"].replace(board.withColumn("alert", alert_colour()))
 
-    def step(updates: DataFrame, batch_id: int) -> None:
-        coloured = status_rows(updates).withColumn("alert", alert_colour())
-        stream.warehouse["status_board"].merge(coloured.drop("latitude", "longitude"), apply)
-
-    stream.run(stations, step, mode="update")
+    # With the name as part of the key, the pass over the readings needs no sort.
+    snapshots = stage_snapshots(stream.read("station_snapshot"))
+    stream.run(latest(snapshots, [*STATION, "name"], "snapshot_ts_utc"), step, mode="complete")
 
 
 def status_changes(stream: Stream) -> None:
     """Keep ``status_changes``: one event whenever a station turns empty or full, or recovers.
 
-    A late reading can add an event, move one or show that one never happened.
+    A late reading can add an event, move one or show that one never happened. So the events of
+    its day, and of the station's next reported day, are worked out afresh.
     """
-    warehouse, day = stream.warehouse, [*STATION, "date"]
-    history, date = warehouse["station_states"], clock.utc_date("snapshot_ts_utc").alias("date")
-    closing = partial(latest, key=day, time="snapshot_ts_utc")
-    closings = Timeline(warehouse["station_days"], warehouse["station_heads"], "state", closing)
-    within_day = Window.partitionBy(*day).orderBy("snapshot_ts_utc")
-    before = F.coalesce(F.lag("state").over(within_day), "previous_state", F.lit("ok"))
+    own, date = stream.workspace, clock.utc_date("snapshot_ts_utc").alias("date")
+    closing = partial(latest, key=_STATION_DAY, time="snapshot_ts_utc")
+    closings = Timeline(own["station_days"], own["station_heads"], "state", closing)
+    history = own["station_states"]
 
     def step(states: DataFrame, batch_id: int) -> None:
         days, _ = side_by_side(
@@ -61,60 +56,72 @@ def status_changes(stream: Stream) -> None:
             lambda: closings.insert(closing(states.select(*READING, date, "state"))),
             lambda: history.merge(states),
         )
-        openings = closings.log.read_partitions(days).select(*day, "previous_state")
-        readings = history.read_partitions(days).select("*", date).join(openings, day)
-        turns = readings.select(
-            *STATION,
-            F.col("snapshot_ts_utc").alias("changed_at"),
-            before.alias("from_state"),
-            F.col("state").alias("to_state"),
-            "free_bikes",
-        )
-        events = turns.where(F.col("from_state") != F.col("to_state"))
-        warehouse["status_changes"].replace_partitions(days, events)
+        readings = history.read_partitions(days).select("*", date)
+        events = _turns(readings, closings.log.read_partitions(days))
+        stream.warehouse["status_changes"].replace_partitions(days, events)
 
     in_time = stream.read("station_snapshot").where(~is_late("loaded_at_utc"))
-    readings = stage_snapshots(in_time).where(in_service())
+    counted = stage_snapshots(in_time).where(in_service())
     bikes = F.col("bikes_available").alias("free_bikes")
-    stream.run(readings.select(*READING, availability().alias("state"), bikes), step)
+    stream.run(counted.select(*READING, availability().alias("state"), bikes), step)
+
+
+def _turns(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings that change their station's state, given each day's ``previous_state``."""
+    within_day = Window.partitionBy(*_STATION_DAY).orderBy("snapshot_ts_utc")
+    before = F.coalesce(F.lag("state").over(within_day), "previous_state", F.lit("ok"))
+    steps = readings.join(days.select(*_STATION_DAY, "previous_state"), _STATION_DAY).select(
+        *STATION,
+        F.col("snapshot_ts_utc").alias("changed_at"),
+        before.alias("from_state"),
+        F.col("state").alias("to_state"),
+        "free_bikes",
+    )
+    return steps.where(F.col("from_state") != F.col("to_state"))
 
 
 def feed_silence(stream: Stream, until: datetime | None = None) -> None:
     """Keep ``feed_silences``: every spell in which a network loaded nothing for too long.
 
     A silence that has not ended has no ``silent_to`` and is measured up to ``until``, by default
-    the time of each micro-batch. Loads after ``until`` are ignored.
+    the time of each micro-batch. Loads after ``until`` are ignored. While no network delivers
+    there is no micro-batch either; the freshness check is what notices that.
     """
-    warehouse, limits = stream.warehouse, FRESHNESS["station_snapshot"]
-
-    # No silence fits inside a slot of its minimum length, so a slot's two ends are enough.
-    def ends(loads: DataFrame) -> DataFrame:
-        first, last = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-        return loads.groupBy("network_id", "slot").agg(first, last)
-
-    timeline = Timeline(warehouse["load_slots"], warehouse["network_heads"], "last_load", ends)
+    own = stream.workspace
+    timeline = Timeline(own["load_slots"], own["network_heads"], "last_load", _slot_ends)
 
     def step(loads: DataFrame, batch_id: int) -> None:
-        weeks = timeline.insert(ends(loads))
+        weeks = timeline.insert(_slot_ends(loads))
         ended = timeline.log.read_partitions(weeks).select(
             "network_id",
             F.col("previous_last_load").alias("silent_from"),
             F.col("first_load").alias("silent_to"),
         )
-        ongoing = timeline.heads.read().select("network_id", F.col("last_load").alias("silent_from"))
-        start = F.col("silent_from")
-        end = F.coalesce("silent_to", clock.instant(until or datetime.now(UTC)))
-        graded = ended.unionByName(ongoing, allowMissingColumns=True).withColumns(
-            {"minutes": clock.elapsed(start, end, clock.MINUTE), "status": limits.status(start, end)}
-        )
-        silences = graded.where(clock.longer_than(start, end, limits.warn_after))
-        warehouse["feed_silences"].replace_partitions({*weeks, NULL_PARTITION}, silences)
+        heads = timeline.heads.read()
+        ongoing = heads.select("network_id", F.col("last_load").alias("silent_from"))
+        pauses = ended.unionByName(ongoing, allowMissingColumns=True)
+        silences = _too_long(pauses, until or datetime.now(UTC))
+        stream.warehouse["feed_silences"].replace_partitions({*weeks, NULL_PARTITION}, silences)
 
     loaded_at = F.col("loaded_at_utc")
     counts = loaded_at <= clock.instant(until) if until else loaded_at.isNotNull()
-    loads = stream.read("station_snapshot").where(counts)
-    slot = clock.truncate(loaded_at, limits.warn_after).alias("slot")
-    stream.run(
-        loads.select("network_id", slot, loaded_at.alias("first_load"), loaded_at.alias("last_load")),
-        step,
-    )
+    slot = clock.truncate(loaded_at, _SILENCE_LIMITS.warn_after).alias("slot")
+    ends = loaded_at.alias("first_load"), loaded_at.alias("last_load")
+    readings = stream.read("station_snapshot").where(counts)
+    stream.run(readings.select("network_id", slot, *ends), step)
+
+
+def _slot_ends(loads: DataFrame) -> DataFrame:
+    """No silence fits inside a slot of its minimum length, so a slot's two ends are enough."""
+    ends = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    return loads.groupBy("network_id", "slot").agg(*ends)
+
+
+def _too_long(pauses: DataFrame, now: datetime) -> DataFrame:
+    start, end = F.col("silent_from"), F.coalesce("silent_to", clock.instant(now))
+    grades = {
+        "minutes": clock.elapsed(start, end, clock.MINUTE),
+        "status": _SILENCE_LIMITS.status(start, end),
+    }
+    silences = pauses.where(clock.longer_than(start, end, _SILENCE_LIMITS.warn_after))
+    return silences.withColumns(grades)

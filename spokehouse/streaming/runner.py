@@ -21,16 +21,21 @@ ALLOWED_LATENESS = DOCKED_LOOKBACK.span
 class Stream:
     """Where one streaming job reads and writes, and how often.
 
-    Without ``every``, the job works through the files that are waiting and stops. Its progress
-    is kept inside ``warehouse``, which it must not share with another job, so that the next run
-    goes on from there.
+    Without ``every``, the job works through the files that are waiting and stops. The next run
+    under the same ``name`` goes on from there.
     """
 
+    name: str
     sources: RawFolder
     warehouse: Warehouse
     every: timedelta | None = None
     files_per_batch: int = 1000
 
+    @property
+    def workspace(self) -> Warehouse:
+        """The job's own corner of the warehouse: its progress, working tables and side output."""
+        return self.warehouse.within(f"streams/{self.name}")
+
     def read(self, name: str) -> DataFrame:
         return self.sources.stream(name, self.files_per_batch)
 
@@ -44,7 +49,7 @@ class Stream:
             trigger = {"processingTime": f"{self.every.total_seconds():f} seconds"}
         query = (
             rows.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/progress")
+            .option("checkpointLocation", f"{self.workspace.root}/progress")
             .trigger(**trigger)
             .foreachBatch(step)
             .start()
@@ -55,8 +60,8 @@ class Stream:
             query.stop()
 
     def set_aside(self, rows: DataFrame, batch_id: int) -> None:
-        """Add rows to the ``set_aside`` table, once even if their micro-batch is replayed."""
-        table = self.warehouse["set_aside"]
+        """Add rows to the workspace's ``set_aside``, once even if their micro-batch is replayed."""
+        table = self.workspace["set_aside"]
         if table.mark("batch") != str(batch_id):
             table.append(rows, marks={"batch": str(batch_id)})
 

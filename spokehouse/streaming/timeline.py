@@ -73,7 +73,8 @@ class Timeline:
         """The new rows and the stored rows that directly follow one, with their predecessors."""
         key, in_order = [*self.series, self.period], self._in_order()
         first = min(self.log.partitions_of(rows), default=str(date.max))
-        stored = self.log.read(since=as_utc(date.fromisoformat(first)))
+        recent = self.log.read(since=as_utc(date.fromisoformat(first)))
+        stored = recent.join(rows.select(*self.series).distinct(), self.series, "left_semi")
 
         # What precedes the rows read: the first of them knows, and failing that the head does.
         known = stored.groupBy(*self.series).agg(F.min_by(self.previous, self.period).alias("was"))

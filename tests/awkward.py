@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cache
 from random import Random
 
@@ -26,6 +26,9 @@ DAYS = [
 NAMES = ["Café", "Café", "café ", "", None, "\U0001f6b2 Yard"]
 STATION_IDS = ["1", "10", "2", "None", "A", "a", "Ａ", "\U0001f6b2"]
 DELAYS = [0 * MINUTE, -MINUTE, HOUR, HOUR + TICK, 48 * HOUR, 48 * HOUR + TICK, 9 * DAY, None]
+ODD_COUNTS = [(None, 3), (3, None), (0, 0), (-1, -1), (10, -2), (-1, 9), (255, 0)]
+RAIN = [0, 0, 0.1, 1, 2.3, None]
+NOT_A_FEED = [None, "", "{}", "[]", "null", "7", "<html>", '{"error": true}']
 CENTRES = {"north": (50.0, 10.0), "dateline": (-16.8, 180.0), "clean": (89.995, 0.0)}
 
 
@@ -69,8 +72,7 @@ def _station(random: Random, network: str, station: str) -> Iterator[dict]:
             if not is_frozen:
                 bikes = max(0, min(size, bikes + random.randint(-2, 2)))
                 if faulty and random.random() < 0.06:
-                    odd = [(None, 3), (3, None), (0, 0), (-1, -1), (size + 2, -2), (-1, 9), (255, 0)]
-                    counts = random.choice(odd)
+                    counts = random.choice(ODD_COUNTS)
             if faulty and random.random() < 0.1:
                 delay = random.choice(DELAYS)
             loaded = None if delay is None else time + delay
@@ -95,7 +97,7 @@ def _weather(random: Random) -> Iterator[dict]:
                 continue
             measures = {
                 "temp_c": None if time.day == 8 else random.randint(-60, 60) / 10,
-                "precip_mm": 0.0 if network == "clean" else random.choice([0, 0, 0.1, 1, 2.3, None]),
+                "precip_mm": 0.0 if network == "clean" else random.choice(RAIN),
                 "wind_mps": random.choice([0.3, 9.9, 10.0, 24.9, 25.0, None]),
                 "rel_humidity_pct": random.randint(40, 100),
             }
@@ -111,7 +113,7 @@ def _polls(random: Random, make_body) -> list[dict]:
         text = json.dumps(
             make_body(random), indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5
         )
-        broken = [None, "", "{}", "[]", "null", "7", "<html>", '{"error": true}', text[:-3], text * 2]
+        broken = [*NOT_A_FEED, text[:-3], text * 2]
         body = random.choice(broken) if random.random() < 0.25 else text
         delivery = poll(poll_id, fetched_at, body, random.choice(["north", "new"]))
         polls += [delivery] * random.choice([1, 1, 2])

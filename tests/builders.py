@@ -32,7 +32,9 @@ def at(moment: str | datetime) -> datetime:
     return datetime.fromisoformat(moment if "-" in moment else f"2026-01-12 {moment}")
 
 
-def reading(time: str | datetime, bikes: int | None, docks: int | None, station="a", **more) -> dict:
+def reading(
+    time: str | datetime, bikes: int | None, docks: int | None, station: str | None = "a", **more
+) -> dict:
     """A row of ``station_snapshot`` that was loaded at once."""
     return {
         "network_id": "north",

@@ -25,4 +25,5 @@ class FailingWarehouse(Warehouse):
 
     def __getitem__(self, name: str) -> Table:
         table = super().__getitem__(name)
-        return _DoomedTable(self.spark, table.path, table.layout) if name == self.fails_at else table
+        kind = _DoomedTable if name == self.fails_at else Table
+        return kind(self.spark, table.path, table.layout)

@@ -7,7 +7,14 @@ import pytest
 
 from spokehouse.models import hourly
 from spokehouse.plans import gates, history, incremental
-from spokehouse.plans.build import MODELS, PUBLISHED, Build, layers, run_polling_cycle, select_models
+from spokehouse.plans.build import (
+    MODELS,
+    PUBLISHED,
+    Build,
+    layers,
+    run_polling_cycle,
+    select_models,
+)
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.sources.raw import LoadedBefore, RawFolder
 from tests.builders import (
@@ -43,12 +50,12 @@ def test_selection_follows_the_dependencies():
 
 
 def test_the_lookback_misses_very_late_readings_until_a_repair(spark, warehouse):
-    def late(time, bikes):
-        return reading(time, bikes, 5, loaded_at_utc=at("13:00"))
+    def late(time):
+        return reading(time, 2, 5, loaded_at_utc=at("13:00"))
 
     too_old, oldest = at("2026-01-10 11:00"), at("2026-01-10 12:00")
     first = [reading(too_old, 1, 5), reading(oldest, 1, 5), reading("12:30", 1, 5)]
-    everything = [*first, late("2026-01-10 11:59", 2), late("2026-01-10 12:01", 2), late("12:10", 2)]
+    everything = [*first, late("2026-01-10 11:59"), late("2026-01-10 12:01"), late("12:10")]
     table = warehouse["bikes_docked_hourly"]
     for readings in (first, everything):
         compute = partial(hourly.bikes_docked_hourly, staged(spark, *readings))
@@ -114,19 +121,21 @@ def test_exact_rides_keep_a_change_that_began_before_the_lookback(
 def test_a_polling_cycle_catches_up_with_corrections_that_a_stopped_one_landed(spark, warehouse):
     def polled(poll_id, time, station, bikes, name):
         listed = {"id": station, "name": name, "free_bikes": bikes, "empty_slots": 1}
-        return raw_frame(spark, "station_polls", [poll(poll_id, "09:00", station_body(time, listed))])
+        delivery = poll(poll_id, "09:00", station_body(time, listed))
+        return raw_frame(spark, "station_polls", [delivery])
 
     old, new = "2025-11-01T08:00", "2026-01-12T08:00"
-    run_polling_cycle(warehouse, polled(1, old, "a", 1, "Typo").union(polled(2, old, "b", 1, "Mill")))
+    first = polled(1, old, "a", 1, "Typo").union(polled(2, old, "b", 1, "Mill"))
+    run_polling_cycle(warehouse, first)
     failing = FailingWarehouse(spark, warehouse.root, fails_at="station_digest")
     with pytest.raises(Outage):
         run_polling_cycle(failing, polled(3, old, "a", 2, "Quay"))
     run_polling_cycle(warehouse, polled(4, new, "c", 3, "Park"))
 
     expected = [("a", "Quay", 2), ("b", "Mill", 1), ("c", "Park", 3)]
-    board = warehouse.read("station_status_current")
+    board, digest = warehouse.read("station_status_current"), warehouse.read("station_digest")
     assert rows(board, "station_id", "station_name", "bikes_available") == expected
-    assert rows(warehouse.read("station_digest"), "station_id", "name", "bikes_available") == expected
+    assert rows(digest, "station_id", "name", "bikes_available") == expected
 
 
 def test_gates_keep_a_failed_network_out_of_everything_downstream(spark, warehouse, tmp_path):
@@ -168,7 +177,8 @@ def test_repeating_a_history_run_adds_no_version(spark, warehouse):
         for times in (["09:00"], ["11:00", "09:00", "10:00"], ["11:00"], ["09:00"])
     ]
     assert recorded == [1, 2, 0, 0]
-    assert rows(warehouse.read("station_capacity_history"), "valid_from", "valid_to", "capacity") == [
+    versions = warehouse.read("station_capacity_history")
+    assert rows(versions, "valid_from", "valid_to", "capacity") == [
         (at("09:00"), at("11:00"), 2),
         (at("11:00"), None, 4),
     ]

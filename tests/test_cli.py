@@ -46,15 +46,18 @@ def test_from_polls_to_dashboard_tables_and_reports(spark, warehouse, run, raw,
     assert not warehouse["hourly_ride_trend"].exists()
 
     query = ["query", "chronic_stations", "--data", warehouse.root, "--as-of", NOON]
-    assert cli.main([*query, "--output", str(tmp_path / "out"), "--output-format", "csv"], spark) == 0
+    output = ["--output", str(tmp_path / "out"), "--output-format", "csv"]
+    assert cli.main(query + output, spark) == 0
     [report] = (tmp_path / "out").glob("*.csv")
     [station] = csv.DictReader(report.read_text().splitlines())
     assert (station["station_name"], station["downtime_pct"]) == ("Quay", "50.0")
 
-    capsys.readouterr()
+    statement = "SELECT name || ':' || sum(bikes_available) FROM stg_station_snapshot GROUP BY name"
+    assert run("sql", statement) == 0
+    assert "Quay:5" in capsys.readouterr().out
     assert run("superseded") == 0
-    [folder] = capsys.readouterr().out.splitlines()
-    assert "/station_snapshot/data/" in folder
+    folder, version = capsys.readouterr().out.splitlines()
+    assert "/station_snapshot/data/" in folder and "/station_snapshot/versions/" in version
 
 
 def test_failed_checks_show_in_the_exit_status(warehouse, run, raw):
@@ -74,7 +77,26 @@ def test_fetched_polls_land_through_the_stream(spark, warehouse, run, tmp_path):
         feed.write_text(station_body(NOON, {"id": "a", "free_bikes": bikes}))
         assert cli.main(["fetch", "--networks", str(networks), *place], spark) == 0
         assert run("stream", "station_ingest", *place) == 0
-        assert rows(warehouse.read("station_snapshot"), "station_id", "free_bikes") == [("a", bikes)]
+        assert rows(warehouse.read("station_snapshot"), "free_bikes") == [(bikes,)]
+
+
+def test_streams_and_batch_jobs_share_a_warehouse(warehouse, run, raw):
+    def correction(poll_id, bikes):
+        listed = {"id": "a", "free_bikes": bikes, "empty_slots": 1}
+        return poll(poll_id, NOON, station_body("2026-01-12T09:00", listed))
+
+    deliver(raw, "station_snapshot", [reading("09:00", 1, 1, source="older", loaded_at_utc=None)])
+    deliver(raw, "station_polls", [correction(2, bikes=2)])
+    assert run("import", "--raw", raw) == 0
+    for job in ("station_ingest", "weather_ingest"):
+        assert run("stream", job, "--raw", raw) == 0
+    shown = "free_bikes", "source", "loaded_at_utc"
+    assert (2, "older", None) in rows(warehouse.read("station_snapshot"), *shown)
+
+    deliver(raw, "station_polls", [correction(3, bikes=3)])
+    assert run("ingest", "stations", "--raw", raw, "--since", NOON) == 0
+    assert run("build", "--as-of", NOON, "--select", "+daily_weather_rides") == 0
+    assert rows(warehouse.read("daily_weather_rides"), "rides", "rain_mm") == [(2 + 5, 1.5)]
 
 
 @pytest.mark.parametrize(

@@ -84,12 +84,14 @@ def test_means_are_of_decimal_values(spark):
 
 def test_safe_divide_falls_back_only_on_the_denominator(spark):
     expected = {(1, 4): 0.25, (1, 0): -1.0, (1, None): -1.0, (None, 4): None}
-    assert evaluate(spark, "a int, b int", expected, numeric.safe_divide("a", "b", -1.0)) == expected
+    quotient = numeric.safe_divide("a", "b", default=-1.0)
+    assert evaluate(spark, "a int, b int", expected, quotient) == expected
 
 
 def test_a_share_is_reached_exactly(spark):
     expected = {(7, 10): True, (63, 90): True, (69, 100): False}
-    assert evaluate(spark, "a int, b int", expected, numeric.reaches_share("a", "b", 0.7)) == expected
+    is_reached = numeric.reaches_share("a", "b", 0.7)
+    assert evaluate(spark, "a int, b int", expected, is_reached) == expected
 
 
 def test_distances_hold_across_the_date_line_and_the_pole(spark):

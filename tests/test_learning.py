@@ -163,7 +163,8 @@ def test_faults_are_read_from_symptoms_that_last(spark):
         *day("docks_lost", (2, 3), 3),
         *day("frozen", (4, 6), 24),
     ]
-    faults = dict(rows(repairs.daily_faults(station_hours(staged(spark, *readings))), "station_id", "fault"))
+    days = repairs.daily_faults(station_hours(staged(spark, *readings)))
+    faults = dict(rows(days, "station_id", "fault"))
     assert faults.pop("sound") is None and faults.pop("blip") is None
     assert faults == {name: name for name in ("shut", "no_counts", "docks_lost", "frozen")}
 

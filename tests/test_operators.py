@@ -112,7 +112,8 @@ def test_history_opens_a_version_only_when_a_tracked_column_changes(spark):
 
 
 def test_checks_count_their_own_violations(spark):
-    given = [(1, 5, 2, 3), (1, 5, 2, 2), (1, None, 2, 3), (2, -1, None, 0), (2, 0, 0, 0), (3, 9, 4, 5)]
+    given = [(1, 5, 2, 3), (1, 5, 2, 2), (1, None, 2, 3)]
+    given += [(2, -1, None, 0), (2, 0, 0, 0), (3, 9, 4, 5)]
     table = frame(spark, "id int, size int, bikes int, docks int", given)
     expected = {
         checks.not_null("size"): 1,

@@ -81,8 +81,8 @@ def test_a_zone_follows_a_chain_and_ends_at_501_metres(spark):
 
 
 def test_districts_stay_small_even_where_stations_share_one_spot(spark):
-    random = Random(3)
-    spread = [("big", f"s{n}", 50 + random.random() / 5, 10 + random.random() / 5) for n in range(400)]
+    between = Random(3).uniform
+    spread = [("big", f"s{n}", between(50, 50.2), between(10, 10.2)) for n in range(400)]
     heap = [("big", f"h{n}", 50.1, 10.1) for n in range(300)]
     small = [("small", f"s{n}", 40.0 + n, 10.0) for n in range(5)]
     placed = with_district(frame(spark, PLACES, spread + heap + small), ["network_id"], size=50)
@@ -138,11 +138,13 @@ def assert_drivable(stops, truck=routes.Truck()):
 def test_tours_meet_every_need_within_load_and_shift(spark):
     random = Random(4)
     wanted = {f"s{n}": random.choice([-45, -6, -3, -1, 2, 3, 7, 21]) for n in range(150)}
+    rush = "morning", at("07:00")
     needs = [
-        ("north", name, 50 + random.random() / 25, 10 + random.random() / 25, "morning", at("07:00"), n)
-        for name, n in wanted.items()
+        ("north", name, random.uniform(50, 50.04), random.uniform(10, 10.04), *rush, bikes)
+        for name, bikes in wanted.items()
     ]
-    stops = to_table(routes.truck_routes(frame(spark, NEEDS, needs), stops_per_district=60)).to_pylist()
+    tours = routes.truck_routes(frame(spark, NEEDS, needs), stops_per_district=60)
+    stops = to_table(tours).to_pylist()
     served = Counter()
     for stop in stops:
         served[stop["station_id"]] += stop["bikes_to_bring"]

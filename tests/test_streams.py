@@ -31,6 +31,10 @@ def is_late(row, arrival="loaded_at_utc"):
     return bool(row[arrival]) and row[arrival] - row["snapshot_ts_utc"] > timedelta(hours=48)
 
 
+def lacks_key_or_is_late(row):
+    return lacks_key(row) or is_late(row, "received_at")
+
+
 @dataclass(frozen=True)
 class Case:
     """A job's inputs and result, and the write at which its second micro-batch is stopped."""
@@ -44,17 +48,15 @@ class Case:
 READINGS, BATCHES = ("station_snapshot",), ("station_batches",)
 CASES = {
     "rides_with_weather": Case((*READINGS, "weather_hourly"), *["rides_with_weather"] * 2),
-    "moved_hourly": Case(READINGS, "bikes_moved_hourly", "station_heads"),
+    "moved_hourly": Case(READINGS, "live_moved_hourly", "station_heads"),
     "status_changes": Case(READINGS, "status_changes", "status_changes"),
     "feed_silence": Case(READINGS, "feed_silences", "network_heads"),
-    "docked_hourly": Case(READINGS, "bikes_docked_hourly", "bikes_docked_hourly", is_late),
+    "docked_hourly": Case(READINGS, "live_docked_hourly", "live_docked_hourly", is_late),
     "station_status": Case(READINGS, "status_board", "status_board"),
     "station_ingest": Case(("station_polls",), "station_snapshot", "rejected_station_polls"),
     "weather_ingest": Case(("weather_polls",), "weather_hourly", "rejected_weather_polls"),
-    "reading_upsert": Case(BATCHES, "readings", "readings", lacks_key),
-    "reading_dedup": Case(
-        BATCHES, "readings", "set_aside", lambda row: lacks_key(row) or is_late(row, "received_at")
-    ),
+    "reading_upsert": Case(BATCHES, "current_readings", "current_readings", lacks_key),
+    "reading_dedup": Case(BATCHES, "distinct_readings", "set_aside", lacks_key_or_is_late),
 }
 
 
@@ -73,7 +75,7 @@ def test_a_cut_up_and_interrupted_stream_ends_right(spark, tmp_path_factory, con
         case, folder = CASES[name], tmp_path_factory.mktemp(name)
         job = partial(STREAMS[name], until=AS_OF) if name == "feed_silence" else STREAMS[name]
         warehouse = Warehouse(spark, str(folder / "warehouse"))
-        stream = Stream(RawFolder(spark, str(folder)), warehouse)
+        stream = Stream(name, RawFolder(spark, str(folder)), warehouse)
         for part in range(3):
             for table in case.inputs:
                 deliver(folder, table, cut_in_three(table)[part])
@@ -90,17 +92,19 @@ def test_a_cut_up_and_interrupted_stream_ends_right(spark, tmp_path_factory, con
         assert_same(result.select(*columns), expected.select(columns))
         if case.sets_aside:
             unusable = sum(map(case.sets_aside, awkward.tables()[case.inputs[0]]))
-            assert warehouse.read("set_aside").count() == unusable > 0
+            assert stream.workspace.read("set_aside").count() == unusable > 0
 
     concurrently(check)
 
 
 def test_a_late_reading_corrects_the_next_reported_hour_weeks_later(spark, warehouse, tmp_path):
     early, between, last = at("2025-11-01 08:00"), at("2025-12-01 08:00"), at("08:00")
-    for readings in ([reading(early, 1, 9), reading(last, 3, 7)], [reading(between, 8, 2)]):
+    ends = [reading(early, 1, 9), reading(last, 3, 7)]
+    too_late = reading("2025-12-02 08:00", 0, 9, loaded_at_utc=last)
+    for readings in (ends, [too_late], [reading(between, 8, 2)]):
         deliver(tmp_path, "station_snapshot", readings)
-        hourly.moved_hourly(Stream(RawFolder(spark, str(tmp_path)), warehouse))
-    flows = rows(warehouse.read("bikes_moved_hourly"), "date_hour_utc", "arrivals", "departures")
+        hourly.moved_hourly(Stream("rides", RawFolder(spark, str(tmp_path)), warehouse))
+    flows = rows(warehouse.read("live_moved_hourly"), "date_hour_utc", "arrivals", "departures")
     assert flows == [(between, 7, 0), (last, 0, 5)]
 
 
@@ -108,6 +112,6 @@ def test_a_late_reading_can_withdraw_an_event(spark, warehouse, tmp_path):
     earlier = at("2026-01-09 08:00")
     for time in (at("08:00"), earlier):
         deliver(tmp_path, "station_snapshot", [reading(time, 0, 5)] * 2)
-        monitoring.status_changes(Stream(RawFolder(spark, str(tmp_path)), warehouse))
+        monitoring.status_changes(Stream("events", RawFolder(spark, str(tmp_path)), warehouse))
     events = rows(warehouse.read("status_changes"), "changed_at", "from_state", "to_state")
     assert events == [(earlier, "ok", "empty")]

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.operators.merge import DuplicateKeyError, OnSchemaChange, upsert
-from spokehouse.sources.table import ConcurrentWriteError, Layout, MissingTableError, Table
+from spokehouse.sources.table import (
+    MAX_PIECES,
+    ConcurrentWriteError,
+    Layout,
+    MissingTableError,
+    Table,
+)
 from tests.builders import at, frame
 from tests.compare import rows
 
@@ -30,8 +36,9 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, table):
     assert rows(table.read()) == [(SUNDAY, 1), (MONDAY, None), (TUESDAY, 3)]
     assert rows(before) == ORIGINAL
     [kept] = set(before.inputFiles()) & set(table.read().inputFiles())
-    [superseded] = table.superseded_folders()
-    assert "2026-01-11" in kept and superseded.endswith("2026-01-12")
+    old_day, old_version = table.superseded_paths()
+    assert "2026-01-11" in kept and old_day.endswith("2026-01-12")
+    assert old_version.endswith("01.json")
     assert table.mark("batch") == "1"
     assert rows(table.read_changed(after_version=1)) == [(MONDAY, None), (TUESDAY, 3)]
     assert table.newest() == TUESDAY.replace(tzinfo=UTC)
@@ -74,7 +81,16 @@ def test_partitions_and_whole_tables_can_be_emptied(spark, table):
     table.replace_partitions({"2026-01-12"}, frame(spark, COLUMNS, []))
     assert rows(table.read()) == [(SUNDAY, 1)]
     table.replace(frame(spark, COLUMNS, []))
-    assert (table.read().columns, table.read().count(), table.newest()) == (["ts", "value"], 0, None)
+    assert table.read().columns == ["ts", "value"]
+    assert table.read().isEmpty() and table.newest() is None
+
+
+def test_appends_do_not_fragment_a_partition_without_end(spark, table):
+    added = [(MONDAY, 10 + number) for number in range(MAX_PIECES + 1)]
+    for row in added:
+        table.append(frame(spark, COLUMNS, [row]))
+    assert rows(table.read()) == ORIGINAL + added
+    assert len(table.read(since=MONDAY).inputFiles()) == 2
 
 
 @pytest.mark.parametrize("day", ["id div 100", "id % 20"], ids=["in order", "scattered"])
