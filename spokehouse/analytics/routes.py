@@ -131,38 +131,40 @@ def _tour_builder(truck: Truck) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]
     capacity, shift, speed, per_stop, per_bike = astuple(truck)
     axes = list(geo.AXES)
 
-    def build(key: tuple, needs: pd.DataFrame) -> pd.DataFrame:
-        needs = needs.sort_values("station_id", ignore_index=True)
-        visits = needs.loc[needs.index.repeat(-(-needs["bikes_to_bring"].abs() // capacity))]
-        wanted = visits["bikes_to_bring"].to_numpy()
-        carried_before = visits.groupby(level=0).cumcount().to_numpy() * capacity
-        bikes = np.sign(wanted) * np.minimum(np.abs(wanted) - carried_before, capacity)
-        ids, places = visits["station_id"].to_numpy(), visits[axes].to_numpy()
-        work = per_stop + per_bike * np.abs(bikes)
-        waiting = np.ones(len(visits), dtype=bool)
-
-        def drive() -> list[tuple]:
-            remoteness = np.linalg.norm(places - places[waiting].mean(axis=0), axis=1)
-            here = np.where(waiting, remoteness, -1).argmax()
-            tour, leg, minute, load, low, high = [], 0.0, 0.0, 0, 0, 0
-            while True:
-                waiting[here] = False
-                load -= bikes[here]
-                low, high = min(low, load), max(high, load)
-                tour.append((here, load, leg, minute))
-                legs = np.linalg.norm(places - places[here], axis=1)
-                arrivals = minute + work[here] + legs / speed
-                spread = np.maximum(high, load - bikes) - np.minimum(low, load - bikes)
-                fits = waiting & (spread <= capacity) & (arrivals + work <= shift)
-                if not fits.any():
-                    return [(ids[i], bikes[i], n - low, round(m), at) for i, n, m, at in tour]
-                here = np.where(fits, legs, np.inf).argmin()
-                leg, minute = legs[here], arrivals[here]
+    def handling(bikes):
+        return per_stop + per_bike * np.abs(bikes)
+
+    def drive(places: np.ndarray, left: np.ndarray) -> list[tuple]:
+        """The stops of one more tour. What it delivers is taken off ``left``."""
+        remoteness = np.linalg.norm(places - places[left != 0].mean(axis=0), axis=1)
+        here = np.where(left != 0, remoteness, -1).argmax()
+        tour, leg, minute, load, low, high = [], 0.0, 0.0, 0, 0, 0
+        while True:
+            bikes = left[here].clip(-capacity, capacity)
+            left[here] -= bikes
+            load -= bikes
+            low, high = min(low, load), max(high, load)
+            tour.append((here, bikes, load, round(leg), minute))
+
+            wanted = left.clip(-capacity, capacity)
+            legs = np.linalg.norm(places - places[here], axis=1)
+            arrivals = minute + handling(bikes) + legs / speed
+            spread = np.maximum(high, load - wanted) - np.minimum(low, load - wanted)
+            fits = (wanted != 0) & (spread <= capacity) & (arrivals + handling(wanted) <= shift)
+            if not fits.any():
+                return [(at, moved, aboard - low, *rest) for at, moved, aboard, *rest in tour]
+            here = np.where(fits, legs, np.inf).argmin()
+            leg, minute = legs[here], arrivals[here]
 
+    def build(key: tuple, needs: pd.DataFrame) -> pd.DataFrame:
+        needs = needs.sort_values("station_id")
+        ids, places = needs["station_id"].to_numpy(), needs[axes].to_numpy()
+        left = needs["bikes_to_bring"].to_numpy(copy=True)
         rows, number = [], 0
-        while waiting.any():
+        while left.any():
             number += 1
-            rows += [(*key, number, stop, *visit) for stop, visit in enumerate(drive(), 1)]
+            for stop, (station, *visit) in enumerate(drive(places, left), 1):
+                rows.append((*key, number, stop, ids[station], *visit))
         return pd.DataFrame(rows)
 
     return build

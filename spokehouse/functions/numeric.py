@@ -11,9 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measures are summed in whole billionths, which is exact and much faster than decimal types.
+# Measures are summed in whole billionths: exact to nine decimals, and faster than decimal types.
 _UNITS = 10**9
-_EXACT_UP_TO = 1e6
 
 
 def _column(value: Column | str) -> Column:
@@ -52,22 +51,19 @@ def reaches_share(part: Column | str, whole: Column | str, share: float) -> Colu
 
 def decimal_sum(measure: Column | str) -> Column:
     """Aggregate: the sum of a measure's decimal values, so that 0.1 and 0.2 make 0.3."""
-    total, is_exact = _total_units(_column(measure))
-    return F.when(is_exact, total / _UNITS).otherwise(F.sum(measure))
+    return F.coalesce(_total_units(measure) / _UNITS, F.sum(measure))
 
 
 def decimal_mean(measure: Column | str, places: int = 1) -> Column:
     """Aggregate: the rounded mean of a measure's decimal values; null if all are null."""
-    total, is_exact = _total_units(_column(measure))
-    exact = rounded_ratio(total.cast("long"), F.count(measure) * _UNITS, places)
-    return F.when(is_exact, exact).otherwise(F.round(F.avg(measure), places))
+    exact = rounded_ratio(_total_units(measure), F.count(measure) * _UNITS, places)
+    return F.coalesce(exact, F.round(F.avg(measure), places))
 
 
-def _total_units(measure: Column) -> tuple[Column, Column]:
-    """The sum in units, and whether the values were short and small enough for it to be exact."""
-    units = F.rint(measure * float(_UNITS))
-    is_exact = F.bool_and(units / _UNITS == measure) & (F.sum(F.abs(units)) < _EXACT_UP_TO * _UNITS)
-    return F.when(is_exact, F.sum(units)), is_exact
+def _total_units(measure: Column | str) -> Column:
+    """Aggregate: the sum in units, or null if the values are too large for it to be exact."""
+    units = F.rint(_column(measure) * float(_UNITS))
+    return F.when(F.sum(F.abs(units)) < 2.0**53, F.sum(units).cast("long"))
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_reachable(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the one to merge ``into``. Paths are followed within an Arrow batch."""
 
+    def root(parent: dict, node: tuple) -> tuple:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
     def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ends, nodes = pd.factorize(pd.concat([batch["a"], batch["b"]]))
-            ranks = np.empty(len(nodes), dtype=np.int64)
-            ranks[ends] = np.concatenate([batch["a_rank"], batch["b_rank"]])
-            order, parent = list(zip(ranks, nodes)), list(range(len(nodes)))
-
-            def root(node: int, parent: list[int] = parent) -> int:
-                while parent[node] != node:
-                    parent[node] = node = parent[parent[node]]
-                return node
-
-            for pair in ends.reshape(2, -1).T.tolist():
-                low, high = sorted(map(root, pair), key=order.__getitem__)
+            parent = {}
+            for a, b, a_rank, b_rank in batch.itertuples(index=False):
+                low, high = sorted([root(parent, (a_rank, a)), root(parent, (b_rank, b))])
                 parent[high] = low
-            roots = [root(node) for node in range(len(nodes))]
-            yield pd.DataFrame({"node": nodes, "rank": ranks[roots], "into": nodes[roots]})
+            lowest = [(name, *root(parent, (rank, name))) for rank, name in parent]
+            yield pd.DataFrame(lowest, columns=["node", "rank", "into"])
 
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     ranked = edges.repartitionByRange("a", "b").sortWithinPartitions("a").withColumns(ranks)

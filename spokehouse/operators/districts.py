@@ -11,7 +11,7 @@ from spokehouse.functions import geo
 from spokehouse.operators.skew import salted_join
 
 # From a region down to a few streets. Powers of two, so that the grids nest.
-_SIDES_M = (2**16, 2**14, 2**12, 2**10)
+_SIDES_M = [2**power for power in range(16, 9, -1)]
 
 
 def with_district(stations: DataFrame, group: Sequence[str], size: int) -> DataFrame:
