@@ -10,7 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import longer_than
-from spokehouse.operators.merge import repeated_keys
+from spokehouse.operators.slots import with_date_and_hour
+
+
+class DuplicateKeyError(ValueError):
+    """A key that must be unique came more than once."""
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that come more than once, each with its number of ``copies``."""
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
+def require_one_row_per_hour(rows: DataFrame, series: Sequence[str], time: str) -> None:
+    """Raise ``DuplicateKeyError``, naming a day, if a series has two rows in one hour.
+
+    A day's hours are gathered as bits, so only a row per day is shuffled.
+    """
+    surplus = F.expr("count(*) - bit_count(bit_or(shiftleft(1, hour)))").alias("surplus")
+    days = with_date_and_hour(rows, time).groupBy(*series, "date").agg(surplus)
+    offender = days.where(F.col("surplus") > 0).agg(F.min(F.struct("*"))).first()[0]
+    if offender is not None:
+        raise DuplicateKeyError(f"Repeated hours: {offender.asDict()}")
 
 
 @dataclass(frozen=True)

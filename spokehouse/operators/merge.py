@@ -20,23 +20,6 @@ class OnSchemaChange(Enum):
     """Add the batch's new columns and keep those it no longer has, with their stored values."""
 
 
-class DuplicateKeyError(ValueError):
-    """A key that must be unique came more than once."""
-
-
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that come more than once, each with its number of ``copies``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-
-
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise ``DuplicateKeyError``, naming one offender, unless every key comes once."""
-    # Asking for the first row would search the partitions a few at a time.
-    offender = repeated_keys(rows, key).agg(F.min(F.struct(*key, "copies"))).first()[0]
-    if offender is not None:
-        raise DuplicateKeyError(f"Repeated key: {offender.asDict()}")
-
-
 def replace_groups(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Delete every stored row whose key is in the batch, and insert the batch."""
     untouched = stored.join(batch.select(*key), list(key), "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -132,12 +133,17 @@ class Build:
         A build that stopped midway and is run again with the same settings skips the tables it
         had committed. Updating them twice would move their lookbacks and give another result.
         """
-        completed = self.warehouse["last_build"]
-        mode = "full" if self.full_refresh else "incremental"
-        build_id = f"{completed.version() + 1} {mode} {clock.as_utc(self.as_of).isoformat()}"
-        names = select_models(select)
+        completed, names = self.warehouse["last_build"], select_models(select)
         if any(DIGEST in MODELS[name].inputs for name in names):
             names.append(DIGEST)
+        settings = {
+            "number": completed.version() + 1,
+            "as_of": clock.as_utc(self.as_of).isoformat(),
+            "full_refresh": self.full_refresh,
+            "exact_rides": self.exact_rides,
+            "models": names,
+        }
+        build_id = json.dumps(settings)
         pending = [
             name
             for name in names
@@ -148,7 +154,7 @@ class Build:
         for layer in layers(pending):
             jobs = [partial(self.store, name, self.read, {"build": build_id}) for name in layer]
             side_by_side(self.warehouse.spark, *jobs)
-        entry = {"build_id": F.lit(build_id), "models": F.lit(names)}
+        entry = {name: F.lit(value) for name, value in settings.items()}
         completed.replace(self.warehouse.spark.range(0, 1, 1, 1).withColumns(entry).drop("id"))
 
     def store(self, name: str, read: Reader, marks: Marks | None = None) -> None:

@@ -12,29 +12,29 @@ from spokehouse.session import scratch_path
 from spokehouse.sources.files import Folder
 from spokehouse.sources.raw import RawFolder, Sources
 from spokehouse.sources.schemas import RAW_SCHEMAS
-from spokehouse.sources.table import Layout, MissingTableError, Table
+from spokehouse.sources.table import Audit, Layout, MissingTableError, Table
 
 # Tables with rows per station are split by day. Those with rows per network or per poll are far
 # smaller and take longer periods, which spares them a multitude of tiny files.
 _WEEK = 7
 _FOUR_WEEKS = 28
 
-_READINGS = Layout(READING, "snapshot_ts_utc")
-_STATION_HOURS = Layout(STATION_HOUR, "date_hour_utc")
+_READINGS = Layout(READING, "snapshot_ts_utc", is_sorted=True)
+_STATION_HOURS = Layout(STATION_HOUR, "date_hour_utc", is_sorted=True)
 _NETWORK_HOURS = Layout(NETWORK_HOUR, "date_hour_utc", _WEEK)
 _WEATHER_HOURS = Layout(["network_id", "ts_utc"], "ts_utc", _WEEK)
 _POLLS = Layout(["poll_id"], "fetched_at", _WEEK)
 
 LAYOUTS = {
     # Landing
-    "station_snapshot": Layout(READING, "snapshot_ts_utc", is_sorted=True),
+    "station_snapshot": _READINGS,
     "weather_hourly": _WEATHER_HOURS,
     "rejected_station_polls": _POLLS,
     "rejected_weather_polls": _POLLS,
     "rejected_batches": Layout(["batch_id"], "received_at", _WEEK),
     "poll_outcome_log": Layout(["feed", "poll_id"], "fetched_at", _WEEK),
     # Models
-    "station_digest": Layout([*STATION, "date"], "date", _FOUR_WEEKS),
+    "station_digest": Layout([*STATION, "date"], "date", _FOUR_WEEKS, is_sorted=True),
     "bikes_docked_hourly": _STATION_HOURS,
     "bikes_moved_hourly": _NETWORK_HOURS,
     "daily_weather_rides": Layout(NETWORK_DAY, "date", _FOUR_WEEKS, order_by=["date"]),
@@ -68,7 +68,7 @@ LAYOUTS = {
     # The workspace of one stream
     "set_aside": Layout(partition_by="snapshot_ts_utc", days=_WEEK),
     "station_days": Layout([*STATION, "date"], "date"),
-    "station_states": _READINGS,
+    "station_states": Layout(READING, "snapshot_ts_utc"),
     "station_heads": Layout(STATION),
     "load_slots": Layout(["network_id", "slot"], "slot", _WEEK),
     "network_heads": Layout(["network_id"]),
@@ -111,9 +111,9 @@ class Warehouse:
         """The current rows of a table, optionally only from ``since`` on."""
         return self[name].read(since)
 
-    def publish(self, name: str, rows: DataFrame, check_key: bool = False) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Replace a table whole and return it as it is served."""
-        self[name].replace(rows, check_key=check_key)
+        self[name].replace(rows, audit=audit)
         return self[name].serve()
 
 

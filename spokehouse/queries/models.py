@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.clock import first_hour, first_midnight
+from spokehouse.functions.stations import STATION
 from spokehouse.models import hourly, marts, rides
+from spokehouse.operators.checks import require_one_row_per_hour
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
 from spokehouse.session import materialize
@@ -27,8 +30,8 @@ def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bikes_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes docked and the capacity at the last reading of each station and hour."""
-    hours = docked(spark, data_dir)
-    return Warehouse.scratch(spark).publish("bikes_docked_hourly", hours, check_key=True)
+    audit = partial(require_one_row_per_hour, series=STATION, time="date_hour_utc")
+    return Warehouse.scratch(spark).publish("bikes_docked_hourly", docked(spark, data_dir), audit)
 
 
 def bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
-from spokehouse.operators.merge import require_unique, upsert
+from spokehouse.operators.merge import upsert
 from spokehouse.session import cached
 from spokehouse.sources.files import Folder
 
@@ -37,6 +37,7 @@ _PART = "_part"
 _A_MONDAY = date(1970, 1, 5)
 
 Marks = Mapping[str, str]
+Audit = Callable[[DataFrame], None]
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -165,13 +166,14 @@ class Table:
         present = [*root.names(f"data/*/{_PART}=*"), *root.names("versions/*.json")]
         return [f"{self.path}/{name}" for name in present if name not in used]
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> None:
-        """Make ``rows`` the whole table. With ``check_key``, a repeated key stops the commit."""
+    def replace(
+        self, rows: DataFrame, marks: Marks | None = None, audit: Audit | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, unless ``audit`` raises on seeing them as written."""
         blank = _Version(self.version())
         write = self._write(blank, self._arranged(rows))
-        if check_key:
-            written = _Version(write.number, write.columns, [write])
-            require_unique(self._scan(written, write.partitions), self.layout.key)
+        if audit:
+            audit(self._scan(_Version(write.number, write.columns, [write]), write.partitions))
         self._commit(blank, write, (), marks)
 
     def load(self, files: DataFrame) -> None:

@@ -4,7 +4,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.operators.merge import DuplicateKeyError, OnSchemaChange, upsert
+from spokehouse.operators.checks import DuplicateKeyError, require_one_row_per_hour
+from spokehouse.operators.merge import OnSchemaChange, upsert
 from spokehouse.sources.table import (
     MAX_PIECES,
     ConcurrentWriteError,
@@ -54,8 +55,9 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     failing = table.read().withColumn("value", F.raise_error("disk on fire").cast("int"))
     with pytest.raises(Exception, match="disk on fire"):
         table.replace(failing, marks={"batch": "2"})
+    hourly = partial(require_one_row_per_hour, series=[], time="ts")
     with pytest.raises(DuplicateKeyError):
-        table.replace(frame(spark, COLUMNS, ORIGINAL * 2), check_key=True)
+        table.replace(frame(spark, COLUMNS, ORIGINAL * 2), audit=hourly)
     assert (rows(table.read()), table.version(), table.mark("batch")) == (ORIGINAL, 1, "1")
 
 
