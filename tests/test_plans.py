@@ -44,6 +44,17 @@ def test_rides_come_from_one_narrow_scan_that_is_reduced_before_the_shuffle(
     assert "SortAggregate" not in steps
 
 
+@pytest.mark.parametrize("name", SINGLE_PLANS)
+def test_rows_are_reduced_or_split_by_day_before_their_first_shuffle(
+    spark, data_sets, plan_of, name
+):
+    plan = plan_of(all_queries()[name](spark, data_sets["sf0.001"]))
+    for after_scan in re.split(r"\n\(\d+\) Scan parquet", plan)[1:]:
+        before, shuffle, rest = after_scan.partition(") Exchange\n")
+        if shuffle and "station_snapshot" in before:
+            assert "Aggregate" in before or "_lane" in rest.split("\n")[1]
+
+
 def test_a_lookback_reaches_the_parquet_scan(spark, data_sets, plan_of):
     plan = plan_of(docked(spark, data_sets["sf0.001"], since=AS_OF))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(snapshot_ts_utc", plan)
