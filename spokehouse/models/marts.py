@@ -93,13 +93,16 @@ def daily_weather_rides(
     )
 
 
-def station_digest(snapshots: DataFrame) -> DataFrame:
+def station_digest(snapshots: DataFrame, by_day: bool = True) -> DataFrame:
     """The few readings that can stand in for all of them wherever only the latest matter.
 
-    They are a station's last on each ``date`` under each name, with and without both counts. So
-    they hold every name it has had, its newest reading, and its newest complete one.
+    They are a station's last under each name, with and without both counts. So they hold every
+    name it has had, its newest reading, and its newest complete one. A digest ``by_day`` has them
+    for each ``date``, so that it can be updated when a day's readings are corrected.
     """
-    kinds = {"date": clock.utc_date("snapshot_ts_utc"), "counted": F.col("capacity").isNotNull()}
+    kinds = {"counted": F.col("capacity").isNotNull()}
+    if by_day:
+        kinds["date"] = clock.utc_date("snapshot_ts_utc")
     last = latest(snapshots.withColumns(kinds), [*STATION, "name", *kinds], "snapshot_ts_utc")
     return last.drop("counted")
 

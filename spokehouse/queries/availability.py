@@ -23,42 +23,63 @@ def _downtime(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
 
 
 def station_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's current state, red where it is empty or full."""
+    """Every station's current state, red where it is empty or full.
+
+    Dispatchers send trucks to the red ones, and see at a glance how many their network has.
+    """
     status = marts.station_status_current(snapshots(spark, data_dir))
     return availability.status_alerts(materialize(status, "status"))
 
 
 def top_problem_stations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The ten stations of each network with the highest downtime in the last 30 days."""
+    """The ten stations of each network with the highest downtime in the last 30 days.
+
+    It is the short list for more frequent rebalancing.
+    """
     return availability.top_problem_stations(_downtime(spark, data_dir, as_of))
 
 
 def chronic_stations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Stations that were unavailable for at least a fifth of the last 30 days."""
+    """Stations that were unavailable for at least a fifth of the last 30 days.
+
+    An occasional truck will not cure these. ``main_problem`` says if they lack bikes or docks.
+    """
     return availability.chronic_stations(_downtime(spark, data_dir, as_of))
 
 
 def downtime_concentration(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How much of each network's downtime comes from its worst fifth of stations."""
+    """How much of each network's downtime comes from its worst fifth of stations.
+
+    A high share means that fixing a few stations will do more than a network-wide measure.
+    """
     return availability.downtime_concentration(_downtime(spark, data_dir, as_of))
 
 
 def station_downtime_own_capacity(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Downtime judged by each hour's own capacity, with unknown hours set apart."""
+    """Downtime judged by each hour's own capacity, with unknown hours set apart.
+
+    Use it where a rebuild or a patchy feed makes the dashboard's figure misleading.
+    """
     return availability.downtime_by_own_capacity(snapshots(spark, data_dir), as_of)
 
 
 def station_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken spell in which a station stood empty or full."""
+    """Every unbroken spell in which a station stood empty or full.
+
+    A percentage cannot tell many short outages from one long one; their lengths can.
+    """
     return availability.outage_episodes(snapshots(spark, data_dir))
 
 
 def lost_rides_estimate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rides that each station lost in the last 30 days by standing empty."""
+    """The rides that each station lost in the last 30 days by standing empty.
+
+    An empty hour at night costs less than one in the rush, so this ranks where bikes pay off.
+    """
     return availability.lost_rides(_recent_hours(spark, data_dir, as_of), as_of)
 
 
@@ -70,5 +91,8 @@ def dock_expansion_estimate(
 
 
 def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A station's downtime in the week before and the week after each change of capacity."""
+    """A station's downtime in the week before and the week after each change of capacity.
+
+    It shows whether adding docks helped, before more are ordered elsewhere.
+    """
     return availability.capacity_change_impact(snapshots(spark, data_dir))

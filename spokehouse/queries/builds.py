@@ -25,7 +25,10 @@ _Model = Callable[[DataFrame, datetime | None], DataFrame]
 
 
 def build_all_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Rebuild all nine models, and count the rows of each."""
+    """Rebuild all nine models, and count the rows of each.
+
+    A full refresh is the way to start a warehouse, and to undo the drift of incremental runs.
+    """
     sources = open_sources(spark, data_dir)
     full = build.Build(Warehouse.scratch(spark), sources, as_of, full_refresh=True)
     full.run()
@@ -35,7 +38,10 @@ def build_all_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 def refresh_all_models(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """Two scheduled runs of all models, then control totals of the three incremental tables."""
+    """Two scheduled runs of all models, then control totals of the three incremental tables.
+
+    The second run recomputes only the lookbacks. The totals let it be reconciled with a rebuild.
+    """
     warehouse, sources = Warehouse.scratch(spark), open_sources(spark, data_dir)
     build.Build(warehouse, LoadedBefore(sources, earlier_run), earlier_run).run()
     build.Build(warehouse, sources, as_of).run()
@@ -43,7 +49,10 @@ def refresh_all_models(
 
 
 def build_with_test_gates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Build all models but hold each network back after a failed test; report every status."""
+    """Build all models but hold each network back after a failed test; report every status.
+
+    Bad data stays off the dashboards without one city's feed stopping all the others.
+    """
     return gates.build_with_gates(Warehouse.scratch(spark), open_sources(spark, data_dir), as_of)
 
 
@@ -66,14 +75,20 @@ def _replay(
 def docked_hourly_incremental(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The station-hour table after an update that looks back 48 hours."""
+    """The station-hour table after an update that looks back 48 hours.
+
+    The cost of an update does not grow with the history, but readings older than that are missed.
+    """
     return _replay(spark, data_dir, earlier_run, "bikes_docked_hourly", hourly.bikes_docked_hourly)
 
 
 def moved_hourly_incremental(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """Hourly rides after an update that reads only 72 hours and so undercounts at their edge."""
+    """Hourly rides after an update that reads only 72 hours and so undercounts at their edge.
+
+    This is the cheap update that the scheduled build uses unless it is told otherwise.
+    """
 
     def estimates(readings: DataFrame, since: datetime | None) -> DataFrame:
         return rides.estimates(rides.hourly_flows(rows_since(readings, "snapshot_ts_utc", since)))
@@ -84,14 +99,20 @@ def moved_hourly_incremental(
 def moved_hourly_incremental_exact(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """Hourly rides after a 72-hour update that also knows each station's last earlier hour."""
+    """Hourly rides after a 72-hour update that also knows each station's last earlier hour.
+
+    It reads more than the plain update, and in return its hours equal those of a full rebuild.
+    """
     return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", rides.hourly_flows)
 
 
 def daily_weather_rides_incremental(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """Daily rides and rain after an update of the newest two stored dates and all later ones."""
+    """Daily rides and rain after an update of the newest two stored dates and all later ones.
+
+    Only the days that were still filling up are recomputed; older ones stay as published.
+    """
 
     def daily(run_time: datetime, readings: DataFrame, since: datetime | None) -> DataFrame:
         since = since or first_midnight(run_time, marts.DAILY_HISTORY_DAYS)
@@ -112,7 +133,10 @@ def _with_free_docks(readings: DataFrame, since: datetime | None) -> DataFrame:
 def docked_sync_columns(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The station-hour table updated across a model change, losing the column that was removed."""
+    """The station-hour table updated across a model change, losing the column that was removed.
+
+    The stored table follows the model's columns without its history being rewritten.
+    """
     runs = hourly.bikes_docked_hourly, _with_free_docks
     return _replay(spark, data_dir, earlier_run, "bikes_docked_hourly", *runs, OnSchemaChange.SYNC)
 
@@ -120,7 +144,10 @@ def docked_sync_columns(
 def docked_append_columns(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The station-hour table updated across a model change, keeping the column that was removed."""
+    """The station-hour table updated across a model change, keeping the column that was removed.
+
+    Readers that still use the old column go on working while the new one fills up.
+    """
     runs, policy = (hourly.bikes_docked_hourly, _with_free_docks), OnSchemaChange.APPEND
     return _replay(spark, data_dir, earlier_run, "bikes_docked_hourly", *runs, policy)
 
@@ -128,7 +155,10 @@ def docked_append_columns(
 def incremental_drift_audit(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The hours in which incrementally kept rides differ from a full rebuild."""
+    """The hours in which incrementally kept rides differ from a full rebuild.
+
+    When these become many or large, it is time for a full refresh.
+    """
     stored = moved_hourly_incremental(spark, data_dir, earlier_run)
     return incremental.ride_drift(stored, moved(spark, data_dir))
 
@@ -136,7 +166,10 @@ def incremental_drift_audit(
 def docked_hourly_late_repair(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
-    """The station hours that change when all readings loaded since a run are merged in."""
+    """The station hours that change when all readings loaded since a run are merged in.
+
+    It catches what the lookback misses after a long outage, at far less than the cost of a rebuild.
+    """
     table = Warehouse.scratch(spark)["bikes_docked_hourly"]
     table.replace(hourly.bikes_docked_hourly(snapshots(spark, data_dir, earlier_run)))
     readings = raw(spark, data_dir, "station_snapshot")

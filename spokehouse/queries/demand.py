@@ -13,17 +13,26 @@ from spokehouse.queries.inputs import AS_OF, moved
 
 
 def demand_peaks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The hours of the day ranked by demand, for weekdays and weekends apart."""
+    """The hours of the day ranked by demand, for weekdays and weekends apart.
+
+    It shows whether a network's real peaks fall in the rush hours that planning assumes.
+    """
     return demand.demand_peaks(moved(spark, data_dir, first_hour(as_of, RECENT_DAYS)), as_of)
 
 
 def maintenance_windows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each network's quietest six hours of the day."""
+    """Each network's quietest six hours of the day.
+
+    Work that takes docks or bikes out of service costs the fewest rides then.
+    """
     return demand.maintenance_windows(moved(spark, data_dir, first_hour(as_of, RECENT_DAYS)), as_of)
 
 
 def weekly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Rides in each of the last ten weeks, with the change from the week before."""
+    """Rides in each of the last ten weeks, with the change from the week before.
+
+    Mind ``days``: a week that is still running, or had an outage, looks like a fall.
+    """
     return demand.weekly_ride_trend(moved(spark, data_dir, demand.weekly_trend_start(as_of)), as_of)
 
 
@@ -34,10 +43,16 @@ def ridership_growth(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 
 def ridership_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date on which each network's ridership changed level most."""
+    """The date on which each network's ridership changed level most.
+
+    Set against the calendar, it points to the campaign, price change or expansion that mattered.
+    """
     return demand.ridership_level_shift(moved(spark, data_dir))
 
 
 def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours whose rides lie far from what is usual for that network and time."""
+    """Hours whose rides lie far from what is usual for that network and time.
+
+    They are either events worth knowing about or faulty counts worth leaving out.
+    """
     return demand.demand_anomalies(moved(spark, data_dir))

@@ -18,16 +18,25 @@ def fleet_size_estimate(
     quantile: float = fleet.QUANTILE,
     min_coverage: float = fleet.MIN_COVERAGE,
 ) -> DataFrame:
-    """Each network's fleet, as a high quantile of its docked bikes over well-covered hours."""
+    """Each network's fleet, as a high quantile of its docked bikes over well-covered hours.
+
+    Feeds do not report the fleet, but in the quietest hours nearly all of it is docked.
+    """
     readings = snapshots(spark, data_dir)
     return fleet.fleet_size_estimate(readings, as_of, window_days, quantile, min_coverage)
 
 
 def fleet_size_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's fleet day by day, over a rolling week."""
+    """Each network's fleet day by day, over a rolling week.
+
+    Steps show deliveries of bikes, and a slow fall shows theft or a repair backlog.
+    """
     return fleet.fleet_size_rolling(snapshots(spark, data_dir))
 
 
 def hourly_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each network's stations that reported in every hour."""
+    """The share of each network's stations that reported in every hour.
+
+    An hour's network totals should not be trusted where this is low.
+    """
     return fleet.hourly_station_coverage(snapshots(spark, data_dir))

@@ -22,27 +22,39 @@ AUDIT_MONDAYS = tuple(datetime(2025, 10, 13, tzinfo=UTC) + timedelta(weeks=n) fo
 
 
 def latest_station_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's name, capacity and position at its last complete reading."""
+    """Each station's name, capacity and position at its last complete reading.
+
+    This is the dimension to join reports to, and what each history run compares with.
+    """
     return history.latest_station_attributes(snapshots(spark, data_dir))
 
 
 def station_capacity_history(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = SNAPSHOT_RUNS
 ) -> DataFrame:
-    """The type-2 history of capacity, name and position that successive snapshot runs record."""
+    """The type-2 history of capacity, name and position that successive snapshot runs record.
+
+    It keeps what was known at each run, even if the readings are corrected afterwards.
+    """
     warehouse, readings = Warehouse.scratch(spark), raw(spark, data_dir, "station_snapshot")
     snapshot_stations(warehouse, readings, run_times)
     return warehouse.read("station_capacity_history")
 
 
 def station_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete type-2 history, rebuilt from every reading."""
+    """The complete type-2 history, rebuilt from every reading.
+
+    It reaches back to before the first snapshot run, and sees changes undone between two runs.
+    """
     return backfill_station_history(Warehouse.scratch(spark), snapshots(spark, data_dir))
 
 
 def station_attributes_as_of(
     spark: SparkSession, data_dir: str, audit_times: Sequence[datetime] = AUDIT_MONDAYS
 ) -> DataFrame:
-    """What was on record for every station at each audit time."""
+    """What was on record for every station at each audit time.
+
+    Use it to check an old report against the stations as they were then.
+    """
     versions = history.station_versions(snapshots(spark, data_dir))
     return history.station_attributes_as_of(versions, audit_times)

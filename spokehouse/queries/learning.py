@@ -21,7 +21,10 @@ TRAIN_UNTIL = datetime(2026, 1, 12, tzinfo=UTC)
 def hourly_demand_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """The last week's hourly rides beside their prediction; also stores the demand outlook."""
+    """The last week's hourly rides beside their prediction; also stores the demand outlook.
+
+    The week is held out from training, so the errors show what the outlook can be trusted for.
+    """
     rides = materialize(estimates(moved(spark, data_dir)), "rides")
     conditions, outlook = weather(spark, data_dir), Warehouse.scratch(spark)["demand_outlook"]
     backtest, _ = side_by_side(
@@ -40,13 +43,19 @@ def demand_outlook(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def station_outage_risk(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
-    """The risk that a healthy station is empty or full three hours on, beside what happened."""
+    """The risk that a healthy station is empty or full three hours on, beside what happened.
+
+    Three hours are enough notice for a truck to prevent the outage.
+    """
     risks = outage.outage_risk(snapshots(spark, data_dir), train_until)
     return risks.where(F.col("outage").isNotNull())
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations sorted into four types by their weekday occupancy; also stores the four means."""
+    """Stations sorted into four types by their weekday occupancy; also stores the four means.
+
+    Stations that drain in the morning and those that fill call for opposite treatment.
+    """
     assigned = usage.assign_clusters(usage.weekday_profiles(docked(spark, data_dir)))
     means = Warehouse.scratch(spark).publish("usage_profiles", usage.mean_profiles(assigned))
     return usage.with_distances(assigned, means)

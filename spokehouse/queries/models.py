@@ -17,63 +17,93 @@ from spokehouse.session import materialize
 
 
 def stg_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A view of the raw readings under their warehouse names, with the capacity derived."""
+    """A view of the raw readings under their warehouse names, with the capacity derived.
+
+    Every model reads this instead of the raw table, so a change in the feed is absorbed once.
+    """
     snapshots(spark, data_dir).createOrReplaceTempView("stg_station_snapshot")
     return spark.table("stg_station_snapshot")
 
 
 def stg_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A view of the raw weather hours under their warehouse names."""
+    """A view of the raw weather hours under their warehouse names.
+
+    Its hour column has the name that the hourly tables use, so the two join directly.
+    """
     weather(spark, data_dir).createOrReplaceTempView("stg_weather_hourly")
     return spark.table("stg_weather_hourly")
 
 
 def bikes_docked_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bikes docked and the capacity at the last reading of each station and hour."""
+    """The bikes docked and the capacity at the last reading of each station and hour.
+
+    Feeds refresh at different rates; this puts them on the one clock that the reports share.
+    """
     audit = partial(require_one_row_per_hour, series=STATION, time="date_hour_utc")
     return Warehouse.scratch(spark).publish("bikes_docked_hourly", docked(spark, data_dir), audit)
 
 
 def bikes_moved_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides per network and hour, estimated from the changes in docked bikes."""
+    """Rides per network and hour, estimated from the changes in docked bikes.
+
+    The feeds report no trips, so all figures on demand rest on this estimate.
+    """
     estimates = rides.estimates(moved(spark, data_dir))
     return Warehouse.scratch(spark).publish("bikes_moved_hourly", estimates)
 
 
 def station_hourly_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's hourly arrivals and departures, with the hours that a change spans."""
+    """Each station's hourly arrivals and departures, with the hours that a change spans.
+
+    It traces a network's ride estimate back to stations, and shows spikes that are only a gap.
+    """
     days = rides.station_days(snapshots(spark, data_dir))
     return hourly.station_deltas(rides.docked_hours(days))
 
 
 def station_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each station was in each hour."""
+    """How full each station was in each hour.
+
+    Unlike a count of bikes, this can be compared between stations of different sizes.
+    """
     return hourly.station_hourly_occupancy(snapshots(spark, data_dir))
 
 
 def hourly_ride_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Mean, median and range of the last 30 days' rides by hour of day."""
+    """Mean, median and range of the last 30 days' rides by hour of day.
+
+    It is the daily curve that shifts and capacity are planned on.
+    """
     recent = moved(spark, data_dir, first_hour(as_of, marts.RECENT_DAYS))
     trend = marts.hourly_ride_trend(recent, as_of)
     return Warehouse.scratch(spark).publish("hourly_ride_trend", trend)
 
 
 def rides_by_day_of_week(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The last 30 days' rides by weekday and hour of day."""
+    """The last 30 days' rides by weekday and hour of day.
+
+    It separates the commuter peaks of weekdays from weekend leisure riding.
+    """
     recent = moved(spark, data_dir, first_hour(as_of, marts.RECENT_DAYS))
     week = marts.rides_by_day_of_week(recent, as_of)
     return Warehouse.scratch(spark).publish("rides_by_day_of_week", week)
 
 
 def daily_weather_rides(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The last 90 days' rides beside each day's rain, wind, temperature and humidity."""
+    """The last 90 days' rides beside each day's rain, wind, temperature and humidity.
+
+    It shows whether a weak day was down to the weather, and it feeds the correlation report.
+    """
     recent = moved(spark, data_dir, first_midnight(as_of, marts.DAILY_HISTORY_DAYS))
     daily = marts.daily_weather_rides(recent, weather(spark, data_dir), as_of)
     return Warehouse.scratch(spark).publish("daily_weather_rides", daily)
 
 
 def station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes, capacity and occupancy of every open station at its newest reading."""
+    """Bikes, capacity and occupancy of every open station at its newest reading.
+
+    A silent station keeps its last state, so check ``last_updated_utc`` before acting on it.
+    """
     status = marts.station_status_current(snapshots(spark, data_dir))
     return Warehouse.scratch(spark).publish("station_status_current", status)
 
@@ -81,8 +111,11 @@ def station_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_problem_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Stations that stood empty or full in the last 30 days, the worst first."""
+    """Stations that stood empty or full in the last 30 days, the worst first.
+
+    These are the places where riders found no bike or no dock, and where rebalancing pays most.
+    """
     recent = docked(spark, data_dir, first_hour(as_of, marts.RECENT_DAYS))
-    digest = materialize(marts.station_digest(snapshots(spark, data_dir)), "digest")
+    digest = materialize(marts.station_digest(snapshots(spark, data_dir), by_day=False), "digest")
     summary = marts.station_problem_summary(recent, digest, as_of)
     return Warehouse.scratch(spark).publish("station_problem_summary", summary)

@@ -14,7 +14,10 @@ from spokehouse.queries.inputs import AS_OF, raw, snapshots
 
 
 def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen declared data tests, each with its number of failures."""
+    """The sixteen declared data tests, each with its number of failures.
+
+    All tests run even after one has failed, so a single report shows everything that is wrong.
+    """
     report = quality.run_checks(quality.tested_models(open_sources(spark, data_dir)))
     return Warehouse.scratch(spark).publish("test_report", report)
 
@@ -26,34 +29,52 @@ def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How stale each network's station and weather data is, against the declared limits."""
+    """How stale each network's station and weather data is, against the declared limits.
+
+    A feed that has stopped raises no error by itself; its dashboards just stand still.
+    """
     report = quality.source_freshness(open_sources(spark, data_dir), as_of)
     return Warehouse.scratch(spark).publish("freshness_report", report)
 
 
 def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late readings are loaded, and how many miss the lookback of the hourly table."""
+    """How late readings are loaded, and how many miss the lookback of the hourly table.
+
+    It shows whether the lookback is long enough, and which networks need a repair.
+    """
     readings = raw(spark, data_dir, "station_snapshot")
     return feeds.late_snapshot_report(readings, DOCKED_LOOKBACK.span)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes of over an hour in a station's readings, and whether its network was silent too."""
+    """Holes of over an hour in a station's readings, and whether its network was silent too.
+
+    The scope says whom to call: a technician for the station, or the operator of the feed.
+    """
     return feeds.feed_gaps(snapshots(spark, data_dir))
 
 
 def stuck_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of a day or more in which a station's counts did not move."""
+    """Spells of a day or more in which a station's counts did not move.
+
+    Such a station passes every data test, yet is most likely closed or has a dead sensor.
+    """
     return feeds.stuck_stations(snapshots(spark, data_dir))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading keys delivered more than once, with repeats told from conflicts."""
+    """Reading keys delivered more than once, with repeats told from conflicts.
+
+    It explains rejected batches, and shows where the order of delivery decides a value.
+    """
     return feeds.duplicate_key_report(raw(spark, data_dir, "station_batches"))
 
 
 def reported_capacity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations whose polls report a capacity other than their bikes plus free docks."""
+    """Stations whose polls report a capacity other than their bikes plus free docks.
+
+    The difference is usually broken docks or bikes, which the derived capacity cannot show.
+    """
     return feeds.reported_capacity_mismatches(raw(spark, data_dir, "station_polls"))
 
 

@@ -17,17 +17,26 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rush_hour_prepositioning(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How many bikes to bring to or take from each station before each weekday rush."""
+    """How many bikes to bring to or take from each station before each weekday rush.
+
+    The rush repeats, so trucks can act before it instead of after stations have run out.
+    """
     return rebalancing.rush_hour_prepositioning(snapshots(spark, data_dir), as_of)
 
 
 def nearest_relief_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each empty or full station, the nearest one that can give or take bikes."""
+    """For each empty or full station, the nearest one that can give or take bikes.
+
+    That is where to send a stranded rider, or a truck for the shortest haul.
+    """
     return rebalancing.nearest_relief_station(_stations(spark, data_dir))
 
 
 def rebalancing_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones of stations linked by hops of at most 500 metres, with their bikes and docks."""
+    """Zones of stations linked by hops of at most 500 metres, with their bikes and docks.
+
+    A zone that is about half full can be evened out from within; others need bikes from outside.
+    """
     return rebalancing.rebalancing_zones(_stations(spark, data_dir))
 
 

@@ -9,15 +9,24 @@ from spokehouse.queries.inputs import moved, snapshots
 
 
 def approx_occupancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate spread of station occupancy by network and hour of day."""
+    """The approximate spread of station occupancy by network and hour of day.
+
+    A mean of one half can hide many empty and many full stations; the outer quantiles do not.
+    """
     return sketches.occupancy_quantiles(snapshots(spark, data_dir))
 
 
 def approx_hourly_ride_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and peak of hourly rides by hour of day, over all networks."""
+    """The approximate median and peak of hourly rides by hour of day, over all networks.
+
+    It is a yardstick for single networks, over more hours than an exact median could hold.
+    """
     return sketches.pooled_ride_trend(moved(spark, data_dir))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate numbers of reporting and of unavailable stations, per day and rolling week."""
+    """Approximate numbers of reporting and of unavailable stations, per day and rolling week.
+
+    It tracks the reach of the feeds and of outages at the cost of one scan.
+    """
     return sketches.active_stations(snapshots(spark, data_dir))

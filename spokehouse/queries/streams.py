@@ -23,7 +23,10 @@ def _caught_up(spark: SparkSession, data_dir: str, job: Callable, *settings: obj
 
 
 def stream_station_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station polls landed as they arrive, the newest poll of a reading winning."""
+    """Station polls landed as they arrive, the newest poll of a reading winning.
+
+    Unlike the batch job, it remembers which files it has seen and takes polls in any order.
+    """
     warehouse = _caught_up(spark, data_dir, landing.ingest_polls, STATION_FEED)
     return warehouse.read("station_snapshot").drop(*POLL_ORDER)
 
@@ -36,7 +39,10 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading of an at-least-once stream, unless it came over 48 hours late."""
+    """Each distinct reading of an at-least-once stream, unless it came over 48 hours late.
+
+    Consumers can count or sum the result without guarding against repeated deliveries.
+    """
     return _caught_up(spark, data_dir, landing.deduplicate_readings).read("distinct_readings")
 
 
@@ -67,10 +73,16 @@ def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An event for each time that a station turned empty or full, or recovered."""
+    """An event for each time that a station turned empty or full, or recovered.
+
+    Alerting on these fires once per outage, not once per reading.
+    """
     return _caught_up(spark, data_dir, monitoring.status_changes).read("status_changes")
 
 
 def stream_feed_silence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Every spell of over half an hour in which a network loaded no reading."""
+    """Every spell of over half an hour in which a network loaded no reading.
+
+    The freshness check only sees the present; this keeps the record of every outage of a feed.
+    """
     return _caught_up(spark, data_dir, monitoring.feed_silence, as_of).read("feed_silences")

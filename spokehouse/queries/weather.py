@@ -15,29 +15,45 @@ from spokehouse.queries.inputs import AS_OF, moved, raw, weather
 def observed_daily_weather(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Daily weather from observed hours only, with forecast hours counted apart."""
+    """Daily weather from observed hours only, with forecast hours counted apart.
+
+    Use it where a finding must rest on the weather that happened.
+    """
     return analysis.observed_daily_weather(weather(spark, data_dir), as_of)
 
 
 def weather_ride_correlation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How each network's daily rides correlate with rain, wind and temperature."""
+    """How each network's daily rides correlate with rain, wind and temperature.
+
+    ``enough_data`` warns of coefficients that rest on less than a month.
+    """
     rides = moved(spark, data_dir, first_midnight(as_of, marts.DAILY_HISTORY_DAYS))
     daily = marts.daily_weather_rides(rides, weather(spark, data_dir), as_of)
     return analysis.weather_ride_correlation(daily)
 
 
 def rides_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridership in dry and wet, calm and windy hours, corrected for the time of day."""
+    """Ridership in dry and wet, calm and windy hours, corrected for the time of day.
+
+    Bands show a threshold, such as riders giving up only in strong wind, that a straight line
+    hides.
+    """
     return analysis.rides_by_weather_band(moved(spark, data_dir), weather(spark, data_dir))
 
 
 def weather_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A linear fit per network of daily ridership on rain, wind, temperature and weekends."""
+    """A linear fit per network of daily ridership on rain, wind, temperature and weekends.
+
+    Rain and wind tend to come together; fitting them at once tells their effects apart.
+    """
     return analysis.weather_demand_regression(moved(spark, data_dir), weather(spark, data_dir))
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far weather forecasts miss the later observation, by lead time."""
+    """How far weather forecasts miss the later observation, by lead time.
+
+    It says how far ahead a demand forecast can lean on the weather.
+    """
     return analysis.forecast_error(raw(spark, data_dir, "weather_polls"))

@@ -54,7 +54,8 @@ def status_changes(stream: Stream) -> None:
         days, _ = side_by_side(
             states.sparkSession,
             lambda: closings.insert(closing(states.select(*READING, date, "state"))),
-            lambda: history.merge(states),
+            # A replay stores its readings twice, but a repeated state raises no event.
+            lambda: history.append(states),
         )
         readings = history.read_partitions(days).select("*", date)
         events = _turns(readings, closings.log.read_partitions(days))
