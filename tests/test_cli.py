@@ -99,6 +99,30 @@ def test_streams_and_batch_jobs_share_a_warehouse(warehouse, run, raw):
     assert rows(warehouse.read("daily_weather_rides"), "rides", "rain_mm") == [(2 + 5, 1.5)]
 
 
+def test_a_very_late_batch_reaches_the_rides_through_a_repair(warehouse, run, raw):
+    old = reading("2026-01-02 08:00", 1, 9, batch_id=1, received_at=at(NOON))
+    deliver(raw, "station_batches", [old])
+    assert run("import", "--raw", raw) == 0
+    assert run("build", "--select", "+bikes_moved_hourly") == 0
+    assert warehouse.read("bikes_moved_hourly").isEmpty()
+
+    assert run("ingest", "batches", "--raw", raw) == 0
+    assert run("repair", "--loaded-since", NOON) == 0
+    assert run("build", "--select", "bikes_moved_hourly", "--full-refresh") == 0
+    assert run("backfill") == 0
+    assert rows(warehouse.read("bikes_moved_hourly")) == [("north", at("10:00"), 4)]
+    assert rows(warehouse.read("station_history"), "version_no", "capacity") == [(1, 10), (2, 8)]
+
+
+def test_a_weather_service_that_is_down_leaves_a_rejected_poll(spark, warehouse, run, tmp_path):
+    networks, inbox = tmp_path / "networks.csv", str(tmp_path / "inbox")
+    networks.write_text("network_id,stations_url,latitude,longitude\nnorth,,50,10\n")
+    service = ["--weather-url", (tmp_path / "nowhere").as_uri(), "--tries", "1"]
+    assert cli.main(["fetch", "--networks", str(networks), "--raw", inbox, *service], spark) == 0
+    assert run("ingest", "weather", "--raw", inbox) == 0
+    assert rows(warehouse.read("rejected_weather_polls"), "reason") == [("no_body",)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "status", "message"),
     [
