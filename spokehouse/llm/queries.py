@@ -6,15 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm.columns import whole_text
+from spokehouse.llm.decontamination import flag_contaminated
+from spokehouse.llm.domains import DomainClassifier, fit_domain_classifier
+from spokehouse.llm.licenses import scan_licenses
 from spokehouse.llm.lines import drop_common_lines
+from spokehouse.llm.mixing import Mixture, rate_documents
+from spokehouse.llm.near_duplicates import Similarity, find_near_duplicates
 from spokehouse.llm.quality import judge_documents
 from spokehouse.llm.sharding import shuffle_into_shards
+from spokehouse.llm.substrings import remove_repeated_passages
+
+# Half English, the rest lifted above its share of the crawl. Toxic and poor text get no weight.
+TRAINING_MIXTURE = Mixture({"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """Learn the domains ``toxic``, ``low_quality`` and, for other labelled text, its language."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality")
+    domain = domain.when((F.col("toxic") == 0) & (F.col("quality") == 1), F.col("lang"))
+    labels = labels.select("doc_id", "quality", "toxic")
+    labelled = docs.select("doc_id", "text", "lang").join(labels, "doc_id")
+    return fit_domain_classifier(labelled.withColumn("domain", domain))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, broken rules and verdict, with its source taken as its host."""
     return judge_documents(read_table(spark, data_dir, "documents"))
@@ -38,3 +56,55 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of the rest."""
     cleaned = drop_common_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document an earlier one already holds, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document reveals a benchmark item, with the best covered one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = flag_contaminated(docs, benchmark)
+    n_tiles = F.coalesce(F.array_size("tiles"), F.lit(0)).alias("n_tiles")
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", n_tiles)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing 80 % of their word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, with the evidence for its first statement."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    first = F.get("license_findings", 0)
+    return scanned.select(
+        "doc_id",
+        F.nullif(F.array_join("licenses", " AND "), F.lit("")).alias("license"),
+        F.size("license_findings").alias("n_findings"),
+        *(first[name].alias(name) for name in ("start", "end", "confirmed", "saved_bytes")),
+        *(F.array_join(first[name], " ").alias(f"{name}_words") for name in ("missing", "added")),
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest domain, and how often the training mixture takes it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rated = rate_documents(docs, labelled_domains(docs, labels), TRAINING_MIXTURE)
+    ranked = F.arrays_zip(F.map_values("posteriors"), F.map_keys("posteriors"))
+    likeliest = F.array_max(ranked.cast("array<struct<posterior: double, domain: string>>"))
+    return rated.select(
+        "doc_id",
+        *(likeliest[name].alias(name) for name in ("domain", "posterior")),
+        *("n_tokens", "rate", "copies"),
+    )

@@ -54,8 +54,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
         columns = [shard[segment].astype(np.int32), first_slot[segment]]
         return pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
 
-    in_partition = Window.partitionBy("partition").orderBy("key")
-    ranked = keyed.withColumn("rank", F.row_number().over(in_partition))
+    # Copies of a row are numbered, or they would stay side by side.
+    copy = F.row_number().over(Window.partitionBy("partition", "key").orderBy("key"))
+    in_partition = Window.partitionBy("partition").orderBy(F.xxhash64("copy", "key"), "key", "copy")
+    ranked = keyed.withColumn("copy", copy).withColumn("rank", F.row_number().over(in_partition))
     dealt = ranked.withColumn("segment", segment_of("partition", "rank"))
     in_segment = Window.partitionBy("segment").orderBy(F.xxhash64("key", "rank"), "key", "rank")
     slot = F.col("segment.first_slot") + F.row_number().over(in_segment) - 1
