@@ -7,13 +7,15 @@ differences decide whether the license is confirmed. Nothing is shuffled.
 
 from __future__ import annotations
 
+import heapq
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from spokehouse.llm.columns import whole_text
 from spokehouse.llm.license_texts import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+")
+# The head makes every block worth compressing, and no match is looked for in the tail.
+_HEAD, _TAIL = b"\xff" * 128, bytes(range(1, 10))
 _WINNERS = 4
 # A template can win if it saves this share of what it saves on a block that holds it verbatim.
 _LEAST_SAVING = 0.25
@@ -109,77 +113,77 @@ class _Template:
     def __init__(self, name: str, wording: str):
         self.license = name
         self.words = [word.lower() for word in _WORD.findall(wording)]
-        self.compressor = _compressor(_encode(self.words))
-        self.own_saving = _size(_compressor(b""), self.words) - _size(self.compressor, self.words)
-
-    def match(self, block: list[str], saved_bytes: int) -> _Match | None:
-        found = align(self.words, block)
-        if found.edits > _MOST_EDITS * len(self.words):
+        codes = _encode(self.words)
+        self.compressor = _compressor(codes.tobytes())
+        self.own_saving = _size(_compressor(), codes) - _size(self.compressor, codes)
+
+    def block_around(self, cue: int) -> tuple[int, int]:
+        """The range of words in which a variant that includes word ``cue`` must lie."""
+        reach = int(len(self.words) * (1 + _MOST_EDITS))
+        return max(cue - reach, 0), cue + reach + 1
+
+    def match(self, words: list[str], cue: int, saved_bytes: int) -> _Match | None:
+        low, high = self.block_around(cue)
+        start, end, edits, missing, added = align(self.words, words[low:high])
+        start, end = low + start, low + end
+        if edits > _MOST_EDITS * len(self.words) or not start <= cue < end:
             return None
-        lead_in = block[max(found.start - 2, 0) : found.start]
-        found = found._replace(added=[word for word in lead_in if word in NEGATIONS] + found.added)
-        decisive = any(w in DECISIVE_WORDS or w.isdigit() for w in found.missing + found.added)
-        evidence = len(self.words) - 2 * found.edits
-        return _Match(not decisive, evidence, self.license, saved_bytes, found)
+        added = [word for word in words[max(start - 2, 0) : start] if word in NEGATIONS] + added
+        decisive = any(word in DECISIVE_WORDS or word.isdigit() for word in missing + added)
+        found = Alignment(start, end, edits, missing, added)
+        return _Match(not decisive, len(self.words) - 2 * edits, self.license, saved_bytes, found)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]], cues: str):
         self._cues = re.compile(cues)
-        self._plain = _compressor(b"")
+        self._baseline = _compressor()
         self._templates = [_Template(*template) for template in templates]
-        longest = max((len(template.words) for template in self._templates), default=1)
-        self._reach = int(longest * (1 + _MOST_EDITS)) + 2
 
     def scan(self, text: str) -> list[tuple]:
-        """The findings of one text, in their order.
-
-        Blocks are two reaches long and overlap by half, so each statement lies whole in the
-        block in whose first half it starts.
-        """
+        """The findings of one text, in their order. The words of each are blanked once found."""
         spans = [word.span() for word in _WORD.finditer(text)]
         words = [text[start:end].lower() for start, end in spans]
         cues = [cue.start() for cue in self._cues.finditer(text)]
-        halves = np.searchsorted([end for _, end in spans], cues, "right") // self._reach
-        findings = []
-        for half in np.union1d(np.maximum(halves - 1, 0), halves).tolist():
-            low, middle = max(half * self._reach - 2, 0), (half + 1) * self._reach
-            block = words[low : middle + self._reach]
-            while best := self._best_match(block):
+        codes, findings, end = _encode(words), [], 0
+        for cue in np.searchsorted([span[1] for span in spans], cues, "right").tolist():
+            if cue >= end and (best := self._best_match(words, codes, cue)):
                 start, end, _, missing, added = best.alignment
-                block[start:end] = ["_"] * (end - start)
-                if low + start < middle:
-                    words[low + start : low + end] = block[start:end]
-                    where = spans[low + start][0], spans[low + end - 1][1]
-                    verdict = best.confirmed, best.saved_bytes, missing, added
-                    findings.append((best.license, *where, *verdict))
-        return sorted(findings, key=lambda finding: finding[1])
-
-    def _best_match(self, block: list[str]) -> _Match | None:
-        if not self._cues.search(" ".join(block)):
-            return None
-        data = _encode(block)
-        plain = len(self._plain.compress(data))
-        savings = [(plain - len(t.compressor.compress(data)), t) for t in self._templates]
-        savings = [(saved, t) for saved, t in savings if saved > _LEAST_SAVING * t.own_saving]
-        savings.sort(key=lambda pair: -pair[0] / max(pair[1].own_saving, 1))
-        matches = (template.match(block, saved) for saved, template in savings[:_WINNERS])
+                words[start:end], codes[start:end] = ["_"] * (end - start), 0
+                verdict = best.confirmed, best.saved_bytes, missing, added
+                findings.append((best.license, spans[start][0], spans[end - 1][1], *verdict))
+        return findings
+
+    def _best_match(self, words: list[str], codes: np.ndarray, cue: int) -> _Match | None:
+        ranking, plain = [], {}
+        for template in self._templates:
+            low, high = block = template.block_around(cue)
+            if block not in plain:
+                plain[block] = _size(self._baseline, codes[low:high])
+            saved = plain[block] - _size(template.compressor, codes[low:high])
+            share = saved / max(template.own_saving, 1)
+            if share > _LEAST_SAVING:
+                # Bytes alone would favour long templates, and shares the notices that they quote.
+                ranking.append((saved * share, saved, template))
+        winners = heapq.nlargest(_WINNERS, ranking, key=lambda entry: entry[0])
+        matches = (template.match(words, cue, saved) for _, saved, template in winners)
         return max(filter(None, matches), default=None)
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """This strategy stores unmatched bytes as they are, so a saving counts shared wording only."""
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=13, window_log=17
-    )
-    raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
+def _compressor(template: bytes = b"") -> zstandard.ZstdCompressor:
+    """Zstandard searches differently once it has any dictionary, so the baseline has a blank one."""
+    raw = zstandard.ZstdCompressionDict(template + _TAIL, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=6, dict_data=raw)
 
 
-def _encode(words: Sequence[str]) -> bytes:
-    """The padding keeps the words clear of the last bytes, in which no match is looked for."""
-    return f" {' '.join(words)} ".encode() + bytes(range(1, 10))
+def _encode(words: Sequence[str]) -> np.ndarray:
+    """Four bytes of hash for each word.
+
+    On letters, the entropy coder's choices swing the size by as much as a short notice saves.
+    Hashes leave it nothing to gain, so only shared runs of words count.
+    """
+    return np.array([xxhash.xxh32_intdigest(word.encode()) for word in words], "<u4")
 
 
-def _size(compressor: zstandard.ZstdCompressor, words: Sequence[str]) -> int:
-    return len(compressor.compress(_encode(words)))
+def _size(compressor: zstandard.ZstdCompressor, codes: np.ndarray) -> int:
+    return len(compressor.compress(_HEAD + codes.tobytes() + _TAIL))

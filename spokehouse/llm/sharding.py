@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from spokehouse.llm.arrays import expand, offsets_of
 
@@ -32,7 +32,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
         raise ValueError("shards must be at least 1")
     total = docs.count()
     side = math.isqrt(total) + 1
-    keyed = docs.select(F.struct("*").alias("row"), _content_hash(docs, seed).alias("key"))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", _row_hash(docs.schema, seed))
     keyed = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(side)))
     supply = np.zeros(side, np.int64)
     for partition, rows in keyed.groupBy("partition").count().collect():
@@ -102,10 +102,10 @@ def draw_hypergeometric(urn: np.ndarray, count: int, generator: np.random.Genera
     return taken
 
 
-def _content_hash(docs: DataFrame, seed: int) -> Column:
+def _row_hash(schema: StructType, seed: int) -> Column:
     """A hash of the whole row. Null flags are added because Spark's hash skips nulls."""
-    values = [
-        docs[i] if isinstance(field.dataType, NumericType) else docs[i].cast("string")
-        for i, field in enumerate(docs.schema)
-    ]
+    values = []
+    for field in schema:
+        value = F.col("row")[field.name]
+        values.append(value if isinstance(field.dataType, NumericType) else value.cast("string"))
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))

@@ -53,7 +53,7 @@ def test_unseen_documents_are_mixed_to_the_targets(docs, classifier):
 
 
 def test_soft_memberships_still_meet_the_targets(docs, classifier):
-    unsure = DomainClassifier(classifier.domains, classifier.vocabulary, classifier.weights / 6)
+    unsure = DomainClassifier(classifier.domains, classifier.vocabulary, classifier.weights / 25)
     mixture = Mixture({"news": 0.3, "code": 0.4, "chat": 0.3}, size=0.5)
     rows = rate_documents(docs, unsure, mixture).collect()
     assert np.median([max(row.posteriors.values()) for row in rows]) < 0.85
