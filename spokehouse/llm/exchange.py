@@ -2,39 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import differs_from_previous
 
 BLOCKS = "bucket bigint, block binary"
+FAN_OUT = 512
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of ``BLOCKS`` for each bucket that any of the structured ``records`` goes to."""
-    order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order].astype(np.int64)
-    firsts = np.flatnonzero(differs_from_previous(buckets))
-    compressor = zstandard.ZstdCompressor(level=1)
-    blocks = []
-    for rows in np.split(order, firsts)[1:]:
-        columns = (records[name][rows].tobytes() for name in records.dtype.names)
+@dataclass(frozen=True)
+class Exchange:
+    """Deals NumPy records of one ``dtype`` into ``buckets``, which should each fit a task.
+
+    A task that wrote to millions of buckets would make a block of every record. So it writes to
+    at most ``fan_out``, and further shuffles each split those by as many again.
+    """
+
+    dtype: np.dtype
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    def pack(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``BLOCKS``. Records meet if the upper halves of their 64-bit hashes agree."""
+        return self._pack(records, (hashes >> 32) % self.buckets, 0, 1)
+
+    def apply(
+        self, blocks: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Call ``function`` with all records of each bucket."""
+        span = self.fan_out
+        while span < self.buckets:
+            blocks, span = self._split(blocks, span), span * self.fan_out
+
+        def bucket(group: pa.Table) -> pa.Table:
+            return function(self._unpack(group)[0])
+
+        return blocks.select("bucket", "block").groupBy("bucket").applyInArrow(bucket, schema)
+
+    def _split(self, blocks: DataFrame, span: int) -> DataFrame:
+        def share(group: pa.Table) -> pa.Table:
+            return pa.table(self._pack(*self._unpack(group), group["bucket"][0].as_py(), span))
+
+        part = F.pmod(F.xxhash64("block"), F.lit(-(-self.buckets // span)))
+        return blocks.groupBy("bucket", part).applyInArrow(share, BLOCKS)
+
+    def _pack(self, records: np.ndarray, way: np.ndarray, bucket: int, span: int) -> pa.RecordBatch:
+        """Spend the last digit of each record's remaining ``way`` on choosing its next bucket."""
+        way, digit = np.divmod(way.astype(np.uint32), self.fan_out)
+        order = np.argsort(digit.astype(np.uint16), kind="stable")
+        firsts = np.flatnonzero(differs_from_previous(digit[order]))
+        columns = [*(records[name][order] for name in self.dtype.names), way[order]]
+        compress = zstandard.ZstdCompressor(level=1).compress
         # A frame for each column gives each its own entropy tables.
-        blocks.append(b"".join(map(compressor.compress, columns)))
-    return pa.record_batch({"bucket": buckets[firsts], "block": pa.array(blocks, pa.binary())})
-
-
-def unpack(blocks: Iterable[pa.BinaryScalar], dtype: np.dtype) -> np.ndarray:
-    """All records of the ``blocks`` that ``pack`` made."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts = []
-    for block in blocks:
-        data = decompressor.stream_reader(block.as_buffer(), read_across_frames=True).read()
-        records = np.empty(len(data) // dtype.itemsize, dtype)
-        for name, (kind, offset) in dtype.fields.items():
-            records[name] = np.frombuffer(data, kind, len(records), offset * len(records))
-        parts.append(records)
-    return np.concatenate(parts)
+        blocks = [
+            b"".join(compress(column[start:stop].tobytes()) for column in columns)
+            for start, stop in zip(firsts, [*firsts[1:], len(order)])
+        ]
+        buckets = bucket + span * digit[order[firsts]].astype(np.int64)
+        return pa.record_batch({"bucket": buckets, "block": pa.array(blocks, pa.binary())})
+
+    def _unpack(self, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks are sorted first, so that a task that is run again repeats its output."""
+        decompressor, parts, ways = zstandard.ZstdDecompressor(), [], []
+        for block in sorted(group["block"].to_pylist()):
+            data = decompressor.stream_reader(block, read_across_frames=True).read()
+            records = np.empty(len(data) // (self.dtype.itemsize + 4), self.dtype)
+            for name, (kind, offset) in self.dtype.fields.items():
+                records[name] = np.frombuffer(data, kind, len(records), offset * len(records))
+            parts.append(records)
+            ways.append(np.frombuffer(data[records.nbytes :], np.uint32))
+        return np.concatenate(parts), np.concatenate(ways)

@@ -16,7 +16,7 @@ common anchor are spread over all buckets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,8 @@ from spokehouse.llm.arrays import (
     text_slices,
     utf8,
 )
-from spokehouse.llm.columns import whole_text
-from spokehouse.llm.exchange import BLOCKS, pack, unpack
+from spokehouse.llm.columns import let, whole_text
+from spokehouse.llm.exchange import BLOCKS, Exchange
 from spokehouse.llm.suffixes import (
     Runs,
     anchored_runs,
@@ -55,6 +55,8 @@ _UTF8_OR_STRAY_BYTE = (
 )
 # An occurrence of an anchor. It stands for `copies` occurrences; 0 means known to be repeated.
 _SIGHTING = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("copies", "<u4")])
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<u4")])
+_RANGE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<u4"), ("length", "<i4")])
 
 
 def remove_repeated_passages(
@@ -74,22 +76,24 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sightings = _sight_anchors(texts, min_bytes, size // bucket_bytes + 1, bucket_bytes // 2)
+    buckets = size // bucket_bytes + 1
     per_bucket = bucket_bytes // _fragment_type(min_bytes).itemsize + 1
-    repeats = materialize(_repeated_anchors(sightings, common=per_bucket // 4), "anchors")
+    sightings, places, ranges = (Exchange(kind, buckets) for kind in (_SIGHTING, _PLACE, _RANGE))
 
-    commonest = repeats.where(F.col("copies").isNotNull()).orderBy(F.desc("copies"), "check")
+    sighted = _sight_anchors(texts, min_bytes, sightings, bucket_bytes // 2)
+    repeats = _repeated_anchors(sighted, sightings, places, common=per_bucket // 4)
+    repeats = materialize(repeats, "anchors")
+    commonest = repeats.select(F.inline("common")).orderBy(F.desc("copies"), "check")
     spread = commonest.limit(_MOST_SPREAD_ANCHORS).select("check").toArrow()["check"].to_numpy()
     spread = docs.sparkSession.sparkContext.broadcast(spread.astype(np.uint32))
-    located = repeats.where(F.col("doc_id").isNotNull())
-    buckets = (located.agg(F.sum(F.size("starts"))).first()[0] or 0) // per_bucket + 1
-    starts = located.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    marked = texts.join(starts, "doc_id", "left").withColumn("version", _version())
-    fragments = _deal_fragments(marked, min_bytes, buckets, spread, bucket_bytes // 4)
 
-    ranges = _matched_ranges(fragments, min_bytes).groupBy("doc_id")
-    ranges = ranges.agg(F.collect_list(F.struct("version", "ranges")).alias("removed"))
-    return _cut_out(docs.drop("removed").join(ranges, "doc_id", "left"))
+    repeated = repeats.agg(F.sum("repeated")).first()[0] or 0
+    fragments = Exchange(_fragment_type(min_bytes), repeated // per_bucket + 1)
+    starts = _starts_by_document(repeats.dropna(subset="block"), places)
+    marked = texts.join(starts, "doc_id", "left").withColumn("version", _version())
+    dealt = _deal_fragments(marked, min_bytes, fragments, spread, bucket_bytes // 4)
+    removed = _spans_by_document(_matched_ranges(dealt, min_bytes, fragments, ranges), ranges)
+    return _cut_out(docs.drop("removed").join(removed, "doc_id", "left"))
 
 
 def _version() -> Column:
@@ -104,7 +108,20 @@ def _fragment_type(window: int) -> np.dtype:
     return np.dtype([*where, ("count", "<i4"), ("settled", "?"), ("bytes", "u1", width)])
 
 
-def _sight_anchors(texts: DataFrame, window: int, buckets: int, chunk_bytes: int) -> DataFrame:
+def _map_chunks(
+    texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
+) -> DataFrame:
+    """The rows are sorted first, so that a task that is run again makes the same chunks."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.drop_null()
+            yield from (function(batch[rows]) for rows in text_slices(batch["text"], chunk_bytes))
+
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(task, BLOCKS)
+
+
+def _sight_anchors(texts: DataFrame, window: int, exchange: Exchange, chunk_bytes: int) -> DataFrame:
     def sight(chunk: pa.RecordBatch) -> pa.RecordBatch:
         runs = anchored_runs(utf8(chunk["text"]), window)
         sightings = np.zeros(len(runs.row), _SIGHTING)
@@ -115,41 +132,51 @@ def _sight_anchors(texts: DataFrame, window: int, buckets: int, chunk_bytes: int
         firsts = np.flatnonzero(differs_from_previous(runs.anchor[order]))
         sightings["copies"][order[firsts]] = np.diff(firsts, append=len(order))
         route = np.where(sightings["copies"], runs.anchor, mix(sightings["doc_id"]))
-        return pack(sightings, (route >> 32) % buckets)
+        return exchange.pack(sightings, route)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (sight(batch[rows]) for rows in text_slices(batch["text"], chunk_bytes))
+    return _map_chunks(texts, sight, chunk_bytes)
 
-    return texts.where(F.col("doc_id").isNotNull()).mapInArrow(task, BLOCKS)
 
+def _repeated_anchors(
+    sighted: DataFrame, sightings: Exchange, places: Exchange, common: int
+) -> DataFrame:
+    """Blocks of the places of repeated anchors, and a row per bucket that counts them.
 
-def _repeated_anchors(sightings: DataFrame, common: int) -> DataFrame:
-    """Rows of ``(doc_id, starts)`` of repeated anchors, and ``(check, copies)`` of common ones."""
+    That row also lists the anchors with more than ``common`` copies.
+    """
 
-    def bucket(blocks: pa.Table) -> pa.Table:
-        seen = unpack(blocks["block"], _SIGHTING)
+    def bucket(seen: np.ndarray) -> pa.Table:
         checks, anchor = np.unique(seen["check"], return_inverse=True)
         copies = np.bincount(anchor, seen["copies"]).astype(np.int64)
         repeated = seen[(copies[anchor] > 1) | (seen["copies"] == 0)]
-        repeated = repeated[np.argsort(repeated["doc_id"], kind="stable")]
-        firsts = np.flatnonzero(differs_from_previous(repeated["doc_id"]))
-        starts = Ragged(repeated["start"], np.append(firsts, len(repeated))).to_arrow()
-        located = pa.table({"doc_id": repeated["doc_id"][firsts], "starts": starts})
+        blocks = pa.table(places.pack(repeated, mix(repeated["doc_id"])))
         counted = pa.table({"check": checks.astype(np.int64), "copies": copies})
-        return pa.concat_tables([located, counted.filter(copies > common)], promote_options="default")
+        counted = counted.filter(copies > common).to_struct_array().combine_chunks()
+        listed = pa.ListArray.from_arrays([0, len(counted)], counted)
+        summary = pa.table({"repeated": [len(repeated)], "common": listed})
+        return pa.concat_tables([blocks, summary], promote_options="default")
+
+    schema = f"{BLOCKS}, repeated bigint, common array<struct<check: bigint, copies: bigint>>"
+    return sightings.apply(sighted, bucket, schema)
+
 
-    schema = "doc_id bigint, starts array<bigint>, check bigint, copies bigint"
-    return sightings.groupBy("bucket").applyInArrow(bucket, schema)
+def _starts_by_document(blocks: DataFrame, places: Exchange) -> DataFrame:
+    def bucket(found: np.ndarray) -> pa.Table:
+        found = found[np.argsort(found["doc_id"])]
+        firsts = np.flatnonzero(differs_from_previous(found["doc_id"]))
+        starts = Ragged(found["start"], np.append(firsts, len(found))).to_arrow()
+        return pa.table({"doc_id": found["doc_id"][firsts], "starts": starts})
+
+    return places.apply(blocks, bucket, "doc_id bigint, starts array<bigint>")
 
 
 def _deal_fragments(
-    marked: DataFrame, window: int, buckets: int, spread: Broadcast, chunk_bytes: int
+    marked: DataFrame, window: int, exchange: Exchange, spread: Broadcast, chunk_bytes: int
 ) -> DataFrame:
     def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = utf8(chunk["text"])
         runs, singled = _marked_runs(texts, chunk["starts"], window, spread.value)
-        fragments = np.zeros(len(runs.row), _fragment_type(window))
+        fragments = np.zeros(len(runs.row), exchange.dtype)
         for name in ("doc_id", "version"):
             fragments[name] = chunk[name].to_numpy()[runs.row]
         fragments["start"], fragments["count"] = runs.start, runs.count
@@ -165,14 +192,9 @@ def _deal_fragments(
         settled = fragments["settled"] = _later_copies(fragments, content, digest)
         fragments["bytes"][~settled] = content[~settled]
         fragments["check"][~settled] = route[~settled]
-        return pack(fragments, (np.where(settled, mix(fragments["doc_id"]), route) >> 32) % buckets)
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch["starts"].is_valid())
-            yield from (deal(batch[rows]) for rows in text_slices(batch["text"], chunk_bytes))
+        return exchange.pack(fragments, np.where(settled, mix(fragments["doc_id"]), route))
 
-    return marked.mapInArrow(task, BLOCKS)
+    return _map_chunks(marked, deal, chunk_bytes)
 
 
 def _marked_runs(
@@ -200,21 +222,18 @@ def _later_copies(fragments: np.ndarray, content: np.ndarray, digest: np.ndarray
     return equal & (fragments["doc_id"] > fragments["doc_id"][first])
 
 
-def _matched_ranges(fragments: DataFrame, window: int) -> DataFrame:
-    """Per bucket and text, the ranges that an earlier document holds, as ``start << 32 | end``."""
+def _matched_ranges(dealt: DataFrame, window: int, fragments: Exchange, ranges: Exchange) -> DataFrame:
+    """Blocks of the byte ranges that an earlier document holds."""
 
-    def bucket(blocks: pa.Table) -> pa.Table:
-        found = unpack(blocks["block"], _fragment_type(window))
+    def bucket(found: np.ndarray) -> pa.Table:
         fragment, start, end = map(np.concatenate, zip(*_matches_in(found, window)))
-        ranges = (found["start"][fragment] + start) << 32 | (found["start"][fragment] + end)
-        order = np.lexsort((found["version"][fragment], found["doc_id"][fragment]))
-        doc_id, version = (found[name][fragment[order]] for name in ("doc_id", "version"))
-        firsts = np.flatnonzero(differs_from_previous(doc_id, version))
-        ranges = Ragged(ranges[order], np.append(firsts, len(order))).to_arrow()
-        return pa.table({"doc_id": doc_id[firsts], "version": version[firsts], "ranges": ranges})
+        matched = np.empty(len(fragment), _RANGE)
+        matched["doc_id"], matched["version"] = found["doc_id"][fragment], found["version"][fragment]
+        matched["start"], matched["length"] = found["start"][fragment] + start, end - start
+        matched = matched[np.argsort(fragment)]
+        return pa.table(ranges.pack(matched, mix(matched["doc_id"])))
 
-    schema = "doc_id bigint, version int, ranges array<bigint>"
-    return fragments.groupBy("bucket").applyInArrow(bucket, schema)
+    return fragments.apply(dealt, bucket, BLOCKS)
 
 
 def _matches_in(fragments: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -235,33 +254,38 @@ def _matches_in(fragments: np.ndarray, window: int) -> Iterator[tuple[np.ndarray
         yield merge_ranges(chosen[owner[copied]], offset[copied], offset[copied] + window)
 
 
+def _spans_by_document(blocks: DataFrame, ranges: Exchange) -> DataFrame:
+    def bucket(found: np.ndarray) -> pa.Table:
+        found = found[np.lexsort((found["version"], found["doc_id"]))]
+        opens = differs_from_previous(found["doc_id"], found["version"])
+        ends = found["start"] + found["length"]
+        text, start, end = merge_ranges(np.cumsum(opens) - 1, found["start"], ends)
+        doc_id, version = (found[name][opens][text] for name in ("doc_id", "version"))
+        spans = pa.StructArray.from_arrays([version, start, end], ["version", "start", "end"])
+        firsts = np.flatnonzero(differs_from_previous(doc_id))
+        removed = pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)
+        return pa.table({"doc_id": doc_id[firsts], "removed": removed})
+
+    schema = "doc_id bigint, removed array<struct<version: int, start: bigint, end: bigint>>"
+    return ranges.apply(blocks, bucket, schema)
+
+
 def _cut_out(matched: DataFrame) -> DataFrame:
-    def cut(text: bytes, ranges: np.ndarray) -> dict:
-        spans, kept = [], text
-        if len(ranges):
-            _, starts, ends = merge_ranges(np.zeros_like(ranges), ranges >> 32, ranges & 0xFFFFFFFF)
-            spans = list(zip(starts.tolist(), ends.tolist()))
-            kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-        return {"kept_bytes": kept, "removed": spans}
-
-    @F.arrow_udf("kept_bytes binary, removed array<struct<start: bigint, end: bigint>>")
-    def cut_all(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        cuts = (cut(text.as_py(), own.values.to_numpy()) for text, own in zip(texts, ranges))
-        result = pa.struct({"kept_bytes": pa.binary(), "removed": pa.list_(span)})
-        return pa.array(cuts, result, size=len(texts))
-
-    own = F.flatten(F.filter("removed", lambda found: found["version"] == _version())["ranges"])
-    result = cut_all(whole_text().cast("binary"), F.coalesce(own, F.array()))
-    kept = F.col("removed.kept_bytes")
+    spans = let(_version(), lambda own: F.filter("removed", lambda span: span["version"] == own))
+    spans = F.coalesce(F.transform(spans, lambda span: span.dropFields("version")), F.array())
+    size = F.octet_length(whole_text()).cast("long")
+
+    def between_spans(data: Column) -> Column:
+        starts, ends = F.array_prepend("removed.end", 0), F.array_append("removed.start", size)
+        pieces = F.zip_with(starts, ends, lambda a, b: data.substr(a + 1, b - a).cast("string"))
+        return F.array_join(pieces, "").cast("binary")
+
+    kept = F.col("kept_bytes")
     # The Latin-1 view has one character per byte, so a pattern can pick out whole UTF-8 sequences.
     whole_characters = F.regexp_replace(F.decode(kept, "ISO-8859-1"), _UTF8_OR_STRAY_BYTE, "$1")
     repaired = F.make_valid_utf8(F.encode(whole_characters, "ISO-8859-1").cast("string"))
-    return matched.withColumn("removed", result).withColumns(
-        {
-            "n_bytes": F.octet_length(whole_text()).cast("long"),
-            "text": F.coalesce(F.try_validate_utf8(kept.cast("string")), repaired),
-            "kept_bytes": kept,
-            "removed": F.col("removed.removed"),
-        }
+    return (
+        matched.withColumns({"n_bytes": size, "removed": spans})
+        .withColumn("kept_bytes", let(whole_text().cast("binary"), between_spans))
+        .withColumn("text", F.coalesce(F.try_validate_utf8(kept.cast("string")), repaired))
     )

@@ -2,10 +2,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spokehouse.llm import arrays, exchange
+from spokehouse.llm import arrays
+from spokehouse.llm.exchange import Exchange
 from tests.llm.corpus import words_of
 
 quickly = settings(deadline=None, database=None, max_examples=150, derandomize=True)
@@ -52,11 +54,16 @@ def test_a_heavy_element_gets_a_slice_of_its_own():
     assert [(part.start, part.stop) for part in slices] == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
-def test_packed_records_come_back_in_their_buckets():
-    records = np.zeros(50, [("id", "<i8"), ("flag", "?"), ("bytes", "u1", 3)])
-    records["id"], records["flag"], records["bytes"][:, 1] = np.arange(-9, 41), True, np.arange(50)
-    packed = exchange.pack(records, records["id"] % 3)
-    for bucket, block in zip(packed["bucket"].to_pylist(), packed["block"]):
-        expected = records[records["id"] % 3 == bucket]
-        assert np.array_equal(exchange.unpack([block], records.dtype), expected)
-    assert exchange.pack(records[:0], records["id"][:0]).num_rows == 0
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_records_meet_in_their_buckets_over_any_number_of_hops(spark, fan_out):
+    records = np.zeros(500, [("id", "<i8"), ("flag", "?"), ("bytes", "u1", 3)])
+    records["id"], records["bytes"][:, 1] = np.arange(500), np.arange(500) % 20
+    exchange = Exchange(records.dtype, 20, fan_out)
+    packed = [exchange.pack(part, part["id"] << 32) for part in np.split(records, [0, 7, 300])]
+
+    def describe(found):
+        return pa.table({"ids": [sorted(found["id"].tolist())], "sum": [int(found["bytes"].sum())]})
+
+    blocks = spark.createDataFrame(pa.Table.from_batches(packed))
+    result = exchange.apply(blocks, describe, "ids array<bigint>, sum bigint").collect()
+    assert sorted(map(tuple, result)) == [(list(range(n, 500, 20)), 25 * n) for n in range(20)]
