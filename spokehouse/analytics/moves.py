@@ -1,91 +1,77 @@
 """Moving bikes from overfull stations to short ones nearby, closest pairs first.
 
-The rule is sequential, but two sites that are each other's nearest would be served before any
-other pair that involves them, so all such pairs can be served at once. A large network goes
-through passes of that until what is left of it fits in a task. A network that fits, as counted
-first, is finished there. The list of all close pairs is never built.
+The rule is sequential, but a pair can only be affected through a chain of closer ones. So the map
+is cut into fixed tiles, and each tile replays the rule on its own stations and those around them.
+A station at the rim may have partners that the tile cannot see. Its balance is in doubt, and the
+doubt spreads to whoever meets it. Moves made without doubt are final; stations left in doubt go
+into another pass. The closest open pair is never in doubt, so every pass makes progress.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import heapq
+from collections import deque
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import EARTH_RADIUS_M
+from spokehouse.functions import geo
 from spokehouse.functions.stations import STATION, bikes_docked
-from spokehouse.operators.nearest import POSITION, nearest_station
-from spokehouse.operators.skew import salted_join
+from spokehouse.operators.nearest import POSITION
 from spokehouse.session import materialize
 
-MOVE_SCHEMA = (
+TILE_M = 8000
+
+_MOVE = ["network_id", "from_station_id", "to_station_id", "bikes", "distance_m"]
+# A move, or without ``to_station_id`` a station of the tile that is left in doubt.
+_OUTCOME_SCHEMA = (
     "network_id string, from_station_id string, to_station_id string, bikes int, distance_m bigint"
 )
-STATIONS_PER_TASK = 10_000
-
-_SITE = ["network_id", "gives", *POSITION]
-
-# Up to this rank, Spark trims a window's groups before it shuffles them. The later stations of
-# a crowded site keep their balance and take their turn in a later pass.
-_MAX_PER_SITE = 1000
 
 
-def rebalancing_moves(
-    stations: DataFrame, within_m: int = 1000, stations_per_task: int = STATIONS_PER_TASK
-) -> DataFrame:
+def rebalancing_moves(stations: DataFrame, within_m: int = 1000, tile_m: int = TILE_M) -> DataFrame:
     """The moves that bring located stations towards half full.
 
     Pairs at most ``within_m`` apart are served by distance, then by the two ids; each moves the
-    smaller of the surplus and the need that are left.
+    smaller of the surplus and the need that are left. ``tile_m`` does not affect the result:
+    smaller tiles make smaller tasks, and larger ones fewer passes.
     """
-    serve = _closest_first(within_m)
+
+    def serve(tile: pd.DataFrame) -> pd.DataFrame:
+        return _serve_tile(tile.sort_values("station_id", ignore_index=True), within_m)
+
     balance = (bikes_docked() - F.floor(F.col("capacity") / 2)).alias("balance")
     waiting = stations.select(*STATION, *POSITION, balance).where(F.col("balance") != 0)
-    fits = F.col("count") <= stations_per_task
-
-    moves = []
+    passes = []
     while True:
-        sizes = waiting.groupBy("network_id").count()
-        sized = materialize(salted_join(waiting, sizes, ["network_id"], ["station_id"]), "waiting")
-        moves.append(sized.where(fits).groupBy("network_id").applyInPandas(serve, MOVE_SCHEMA))
-        large = sized.where(~fits).drop("count").withColumn("gives", F.col("balance") > 0)
-        if large.isEmpty():
-            return reduce(DataFrame.union, moves)
-
-        opposite = large.withColumn("gives", ~F.col("gives"))
-        choices = nearest_station(large, opposite, ["network_id", "gives"], within_m)
-        choices = materialize(choices, "choices")
-        pairs = _mutual_choices(large, choices).groupBy("network_id", "pair")
-        moves.append(materialize(pairs.applyInPandas(serve, MOVE_SCHEMA), "moves"))
-        waiting = _left_after(large.join(choices, _SITE, "left_semi"), moves[-1])
-
-
-def _mutual_choices(stations: DataFrame, choices: DataFrame) -> DataFrame:
-    """The stations whose turn it certainly is, labelled with the ``pair`` of sites they are in.
-
-    The stations of a site take turns in order of id. If the partner site has another option just
-    as near, only the first of them is sure to be preferred to it.
-    """
-    own, other = F.struct(*POSITION), F.struct("nearest.latitude", "nearest.longitude")
-    ends = F.when(F.col("gives"), F.array(own, other)).otherwise(F.array(other, own))
-    both = Window.partitionBy("network_id", "pair")
-    partner_ties = F.sum("ties").over(both) - F.col("ties")
-    mutual = (
-        choices.withColumn("pair", F.to_json(ends))
-        .withColumns({"ends": F.count("*").over(both), "is_only_option": partner_ties == 1})
-        .where(F.col("ends") == 2)
-    )
-    turn = F.row_number().over(Window.partitionBy(*_SITE).orderBy("station_id"))
-    return (
-        stations.withColumn("turn", turn)
-        .where(F.col("turn") <= _MAX_PER_SITE)
-        .join(mutual, _SITE)
-        .where(F.col("is_only_option") | (F.col("turn") == 1))
-        .select(*stations.columns, "pair")
+        tiles = _in_tiles(waiting, within_m, tile_m).groupBy("network_id", "tile")
+        outcomes = materialize(tiles.applyInPandas(serve, _OUTCOME_SCHEMA), "moves")
+        # Neighbouring tiles make some of the same moves.
+        passes.append(outcomes.dropna(subset="to_station_id").distinct())
+        in_doubt = outcomes.where(F.col("to_station_id").isNull()).select(*_MOVE[:2])
+        if in_doubt.isEmpty():
+            return reduce(DataFrame.union, passes)
+        left = _left_after(waiting, passes[-1]).join(in_doubt.toDF(*STATION), STATION, "left_semi")
+        waiting = materialize(left, "waiting")
+
+
+def _in_tiles(stations: DataFrame, within_m: int, tile_m: int) -> DataFrame:
+    """Each station once for every tile within two moves of it, with its distance ``outside_m``."""
+    halo, placed = 2 * (within_m + 1), stations.withColumns(geo.cartesian(*POSITION))
+    gaps = []
+    for axis in geo.AXES:
+        first, last = (F.floor((F.col(axis) + reach) / tile_m) for reach in (-halo, halo))
+        placed = placed.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        gaps.append(F.abs(F.col(axis) - (F.col(f"tile_{axis}") + 0.5) * tile_m) - tile_m / 2)
+    at_home = F.least(*(F.floor(F.col(a) / tile_m) == F.col(f"tile_{a}") for a in geo.AXES))
+    return placed.select(
+        *stations.columns,
+        F.concat_ws("/", *(f"tile_{axis}" for axis in geo.AXES)).alias("tile"),
+        F.greatest(*gaps).alias("outside_m"),
+        at_home.alias("at_home"),
     )
 
 
@@ -97,42 +83,43 @@ def _left_after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     return balances.where(F.col("balance") != 0)
 
 
-def _closest_first(within_m: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The function that serves one bounded group by following chains of nearest neighbours."""
-
-    def serve(stations: pd.DataFrame) -> pd.DataFrame:
-        stations = stations.sort_values("station_id")
-        network, ids = stations["network_id"].iat[0], stations["station_id"].to_numpy()
-        lat, lon = (np.radians(stations[name].to_numpy()) for name in POSITION)
-        cos_lat = np.cos(lat)
-        left = stations["balance"].to_numpy(copy=True)
-
-        def nearest(here: int) -> tuple[int, float]:
-            others = np.flatnonzero(left * left[here] < 0)
-            if not len(others):
-                return here, np.inf
-            north = np.sin((lat[others] - lat[here]) / 2)
-            east = np.sin((lon[others] - lon[here]) / 2)
-            sine = np.minimum(np.sqrt(north**2 + cos_lat[here] * cos_lat[others] * east**2), 1)
-            metres = np.floor(np.arcsin(sine) * (2 * EARTH_RADIUS_M) + 0.5)
-            return others[metres.argmin()], metres.min()
-
-        moves = []
-        for start in range(len(ids)):
-            chain = [start]
-            while chain:
-                here = chain[-1]
-                there, metres = nearest(here)
-                if metres > within_m:
-                    left[chain.pop()] = 0
-                elif chain[-2:] == [there, here]:
-                    giver, taker = (here, there) if left[here] > 0 else (there, here)
-                    bikes = min(left[giver], -left[taker])
-                    left[[giver, taker]] += [-bikes, bikes]
-                    moves.append((network, ids[giver], ids[taker], bikes, int(metres)))
-                    chain.pop()
-                else:
-                    chain.append(there)
-        return pd.DataFrame(moves)
-
-    return serve
+def _serve_tile(tile: pd.DataFrame, within_m: int) -> pd.DataFrame:
+    """Replay the rule on stations that are numbered in order of id.
+
+    Givers at one position take turns and share one list of takers, so a crowd on one spot costs
+    linear time. A heap holds the next pair of each position.
+    """
+    ids, left = tile["station_id"].tolist(), tile["balance"].abs().tolist()
+    in_doubt = (tile["outside_m"] > within_m + 1).to_numpy(copy=True)
+    takers = np.flatnonzero(tile["balance"] < 0)
+    taker_positions = tile[POSITION].to_numpy()[takers]
+    heap, moves = [], []
+    for position, givers in tile[tile["balance"] > 0].groupby(POSITION).groups.items():
+        metres = geo.distances_m(np.array(position), taker_positions)
+        near = np.flatnonzero(metres <= within_m)
+        near = near[np.argsort(metres[near], kind="stable")]
+        if len(near):
+            heap.append((metres[near[0]], givers[0], deque(givers), takers[near], metres[near]))
+    heapq.heapify(heap)
+
+    while heap:
+        distance, giver, givers, near, metres = heapq.heappop(heap)
+        taker = near[0]
+        if left[taker] and (in_doubt[giver] or in_doubt[taker]):
+            if not in_doubt[givers[-1]]:
+                in_doubt[list(givers)] = True
+            in_doubt[taker] = True
+        elif left[taker]:
+            bikes = min(left[giver], left[taker])
+            left[giver], left[taker] = left[giver] - bikes, left[taker] - bikes
+            moves.append((ids[giver], ids[taker], bikes, distance))
+        if left[giver]:
+            near, metres = near[1:], metres[1:]
+        else:
+            givers.popleft()
+        if givers and len(near):
+            heapq.heappush(heap, (metres[0], givers[0], givers, near, metres))
+
+    undecided = [(ids[i], None, 0, 0) for i in np.flatnonzero(in_doubt & tile["at_home"])]
+    network = tile["network_id"].iat[0]
+    return pd.DataFrame([(network, *row) for row in moves + undecided], columns=_MOVE)

@@ -6,6 +6,7 @@ everywhere and nothing special happens at the poles or the date line.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +33,14 @@ def distance_m(
     return _arc_m(F.sqrt(haversine))
 
 
+def distances_m(origin: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``distance_m`` inside a task, for arrays whose last axis is latitude and longitude."""
+    (lat_a, lon_a), (lat_b, lon_b) = np.radians(origin).T, np.radians(places).T
+    north, east = np.sin((lat_b - lat_a) / 2), np.sin((lon_b - lon_a) / 2)
+    sine = np.minimum(np.sqrt(north**2 + np.cos(lat_a) * np.cos(lat_b) * east**2), 1)
+    return np.floor(np.arcsin(sine) * (2 * EARTH_RADIUS_M) + 0.5).astype(np.int64)
+
+
 def cartesian(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
     """The ``x``, ``y`` and ``z`` of a position, in metres from the centre of the earth."""
     lat, lon = F.radians(latitude), F.radians(longitude)

@@ -36,10 +36,10 @@ def nearest_station(
 ) -> DataFrame:
     """For each position in ``seekers``, the nearest of the ``candidates`` in the same ``group``.
 
-    Returns the group, the position, ``nearest`` (a struct of ``distance_m``, ``station_id``,
-    ``latitude`` and ``longitude``) and ``ties``, the number of sites at that same distance in
-    whole metres. Ties go to the smallest id. A position with no candidate, or none
-    ``within_m``, has no row. Both inputs are read several times and should be cheap to read.
+    Returns the group, the position and ``nearest``, a struct of ``distance_m``, ``station_id``,
+    ``latitude`` and ``longitude``. Ties in whole metres go to the smallest id. A position with no
+    candidate, or none ``within_m``, has no row. Both inputs are read several times and should be
+    cheap to read.
     """
     seeker = [*group, *POSITION]
     coordinates = geo.cartesian(*POSITION)
@@ -95,13 +95,7 @@ def _promising_cells(frontier: DataFrame, cells: DataFrame, group: Sequence[str]
 
 
 def _closest(pairs: DataFrame, seeker: Sequence[str]) -> DataFrame:
-    rings = (
-        pairs.withColumn("distance_m", _distance_to_site())
-        .where(F.col("distance_m") <= F.col("reach"))
-        .groupBy(*seeker, "distance_m")
-        .agg(F.min("site").alias("site"), F.count("*").alias("ties"))
-    )
+    measured = pairs.withColumn("distance_m", _distance_to_site())
     nearest = F.struct("distance_m", "site.station_id", "site.latitude", "site.longitude")
-    return rings.groupBy(*seeker).agg(
-        F.min(nearest).alias("nearest"), F.min_by("ties", "distance_m").alias("ties")
-    )
+    in_reach = measured.where(F.col("distance_m") <= F.col("reach"))
+    return in_reach.groupBy(*seeker).agg(F.min(nearest).alias("nearest"))
