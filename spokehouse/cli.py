@@ -1,7 +1,7 @@
 """Land bike-share feeds, build the warehouse, check it and report on it.
 
 Times are ISO 8601, and UTC unless they name a zone. The exit status is 0 on success, 1 if the
-job broke down, 2 for wrong usage, and 3 if the job ran but the data failed a check.
+job broke down, 2 for wrong usage, and 3 if the job ran but a poll or a check failed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,10 @@ from spokehouse.models.staging import stage_snapshots
 from spokehouse.plans import build, gates, history, incremental, ingest, quality
 from spokehouse.plans.warehouse import LAYOUTS, Warehouse, open_sources
 from spokehouse.queries.catalog import all_queries
-from spokehouse.session import build_session, local_session
+from spokehouse.session import build_session, local_session, materialize
 from spokehouse.sources import fetch
 from spokehouse.sources.raw import RawFolder, Sources
+from spokehouse.sources.schemas import OPTIONAL_TABLES
 from spokehouse.sources.table import MissingTableError
 from spokehouse.streaming import hourly, landing, monitoring
 from spokehouse.streaming.runner import Stream
@@ -51,20 +52,28 @@ STREAMS = {
 }
 
 
-def run_fetch(spark: SparkSession, args: Namespace) -> None:
+def run_fetch(spark: SparkSession, args: Namespace) -> int:
     """Poll every listed network once, and add the responses to the raw folder."""
     networks = fetch.read_networks(spark, args.networks)
     requests = {"station_polls": fetch.station_requests(networks)}
     if args.weather_url:
         requests["weather_polls"] = fetch.weather_requests(networks, args.weather_url)
+    reports, status = [], F.nvl2("error", F.lit("failed"), F.lit("ok")).alias("status")
     for name, wanted in requests.items():
-        _inbox(spark, args).append(name, fetch.fetch_polls(wanted, args.tries))
+        polls = materialize(fetch.fetch_polls(wanted, args.tries), name)
+        _inbox(spark, args).append(name, polls.drop("error"))
+        reports.append(polls.select(F.lit(name).alias("feed"), "network_id", status, "error"))
+    return _verdict(reduce(DataFrame.union, reports), "failed")
 
 
 def run_import(spark: SparkSession, args: Namespace) -> None:
-    """Start the warehouse's raw tables from readings and weather collected elsewhere."""
+    """Start the raw tables from collected readings and weather; refresh tickets and depots."""
+    warehouse, inbox = _warehouse(spark, args), _inbox(spark, args)
     for name in build.SOURCES:
-        ingest.import_history(_warehouse(spark, args), name, _inbox(spark, args).read(name))
+        if inbox.has(name) or not warehouse.has(name):
+            ingest.import_history(warehouse, name, inbox.read(name))
+    for name in filter(inbox.has, OPTIONAL_TABLES):
+        warehouse[name].replace(inbox.read(name))
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
@@ -115,8 +124,7 @@ def run_freshness(spark: SparkSession, args: Namespace) -> int:
 
 def run_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Record new and changed stations in the type-2 history."""
-    readings = _sources(spark, args).read("station_snapshot")
-    history.snapshot_stations(_warehouse(spark, args), readings, args.run_time)
+    history.snapshot_stations(_warehouse(spark, args), _sources(spark, args), args.run_time)
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -142,10 +150,13 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a raw folder or a warehouse, and print or save its result."""
     query = all_queries()[args.name]
-    if "as_of" in inspect.signature(query).parameters:
+    offered = {"as_of": args.as_of, "warehouse": args.warehouse}
+    offered["train_until"] = args.train_until or as_utc(args.as_of.date()) - timedelta(weeks=1)
+    accepted = inspect.signature(query).parameters
+    settings = {name: value for name, value in offered.items() if name in accepted}
+    if "as_of" in settings:
         log.info("Reporting as of %s", args.as_of.isoformat(timespec="seconds"))
-        query = partial(query, as_of=args.as_of)
-    _deliver(query(spark, args.data), args)
+    _deliver(query(spark, args.data, **settings), args)
 
 
 def run_show(spark: SparkSession, args: Namespace) -> None:
@@ -273,6 +284,8 @@ def build_parser() -> ArgumentParser:
     option = command("query", run_query, "as_of", "output")
     option("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     option("--data", required=True, help="folder of raw Parquet tables, or a warehouse")
+    option("--warehouse", help="where to keep the outlooks, targets, profiles or log it stores")
+    option("--train-until", type=timestamp, help="start of a backtest; by default a week ago")
     option = command("show", run_show, "warehouse", "output")
     option("table", choices=LAYOUTS, metavar="table", help="one of %(choices)s")
     option = command("sql", run_sql, "warehouse", "output")

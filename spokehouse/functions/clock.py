@@ -137,13 +137,14 @@ def longer_than(start: Column | str, end: Column | str, limit: timedelta) -> Col
     return F.unix_micros(end) - F.unix_micros(start) > limit // MICROSECOND
 
 
-def parse_iso_timestamp(text: Column) -> Column:
+def parse_iso_timestamp(text: Column, ignore_zone: bool = False) -> Column:
     """Read ISO 8601 text as an instant: UTC if it names no zone, null if it is malformed.
 
     A bare cast would accept text such as ``2026`` or ``12:30`` and would read zoneless text in
     the session's zone, so the text is first checked and spelled out in full.
     """
-    spelled = F.regexp_replace(text, _ISO_8601, "$1-$2-$3T$4:$5:$6.$7 $8")
+    zone = "" if ignore_zone else "$8"
+    spelled = F.regexp_replace(text, _ISO_8601, f"$1-$2-$3T$4:$5:$6.$7 {zone}")
     zero_filled = F.regexp_replace(spelled, r"(?<=[T:.])(?=[:. ])", "00")
     zoned = F.regexp_replace(zero_filled, " $", "Z")
     plain = F.when(text.rlike(_PLAIN_MINUTE), F.concat(text, F.lit(":00Z")))

@@ -11,8 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measures are summed in whole billionths: exact to nine decimals, and faster than decimal types.
-_UNITS = 10**9
+# Measures are summed as decimals: exact to nine places, for values below 10**21.
+_DECIMAL = "decimal(30, 9)"
 
 
 def _column(value: Column | str) -> Column:
@@ -50,20 +50,16 @@ def reaches_share(part: Column | str, whole: Column | str, share: float) -> Colu
 
 
 def decimal_sum(measure: Column | str) -> Column:
-    """Aggregate: the sum of a measure's decimal values, so that 0.1 and 0.2 make 0.3."""
-    return F.coalesce(_total_units(measure) / _UNITS, F.sum(measure))
+    """Aggregate: the sum of a measure's decimal values, so that 0.1 and 0.2 make 0.3.
 
-
-def decimal_mean(measure: Column | str, places: int = 1) -> Column:
-    """Aggregate: the rounded mean of a measure's decimal values; null if all are null."""
-    exact = rounded_ratio(_total_units(measure), F.count(measure) * _UNITS, places)
-    return F.coalesce(exact, F.round(F.avg(measure), places))
+    A value too large for a decimal is no measurement, and counts as missing.
+    """
+    return F.sum(_column(measure).try_cast(_DECIMAL)).cast("double")
 
 
-def _total_units(measure: Column | str) -> Column:
-    """Aggregate: the sum in units, or null if the values are too large for it to be exact."""
-    units = F.rint(_column(measure) * float(_UNITS))
-    return F.when(F.sum(F.abs(units)) < 2.0**53, F.sum(units).cast("long"))
+def decimal_mean(measure: Column | str, places: int = 1) -> Column:
+    """Aggregate: the rounded mean of a measure's decimal values; null if all are missing."""
+    return F.round(F.avg(_column(measure).try_cast(_DECIMAL)), places).cast("double")
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:

@@ -16,14 +16,15 @@ from spokehouse.operators.versions import versions_at
 ATTRIBUTES = ["name", "capacity", "latitude", "longitude"]
 
 
-def _descriptions(snapshots: DataFrame) -> DataFrame:
+def descriptions(snapshots: DataFrame) -> DataFrame:
+    """What each complete reading says about its station."""
     complete = snapshots.where(F.col("capacity").isNotNull())
     return complete.select(*STATION, *ATTRIBUTES, F.col("snapshot_ts_utc").alias("updated_at"))
 
 
 def latest_station_attributes(snapshots: DataFrame) -> DataFrame:
     """Each station's name, capacity and position at its last complete reading."""
-    return latest(_descriptions(snapshots), STATION, "updated_at")
+    return latest(descriptions(snapshots), STATION, "updated_at")
 
 
 def station_versions(snapshots: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def station_versions(snapshots: DataFrame) -> DataFrame:
 
     Periodic snapshot runs miss a change that is undone between two of them; this does not.
     """
-    return runs(_descriptions(snapshots), STATION, "updated_at", ATTRIBUTES).select(
+    return runs(descriptions(snapshots), STATION, "updated_at", ATTRIBUTES).select(
         *STATION,
         F.col("first_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),

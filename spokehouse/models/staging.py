@@ -11,10 +11,17 @@ from spokehouse.functions.clock import instant
 from spokehouse.functions.stations import STATION, capacity
 from spokehouse.sources.schemas import WEATHER_MEASURES
 
+# Which raw readings are staged, as SQL.
+IS_STAGED = "station_id IS NOT NULL"
 
-def stage_snapshots(raw: DataFrame, *more: Column) -> DataFrame:
+
+def stage_snapshots(raw: DataFrame) -> DataFrame:
     """One row per reading of a known station, with the capacity derived from its counts."""
-    return raw.where(F.col("station_id").isNotNull()).select(
+    return raw.where(IS_STAGED).select(*snapshot_columns())
+
+
+def snapshot_columns() -> list[Column | str]:
+    return [
         *STATION,
         "name",
         "snapshot_ts_utc",
@@ -23,8 +30,7 @@ def stage_snapshots(raw: DataFrame, *more: Column) -> DataFrame:
         capacity("free_bikes", "empty_slots").alias("capacity"),
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
-        *more,
-    )
+    ]
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,11 @@ class Check:
     column: str
     fails_when: str | None = None
     key: tuple[str, ...] = ()
+    model: str | None = None
+
+    def among(self, condition: str) -> Check:
+        """The same test of rows, for only those that meet an SQL ``condition``."""
+        return replace(self, fails_when=f"({condition}) AND ({self.fails_when})")
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """The offending rows or keys; none means that the test passes."""
@@ -97,6 +102,7 @@ def count_failures(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] =
         totals = totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in names))
     results = [
         F.struct(
+            F.lit(check.model).cast("string").alias("model"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.test).alias("test"),
             F.coalesce(name, F.lit(0)).alias("failures"),

@@ -16,6 +16,7 @@ from spokehouse.functions import clock
 from spokehouse.models import hourly, marts, rides, staging
 from spokehouse.plans import incremental
 from spokehouse.plans.ingest import STATION_FEED, IngestReport, ingest_polls
+from spokehouse.plans.newest import NewestReadings
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import side_by_side
 from spokehouse.sources.raw import Sources
@@ -28,6 +29,9 @@ SOURCES = ("station_snapshot", "weather_hourly")
 # An inner step that is built along with whatever needs it, and is not reported on.
 DIGEST = "station_digest"
 
+# The mark of a table that lacks some networks because a test gate held them back.
+HELD_BACK = "held_back"
+
 Reader = Callable[[str, datetime | None], DataFrame]
 
 
@@ -118,7 +122,8 @@ class Build:
     """The models of ``warehouse`` as of one time, from the raw tables in ``sources``.
 
     An update of the rides reads only its lookback, in which each station's first hour has nothing
-    to compare with. ``exact_rides`` avoids that undercount at the price of scanning all hours.
+    to compare with. ``exact_rides`` avoids that undercount by also keeping each station's last
+    earlier reading.
     """
 
     warehouse: Warehouse
@@ -158,21 +163,33 @@ class Build:
         completed.replace(self.warehouse.spark.range(0, 1, 1, 1).withColumns(entry).drop("id"))
 
     def store(self, name: str, read: Reader, marks: Marks | None = None) -> None:
-        """Register, replace or update one model from the inputs that ``read`` supplies."""
+        """Register, replace or update one model from the inputs that ``read`` supplies.
+
+        A table from which networks were held back is rebuilt whole, or they would return with
+        nothing but the lookback. What is derived from such a table is marked like it.
+        """
         model = MODELS[name]
         compute = partial(model.compute, read, self.as_of)
-        if self.exact_rides and model.transform is rides.bikes_moved_hourly:
-            compute = partial(model.transform, read(model.inputs[0], None))
+        if any(map(self._lacks_networks, model.inputs)):
+            marks = {**(marks or {}), HELD_BACK: "by an input"}
+        rebuild = self.full_refresh or self._lacks_networks(name)
         if model.is_view:
             compute().createOrReplaceTempView(name)
-        elif name == DIGEST and self.sources == self.warehouse and not self.full_refresh:
+        elif name == DIGEST and self.sources == self.warehouse and not rebuild:
             incremental.update_digest(self.warehouse, marks)
-        elif model.lookback is None or self.full_refresh:
+        elif model.lookback is None or rebuild:
             self.warehouse[name].replace(compute(), marks)
+        elif self.exact_rides and model.transform is rides.bikes_moved_hourly:
+            places = self.warehouse, name, self.sources
+            incremental.update_exactly(*places, _exact_rides, model.lookback, marks)
         else:
             incremental.update(self.warehouse[name], compute, model.lookback, marks=marks)
         log.info("Built %s", name)
 
+    def _lacks_networks(self, name: str) -> bool:
+        is_stored = name in MODELS and not MODELS[name].is_view
+        return is_stored and self.warehouse[name].mark(HELD_BACK) is not None
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """A source, view or stored model, optionally only from ``since`` on."""
         if name not in MODELS:
@@ -190,6 +207,10 @@ class Build:
         return reduce(DataFrame.union, counts)
 
 
+def _exact_rides(readings: DataFrame, since: datetime | None) -> DataFrame:
+    return rides.estimates(rides.hourly_flows(readings, since))
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Let SQL see each stored table as it is now, and the staging views of those that have one."""
     stored = {name: warehouse.read(name) for name in warehouse.tables()}
@@ -222,6 +243,6 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def run_polling_cycle(warehouse: Warehouse, polls: DataFrame) -> IngestReport:
     """Land the waiting station polls, and only then replace the current-status table."""
     report = ingest_polls(warehouse, STATION_FEED, polls)
-    digest = incremental.update_digest(warehouse)
-    warehouse["station_status_current"].replace(marts.station_status_current(digest))
+    newest = NewestReadings(warehouse["newest_readings"], warehouse).advance()
+    warehouse["station_status_current"].replace(marts.station_status_current(newest))
     return report

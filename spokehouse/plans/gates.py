@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.checks import count_failures
-from spokehouse.plans.build import MODELS, PUBLISHED, SOURCES, Build, layers, upstream
+from spokehouse.plans.build import HELD_BACK, MODELS, PUBLISHED, SOURCES, Build, layers, upstream
 from spokehouse.plans.quality import CHECKS
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize, side_by_side
@@ -28,7 +28,7 @@ def build_with_gates(warehouse: Warehouse, sources: Sources, as_of: datetime) ->
     """Build and test all models; return each network's ``passed``, ``failed`` or ``skipped``.
 
     A model that fails its own test is stored, so that it can be inspected. A skipped network is
-    absent from the model.
+    absent from the model, until the next build gives it its whole history back.
     """
     build = Build(warehouse, sources, as_of, full_refresh=True)
     verdicts = {}
@@ -40,9 +40,11 @@ def build_with_gates(warehouse: Warehouse, sources: Sources, as_of: datetime) ->
 
 
 def _build_and_test(build: Build, name: str, verdicts: Verdicts) -> DataFrame | None:
-    read = partial(_read_cleared, build, {n: v for n, v in verdicts.items() if n in upstream(name)})
+    gates = {tested: verdict for tested, verdict in verdicts.items() if tested in upstream(name)}
+    read = partial(_read_cleared, build, gates)
     if name in MODELS:
-        build.store(name, read)
+        all_passed = reduce(DataFrame.union, gates.values()).where("failed").isEmpty()
+        build.store(name, read, None if all_passed else {HELD_BACK: "by a gate"})
     if name not in CHECKS:
         return None
     failures = count_failures(read(name, None), CHECKS[name], by=["network_id"])

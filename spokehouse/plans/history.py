@@ -7,25 +7,26 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.stations import STATION
-from spokehouse.models import history, staging
-from spokehouse.operators.latest import latest
+from spokehouse.models import history
 from spokehouse.operators.versions import advance_history
+from spokehouse.plans.newest import NewestReadings
 from spokehouse.plans.warehouse import Warehouse
-from spokehouse.session import cached, materialize
+from spokehouse.session import cached
+from spokehouse.sources.raw import Sources
+from spokehouse.sources.table import NULL_PARTITION
 
 log = logging.getLogger(__name__)
 
 
-def snapshot_stations(warehouse: Warehouse, raw: DataFrame, run_times: Iterable[datetime]) -> int:
+def snapshot_stations(warehouse: Warehouse, sources: Sources, run_times: Iterable[datetime]) -> int:
     """Record which stations are new or changed in the readings loaded before each run time.
 
     History only moves forward: runs at or before the last recorded one are skipped, which makes
-    any sequence of them safe to repeat. Each run is a commit of its own, but all share one scan
-    of the readings. Returns how many were recorded.
+    any sequence of them safe to repeat. A run reads what was loaded or corrected since the last
+    one, and rewrites only the open versions. Returns how many runs were recorded.
     """
     table = warehouse["station_capacity_history"]
     last_run = datetime.fromisoformat(table.mark("run_time") or "0001-01-01T00:00Z")
@@ -34,16 +35,14 @@ def snapshot_stations(warehouse: Warehouse, raw: DataFrame, run_times: Iterable[
         log.warning("The history already reaches %s; there is nothing to record", last_run)
         return 0
 
-    first_run = sum(
-        F.when(F.col("loaded_at_utc") >= clock.instant(time), 1).otherwise(0) for time in pending
-    )
-    readings = staging.stage_snapshots(raw, first_run.alias("first_run")).dropna(subset="capacity")
-    newest = materialize(latest(readings, [*STATION, "first_run"], "snapshot_ts_utc"), "newest")
-    for run, run_time in enumerate(pending):
-        current = history.latest_station_attributes(newest.where(F.col("first_run") <= run))
-        earlier = table.read() if table.exists() else None
+    store = warehouse["complete_readings"]
+    newest = NewestReadings(store, sources, limited_by="loaded_at_utc", complete_only=True)
+    still_open = {NULL_PARTITION}
+    for run_time in pending:
+        current = history.descriptions(newest.advance(run_time))
+        earlier = table.read_partitions(still_open) if table.exists() else None
         versions = advance_history(earlier, current, STATION, history.ATTRIBUTES, run_time)
-        table.replace(versions, marks={"run_time": run_time.isoformat()})
+        table.replace_partitions(still_open, versions, {"run_time": run_time.isoformat()})
     return len(pending)
 
 

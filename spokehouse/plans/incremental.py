@@ -16,8 +16,10 @@ from spokehouse.models.hourly import bikes_docked_hourly
 from spokehouse.models.marts import station_digest
 from spokehouse.models.staging import stage_snapshots
 from spokehouse.operators.merge import OnSchemaChange, replace_groups, upsert
+from spokehouse.plans.newest import NewestReadings
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize
+from spokehouse.sources.raw import READINGS, Sources
 from spokehouse.sources.table import Marks, Table
 
 
@@ -59,10 +61,34 @@ def update(
         table.replace(compute(None), marks)
 
 
-def update_digest(warehouse: Warehouse, marks: Marks | None = None) -> DataFrame:
+def update_exactly(
+    warehouse: Warehouse,
+    name: str,
+    sources: Sources,
+    model: Callable[[DataFrame, datetime | None], DataFrame],
+    lookback: Lookback,
+    marks: Marks | None = None,
+) -> None:
+    """Update a table whose ``model(readings, since)`` compares each hour with the one before it.
+
+    The model gets the staged readings of the lookback, and each station's last one before that,
+    however old. Those are stored, so the history is read only when the table is first built.
+    """
+    table, openings = warehouse[name], NewestReadings(warehouse["opening_readings"], sources)
+
+    def compute(since: datetime | None) -> DataFrame:
+        readings = stage_snapshots(sources.read(READINGS, since))
+        return model(readings.unionByName(openings.advance(since)) if since else readings, since)
+
+    update(table, compute, lookback, marks=marks)
+    if not openings.table.exists() and (newest := table.newest()):
+        openings.advance(newest - lookback.span)
+
+
+def update_digest(warehouse: Warehouse, marks: Marks | None = None) -> None:
     """Bring ``station_digest`` up to date from the days of readings written since it was.
 
-    This is what spares the 20-minute cycle and the scheduled build a scan of the whole history.
+    This is what spares the scheduled build a scan of all readings.
     """
     raw, digest = warehouse["station_snapshot"], warehouse["station_digest"]
     seen, marks = digest.mark("raw_version"), {**(marks or {}), "raw_version": str(raw.version())}
@@ -71,7 +97,6 @@ def update_digest(warehouse: Warehouse, marks: Marks | None = None) -> DataFrame
         digest.replace(fresh, marks)
     elif seen != marks["raw_version"]:
         digest.merge(fresh, replace_groups, marks)
-    return digest.read()
 
 
 def repair_docked_hours(table: Table, raw: DataFrame, loaded_since: datetime) -> DataFrame:

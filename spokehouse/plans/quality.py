@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -54,24 +55,27 @@ FRESHNESS = {
 
 
 def tested_models(sources: Sources, docked: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Everything that has tests. Pass the stored ``docked`` table to test that, not a new one."""
+    """Everything that has tests. Pass the stored ``docked`` table to test that, not a new one.
+
+    The raw readings come with their staged columns, so that one scan tests both layers.
+    """
     stations, weather = sources.read("station_snapshot"), sources.read("weather_hourly")
-    snapshots = staging.stage_snapshots(stations)
+    if docked is None:
+        docked = hourly.bikes_docked_hourly(staging.stage_snapshots(stations))
     return {
-        "station_snapshot": stations,
+        "station_snapshot": stations.select(*staging.snapshot_columns(), "loaded_at_utc"),
         "weather_hourly": weather,
-        "stg_station_snapshot": snapshots,
         "stg_weather_hourly": staging.stage_weather(weather),
-        "bikes_docked_hourly": hourly.bikes_docked_hourly(snapshots) if docked is None else docked,
+        "bikes_docked_hourly": docked,
     }
 
 
 def run_checks(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Every declared test with its number of failures, from one pass over each model."""
-    reports = [
-        count_failures(models[name], checks).select(F.lit(name).alias("model"), "*")
-        for name, checks in CHECKS.items()
-    ]
+    """Every declared test with its number of failures, from one pass over each of ``models``."""
+    checks = {name: [replace(check, model=name) for check in own] for name, own in CHECKS.items()}
+    staged = checks.pop("stg_station_snapshot")
+    checks["station_snapshot"] += [check.among(staging.IS_STAGED) for check in staged]
+    reports = [count_failures(models[name], own) for name, own in checks.items()]
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
     return reduce(DataFrame.union, reports).withColumn("status", status)
 
@@ -81,10 +85,13 @@ def failed_check_rows(models: Mapping[str, DataFrame]) -> DataFrame:
     undated, unknown = not_null("loaded_at_utc"), not_null("capacity")
     negative = accepted_range("capacity", low=0)
     weather = models["weather_hourly"].withColumn("station_id", F.lit(None).cast("string"))
+    reading_checks = {
+        "snapshot_load_time_null": undated,
+        "snapshot_capacity_null": unknown.among(staging.IS_STAGED),
+    }
     hour_checks = {"hour_capacity_null": unknown, "hour_capacity_negative": negative}
     traced = [
-        (models["station_snapshot"], "snapshot_ts_utc", {"snapshot_load_time_null": undated}),
-        (models["stg_station_snapshot"], "snapshot_ts_utc", {"snapshot_capacity_null": unknown}),
+        (models["station_snapshot"], "snapshot_ts_utc", reading_checks),
         (models["bikes_docked_hourly"], "date_hour_utc", hour_checks),
         (weather, "ts_utc", {"weather_load_time_null": undated}),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, READING, STATION, STATION_HOUR
 from spokehouse.session import scratch_path
 from spokehouse.sources.files import Folder
-from spokehouse.sources.raw import RawFolder, Sources
+from spokehouse.sources.raw import READINGS, Bookmark, RawFolder, Sources
 from spokehouse.sources.schemas import RAW_SCHEMAS
 from spokehouse.sources.table import Audit, Layout, MissingTableError, Table
 
@@ -24,17 +24,25 @@ _STATION_HOURS = Layout(STATION_HOUR, "date_hour_utc", is_sorted=True)
 _NETWORK_HOURS = Layout(NETWORK_HOUR, "date_hour_utc", _WEEK)
 _WEATHER_HOURS = Layout(["network_id", "ts_utc"], "ts_utc", _WEEK)
 _POLLS = Layout(["poll_id"], "fetched_at", _WEEK)
+_BATCHES = Layout(["batch_id"], "received_at", _WEEK)
 
 LAYOUTS = {
     # Landing
     "station_snapshot": _READINGS,
     "weather_hourly": _WEATHER_HOURS,
+    "repair_tickets": Layout(["ticket_id"]),
+    "truck_depots": Layout(["depot_id"]),
+    "landed_station_polls": _POLLS,
+    "landed_weather_polls": _POLLS,
+    "landed_station_batches": _BATCHES,
     "rejected_station_polls": _POLLS,
     "rejected_weather_polls": _POLLS,
-    "rejected_batches": Layout(["batch_id"], "received_at", _WEEK),
+    "rejected_batches": _BATCHES,
     "poll_outcome_log": Layout(["feed", "poll_id"], "fetched_at", _WEEK),
     # Models
     "station_digest": Layout([*STATION, "date"], "date", _FOUR_WEEKS, is_sorted=True),
+    "newest_readings": Layout(STATION),
+    "opening_readings": Layout(STATION),
     "bikes_docked_hourly": _STATION_HOURS,
     "bikes_moved_hourly": _NETWORK_HOURS,
     "daily_weather_rides": Layout(NETWORK_DAY, "date", _FOUR_WEEKS, order_by=["date"]),
@@ -46,7 +54,8 @@ LAYOUTS = {
     "station_problem_summary": Layout([*STATION, "station_name"], order_by=["-downtime_pct"]),
     "last_build": Layout(),
     # History
-    "station_capacity_history": Layout([*STATION, "valid_from"]),
+    "station_capacity_history": Layout([*STATION, "valid_from"], "valid_to", _FOUR_WEEKS),
+    "complete_readings": Layout(STATION),
     "station_history": Layout([*STATION, "version_no"]),
     # Data quality
     "test_report": Layout(["model", "column_name", "test"]),
@@ -55,6 +64,8 @@ LAYOUTS = {
     "failed_check_rows": Layout(partition_by="check_name"),
     # Learned models
     "demand_outlook": Layout(NETWORK_HOUR, order_by=["date_hour_utc"]),
+    "deployment_outlook": Layout([*STATION, "date", "rush"], order_by=["date", "-rush"]),
+    "growth_targets": Layout(["network_id", "week_start"], order_by=["week_start"]),
     "usage_profiles": Layout(["cluster"], order_by=["cluster"]),
     # Streams
     "current_readings": _READINGS,
@@ -107,6 +118,15 @@ class Warehouse:
         tables = [part[name] for part in parts for name in part.tables()]
         return [path for table in tables for path in table.superseded_paths()]
 
+    def has(self, name: str) -> bool:
+        return self[name].exists()
+
+    def bookmark(self) -> Bookmark:
+        return Bookmark(self[READINGS].path, self[READINGS].version())
+
+    def written_after(self, seen: Bookmark) -> DataFrame:
+        return self[READINGS].read_written(seen.revision)
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """The current rows of a table, optionally only from ``since`` on."""
         return self[name].read(since)

@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder of raw tables, or a warehouse they have landed in, and is never written
 to. A job that keeps tables gets a new warehouse under ``spark.checkpoint.dir``; to keep them
-somewhere lasting, use the command line or ``spokehouse.plans``.
+somewhere lasting, name a ``warehouse`` where a query takes one, or else use the command line or
+``spokehouse.plans``.
 
 Beside most modules stands a ``_sql`` module that states the same results in plain DuckDB SQL,
 with no regard for scale. The tests hold the queries to those statements.

@@ -72,6 +72,15 @@ def _replay(
     return table.read()
 
 
+def _replay_exactly(
+    spark: SparkSession, data_dir: str, earlier_run: datetime, name: str, *models: _Model
+) -> DataFrame:
+    warehouse, sources = Warehouse.scratch(spark), open_sources(spark, data_dir)
+    for seen, model in zip((LoadedBefore(sources, earlier_run), sources), models, strict=True):
+        incremental.update_exactly(warehouse, name, seen, model, build.MODELS[name].lookback)
+    return warehouse.read(name)
+
+
 def docked_hourly_incremental(
     spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN
 ) -> DataFrame:
@@ -101,9 +110,10 @@ def moved_hourly_incremental_exact(
 ) -> DataFrame:
     """Hourly rides after a 72-hour update that also knows each station's last earlier hour.
 
-    It reads more than the plain update, and in return its hours equal those of a full rebuild.
+    It keeps one more row per station, and in return its hours equal those of a full rebuild.
     """
-    return _replay(spark, data_dir, earlier_run, "bikes_moved_hourly", rides.hourly_flows)
+    runs = rides.hourly_flows, rides.hourly_flows
+    return _replay_exactly(spark, data_dir, earlier_run, "bikes_moved_hourly", *runs)
 
 
 def daily_weather_rides_incremental(
@@ -120,7 +130,7 @@ def daily_weather_rides_incremental(
         return marts.daily_weather_rides(flows, weather(spark, data_dir, since), run_time)
 
     runs = partial(daily, earlier_run), partial(daily, as_of)
-    stored = _replay(spark, data_dir, earlier_run, "daily_weather_rides", *runs)
+    stored = _replay_exactly(spark, data_dir, earlier_run, "daily_weather_rides", *runs)
     return stored.select("network_id", "date", "rides", "rain_mm")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import history
 from spokehouse.plans.history import backfill_station_history, snapshot_stations
-from spokehouse.plans.warehouse import Warehouse
-from spokehouse.queries.inputs import raw, snapshots
+from spokehouse.plans.warehouse import Warehouse, open_sources
+from spokehouse.queries.inputs import snapshots
 
 SNAPSHOT_RUNS = (
     datetime(2025, 12, 20, tzinfo=UTC),
@@ -36,8 +36,8 @@ def station_capacity_history(
 
     It keeps what was known at each run, even if the readings are corrected afterwards.
     """
-    warehouse, readings = Warehouse.scratch(spark), raw(spark, data_dir, "station_snapshot")
-    snapshot_stations(warehouse, readings, run_times)
+    warehouse = Warehouse.scratch(spark)
+    snapshot_stations(warehouse, open_sources(spark, data_dir), run_times)
     return warehouse.read("station_capacity_history")
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.models import hourly, rides, staging
-from spokehouse.plans.warehouse import open_sources
+from spokehouse.plans.warehouse import Warehouse, open_sources
 from spokehouse.sources.raw import LoadedBefore
+from spokehouse.sources.schemas import OPTIONAL_TABLES, RAW_SCHEMAS
+
+log = logging.getLogger(__name__)
 
 # The time that reports are made for, and that of the run before it in a replay of two runs.
 AS_OF = datetime(2026, 1, 19, 12, tzinfo=UTC)
@@ -16,7 +20,18 @@ EARLIER_RUN = datetime(2026, 1, 15, 10, 25, tzinfo=UTC)
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return open_sources(spark, data_dir).read(name)
+    sources = open_sources(spark, data_dir)
+    if name in OPTIONAL_TABLES and not sources.has(name):
+        log.warning("There is no %s in %s; it is taken as empty", name, data_dir)
+        return spark.createDataFrame([], RAW_SCHEMAS[name]).limit(0)
+    return sources.read(name)
+
+
+def output_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
+    """Where a query stores its other tables: at ``path``, or else in a new folder that is logged."""
+    warehouse = Warehouse(spark, path) if path else Warehouse.scratch(spark)
+    log.info("Storing tables in %s", warehouse.root)
+    return warehouse
 
 
 def snapshots(

@@ -22,6 +22,10 @@ def iso_time(text: str) -> str:
                     ELSE TRY_CAST({text} AS TIMESTAMP) END"""
 
 
+def weather_time(text: str) -> str:
+    return rf"TRY_CAST(regexp_replace({text}, '(T[0-9:.]+)(Z|[+-][0-9:]+)$', '\1') AS TIMESTAMP)"
+
+
 STATION_ENTRIES = f"""(
     WITH listed AS (
         SELECT *, doc -> '$.network.stations[*]' AS stations,
@@ -55,7 +59,7 @@ WEATHER_ENTRIES = f"""(
         SELECT *, unnest(range(1, 1 + least(len(times), len(temps), len(rains), len(winds),
                                             len(humidities), len(pressures), len(clouds)))) AS i
         FROM lists)
-    SELECT poll_id, CAST(i AS INT) AS position, network_id, {iso_time("times[i]")} AS ts_utc,
+    SELECT poll_id, CAST(i AS INT) AS position, network_id, {weather_time("times[i]")} AS ts_utc,
            CAST(temps[i] AS DOUBLE) AS temp_c, CAST(rains[i] AS DOUBLE) AS precip_mm,
            CAST(winds[i] AS DOUBLE) AS wind_mps,
            CAST(trunc(CAST(humidities[i] AS DOUBLE)) AS INT) AS rel_humidity_pct,

@@ -28,7 +28,7 @@ WEATHER_QUERY = {
     "timezone": "UTC",
 }
 _REQUESTS_PER_TASK = 8
-_ANSWER = "network_id string, url string, asked_at bigint, body string"
+_ANSWER = "network_id string, url string, asked_at bigint, body string, error string"
 
 
 def read_networks(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +54,12 @@ def fetch_polls(
     """One poll for each ``network_id`` and ``url``.
 
     A request is repeated, after pauses that double, until it gets valid JSON. If it never does,
-    the body is the last answer or null. Every action on the result asks again, so write it once.
+    the body is the last answer or null, and ``error`` says what went wrong. Every action on the
+    result asks again, so write it once.
     """
     pauses = [0, *(first_pause_s * 2**failures for failures in range(tries - 1))]
 
-    def ask(url: str) -> tuple[int, str | None]:
+    def ask(url: str) -> tuple[int, str | None, str | None]:
         asked_at, body = time.time_ns() // 1000, None
         for pause in pauses:
             time.sleep(pause)
@@ -66,16 +67,16 @@ def fetch_polls(
                 with urlopen(url, timeout=timeout_s) as response:
                     body = response.read().decode("utf-8-sig", errors="replace")
                 json.loads(body)
-                break
-            except (OSError, HTTPException, ValueError):
-                continue
-        return asked_at, body
+                return asked_at, body, None
+            except (OSError, HTTPException, ValueError) as failure:
+                error = f"{type(failure).__name__}: {failure}"
+        return asked_at, body, error
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                asked_at, bodies = zip(*pool.map(ask, batch["url"]))
-                yield batch.assign(asked_at=asked_at, body=bodies)
+                asked_at, bodies, errors = zip(*pool.map(ask, batch["url"]))
+                yield batch.assign(asked_at=asked_at, body=bodies, error=errors)
 
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select("network_id", "url").distinct().repartition(tasks)
@@ -84,4 +85,5 @@ def fetch_polls(
         "network_id",
         F.timestamp_micros("asked_at").alias("fetched_at"),
         "body",
+        "error",
     )

@@ -2,22 +2,54 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import instant, rows_since
+from spokehouse.functions.clock import as_utc, instant, rows_since
+from spokehouse.sources.files import Folder
 from spokehouse.sources.schemas import RAW_SCHEMAS, RAW_TIME_COLUMNS
 
+READINGS = "station_snapshot"
+
+
+@dataclass(frozen=True)
+class Bookmark:
+    """The readings that a job has seen: those of one ``revision`` of the table at ``origin``."""
+
+    origin: str
+    revision: int
+    loaded_before: datetime | None = None
+
+    def to_text(self) -> str:
+        limit = self.loaded_before and as_utc(self.loaded_before).isoformat()
+        return json.dumps([self.origin, self.revision, limit])
+
+    @classmethod
+    def from_text(cls, text: str) -> Bookmark:
+        origin, revision, limit = json.loads(text)
+        return cls(origin, revision, limit and datetime.fromisoformat(limit))
+
 
 class Sources(Protocol):
     """Where a job finds the raw tables: a ``RawFolder``, or the ``Warehouse`` they landed in."""
 
+    def has(self, name: str) -> bool:
+        """Whether a raw table exists."""
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """One raw table, optionally only from ``since`` on."""
 
+    def bookmark(self) -> Bookmark:
+        """The present state of the readings."""
+
+    def written_after(self, seen: Bookmark) -> DataFrame:
+        """At least the readings that were added or corrected since, without opening the others."""
+
 
 @dataclass(frozen=True)
 class LoadedBefore:
@@ -26,11 +58,21 @@ class LoadedBefore:
     sources: Sources
     time: datetime
 
+    def has(self, name: str) -> bool:
+        return self.sources.has(name)
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         rows = self.sources.read(name, since)
-        if name != "station_snapshot":
-            return rows
-        return rows.where(rows["loaded_at_utc"] < instant(self.time))
+        return self._loaded(rows) if name == READINGS else rows
+
+    def bookmark(self) -> Bookmark:
+        return replace(self.sources.bookmark(), loaded_before=self.time)
+
+    def written_after(self, seen: Bookmark) -> DataFrame:
+        return self._loaded(self.sources.written_after(seen))
+
+    def _loaded(self, readings: DataFrame) -> DataFrame:
+        return readings.where(F.col("loaded_at_utc") < instant(self.time))
 
 
 @dataclass(frozen=True)
@@ -45,10 +87,23 @@ class RawFolder:
     path: str
     file_format: str = "parquet"
 
+    def has(self, name: str) -> bool:
+        return bool(Folder(self.spark, self.path).names(self._entry(name)))
+
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """One raw table under its declared schema, optionally only from ``since`` on."""
         rows = self._configure(self.spark.read, name).load(f"{self.path}/{self._entry(name)}")
-        return rows_since(rows, RAW_TIME_COLUMNS[name], since)
+        return rows_since(rows, RAW_TIME_COLUMNS.get(name), since)
+
+    def bookmark(self) -> Bookmark:
+        """The revision is the time of the newest file, so deliver files without backdating them."""
+        path = f"{self.path}/{self._entry(READINGS)}"
+        files = self.spark.read.format("binaryFile").load(path)
+        return Bookmark(path, files.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0)
+
+    def written_after(self, seen: Bookmark) -> DataFrame:
+        written_at = F.col("_metadata.file_modification_time")
+        return self.read(READINGS).where(written_at > F.timestamp_micros(F.lit(seen.revision)))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """One raw table as a stream that picks up files as they arrive."""

@@ -15,8 +15,16 @@ RAW_SCHEMAS = {
     "station_polls": _POLL,
     "weather_polls": _POLL,
     "station_batches": f"batch_id bigint, {_READING}, received_at timestamp",
+    "repair_tickets": (
+        "ticket_id bigint, network_id string, station_id string, opened_at timestamp, "
+        "closed_at timestamp, cause string"
+    ),
+    "truck_depots": "depot_id bigint, network_id string, name string, lat double, lon double",
 }
 
+# Lists that an operator keeps elsewhere. They are taken whole, and count as empty if missing.
+OPTIONAL_TABLES = ("repair_tickets", "truck_depots")
+
 # The list of networks to poll.
 NETWORK_LIST = "network_id string, stations_url string, latitude double, longitude double"
 
@@ -27,6 +35,7 @@ RAW_TIME_COLUMNS = {
     "station_polls": "fetched_at",
     "weather_polls": "fetched_at",
     "station_batches": "received_at",
+    "repair_tickets": "opened_at",
 }
 
 # The columns of a station reading that a correction may overwrite.

@@ -8,8 +8,9 @@ table::
     <table>/data/<write id>/_part=2026-01-19/*.parquet
     <table>/versions/0000000007.json
 
-A merge rewrites only the partitions its batch falls in. No file is changed or deleted, so a
-DataFrame stays readable while the table moves on. A table takes one writer at a time.
+A merge rewrites the partitions its batch falls in, and an upsert only the files that hold one of
+its keys. No file is changed or deleted, so a DataFrame stays readable while the table moves on. A
+table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,21 +19,21 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.operators.merge import upsert
-from spokehouse.session import cached
+from spokehouse.session import cached, side_by_side
 from spokehouse.sources.files import Folder
 
 # Spark's name for the partition of null values. It also holds a table that is not split.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-MAX_PIECES = 8
+MAX_PIECES = 16
 _PART = "_part"
 _A_MONDAY = date(1970, 1, 5)
 
@@ -60,12 +61,28 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Write:
-    """What is still current of one write: some of its columns, in some of its partitions."""
+    """What is still current of one write: some of its columns, in some of its partitions.
+
+    Where an upsert has replaced some files of a partition, ``remaining`` lists the others.
+    """
 
     number: int
     folder: str
     columns: dict[str, str]
     partitions: list[str]
+    remaining: dict[str, list[str]] = field(default_factory=dict)
+
+    def piece(self, label: str) -> str:
+        return f"{self.folder}/{_PART}={label}"
+
+    def paths(self, labels: Collection[str]) -> list[str]:
+        chosen = sorted(set(self.partitions).intersection(labels))
+        return [path for label in chosen for path in self.remaining.get(label, [self.piece(label)])]
+
+    def without(self, labels: Collection[str]) -> _Write:
+        partitions = [label for label in self.partitions if label not in labels]
+        remaining = {label: self.remaining[label] for label in partitions if label in self.remaining}
+        return replace(self, partitions=partitions, remaining=remaining)
 
 
 @dataclass(frozen=True)
@@ -81,6 +98,14 @@ class _Version:
     def partitions(self) -> set[str]:
         return {label for write in self.writes for label in write.partitions}
 
+    def paths(self, labels: Collection[str]) -> list[str]:
+        return [path for write in self.writes for path in write.paths(labels)]
+
+    def fragmented(self) -> set[str]:
+        """The partitions that have gathered so many pieces that they are due for compaction."""
+        pieces = Counter(label for write in self.writes for label in write.partitions)
+        return {label for label, count in pieces.items() if count >= MAX_PIECES}
+
 
 class MissingTableError(LookupError):
     """The table has not been written yet."""
@@ -139,6 +164,12 @@ class Table:
         writes = [write for write in version.writes if write.number > after_version]
         return self._scan(version, {label for write in writes for label in write.partitions})
 
+    def read_written(self, after_version: int) -> DataFrame:
+        """The rows that were added or changed after a version, and perhaps some of their neighbours."""
+        version = self._current()
+        later = replace(version, writes=[w for w in version.writes if w.number > after_version])
+        return self._scan(later, later.partitions())
+
     def serve(self) -> DataFrame:
         """The current rows in the order that readers expect, nulls last."""
         order = [
@@ -156,14 +187,17 @@ class Table:
         return clock.fetch_time(rows, F.max(self._time(rows)))
 
     def superseded_paths(self) -> list[str]:
-        """The folders and version files that are no longer used, for a retention job to expire.
+        """The folders and files that are no longer used, for a retention job to expire.
 
         A write that is still running shows up too, so ask while the table has no writer.
         """
         version, root = self._current(), Folder(self.spark, self.path)
         used = {f"versions/{version.file_name()}"}
-        used |= {f"{w.folder}/{_PART}={label}" for w in version.writes for label in w.partitions}
-        present = [*root.names(f"data/*/{_PART}=*"), *root.names("versions/*.json")]
+        used |= {write.piece(label) for write in version.writes for label in write.partitions}
+        used.update(version.paths(version.partitions()))
+        thinned = (f"{w.piece(label)}/*.parquet" for w in version.writes for label in w.remaining)
+        patterns = f"data/*/{_PART}=*", *thinned, "versions/*.json"
+        present = [name for pattern in patterns for name in root.names(pattern)]
         return [f"{self.path}/{name}" for name in present if name not in used]
 
     def replace(
@@ -176,27 +210,9 @@ class Table:
             audit(self._scan(_Version(write.number, write.columns, [write]), write.partitions))
         self._commit(blank, write, (), marks)
 
-    def load(self, files: DataFrame) -> None:
-        """Make a plain scan of files the whole table, without a shuffle where none is needed.
-
-        That is so if the scan is roughly in time order, as collected readings tend to be.
-        Otherwise every task would write a tiny file to every partition.
-        """
-        pieces = files.select(F.spark_partition_id().alias("task"), self._label(files).alias(_PART))
-        counts = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(_PART)
-        written, tasks, partitions = pieces.distinct().agg(*counts).first()
-        rows = files.withColumn(_PART, self._label(files))
-        if written > 2 * (tasks + partitions):
-            rows = self._arranged(files)
-        elif 2 * tasks <= self.spark.sparkContext.defaultParallelism:
-            rows = rows.hint("rebalance", _PART)
-        blank = _Version(self.version())
-        self._commit(blank, self._write(blank, rows), (), None)
-
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. A partition that has gathered too many pieces is rewritten as one."""
-        pieces = Counter(label for write in self._current().writes for label in write.partitions)
-        fragmented = {label for label, count in pieces.items() if count >= MAX_PIECES}
+        fragmented = self._current().fragmented()
         if fragmented:
             rows = rows.unionByName(self.read_partitions(fragmented))
         self.replace_partitions(fragmented, rows, marks)
@@ -231,6 +247,56 @@ class Table:
         self._commit(base, write, touched, marks)
         return touched
 
+    def upsert(self, batch: DataFrame, combine: Combine = upsert, marks: Marks | None = None) -> None:
+        """Merge ``batch`` into a table that is split by time, at a cost that follows the batch.
+
+        ``combine(stored, batch, key)`` gets only the stored rows that have a key of the batch. Its
+        result becomes a new piece. The other rows of the files that held those keys are written
+        apart from it, so the piece that the next batch is likeliest to overlap stays small.
+        """
+        base, key = self._current(), list(self.layout.key)
+        if not base.number:
+            self.merge(batch, combine, marks)
+            return
+        with cached(batch):
+            touched, keys = self.partitions_of(batch), batch.select(*key)
+            compacted = touched & base.fragmented()
+            outdated = self._files_holding(base, touched - compacted, keys)
+            outdated.update(base.paths(compacted))
+            stored = self._read(base, outdated)
+            parts = [combine(stored.join(keys, key, "left_semi").select(stored.columns), batch, key)]
+            if outdated:
+                parts.append(stored.join(keys, key, "left_anti").select(stored.columns))
+            jobs = (partial(self._write, base, self._arranged(rows)) for rows in parts)
+            fresh, *moved = side_by_side(self.spark, *jobs)
+        # Rows that merely moved keep their age, so readers of what is new can skip them.
+        folders = set(map(_folder_of, outdated))
+        age = max((write.number for write in base.writes if write.folder in folders), default=0)
+        kept = [self._retire(write.without(compacted), outdated) for write in base.writes]
+        writes = [*kept, *(replace(write, number=age) for write in moved)]
+        self._commit(replace(base, writes=writes), fresh, (), marks)
+
+    def _files_holding(self, base: _Version, labels: Collection[str], keys: DataFrame) -> set[str]:
+        """Search the key columns of some partitions, from the earliest time in ``keys`` on."""
+        if not base.paths(labels):
+            return set()
+        stored, key = self._scan(base, labels), list(self.layout.key)
+        earliest = clock.fetch_time(keys, F.min(self._time(keys)))
+        file = F.substring_index(F.input_file_name(), "/", -4).alias("_file")
+        located = stored.where(self._time(stored) >= clock.instant(earliest)).select(*key, file)
+        hits = located.join(keys, key, "left_semi").select("_file").distinct()
+        return {name for (name,) in hits.collect()}
+
+    def _retire(self, write: _Write, files: set[str]) -> _Write:
+        pieces, root = {name.rpartition("/")[0] for name in files}, Folder(self.spark, self.path)
+        remaining = dict(write.remaining)
+        for label in write.partitions:
+            if write.piece(label) in pieces:
+                listed = remaining.get(label) or root.names(f"{write.piece(label)}/*.parquet")
+                remaining[label] = [name for name in listed if name not in files]
+        emptied = [label for label, names in remaining.items() if not names]
+        return replace(write, remaining=remaining).without(emptied)
+
     def _time(self, rows: DataFrame) -> Column:
         name = self.layout.partition_by
         return clock.midnight(name) if dict(rows.dtypes)[name] == "date" else F.col(name)
@@ -246,10 +312,12 @@ class Table:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Label the rows and give each task few partitions, and a large partition many tasks."""
-        labelled, order = rows.withColumn(_PART, self._label(rows)), [_PART, *self.layout.key]
+        labelled = rows.withColumn(_PART, self._label(rows))
+        if self.layout.partition_by:
+            labelled = labelled.hint("rebalance", _PART)
         if self.layout.is_sorted:
-            return labelled.repartitionByRange(*order).sortWithinPartitions(*order)
-        return labelled.hint("rebalance", _PART) if self.layout.partition_by else labelled
+            labelled = labelled.sortWithinPartitions(_PART, *self.layout.key)
+        return labelled
 
     def _write(self, base: _Version, labelled: DataFrame) -> _Write:
         folder = f"data/{uuid.uuid4().hex}"
@@ -259,14 +327,18 @@ class Table:
         return _Write(base.number + 1, folder, dict(labelled.drop(_PART).dtypes), labels)
 
     def _scan(self, version: _Version, labels: Collection[str]) -> DataFrame:
+        return self._read(version, version.paths(labels))
+
+    def _read(self, version: _Version, paths: Collection[str]) -> DataFrame:
         if not version.number:
             raise MissingTableError(f"No table at {self.path}")
+        schemas = {
+            write.folder: ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
+            for write in version.writes
+        }
         paths_by_schema = {}
-        for write in version.writes:
-            schema = ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
-            for label in sorted(set(write.partitions).intersection(labels)):
-                path = f"{self.path}/{write.folder}/{_PART}={label}"
-                paths_by_schema.setdefault(schema, []).append(path)
+        for path in sorted(paths):
+            paths_by_schema.setdefault(schemas[_folder_of(path)], []).append(f"{self.path}/{path}")
         frames = [
             _conform(self.spark.read.schema(schema).parquet(*paths), version.columns)
             for schema, paths in paths_by_schema.items()
@@ -288,11 +360,9 @@ class Table:
     ) -> None:
         # Forgetting dropped columns keeps their old values from returning with the name.
         remains = [
-            _Write(
-                old.number,
-                old.folder,
-                {name: kind for name, kind in old.columns.items() if name in new.columns},
-                [label for label in old.partitions if label not in replaced],
+            replace(
+                old.without(replaced),
+                columns={name: kind for name, kind in old.columns.items() if name in new.columns},
             )
             for old in base.writes
         ]
@@ -304,6 +374,10 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
 
 
+def _folder_of(path: str) -> str:
+    return path.partition(f"/{_PART}=")[0]
+
+
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Give rows from before a schema change today's columns, with nulls in those they lack."""
     if rows.dtypes == list(columns.items()):

@@ -35,7 +35,7 @@ def docked_hourly(stream: Stream) -> None:
         fresh = hours.select(*STATION_HOUR, "bikes_docked", "capacity", "last_snapshot_ts")
         side_by_side(
             raw.sparkSession,
-            lambda: table.merge(fresh, keep_latest),
+            lambda: table.upsert(fresh, keep_latest),
             lambda: stream.set_aside(raw.where(late), batch_id),
         )
 

@@ -27,7 +27,7 @@ def ingest_polls(stream: Stream, feed: Feed) -> None:
 
     def step(polls: DataFrame, batch_id: int) -> None:
         with cached(feed.parse(polls)) as parsed:
-            table.merge(feed.writes(parsed), combine)
+            table.upsert(feed.writes(parsed), combine)
             feed.record_rejections(stream.warehouse, parsed)
 
     stream.run(stream.read(feed.polls), step)
@@ -40,7 +40,7 @@ def upsert_readings(stream: Stream) -> None:
     loaded_at = F.col("received_at").alias("loaded_at_utc")
 
     def land(rows: DataFrame) -> None:
-        table.merge(rows.select(*READING, *READING_VALUES, loaded_at, *BATCH_ORDER), combine)
+        table.upsert(rows.select(*READING, *READING_VALUES, loaded_at, *BATCH_ORDER), combine)
 
     _run_screened(stream, F.when(_lacks_key(), "null_key"), land)
 

@@ -107,7 +107,7 @@ def deliver(folder: Path, name: str, rows: Iterable[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all five raw tables; those that are not given are empty."""
+    """Write all raw tables; those that are not given are empty."""
     for name in RAW_SCHEMAS:
         deliver(folder, name, tables.get(name, []))
     return str(folder)

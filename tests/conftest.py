@@ -26,16 +26,22 @@ def spark():
     return session
 
 
+class DataSets(dict):
+    """Folders by name. Any other name, such as ``sf0.01``, is a sample in ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample data")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory) -> dict[str, str]:
-    """Folders of raw tables: the sample data in two sizes, a hostile set and an empty one."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "sf0.001": str(root / "sf0.001"),
-        "sf0.01": str(root / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_sets(tmp_path_factory) -> DataSets:
+    """Folders of raw tables: the sample data, a hostile set and an empty one."""
+    return DataSets(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture

@@ -1,11 +1,13 @@
 """Scheduled builds, incremental updates, test gates and history runs."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from spokehouse.models import hourly
+from spokehouse.models import hourly, rides
 from spokehouse.plans import gates, history, incremental
 from spokehouse.plans.build import (
     MODELS,
@@ -15,10 +17,12 @@ from spokehouse.plans.build import (
     run_polling_cycle,
     select_models,
 )
+from spokehouse.plans.ingest import ingest_batches
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.sources.raw import LoadedBefore, RawFolder
 from tests.builders import (
     at,
+    deliver,
     frame,
     poll,
     raw_frame,
@@ -28,13 +32,29 @@ from tests.builders import (
     weather_hour,
     write_tables,
 )
-from tests.compare import rows
+from tests.compare import assert_same, rows
 from tests.faults import FailingWarehouse, Outage
 
 AS_OF = at("2026-01-19 12:00")
 LEVELS = "date_hour_utc", "bikes_docked"
 
 
+def land(warehouse, *readings):
+    batch = {"batch_id": warehouse["station_snapshot"].version()}
+    delivered = [row | batch | {"received_at": row["loaded_at_utc"]} for row in readings]
+    ingest_batches(warehouse, raw_frame(warehouse.spark, "station_batches", delivered))
+
+
+def make_unreadable(stored):
+    """Corrupt a DataFrame's files on purpose, so that any job which still opens them fails."""
+    assert stored.inputFiles()
+    for file in stored.inputFiles():
+        path = Path(file.removeprefix("file://"))
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_selection_follows_the_dependencies():
     assert select_models() == PUBLISHED
     assert select_models(["+station_status_current"]) == [
@@ -101,11 +121,11 @@ def test_a_stopped_build_resumes_without_repeating_its_finished_tables(spark, wa
     assert warehouse["bikes_docked_hourly"].version() == 3
 
 
-@pytest.mark.parametrize(("exact_rides", "rides"), [(False, 1), (True, 6)])
+@pytest.mark.parametrize(("exact_rides", "total"), [(False, 1), (True, 6)])
 def test_exact_rides_keep_a_change_that_began_before_the_lookback(
-    spark, tmp_path_factory, concurrently, exact_rides, rides
+    spark, tmp_path_factory, concurrently, exact_rides, total
 ):
-    def check(exact_rides, rides):
+    def check(exact_rides, total):
         steady = [reading("07:00", 1, 9), reading("08:00", 2, 8)]
         back_again = [reading("2026-01-01 08:00", 1, 9, "b"), reading("08:00", 6, 4, "b")]
         folder = write_tables(tmp_path_factory.mktemp("raw"), station_snapshot=steady + back_again)
@@ -113,7 +133,7 @@ def test_exact_rides_keep_a_change_that_began_before_the_lookback(
         for _ in range(2):
             job = Build(warehouse, RawFolder(spark, folder), AS_OF, exact_rides=exact_rides)
             job.run(["+bikes_moved_hourly"])
-        assert rows(warehouse.read("bikes_moved_hourly")) == [("north", at("08:00"), rides)]
+        assert rows(warehouse.read("bikes_moved_hourly")) == [("north", at("08:00"), total)]
 
     concurrently(check)
 
@@ -127,13 +147,16 @@ def test_a_polling_cycle_catches_up_with_corrections_that_a_stopped_one_landed(s
     old, new = "2025-11-01T08:00", "2026-01-12T08:00"
     first = polled(1, old, "a", 1, "Typo").union(polled(2, old, "b", 1, "Mill"))
     run_polling_cycle(warehouse, first)
-    failing = FailingWarehouse(spark, warehouse.root, fails_at="station_digest")
+    failing = FailingWarehouse(spark, warehouse.root, fails_at="newest_readings")
     with pytest.raises(Outage):
         run_polling_cycle(failing, polled(3, old, "a", 2, "Quay"))
     run_polling_cycle(warehouse, polled(4, new, "c", 3, "Park"))
 
     expected = [("a", "Quay", 2), ("b", "Mill", 1), ("c", "Park", 3)]
-    board, digest = warehouse.read("station_status_current"), warehouse.read("station_digest")
+    assert rows(warehouse.read("newest_readings"), "station_id", "name", "bikes_available") == expected
+    board = warehouse.read("station_status_current")
+    incremental.update_digest(warehouse)
+    digest = warehouse.read("station_digest")
     assert rows(board, "station_id", "station_name", "bikes_available") == expected
     assert rows(digest, "station_id", "name", "bikes_available") == expected
 
@@ -170,8 +193,9 @@ def test_gates_keep_a_failed_network_out_of_everything_downstream(spark, warehou
     ]
 
 
-def test_repeating_a_history_run_adds_no_version(spark, warehouse):
-    raw = raw_frame(spark, "station_snapshot", [reading("08:00", 1, 1), reading("10:00", 2, 2)])
+def test_repeating_a_history_run_adds_no_version(spark, warehouse, tmp_path):
+    deliver(tmp_path, "station_snapshot", [reading("08:00", 1, 1), reading("10:00", 2, 2)])
+    raw = RawFolder(spark, str(tmp_path))
     recorded = [
         history.snapshot_stations(warehouse, raw, map(at, times))
         for times in (["09:00"], ["11:00", "09:00", "10:00"], ["11:00"], ["09:00"])
@@ -182,3 +206,84 @@ def test_repeating_a_history_run_adds_no_version(spark, warehouse):
         (at("09:00"), at("11:00"), 2),
         (at("11:00"), None, 4),
     ]
+
+
+def test_a_network_that_a_gate_held_back_returns_with_its_whole_history(spark, warehouse):
+    times = [AS_OF - timedelta(hours=hours) for hours in range(1, 241)]
+    readings = [reading(t, t.hour % 3, 4, network_id=name) for t in times for name in ("a", "b")]
+    land(warehouse, *readings[:-1], readings[-1] | {"free_bikes": None})
+    warehouse["weather_hourly"].replace(raw_frame(spark, "weather_hourly", []))
+    gates.build_with_gates(warehouse, warehouse, AS_OF)
+    assert rows(warehouse.read("station_problem_summary"), "network_id") == [("a",)]
+
+    land(warehouse, readings[-1])
+    Build(warehouse, warehouse, AS_OF).run(["bikes_moved_hourly"])
+    Build(warehouse, warehouse, AS_OF).run()
+    summary = rows(warehouse.read("station_problem_summary"), "network_id", "total_hours")
+    assert summary == [("a", 240), ("b", 240)]
+    daily = warehouse.read("daily_weather_rides").groupBy("network_id").sum("rides")
+    assert rows(daily) == [("a", 318), ("b", 318)]
+
+
+def test_the_board_reads_only_what_has_arrived(spark, warehouse):
+    def cycle(poll_id, time):
+        body = station_body(time, {"id": "a", "free_bikes": poll_id, "empty_slots": 1})
+        run_polling_cycle(warehouse, raw_frame(spark, "station_polls", [poll(poll_id, time, body)]))
+        return rows(warehouse.read("station_status_current"), "station_id", "bikes_available")
+
+    land(warehouse, reading("2025-11-01 08:00", 5, 5, "silent"), reading("2025-11-02", 0, 0, "shut"))
+    history_so_far = warehouse.read("station_snapshot")
+    cycle(1, "2026-01-12T08:00")
+    make_unreadable(history_so_far)
+    land(warehouse, reading("2025-10-30 08:00", 3, 3, "shut"))
+    assert cycle(2, "2026-01-12T08:20") == [("a", 2), ("silent", 5)]
+
+
+def test_a_history_run_reads_neither_old_readings_nor_closed_versions(spark, warehouse, tmp_path):
+    raw, table = RawFolder(spark, str(tmp_path)), warehouse["station_capacity_history"]
+    deliver(tmp_path, "station_snapshot", [reading("08:00", 1, 1), reading("10:00", 2, 2)])
+    history.snapshot_stations(warehouse, raw, [at("09:00"), at("11:00")])
+    [closed] = [file for file in table.read().inputFiles() if "_part=20" in file]
+    # Only the footer stays intact. Its statistics say that the file holds nothing new.
+    [old] = (tmp_path / "station_snapshot.parquet").iterdir()
+    content, before = old.read_bytes(), old.stat()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    old.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    deliver(tmp_path, "station_snapshot", [reading("07:00", 3, 3, "late")])
+    history.snapshot_stations(warehouse, raw, [at("12:00")])
+    assert closed in table.read().inputFiles()
+    assert rows(table.read(), "station_id", "capacity") == [("a", 2), ("a", 4), ("late", 6)]
+
+
+def test_a_history_run_sees_corrections_of_old_readings(warehouse):
+    land(warehouse, reading("2025-11-01 08:00", 1, 1), reading("08:00", 2, 2))
+    history.snapshot_stations(warehouse, warehouse, [at("09:00")])
+    for run_time, bikes in (("10:00", 3), ("11:00", None)):
+        land(warehouse, reading("08:00", bikes, 2))
+        history.snapshot_stations(warehouse, warehouse, [at(run_time)])
+    versions = rows(warehouse.read("station_capacity_history"), "valid_from", "capacity")
+    assert versions == [(at("09:00"), 4), (at("10:00"), 5), (at("11:00"), 2)]
+
+
+def test_an_exact_update_skips_old_days_but_not_silent_stations_or_late_readings(spark, warehouse):
+    def update():
+        model = rides.hourly_flows, incremental.MOVED_LOOKBACK
+        incremental.update_exactly(warehouse, "bikes_moved_hourly", warehouse, *model)
+
+    old = [reading("2025-11-01 08:00", 1, 9, station) for station in ("silent", "late")]
+    recent = [reading("07:00", 1, 9), reading("08:00", 2, 8)]
+    arriving = [reading("2025-12-01 08:00", 9, 1, "late", loaded_at_utc=at("09:00"))]
+    arriving += [reading("09:00", 5, 5, station) for station in ("silent", "late")]
+    land(warehouse, *old)
+    old_days = warehouse.read("station_snapshot")
+    land(warehouse, *recent)
+    update()
+    make_unreadable(old_days)
+    land(warehouse, *arriving)
+    rebuilt = rides.hourly_flows(staged(spark, *old, *recent, *arriving), since=at("00:00"))
+    assert rows(rebuilt, "arrivals", "departures") == [(1, 0), (4, 4)]
+    for _ in range(2):
+        update()
+        assert_same(warehouse.read("bikes_moved_hourly"), rebuilt)

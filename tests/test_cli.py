@@ -56,8 +56,11 @@ def test_from_polls_to_dashboard_tables_and_reports(spark, warehouse, run, raw,
     assert run("sql", statement) == 0
     assert "Quay:5" in capsys.readouterr().out
     assert run("superseded") == 0
-    folder, version = capsys.readouterr().out.splitlines()
-    assert "/station_snapshot/data/" in folder and "/station_snapshot/versions/" in version
+    [version] = capsys.readouterr().out.splitlines()
+    assert "/station_snapshot/versions/" in version
+
+    assert run("query", "poll_outcome_log", "--data", raw) == 0
+    assert rows(warehouse.read("poll_outcome_log"), "outcome") == [("ok",)]
 
 
 def test_failed_checks_show_in_the_exit_status(warehouse, run, raw):
@@ -114,11 +117,14 @@ def test_a_very_late_batch_reaches_the_rides_through_a_repair(warehouse, run, ra
     assert rows(warehouse.read("station_history"), "version_no", "capacity") == [(1, 10), (2, 8)]
 
 
-def test_a_weather_service_that_is_down_leaves_a_rejected_poll(spark, warehouse, run, tmp_path):
+def test_a_service_that_is_down_is_reported_and_leaves_a_rejected_poll(
+    spark, warehouse, run, tmp_path, capsys
+):
     networks, inbox = tmp_path / "networks.csv", str(tmp_path / "inbox")
     networks.write_text("network_id,stations_url,latitude,longitude\nnorth,,50,10\n")
     service = ["--weather-url", (tmp_path / "nowhere").as_uri(), "--tries", "1"]
-    assert cli.main(["fetch", "--networks", str(networks), "--raw", inbox, *service], spark) == 0
+    status = cli.main(["fetch", "--networks", str(networks), "--raw", inbox, *service], spark)
+    assert status == cli.CHECK_FAILED and "URLError" in capsys.readouterr().out
     assert run("ingest", "weather", "--raw", inbox) == 0
     assert rows(warehouse.read("rejected_weather_polls"), "reason") == [("no_body",)]
 

@@ -78,9 +78,11 @@ def test_percentages_take_exact_halves_away_from_zero(spark):
 def test_means_are_of_decimal_values(spark):
     groups = {"half": [2.3, 2.4], "below": [-2.3, -2.4, None], "none": [None], "huge": [1e20, 3e20]}
     groups["tiny"] = [2.3, 2.4, 4.7, 1e-300]
+    groups["large"], groups["absurd"] = [90_000_002.3, 90_000_002.4], [2.3, 2.4, 1e300]
     values = [(group, value) for group, values in groups.items() for value in values]
     means = frame(spark, "g string, x double", values).groupBy("g").agg(numeric.decimal_mean("x"))
     expected = {"half": 2.4, "below": -2.4, "none": None, "huge": 2e20, "tiny": 2.4}
+    expected |= {"large": 90_000_002.4, "absurd": 2.4}
     assert dict(rows(means)) == expected
 
 

@@ -26,11 +26,13 @@ def test_a_station_poll_must_be_one_json_object_with_distinct_ids(spark):
     sound = station_body(None, {"id": "a"}, {"id": "A"})
     expected = {
         sound: "ok",
+        '{"_seal": [1], ' + sound[1:]: "ok",
         f"\n {sound}\n": "ok",
         None: "no_body",
         **dict.fromkeys(["{}", '{"network": null}', station_body(None)], "empty"),
         **dict.fromkeys(["", "null", "[]", f"[{sound}]", "<html>", "{'a': 1}"], "invalid_json"),
         **dict.fromkeys([sound[:-1], f"{sound}}}", sound * 2, f"{sound},{sound}"], "invalid_json"),
+        **dict.fromkeys([f"{sound},null] <html>", f"{sound},{sound}]"], "invalid_json"),
         station_body(None, {"id": 7}, {"id": "7"}): "duplicate_key",
         station_body(None, {}, {"id": "None"}): "duplicate_key",
     }
@@ -75,6 +77,12 @@ def test_weather_hours_keep_their_position_and_truncate_percentages(spark):
     ]
 
 
+def test_weather_times_are_utc_whatever_zone_they_name(spark):
+    body = weather_body(["2026-01-12T10:00+02:00", "2026-01-12T11:00:00Z", "2026-01-12T12:00-0330"])
+    decoded = polls.decode_weather_polls(delivered(spark, [body]))
+    assert rows(decoded, "ts_utc") == [(at("10:00"),), (at("11:00"),), (at("12:00"),)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_raw_files_round_trip_in_every_format(spark, tmp_path, file_format):
     given = [poll(1, "08:00:00.000001", '{\n"a": "é"}'), poll(2, "09:00", None)]

@@ -1,6 +1,7 @@
-from datetime import UTC
+from datetime import UTC, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,34 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, table):
     assert table.newest() == TUESDAY.replace(tzinfo=UTC)
 
 
+def test_an_upsert_of_new_keys_rewrites_nothing_until_a_compaction(spark, table):
+    files, added = set(table.read().inputFiles()), []
+    for minute in range(1, MAX_PIECES + 1):
+        assert files <= (files := set(table.read().inputFiles()))
+        added.append((MONDAY + timedelta(minutes=minute), minute))
+        table.upsert(frame(spark, COLUMNS, added[-1:]))
+    assert rows(table.read()) == ORIGINAL + added
+    assert rows(table.read_written(table.version() - 1)) == added[-1:]
+    assert len(table.read(since=MONDAY).inputFiles()) == 2
+
+
+def test_a_correction_rewrites_only_the_file_that_held_its_key(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    stored = {MONDAY + timedelta(minutes=minute): minute for minute in range(30)}
+    table = Table(session, str(tmp_path / "my table"), Layout(["ts"], "ts", is_sorted=True))
+    table.replace(frame(session, COLUMNS, stored.items()))
+    original = set(table.read().inputFiles())
+    for minute, files_left in ((15, 2), (16, 2), (0, 1), (29, 0)):
+        correction = {MONDAY + timedelta(minutes=minute): None}
+        table.upsert(frame(session, COLUMNS, correction.items()))
+        stored |= correction
+        assert rows(table.read()) == list(stored.items())
+        assert len(original & set(table.read().inputFiles())) == files_left
+        in_use = [file.replace("%20", " ") for file in table.read().inputFiles()]
+        assert not any(path in file for path in table.superseded_paths() for file in in_use)
+
+
 def test_reading_from_a_time_opens_no_older_file(table):
     recent = table.read(since=MONDAY)
     assert rows(recent) == [(MONDAY, 2)]
@@ -96,12 +125,15 @@ def test_appends_do_not_fragment_a_partition_without_end(spark, table):
 
 
 @pytest.mark.parametrize("day", ["id div 100", "id % 20"], ids=["in order", "scattered"])
-def test_loading_writes_few_files_whatever_the_order_of_the_rows(spark, tmp_path, day):
+def test_a_sorted_table_has_few_sorted_files_whatever_the_order_of_the_rows(spark, tmp_path, day):
     given = spark.range(0, 2000, 1, 8).selectExpr(f"timestamp_seconds(({day}) * 86400 + id) AS ts")
     table = Table(spark, str(tmp_path), Layout(["ts"], "ts", is_sorted=True))
-    table.load(given)
+    table.replace(given)
     assert rows(table.read()) == rows(given)
-    assert len(table.read().inputFiles()) <= 20 + 8
+    assert len(table.read().inputFiles()) == 20
+    for file in table.read().inputFiles():
+        times = pq.ParquetFile(file.removeprefix("file://")).read()["ts"]
+        assert times == times.sort()
 
 
 def test_a_table_is_served_in_order_with_nulls_last(spark, tmp_path):
