@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
-from spokehouse.functions.numeric import clamp, percentage
+from spokehouse.functions.numeric import clamp, percentage, reaches_share
 from spokehouse.functions.stations import (
     STATION,
     alert_colour,
@@ -20,6 +20,10 @@ from spokehouse.models.hourly import station_hours
 from spokehouse.models.marts import RECENT_DAYS, station_register
 from spokehouse.operators.sequences import runs
 from spokehouse.operators.skew import salted_join
+from spokehouse.session import materialize
+
+REVENUE_PER_RIDE = 2.5
+EXPANSION_COST = 10_000.0
 
 _DOWNTIME_FIGURES = ["total_hours", "hours_problem", "downtime_pct"]
 
@@ -167,32 +171,100 @@ def lost_rides(docked: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> D
     )
 
 
+def _blocked_hours(docked: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """Per station and hour of day: its ``steps``, those that began empty or full, and their price.
+
+    ``rides_each`` is the mean fall of the steps that began with bikes, and ``returns_each`` the
+    mean rise of those that began with room. Where the station has no such step, the network's
+    stand in, and ``own_returns`` is null. Where those are missing too, so is the price.
+    """
+    delta, empty, full = F.col("delta"), F.col("began_empty"), F.col("began_full")
+    flows = {
+        "rides": F.when(~empty, F.greatest(-delta, F.lit(0))),
+        "returns": F.when(~full, F.greatest(delta, F.lit(0))),
+    }
+    by_hour = _steps(docked, as_of, days).groupBy(*STATION, "hour_of_day")
+    by_hour = by_hour.agg(
+        F.count("*").alias("steps"),
+        F.count_if(empty).alias("empty"),
+        F.collect_list(F.when(full, clock.utc_date("date_hour_utc"))).alias("full_dates"),
+        *(F.sum(flow).alias(name) for name, flow in flows.items()),
+        *(F.count(flow).alias(f"{name}_steps") for name, flow in flows.items()),
+    )
+    by_hour, network_hour = materialize(by_hour, "blocked-hours"), ["network_id", "hour_of_day"]
+    typical = by_hour.groupBy(*network_hour).agg(
+        *(F.try_divide(F.sum(n), F.sum(f"{n}_steps")).alias(f"typical_{n}") for n in flows)
+    )
+    return (
+        salted_join(by_hour, typical, network_hour, ["station_id"])
+        .withColumns({f"own_{name}": F.try_divide(name, f"{name}_steps") for name in flows})
+        .withColumns({f"{name}_each": F.coalesce(f"own_{name}", f"typical_{name}") for name in flows})
+    )
+
+
 def dock_expansion(
     docked: DataFrame, as_of: datetime, days: int = RECENT_DAYS, quantile: float = 0.9
 ) -> DataFrame:
     """The returns each station recently turned away when full, and the docks that would take them.
 
     An hour that starts full is priced at the station's mean arrivals at that time of day when it
-    had room. ``extra_docks`` is enough for a ``quantile`` of the days on which it was full.
+    had room, else at its network's, else it is unpriced. ``extra_docks`` is enough for a
+    ``quantile`` of the days on which it was full. It is null rather than 0 unless the station's
+    own demand is known for all those hours: a station that is always full hides its demand.
     """
-    full, arrivals = F.col("began_full"), F.greatest("delta", F.lit(0))
-    usual = F.avg(F.when(~full, arrivals)).over(Window.partitionBy(*STATION, "hour_of_day"))
+    docks = F.ceil(F.round(F.percentile("lost", quantile), 6))
     return (
-        _steps(docked, as_of, days)
-        .withColumn("lost", F.coalesce(usual, F.lit(0.0)))
-        .where(full)
-        .groupBy(*STATION, clock.utc_date("date_hour_utc"))
-        .agg(F.count("*").alias("hours"), F.sum("lost").alias("lost"))
+        _blocked_hours(docked, as_of, days)
+        .withColumn("date", F.explode("full_dates"))
+        .groupBy(*STATION, "date")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count("own_returns").alias("observed"),
+            F.count("returns_each").alias("priced"),
+            F.coalesce(F.sum("returns_each"), F.lit(0.0)).alias("lost"),
+        )
         .groupBy(*STATION)
         .agg(
             F.count("*").alias("days_full"),
             F.sum("hours").alias("hours_full"),
+            (F.sum("hours") - F.sum("priced")).alias("unpriced_hours"),
             F.sum("lost").alias("lost_returns"),
-            F.ceil(F.round(F.percentile("lost", quantile), 6)).alias("extra_docks"),
+            F.when((docks > 0) | (F.sum("observed") == F.sum("hours")), docks).alias("extra_docks"),
         )
     )
 
 
+def downtime_cost(
+    docked: DataFrame,
+    as_of: datetime,
+    revenue_per_ride: float = REVENUE_PER_RIDE,
+    expansion_cost: float = EXPANSION_COST,
+    days: int = RECENT_DAYS,
+    chronic_share: float = 0.2,
+) -> DataFrame:
+    """What each station recently lost by standing empty or full, and when an expansion pays back.
+
+    Hours are priced as for ``dock_expansion``. ``payback_days`` is only given for a station that
+    lost revenue and was blocked for at least ``chronic_share`` of its hours.
+    """
+    blocked = {"rides": F.col("empty"), "returns": F.size("full_dates")}
+    unpriced = [F.when(F.col(f"{n}_each").isNull(), steps).otherwise(0) for n, steps in blocked.items()]
+    losses = {name: F.coalesce(F.col(f"{name}_each") * n, F.lit(0.0)) for name, n in blocked.items()}
+    stations = _blocked_hours(docked, as_of, days).groupBy(*STATION)
+    stations = stations.agg(
+        F.sum("steps").alias("hours"),
+        F.sum(sum(blocked.values())).alias("hours_problem"),
+        F.sum(sum(unpriced)).alias("unpriced_hours"),
+        *(F.sum(loss).alias(f"lost_{name}") for name, loss in losses.items()),
+    )
+    revenue = (F.col("lost_rides") + F.col("lost_returns")) * revenue_per_ride
+    payback = F.try_divide(F.lit(expansion_cost), 24 * revenue / F.col("hours"))
+    is_chronic = reaches_share("hours_problem", "hours", chronic_share)
+    return stations.where(F.col("hours_problem") > 0).withColumns(
+        {"lost_revenue": revenue, "payback_days": F.when(is_chronic, payback)}
+    )
+
+
 def capacity_change_impact(snapshots: DataFrame, days: int = 7) -> DataFrame:
     """A station's downtime in the ``days`` before and after each change of its capacity.
 

@@ -7,15 +7,18 @@ leaves and another that arrives in between cancel out.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
-from spokehouse.functions.stations import NETWORK_DAY, READING, STATION, bikes_docked, in_service
-from spokehouse.models.rides import hourly_flows, split_flows
-from spokehouse.operators.sequences import with_previous
+from spokehouse.functions.stations import (
+    NETWORK_HOUR,
+    READING,
+    STATION,
+    STATION_HOUR,
+    bikes_docked,
+    in_service,
+)
 
 # Numbers of bikes that feeds send for an unknown count and for a glitch of the sensor.
 FAULT_CODES = [-1, 255]
@@ -25,32 +28,56 @@ def ride_estimate_bias(snapshots: DataFrame) -> DataFrame:
     """Each network day's ``rides``, less ``phantom_rides`` and plus ``hidden_rides``.
 
     Phantom rides vanish when faulty readings are passed over. Hidden ones appear when every sound
-    reading is compared with the one before it.
+    reading is compared with the one before it. All three estimates come from one scan.
     """
-    sound = snapshots.where(in_service() & ~F.col("bikes_available").isin(FAULT_CODES))
-    methods = {
-        "published": hourly_flows(snapshots),
-        "sound": hourly_flows(sound),
-        "fine": _flows_between_readings(sound),
-    }
-    labelled = [flows.withColumn("method", F.lit(name)) for name, flows in methods.items()]
-    published, sound_only, fine = (
-        F.sum(F.when(F.col("method") == name, F.col("bikes_moved_estimate")).otherwise(0))
-        for name in methods
+    in_order = Window.partitionBy(*STATION).orderBy("date_hour_utc")
+    last_sound = F.lag("closing").over(in_order)
+    carried = F.last("closing", ignorenulls=True).over(in_order)
+    changes = _station_hours(snapshots).withColumns({"own": F.col("closing"), "closing": carried})
+    changes = changes.withColumns(
+        {
+            "published": F.col("level") - F.lag("level").over(in_order),
+            "sound": F.col("own") - last_sound,
+            "entry": F.col("opening") - last_sound,
+        }
     )
-    hours = reduce(DataFrame.union, labelled).withColumn("date", clock.utc_date("date_hour_utc"))
-    return hours.groupBy(*NETWORK_DAY).agg(
+
+    def total(*values: Column | str) -> Column:
+        return sum(F.coalesce(F.sum(value), F.lit(0)) for value in values)
+
+    def rides(gross: Column, net: Column) -> Column:
+        return ((gross + F.abs(net)) / 2).cast("long")
+
+    compared = changes.dropna(how="all", subset=["published", "gross"])
+    hours = compared.groupBy(*NETWORK_HOUR).agg(
+        *(rides(total(F.abs(name)), total(name)).alias(name) for name in ("published", "sound")),
+        rides(total(F.abs("entry"), "gross"), total("entry", "net")).alias("fine"),
+    )
+    published, sound, fine = F.sum("published"), F.sum("sound"), F.sum("fine")
+    return hours.groupBy("network_id", clock.utc_date("date_hour_utc").alias("date")).agg(
         published.alias("rides"),
-        (published - sound_only).alias("phantom_rides"),
-        (fine - sound_only).alias("hidden_rides"),
+        (published - sound).alias("phantom_rides"),
+        (fine - sound).alias("hidden_rides"),
         fine.alias("corrected_rides"),
     )
 
 
-def _flows_between_readings(snapshots: DataFrame) -> DataFrame:
-    levels = snapshots.select(*READING, bikes_docked().alias("level"))
-    steps = with_previous(levels, STATION, "snapshot_ts_utc", ["level"])
-    delta = F.col("level") - F.col("previous_level")
-    hour = clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc")
-    hours = steps.where(delta.isNotNull()).groupBy("network_id", hour)
-    return split_flows(hours.agg(F.sum(F.abs(delta)).alias("gross"), F.sum(delta).alias("net")))
+def _station_hours(snapshots: DataFrame) -> DataFrame:
+    """Each hour's published ``level``, its first and last sound one, and the changes between."""
+    is_sound = in_service() & ~F.col("bikes_available").isin(FAULT_CODES)
+    readings = snapshots.select(
+        *READING,
+        clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc"),
+        bikes_docked().alias("level"),
+        is_sound.alias("is_sound"),
+    )
+    among_sound = Window.partitionBy(*STATION_HOUR).orderBy("is_sound", "snapshot_ts_utc")
+    sound_level, sound_at = (F.when(F.col("is_sound"), F.col(n)) for n in ("level", "snapshot_ts_utc"))
+    steps = readings.withColumn("delta", sound_level - F.lag(sound_level).over(among_sound))
+    return steps.groupBy(*STATION_HOUR).agg(
+        F.max_by("level", "snapshot_ts_utc").alias("level"),
+        F.min_by("level", sound_at).alias("opening"),
+        F.max_by("level", sound_at).alias("closing"),
+        F.sum(F.abs("delta")).alias("gross"),
+        F.sum("delta").alias("net"),
+    )

@@ -13,8 +13,8 @@ from spokehouse.functions.stations import READING, STATION, availability, capaci
 from spokehouse.operators import slots
 from spokehouse.operators.sequences import runs, with_position
 from spokehouse.session import materialize
-from spokehouse.sources.polls import parse_station_polls, parse_weather_polls, poll_entries
-from spokehouse.sources.schemas import READING_VALUES, WEATHER_MEASURES
+from spokehouse.sources.polls import parse_station_polls, poll_entries, weather_positions
+from spokehouse.sources.schemas import READING_VALUES, WEATHER_ARRAYS, WEATHER_MEASURES
 
 
 def late_snapshot_report(
@@ -51,7 +51,7 @@ def feed_gaps(snapshots: DataFrame) -> DataFrame:
 
     # Numbering each network's refreshes turns counting those in a gap into a subtraction.
     refreshes = materialize(snapshots.select("network_id", time).distinct(), "refreshes")
-    numbered = with_position(refreshes, ["network_id"], time, "refresh")
+    numbered = with_position(refreshes, ["network_id"], time, "refresh", clock.MINUTE)
     ends = gaps.withColumn(time, F.explode(F.array("gap_start", "gap_end")))
     missed = F.max("refresh") - F.min("refresh") - 1
     return (
@@ -131,13 +131,16 @@ def feed_field_coverage(station_polls: DataFrame, weather_polls: DataFrame) -> D
     """How many of the entries in each network's responses have each field filled in.
 
     This is the first thing to look at when a network is added or a service changes its format.
+    A weather entry is a position of the response's times, whichever other arrays it has.
     """
     stations = poll_entries(parse_station_polls(station_polls)).withColumn(
         "updated_at", F.when(~F.col("time_is_fallback"), F.col("snapshot_ts_utc"))
     )
+    stored_names = dict(zip(WEATHER_ARRAYS, WEATHER_MEASURES))
+    hours = weather_positions(weather_polls).withColumnsRenamed(stored_names)
     feeds = {
         "station": (stations, ["station_id", "updated_at", *READING_VALUES, "slots"]),
-        "weather": (poll_entries(parse_weather_polls(weather_polls)), WEATHER_MEASURES),
+        "weather": (hours, ["ts_utc", *WEATHER_MEASURES]),
     }
     station_counts, weather_counts = (
         entries.groupBy(F.lit(feed).alias("feed"), "network_id")

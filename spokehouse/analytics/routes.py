@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,21 +15,18 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.rebalancing import RUSHES
 from spokehouse.functions import clock, geo
 from spokehouse.functions.numeric import clamp
-from spokehouse.functions.stations import STATION, bikes_docked
-from spokehouse.operators.districts import with_district
+from spokehouse.functions.stations import STATION, bikes_docked, in_service
 from spokehouse.operators.nearest import POSITION
 from spokehouse.session import materialize
 
-STOPS_PER_DISTRICT = 200
-
 # A served station should get through the rush with this many bikes and free docks to spare.
 RESERVE = 3
+SILENT_AFTER = clock.DAY
 
-_PLAN = ["network_id", "rush", "rush_starts_at"]
-_STOP_SCHEMA = (
-    "network_id string, rush string, rush_second bigint, district string, truck int, stop int, "
-    "station_id string, bikes_to_bring int, load_after int, leg_m bigint, minute double"
-)
+_PLAN = ["network_id", "rush", "rush_second", "district"]
+_STOP_SCHEMA = """network_id string, rush string, rush_second bigint, district string, truck int,
+    stop int, station_id string, bikes_to_bring int, load_after int, leg_m bigint, minute double,
+    trucks_needed int, bikes_needed int"""
 
 
 @dataclass(frozen=True)
@@ -41,6 +39,27 @@ class Truck:
     minutes_per_stop: float = 4.0
     minutes_per_bike: float = 0.5
 
+    def handling(self, bikes: int | np.ndarray) -> float | np.ndarray:
+        return self.minutes_per_stop + self.minutes_per_bike * abs(bikes)
+
+    @property
+    def minutes_at_depot(self) -> float:
+        return self.handling(self.capacity)
+
+    @property
+    def reach_m(self) -> float:
+        """How far from the depot a full load can still be delivered within the shift."""
+        return (self.shift_minutes - 2 * self.minutes_at_depot) * self.metres_per_minute
+
+
+class _Stop(NamedTuple):
+    """A stop at the station with this number, or with ``None`` at the depot."""
+
+    station: int | None
+    bikes: int
+    leg_m: int
+    minute: float
+
 
 def next_rushes(as_of: datetime, notice: timedelta) -> list[tuple[datetime, str]]:
     """The start and name of each kind of weekday rush when it next comes with enough notice."""
@@ -55,19 +74,25 @@ def next_rushes(as_of: datetime, notice: timedelta) -> list[tuple[datetime, str]
 
 
 def service_needs(
-    stations: DataFrame, prepositioning: DataFrame, as_of: datetime, truck: Truck = Truck()
+    stations: DataFrame,
+    prepositioning: DataFrame,
+    as_of: datetime,
+    truck: Truck = Truck(),
+    silent_after: timedelta = SILENT_AFTER,
 ) -> DataFrame:
     """The ``bikes_to_bring`` to each station that is, or in a rush would become, empty or full.
 
-    The second rush starts from what the first visit and the first rush leave behind. Stations
-    that have been silent for a day are not visited, since their counts say little.
+    ``stations`` are their newest readings. The second rush starts from what the first visit and
+    the first rush leave behind. Where the need is unknown, it is null and ``obstacle`` says why:
+    the station is ``silent``, or ``out_of_service`` (shut or without counts).
     """
     losses = prepositioning.groupBy(*STATION).pivot("rush", list(RUSHES)).max("bikes_to_bring")
-    reporting = clock.rows_since(stations, "snapshot_ts_utc", clock.as_utc(as_of) - clock.DAY)
-    plan = reporting.join(losses, STATION, "left").fillna(0, list(RUSHES))
-    plan = plan.withColumn("level", bikes_docked())
+    is_silent = clock.longer_than("snapshot_ts_utc", clock.instant(as_of), silent_after)
+    obstacle = F.when(is_silent, "silent").when(in_service(), None).otherwise("out_of_service")
+    plan = stations.join(losses, STATION, "left").fillna(0, list(RUSHES))
+    plan = plan.withColumns({"level": bikes_docked(), "obstacle": obstacle})
 
-    level, capacity = F.col("level"), F.col("capacity")
+    level, capacity, is_known = F.col("level"), F.col("capacity"), F.col("obstacle").isNull()
     reserve = F.least(F.lit(RESERVE), F.floor(capacity / 2))
     visits = []
     for start, rush in next_rushes(as_of, truck.shift_minutes * clock.MINUTE):
@@ -82,89 +107,99 @@ def service_needs(
             F.struct(
                 F.lit(rush).alias("rush"),
                 clock.instant(start).alias("rush_starts_at"),
-                F.col(f"bring_{rush}").cast("int").alias("bikes_to_bring"),
+                F.when(is_known, F.col(f"bring_{rush}")).cast("int").alias("bikes_to_bring"),
             )
         )
-    needs = plan.select(*STATION, *POSITION, F.inline(F.array(*visits)))
-    return needs.where(F.col("bikes_to_bring") != 0)
+    needs = plan.select(*stations.columns, "obstacle", F.inline(F.array(*visits)))
+    return needs.where(~is_known | (F.col("bikes_to_bring") != 0))
 
 
-def truck_routes(
-    needs: DataFrame, truck: Truck = Truck(), stops_per_district: int = STOPS_PER_DISTRICT
-) -> DataFrame:
-    """One row per stop of tours that meet all ``needs``, using as many trucks as that takes.
+def truck_routes(needs: DataFrame, truck: Truck = Truck()) -> DataFrame:
+    """One row per stop of tours that meet the ``needs`` of stations with a depot and a district.
+
+    A ``truck`` loads at the depot, returns there whenever no more stops fit its load, and ends
+    there. It never runs empty or over capacity, and has served its last station when the rush
+    begins. ``status`` is ``depot`` or ``serve``. ``trucks_needed`` and ``bikes_needed`` are what
+    the depot must have ready for the district and rush.
 
-    A tour is a ``truck`` of a ``district``. It sets out with ``load_after + bikes_to_bring`` of
-    its first stop on board, never runs empty or over capacity, and ends before the rush.
+    A station that gets no visit has a row without a truck. Its ``status`` is its obstacle, or
+    ``no_position``, or ``out_of_reach`` of the depot within a shift.
     """
-    districts = with_district(materialize(needs, "needs"), _PLAN, stops_per_district)
-    stops = (
-        districts.withColumns(geo.cartesian(*POSITION))
-        .withColumn("rush_second", F.unix_seconds("rush_starts_at"))
-        .drop("rush_starts_at")
-        .groupBy("network_id", "rush", "rush_second", "district")
-        .applyInPandas(_tour_builder(truck), _STOP_SCHEMA)
+    from_depot = geo.distance_m(*POSITION, "depot.latitude", "depot.longitude")
+    unreachable = F.when(F.col("district").isNull(), "no_position")
+    unreachable = unreachable.when(from_depot >= truck.reach_m, "out_of_reach")
+    judged = needs.withColumns(
+        {"status": F.coalesce("obstacle", unreachable), "rush_second": F.unix_seconds("rush_starts_at")}
     )
+    judged = materialize(judged, "needs")
+
+    def plan(key: tuple, district: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *row) for row in _plan_district(district, truck)])
+
+    wanted = *_PLAN, "station_id", "bikes_to_bring"
+    servable = judged.where(F.col("status").isNull()).select(*wanted, *POSITION, "depot")
+    stops = servable.groupBy(*_PLAN).applyInPandas(plan, _STOP_SCHEMA)
+    stops = stops.withColumn("status", F.nvl2("station_id", F.lit("serve"), F.lit("depot")))
+    skipped = judged.dropna(subset="status").select(*wanted, "status")
     arrival = F.col("rush_second") + F.round((F.col("minute") - truck.shift_minutes) * 60)
-    return stops.select(
+    return stops.unionByName(skipped, allowMissingColumns=True).select(
         "network_id",
         "rush",
         F.timestamp_seconds("rush_second").alias("rush_starts_at"),
-        "district",
-        "truck",
-        "stop",
-        "station_id",
+        *("district", "truck", "stop", "status", "station_id"),
         F.timestamp_seconds(arrival).alias("arrive_at"),
-        "bikes_to_bring",
-        "load_after",
-        "leg_m",
+        *("bikes_to_bring", "load_after", "leg_m", "trucks_needed", "bikes_needed"),
     )
 
 
-def _tour_builder(truck: Truck) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """The function that builds one district's tours.
-
-    A tour starts at the outermost stop left and keeps going to the nearest one that still fits.
-    The starting load is free, so stops fit as long as the highest and lowest load along the way
-    are at most a truckload apart.
+def _plan_district(needs: pd.DataFrame, truck: Truck) -> Iterator[tuple]:
+    needs = needs.sort_values("station_id")
+    ids, places = needs["station_id"].tolist(), needs[POSITION].to_numpy()
+    depot = np.array([needs["depot"].iat[0][name] for name in POSITION])
+    left, tours = needs["bikes_to_bring"].to_numpy(copy=True), []
+    while left.any():
+        tours.append(_drive_tour(truck, depot, places, left))
+
+    calls = sorted((s.minute, s.bikes) for tour in tours for s in tour if s.station is None)
+    bikes_needed = -np.cumsum([bikes for _, bikes in calls]).min(initial=0)
+    for number, tour in enumerate(tours, 1):
+        loads = -np.cumsum([stop.bikes for stop in tour])
+        for nth, ((station, bikes, leg, minute), load) in enumerate(zip(tour, loads), 1):
+            station_id = None if station is None else ids[station]
+            yield number, nth, station_id, bikes, load, leg, minute, len(tours), bikes_needed
+
+
+def _drive_tour(truck: Truck, depot: np.ndarray, places: np.ndarray, left: np.ndarray) -> list[_Stop]:
+    """The trips that one truck makes in its shift. What it delivers is taken off ``left``."""
+    tour, aboard, leg, minute = [], 0, 0, 0.0
+    while trip := _drive_trip(truck, depot, places, left, minute + truck.minutes_at_depot):
+        delivered = np.cumsum([stop.bikes for stop in trip])
+        load = delivered.max(initial=0)
+        tour += [_Stop(None, aboard - load, leg, minute), *trip]
+        aboard, leg = load - delivered[-1], geo.distances_m(depot, places[trip[-1].station])
+        minute = trip[-1].minute + truck.handling(trip[-1].bikes) + leg / truck.metres_per_minute
+    return [*tour, _Stop(None, aboard, leg, minute)]
+
+
+def _drive_trip(
+    truck: Truck, here: np.ndarray, places: np.ndarray, left: np.ndarray, minute: float
+) -> list[_Stop]:
+    """Keep going to the nearest stop that fits.
+
+    The load is chosen afterwards, so stops fit as long as the highest and the lowest load along
+    the way are at most a truckload apart.
     """
-    capacity, shift, speed, per_stop, per_bike = astuple(truck)
-    axes = list(geo.AXES)
-
-    def handling(bikes):
-        return per_stop + per_bike * np.abs(bikes)
-
-    def drive(places: np.ndarray, left: np.ndarray) -> list[tuple]:
-        """The stops of one more tour. What it delivers is taken off ``left``."""
-        remoteness = np.linalg.norm(places - places[left != 0].mean(axis=0), axis=1)
-        here = np.where(left != 0, remoteness, -1).argmax()
-        tour, leg, minute, load, low, high = [], 0.0, 0.0, 0, 0, 0
-        while True:
-            bikes = left[here].clip(-capacity, capacity)
-            left[here] -= bikes
-            load -= bikes
-            low, high = min(low, load), max(high, load)
-            tour.append((here, bikes, load, round(leg), minute))
-
-            wanted = left.clip(-capacity, capacity)
-            legs = np.linalg.norm(places - places[here], axis=1)
-            arrivals = minute + handling(bikes) + legs / speed
-            spread = np.maximum(high, load - wanted) - np.minimum(low, load - wanted)
-            fits = (wanted != 0) & (spread <= capacity) & (arrivals + handling(wanted) <= shift)
-            if not fits.any():
-                return [(at, moved, aboard - low, *rest) for at, moved, aboard, *rest in tour]
-            here = np.where(fits, legs, np.inf).argmin()
-            leg, minute = legs[here], arrivals[here]
-
-    def build(key: tuple, needs: pd.DataFrame) -> pd.DataFrame:
-        needs = needs.sort_values("station_id")
-        ids, places = needs["station_id"].to_numpy(), needs[axes].to_numpy()
-        left = needs["bikes_to_bring"].to_numpy(copy=True)
-        rows, number = [], 0
-        while left.any():
-            number += 1
-            for stop, (station, *visit) in enumerate(drive(places, left), 1):
-                rows.append((*key, number, stop, ids[station], *visit))
-        return pd.DataFrame(rows)
-
-    return build
+    trip, change, low, high = [], 0, 0, 0
+    while True:
+        wanted, legs = left.clip(-truck.capacity, truck.capacity), geo.distances_m(here, places)
+        arrivals = minute + legs / truck.metres_per_minute
+        done = arrivals + truck.handling(wanted)
+        spread = np.maximum(high, change - wanted) - np.minimum(low, change - wanted)
+        fits = (wanted != 0) & (spread <= truck.capacity) & (done <= truck.shift_minutes)
+        if not fits.any():
+            return trip
+        chosen = np.where(fits, legs, np.inf).argmin()
+        trip.append(_Stop(chosen, wanted[chosen], legs[chosen], arrivals[chosen]))
+        left[chosen] -= wanted[chosen]
+        here, minute, change = places[chosen], done[chosen], change - wanted[chosen]
+        low, high = min(low, change), max(high, change)

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.functions.numeric import decimal_mean, decimal_sum
 from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR
-from spokehouse.models.marts import ride_days, ride_hours
+from spokehouse.models.marts import DAILY_HISTORY_DAYS, ride_days, ride_hours
 from spokehouse.models.staging import is_forecast
 from spokehouse.operators.ridge import fit_ridge
+from spokehouse.operators.significance import coefficient_test, with_q_value
 from spokehouse.session import materialize
-from spokehouse.sources.polls import POLL, distinct_polls, json_object
-from spokehouse.sources.schemas import WEATHER_RESPONSE
+from spokehouse.sources.polls import POLL, weather_positions
 
 FORECAST_VARIABLES = ["temperature_2m", "precipitation", "wind_speed_10m"]
 
@@ -24,6 +26,11 @@ HEAVY_RAIN = 1
 MODERATE_WIND = 10
 STRONG_WIND = 25
 
+_FEWEST_DAYS_TO_TEST = 7
+_LEAST_P_VALUE = 1e-6
+_EFFECT_SCHEMA = """network_id string, variable string, days bigint,
+    effect double, ci_low double, ci_high double, p_value double"""
+
 
 def observed_daily_weather(weather: DataFrame, as_of: datetime) -> DataFrame:
     """Each network day's weather from observed hours only, with its forecast hours apart."""
@@ -109,6 +116,53 @@ def weather_demand_regression(
     return fits.withColumnRenamed("examples", "days").where(F.col("days") >= min_days)
 
 
+def weather_effect_significance(
+    moved: DataFrame,
+    weather: DataFrame,
+    as_of: datetime,
+    days: int = DAILY_HISTORY_DAYS,
+    alpha: float = 0.05,
+    min_days: int = 30,
+) -> DataFrame:
+    """Test the effect of a day's rain, wind and temperature on each network's mean hourly rides.
+
+    Each is fitted beside a trend and a weekend term, so that the season is not taken for the
+    weather. Among many networks some effects look real by chance; ``significant`` holds the false
+    discoveries to ``alpha`` and asks for ``min_days``. A group is one network's days.
+    """
+    since = clock.first_midnight(as_of, days)
+    measures = {
+        "rain_mm": F.sum("precip_mm"),
+        "wind_mps": F.avg("wind_mps"),
+        "temp_c": F.avg("temp_c"),
+    }
+    conditions = (
+        clock.rows_since(weather, "date_hour_utc", since)
+        .groupBy("network_id", clock.utc_date("date_hour_utc").alias("date"))
+        .agg(*(value.alias(name) for name, value in measures.items()))
+    )
+    terms = {
+        "level": F.col("rides") / F.col("hours"),
+        "day": F.datediff("date", F.lit(since.date())),
+        "weekend": clock.is_weekend("date"),
+    }
+    daily = ride_days(moved, since).join(conditions, NETWORK_DAY).withColumns(terms)
+    pairs = daily.unpivot(["network_id", *terms], list(measures), "variable", "value").dropna()
+
+    def test(key: tuple, sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("day")
+        controls = np.column_stack([np.ones(len(sample)), sample["day"], sample["weekend"]])
+        level, value = sample[["level", "value"]].to_numpy().T
+        figures = coefficient_test(level, value, controls, 1 - alpha) or [np.nan] * 4
+        return pd.DataFrame([(*key, len(sample), *figures)])
+
+    tests = pairs.groupBy("network_id", "variable").applyInPandas(test, _EFFECT_SCHEMA)
+    p_value = F.when(F.col("p_value") < _LEAST_P_VALUE, _LEAST_P_VALUE).otherwise(F.col("p_value"))
+    tests = tests.where(F.col("days") >= _FEWEST_DAYS_TO_TEST).withColumn("p_value", p_value)
+    significant = F.coalesce((F.col("q_value") < alpha) & (F.col("days") >= min_days), F.lit(False))
+    return with_q_value(materialize(tests, "effects")).withColumn("significant", significant)
+
+
 def forecast_error(polls: DataFrame) -> DataFrame:
     """How far forecasts miss the last observation of their hour, by variable and lead time."""
     values = materialize(_polled_values(polls), "polled-weather")
@@ -140,10 +194,8 @@ def forecast_error(polls: DataFrame) -> DataFrame:
 
 def _polled_values(polls: DataFrame) -> DataFrame:
     """Each poll's last value per hour and variable. A short array does not cut the others."""
-    response = json_object("body", WEATHER_RESPONSE)
-    hourly = distinct_polls(polls).select(*POLL, response["hourly"].alias("hourly"))
-    times = hourly.select("*", F.posexplode_outer("hourly.time").alias("position", "time"))
-    position = F.col("position")
-    values = {name: F.get(F.col("hourly")[name], position) for name in FORECAST_VARIABLES}
-    last = [F.max_by(v, F.when(v.isNotNull(), position)).alias(name) for name, v in values.items()]
-    return times.groupBy(*POLL, clock.parse_iso_timestamp(F.col("time")).alias("ts_utc")).agg(*last)
+    last = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position"))).alias(name)
+        for name in FORECAST_VARIABLES
+    ]
+    return weather_positions(polls).groupBy(*POLL, "ts_utc").agg(*last)

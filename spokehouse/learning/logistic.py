@@ -9,27 +9,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.session import materialize
-
 
 def learn_probability(
-    examples: DataFrame, features: Sequence[str], label: str, step: float, penalty: float = 1e-3
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1e-3
 ) -> Column:
     """Fit the boolean ``label`` and return its probability for any row with the ``features``.
 
-    The features are rounded to multiples of ``step`` and equal examples are counted, so the fit
-    iterates over a weighted grid and the examples themselves are read only once. If they do not
-    show both outcomes there is nothing to fit, and every row gets their smoothed rate.
+    All examples are used as they are; they are read more than once, so pass stored ones. If they
+    do not show both outcomes there is nothing to fit, and every row gets their smoothed rate.
     """
-    cell = [(F.rint(F.col(name) / step) * step).alias(name) for name in features]
-    grid = materialize(examples.groupBy(*cell, label).count(), "training-grid")
-    outcomes = dict(grid.groupBy(label).sum("count").collect())
-    if len(outcomes) < 2:
-        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
+    count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+    if positives in (0, count):
+        return F.lit((positives + 1) / (count + 2))
 
     vector = array_to_vector(F.array(*features)).alias("features")
-    training = grid.select(vector, F.col(label).cast("double").alias("label"), "count")
-    learner = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
-    model = learner.fit(training)
+    training = examples.select(vector, F.col(label).cast("double").alias("label"))
+    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))

@@ -1,13 +1,13 @@
 """Which stations are about to need repair, and when a crew should go.
 
-The feeds report no repairs, so faults are read from their symptoms: a station that is shut,
-sends no usable counts, has lost docks, or whose counts do not move all day. A model learns from
-earlier symptoms, wear and weather which stations will show one in the coming week.
+Locks wear with use, faster in rain and frost, and some stations are prone to damage. A model learns
+from the repair desk's tickets which stations will get a new one in the coming week. Faults that are
+there already are not predicted but read off: an open ticket, silence, or a symptom in the counts.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,29 +16,38 @@ from spokehouse.functions import clock
 from spokehouse.functions.stations import NETWORK_DAY, NETWORK_HOUR, STATION, is_unavailable
 from spokehouse.learning.demand import demand_outlook
 from spokehouse.learning.logistic import learn_probability
-from spokehouse.operators.districts import with_district
+from spokehouse.operators.districts import DISTRICT_M, with_district
 from spokehouse.operators.latest import latest
 from spokehouse.operators.skew import salted_join
 from spokehouse.session import materialize
 
 HORIZON_DAYS = 7
-MIN_RISK = 0.5
+MIN_RISK = 1 / 3
 VISITS_PER_DAY = 6
-STATIONS_PER_DISTRICT = 200
+SILENT_AFTER = clock.DAY
 
 # A symptom has to last this many hours of a day to count as a fault.
 _FAULT_HOURS = 3
 _FROZEN_HOURS = 18
+# How much more a lock wears in an hour of rain and of frost.
+_WET_WEAR, _FROST_WEAR = 2.0, 1.0
+# A station's rate of tickets starts from one in this many days.
+_PRIOR_DAYS = 50
 
 
 def daily_faults(hours: DataFrame) -> DataFrame:
-    """Each station day's ``fault``, null if it had none, and its ``swing`` in docked bikes."""
+    """Each station day's ``fault``, null if it had none, and its ``usage`` in bikes moved."""
     bikes, capacity = F.col("bikes_available"), F.col("capacity")
     past_week = Window.partitionBy(*STATION).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    in_order = Window.partitionBy(*STATION).orderBy("date_hour_utc")
+    # A change that comes with another capacity is a faulty count or a rebuild, not a ride.
+    moved = F.when(capacity == F.lag(capacity).over(in_order), bikes - F.lag(bikes).over(in_order))
     days = (
-        hours.repartition(*STATION)
+        hours.withColumn("moved", F.abs(moved))
         .groupBy(*STATION, clock.utc_date("date_hour_utc").alias("date"))
         .agg(
+            F.sum("moved").alias("usage"),
+            F.max("last_snapshot_ts").alias("last_seen_at"),
             F.count_if(capacity == 0).alias("shut"),
             F.count_if(capacity.isNull() | (bikes < 0)).alias("unreadable"),
             F.count_if(~is_unavailable()).alias("stocked"),
@@ -54,53 +63,106 @@ def daily_faults(hours: DataFrame) -> DataFrame:
         .when((F.col("stocked") >= _FROZEN_HOURS) & (F.col("swing") == 0), "frozen")
         .when(F.get("capacities", _FAULT_HOURS - 1) < F.col("docks"), "docks_lost")
     )
-    return days.select(*STATION, "date", "swing", fault.alias("fault"))
+    return days.select(*STATION, "date", "usage", "last_seen_at", fault.alias("fault"))
 
 
-def repair_risk(hours: DataFrame, weather: DataFrame, as_of: datetime) -> DataFrame:
-    """Each recently reporting station's ``risk`` of a fault in the week after its last full day.
+def repair_risk(
+    hours: DataFrame, weather: DataFrame, tickets: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Each station's ``risk`` of a new ticket within a week, beside what is known to be wrong.
 
-    ``last_fault`` is its most recent symptom, as a hint for the crew. Only days that ended by
-    ``as_of`` are used.
+    That is the ``symptom`` of its last two reported days, ``has_open_ticket`` and ``last_seen_at``.
+    Nothing after ``as_of`` is used. Without tickets to learn from, all risks are equal and low.
     """
-    today = F.lit(clock.as_utc(as_of).date())
-    exposure = weather.groupBy("network_id", clock.utc_date("date_hour_utc").alias("date")).agg(
+    now, today = clock.instant(as_of), F.lit(clock.as_utc(as_of).date())
+    days = _repair_days(hours.where(F.col("last_snapshot_ts") <= now), weather, tickets, now)
+    by_day = Window.partitionBy(*STATION).orderBy("day_number")
+    so_far = {f"past_{name}": F.sum(name).over(by_day) for name in ("locks", "others")}
+    age = F.col("day_number") - F.min("day_number").over(by_day) + _PRIOR_DAYS
+    since_repair = Window.partitionBy(*STATION, "past_locks").orderBy("day_number")
+    worn = F.sum("wear").over(since_repair)
+    daily_wear = F.avg("wear").over(by_day.rangeBetween(-13, 0))
+    features = {
+        "worn": F.sqrt(worn),
+        "worn_in_a_week": F.log1p(worn + HORIZON_DAYS * daily_wear),
+        "daily_wear": F.log1p(daily_wear),
+        "lock_rate": F.log((F.col("past_locks") + 1) / age),
+        "damage_rate": F.log((F.col("past_others") + 1) / age),
+        "never_repaired": (F.col("past_locks") == 0).cast("double"),
+    }
+    coming = F.sum(F.col("locks") + F.col("others")).over(by_day.rangeBetween(1, HORIZON_DAYS))
+    state = {
+        "symptom": F.last("fault", ignorenulls=True).over(by_day.rangeBetween(-1, 0)),
+        "has_open_ticket": F.sum("still_open").over(by_day) > 0,
+        "last_seen_at": F.max("last_seen_at").over(by_day),
+    }
+    described = days.withColumns(so_far).withColumns(
+        {**features, **state, "fails_next": F.coalesce(coming > 0, F.lit(False))}
+    )
+    known = described.dropna(subset="last_seen_at")
+    examples = known.select(*STATION, "date", "fails_next", *features, *state)
+    examples = materialize(examples, "repair-days")
+
+    training = examples.where(F.date_add("date", HORIZON_DAYS) < today)
+    risk = learn_probability(training, list(features), "fails_next", penalty=0.01).alias("risk")
+    return latest(examples.select(*STATION, "date", risk, *state), STATION, "date").drop("date")
+
+
+def _repair_days(hours: DataFrame, weather: DataFrame, tickets: DataFrame, now: Column) -> DataFrame:
+    """A station's days with readings or tickets: their ``wear`` and the tickets opened."""
+    observed = weather.where(F.col("date_hour_utc") <= now)
+    exposure = observed.groupBy("network_id", clock.utc_date("date_hour_utc").alias("date")).agg(
         F.avg((F.col("precip_mm") > 0).cast("int")).alias("wet"),
         F.avg((F.col("temp_c") < 0).cast("int")).alias("frost"),
     )
-    days = daily_faults(hours).where(F.col("date") < today).join(exposure, NETWORK_DAY, "left")
+    is_lock = F.col("cause").rlike(r"(?i)^\s*lock\s*$")
+    opened = tickets.where(F.col("opened_at") <= now).dropna(subset="station_id").distinct()
+    reports = opened.groupBy(*STATION, clock.utc_date("opened_at").alias("date")).agg(
+        F.count_if(is_lock).alias("locks"),
+        (F.count("*") - F.count_if(is_lock)).alias("others"),
+        (F.count("*") - F.count_if(F.col("closed_at") <= now)).alias("still_open"),
+    )
+    days = daily_faults(hours).join(exposure, NETWORK_DAY, "left")
+    days = days.join(reports, [*STATION, "date"], "full").fillna(0)
+    harshness = 1 + _WET_WEAR * F.col("wet") + _FROST_WEAR * F.col("frost")
+    return days.withColumns({"wear": F.col("usage") * harshness, "day_number": F.unix_date("date")})
 
-    by_day = Window.partitionBy(*STATION).orderBy("day_number")
-    faulty = F.col("fault").isNotNull()
 
-    def trailing(value: Column, length: int) -> Column:
-        mean = F.avg(value.cast("double")).over(by_day.rangeBetween(1 - length, 0))
-        return F.coalesce(mean, F.lit(0.0))
+def with_reason(
+    risks: DataFrame,
+    as_of: datetime,
+    min_risk: float = MIN_RISK,
+    silent_after: timedelta = SILENT_AFTER,
+) -> DataFrame:
+    """The stations that need attention, with the first ``reason`` that applies.
 
-    features = {
-        "faulty_today": faulty.cast("double"),
-        "faulty_week": trailing(faulty, 7),
-        "faulty_month": trailing(faulty, 28),
-        "wear": F.log1p(trailing(F.col("swing"), 7)),
-        "wet_week": trailing(F.col("wet"), 7),
-        "frost_week": trailing(F.col("frost"), 7),
-    }
-    outcome = {
-        "fails_next": F.max(faulty).over(by_day.rangeBetween(1, HORIZON_DAYS)),
-        "last_fault": F.last("fault", ignorenulls=True).over(by_day),
-    }
-    examples = days.withColumn("day_number", F.unix_date("date")).withColumns(features | outcome)
-    examples = materialize(examples.select(*STATION, "date", *features, *outcome), "repair-days")
+    ``open_ticket``, ``silent`` and ``symptom`` are faults that are there already, and
+    ``predicted`` is a sound station whose risk is at least ``min_risk``. ``network_silent`` means
+    that the whole feed has stopped, which is no job for a crew.
+    """
 
-    is_settled = F.date_add("date", HORIZON_DAYS) < today
-    training = examples.where(is_settled & F.col("fails_next").isNotNull())
-    risk = learn_probability(training, list(features), "fails_next", step=0.1).alias("risk")
-    recent = examples.where(~is_settled).select(*STATION, "date", risk, "last_fault")
-    return latest(recent, STATION, "date").drop("date")
+    def is_silent(last_seen_at: str) -> Column:
+        return clock.longer_than(last_seen_at, clock.instant(as_of), silent_after)
+
+    risks = materialize(risks, "risks")
+    feeds = risks.groupBy("network_id").agg(F.max("last_seen_at").alias("network_seen_at"))
+    reason = (
+        F.when(F.col("has_open_ticket"), "open_ticket")
+        .when(is_silent("network_seen_at"), "network_silent")
+        .when(is_silent("last_seen_at"), "silent")
+        .when(F.col("symptom").isNotNull(), "symptom")
+        .when(F.col("risk") >= min_risk, "predicted")
+    )
+    judged = salted_join(risks, feeds, ["network_id"], ["station_id"]).withColumn("reason", reason)
+    return judged.select(*STATION, "reason", "risk", "symptom", "last_seen_at").dropna(subset="reason")
 
 
 def quiet_slots(
-    networks: DataFrame, moved: DataFrame, weather: DataFrame, as_of: datetime, per_day: int
+    networks: DataFrame,
+    moved: DataFrame,
+    weather: DataFrame,
+    as_of: datetime,
+    per_day: int = VISITS_PER_DAY,
 ) -> DataFrame:
     """The ``per_day`` hours of lowest predicted demand in each of the coming days, as ``slot``s.
 
@@ -130,31 +192,30 @@ def quiet_slots(
 
 
 def schedule_visits(
-    risks: DataFrame,
+    due: DataFrame,
     positions: DataFrame,
-    moved: DataFrame,
-    weather: DataFrame,
-    as_of: datetime,
-    min_risk: float = MIN_RISK,
-    visits_per_day: int = VISITS_PER_DAY,
+    depots: DataFrame,
+    slots: DataFrame,
+    district_m: float = DISTRICT_M,
 ) -> DataFrame:
-    """One visit in a quiet hour of the coming week for every station at or above ``min_risk``.
+    """One visit in one of its network's ``quiet_slots`` for every station with a reason.
 
-    A ``crew`` works in one ``district`` and makes one visit an hour, to the riskiest stations
-    first. A district gets as many crews as it needs to finish within the week.
+    A ``crew`` works in one ``district`` and makes one visit an hour: to present faults first, and
+    then by risk. A district gets as many crews as it needs to finish within the week. Stations
+    without a position form the district ``unplaced``. Those of a silent network get no visit.
     """
-    places = positions.select(*STATION, "latitude", "longitude")
-    due = materialize(risks.where(F.col("risk") >= min_risk).join(places, STATION, "left"), "due")
-
-    district = Window.partitionBy("network_id", "district")
-    turn = F.row_number().over(district.orderBy(F.desc("risk"), "station_id")) - 1
-    crews = F.ceil(F.count("*").over(district) / (visits_per_day * HORIZON_DAYS))
-    queued = with_district(due, ["network_id"], STATIONS_PER_DISTRICT).withColumns(
+    places = materialize(positions.select(*STATION, "latitude", "longitude"), "places")
+    districts = with_district(places, depots, district_m).select(*STATION, "district")
+    placed = due.join(districts, STATION, "left").fillna({"district": "unplaced"})
+    slots, needs_crew = materialize(slots, "slots"), F.col("reason") != "network_silent"
+    per_crew = (slots.agg(F.max("slot")).first()[0] or 0) + 1
+
+    district = Window.partitionBy("network_id", "district", needs_crew)
+    by_urgency = district.orderBy(F.col("reason") == "predicted", F.desc("risk"), "station_id")
+    turn = F.when(needs_crew, F.row_number().over(by_urgency) - 1)
+    crews = F.ceil(F.count("*").over(district) / per_crew)
+    queued = placed.withColumns(
         {"crew": (turn % crews + 1).cast("int"), "slot": F.floor(turn / crews).cast("int")}
     )
-    networks = due.select("network_id").distinct()
-    slots = quiet_slots(networks, moved, weather, as_of, visits_per_day)
-    visits = salted_join(materialize(queued, "queue"), slots, ["network_id", "slot"], ["district"])
-    return visits.select(
-        *STATION, "risk", "last_fault", "district", "crew", "visit_at", "expected_rides"
-    )
+    visits = materialize(queued, "queue").join(slots, ["network_id", "slot"], "left")
+    return visits.select(*due.columns, "district", "crew", "visit_at", "expected_rides")

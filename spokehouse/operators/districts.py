@@ -1,40 +1,43 @@
-"""Cutting a network into compact districts, each small enough to plan in one task."""
+"""Cutting a network into the districts that its trucks and crews work in."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
-from spokehouse.operators.skew import salted_join
+from spokehouse.operators.nearest import POSITION, nearest_station
+from spokehouse.session import materialize
 
-# From a region down to a few streets. Powers of two, so that the grids nest.
-_SIDES_M = [2**power for power in range(16, 9, -1)]
+DISTRICT_M = 6000
 
 
-def with_district(stations: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """Add ``district``: the largest grid cell around each station with at most ``size`` of them.
+def with_district(stations: DataFrame, depots: DataFrame, side_m: float = DISTRICT_M) -> DataFrame:
+    """Add each station's nearest ``depot`` (its ``id`` and position) and its ``district``.
 
-    A small network is the one district ``all``. Where even the finest cell is too crowded, its
-    stations are dealt out by hash into districts of about ``size``. The input is read repeatedly.
+    Districts are squares of ``side_m``, laid out so that the depot is in the middle of one, and
+    are named ``<depot>/<squares east>/<squares north>``. A network without a usable depot gets
+    one without an id at the median position of its stations. A station without a usable
+    position has neither depot nor district. ``stations`` is read repeatedly.
     """
-    areas = [F.lit("all")] + [
-        F.concat_ws("-", F.lit(f"{side}m"), *(geo.grid_cell(side)[axis] for axis in geo.AXES))
-        for side in _SIDES_M
-    ]
-    options = stations.withColumns(geo.cartesian("latitude", "longitude")).select(
-        *stations.columns, F.posexplode(F.array(*areas)).alias("_level", "_area")
-    )
-    area = [*group, "_area"]
-    crowds = options.groupBy(*area).agg(F.ceil(F.count("*") / size).alias("_parts"))
-    widest_first = Window.partitionBy(*group, "station_id").orderBy("_level")
-    part = F.when(F.col("_parts") > 1, F.pmod(F.xxhash64("_area", "station_id"), "_parts"))
-    return (
-        salted_join(options, crowds, area, spread=["station_id"])
-        .where((F.col("_parts") == 1) | (F.col("_level") == len(_SIDES_M)))
-        .withColumn("_choice", F.row_number().over(widest_first))
-        .where(F.col("_choice") == 1)
-        .select(*stations.columns, F.concat_ws("/", "_area", part).alias("district"))
-    )
+    latitude, longitude = map(F.col, POSITION)
+    located = stations.where(geo.is_located(latitude, longitude))
+    listed = depots.select("network_id", "depot_id", "lat", "lon")
+    listed = listed.toDF("network_id", "station_id", *POSITION)
+    listed = listed.where(geo.is_located(latitude, longitude))
+    # An exact median holds each distinct value, and the rounding bounds their number.
+    centres = located.groupBy("network_id").agg(*(F.median(F.round(n, 3)).alias(n) for n in POSITION))
+    assumed = centres.join(listed, "network_id", "left_anti")
+    bases = materialize(listed.unionByName(assumed, allowMissingColumns=True), "depots")
+
+    nearest = nearest_station(located, bases, ["network_id"])
+    depot = F.struct(F.col("nearest.station_id").alias("id"), *(f"nearest.{n}" for n in POSITION))
+    squares_per_degree = math.radians(geo.EARTH_RADIUS_M) / side_m
+    east = F.pmod(longitude - F.col("nearest.longitude") + 180, F.lit(360)) - 180
+    east, north = east * F.cos(F.radians(latitude)), latitude - F.col("nearest.latitude")
+    square = (F.floor(degrees * squares_per_degree + 0.5) for degrees in (east, north))
+    name = F.coalesce(F.col("nearest.station_id").cast("string"), F.lit("centre"))
+    placed = nearest.withColumns({"depot": depot, "district": F.concat_ws("/", name, *square)})
+    return stations.join(placed.drop("nearest"), ["network_id", *POSITION], "left")

@@ -16,30 +16,18 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import DAY, longer_than, period_number
 
 
-def with_previous(
-    rows: DataFrame, series: Sequence[str], time: str, columns: Sequence[str]
+def with_position(
+    rows: DataFrame, series: Sequence[str], time: str, name: str, period: timedelta = DAY
 ) -> DataFrame:
-    """Add ``previous_<column>`` from the row before in the series; null in its first row."""
-    rows, day = rows.withColumn("_day", period_number(time, DAY)), [*series, "_day"]
-    across_days = Window.partitionBy(*series).orderBy("_day")
-    closing = rows.groupBy(*day).agg(*(F.max_by(name, time).alias(name) for name in columns))
-    carried = closing.select(*day, F.lag(F.struct(*columns)).over(across_days).alias("_carried"))
-
-    within_day = Window.partitionBy(*day).orderBy(time)
-    previous = F.coalesce(F.lag(F.struct(*columns)).over(within_day), "_carried")
-    linked = rows.join(carried, day).withColumn("_previous", previous)
-    return linked.select(
-        *rows.columns[:-1], *(F.col("_previous")[c].alias(f"previous_{c}") for c in columns)
-    )
-
+    """Add a bigint column ``name`` that counts each series' rows from 1, in time order.
 
-def with_position(rows: DataFrame, series: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add a bigint column ``name`` that counts each series' rows from 1, in time order."""
-    rows, day = rows.withColumn("_day", period_number(time, DAY)), [*series, "_day"]
-    so_far = F.sum("count").over(Window.partitionBy(*series).orderBy("_day"))
-    offsets = rows.groupBy(*day).count().select(*day, (so_far - F.col("count")).alias("_before"))
-    position = F.col("_before") + F.row_number().over(Window.partitionBy(*day).orderBy(time))
-    return rows.join(offsets, day).select(*rows.columns[:-1], position.alias(name))
+    A task sorts one ``period`` of a series, so a dense series calls for a short one.
+    """
+    rows, lane = rows.withColumn("_lane", period_number(time, period)), [*series, "_lane"]
+    so_far = F.sum("count").over(Window.partitionBy(*series).orderBy("_lane"))
+    offsets = rows.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("_before"))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*lane).orderBy(time))
+    return rows.join(offsets, lane).select(*rows.columns[:-1], position.alias(name))
 
 
 def runs(

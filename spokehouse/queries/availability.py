@@ -90,6 +90,21 @@ def dock_expansion_estimate(
     return availability.dock_expansion(_recent_hours(spark, data_dir, as_of), as_of)
 
 
+def downtime_cost_payback(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    revenue_per_ride: float = availability.REVENUE_PER_RIDE,
+    expansion_cost: float = availability.EXPANSION_COST,
+) -> DataFrame:
+    """The revenue that stations lost while empty or full, and when expanding one would pay back.
+
+    It turns the last 30 days' downtime into a case for or against each investment.
+    """
+    recent = _recent_hours(spark, data_dir, as_of)
+    return availability.downtime_cost(recent, as_of, revenue_per_ride, expansion_cost)
+
+
 def capacity_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A station's downtime in the week before and the week after each change of capacity.
 

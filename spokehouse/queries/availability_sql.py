@@ -77,22 +77,42 @@ LOST_RIDES_ESTIMATE = f"""
            coalesce(sum(usual), 0) AS lost_rides
     FROM steps WHERE starved GROUP BY ALL"""
 
-DOCK_EXPANSION_ESTIMATE = f"""
+_PRICED_STEPS = f"""(
     WITH usable AS (FROM {HOURS} WHERE {LAST_30_DAYS} AND capacity > 0),
     steps AS (
-        SELECT this.network_id, this.station_id, CAST(this.ts AS DATE) AS date,
-               prior.empty_slots <= 0 AS blocked,
-               avg(greatest(this.bikes_docked - prior.bikes_docked, 0)) FILTER (NOT blocked) OVER (
-                   PARTITION BY this.network_id, this.station_id, hour(this.ts)) AS usual
+        SELECT this.network_id, this.station_id, this.ts, prior.bikes_docked = 0 AS starved,
+               prior.empty_slots <= 0 AS blocked, this.bikes_docked - prior.bikes_docked AS change,
+               CASE WHEN NOT starved THEN greatest(-change, 0) END AS fall,
+               CASE WHEN NOT blocked THEN greatest(change, 0) END AS rise
         FROM usable AS this JOIN usable AS prior
           ON this.network_id = prior.network_id AND this.station_id = prior.station_id
          AND this.date_hour_utc = prior.date_hour_utc + INTERVAL 1 HOUR)
-    SELECT {STATION}, count(*) AS days_full, CAST(sum(blocked) AS BIGINT) AS hours_full,
-           sum(lost) AS lost_returns,
-           CAST(ceil(round(quantile_cont(lost, 0.9), 6)) AS BIGINT) AS extra_docks
-    FROM (SELECT {STATION}, date, count(*) AS blocked, coalesce(sum(usual), 0) AS lost
-          FROM steps WHERE blocked GROUP BY {STATION}, date)
-    GROUP BY ALL"""
+    SELECT *, avg(rise) OVER own AS own_rise,
+           CASE WHEN starved THEN coalesce(avg(fall) OVER own, avg(fall) OVER network)
+                WHEN blocked THEN coalesce(own_rise, avg(rise) OVER network) END AS loss
+    FROM steps
+    WINDOW own AS (PARTITION BY {STATION}, hour(ts)),
+           network AS (PARTITION BY network_id, hour(ts)))"""
+
+DOCK_EXPANSION_ESTIMATE = f"""
+    SELECT {STATION}, count(*) AS days_full, CAST(sum(hours) AS BIGINT) AS hours_full,
+           CAST(sum(hours - priced) AS BIGINT) AS unpriced_hours, sum(lost) AS lost_returns,
+           nullif(CAST(ceil(round(quantile_cont(lost, 0.9), 6)) AS BIGINT),
+                  CASE WHEN bool_or(observed < hours) THEN 0 END) AS extra_docks
+    FROM (SELECT {STATION}, count(*) AS hours, count(loss) AS priced, count(own_rise) AS observed,
+                 coalesce(sum(loss), 0) AS lost
+          FROM {_PRICED_STEPS} WHERE blocked GROUP BY {STATION}, CAST(ts AS DATE))
+    GROUP BY {STATION}"""
+
+DOWNTIME_COST_PAYBACK = f"""
+    SELECT {STATION}, count(*) AS hours, count(*) FILTER (starved OR blocked) AS hours_problem,
+           hours_problem - count(loss) AS unpriced_hours,
+           coalesce(sum(loss) FILTER (starved), 0) AS lost_rides,
+           coalesce(sum(loss) FILTER (blocked), 0) AS lost_returns,
+           2.5 * (lost_rides + lost_returns) AS lost_revenue,
+           CASE WHEN lost_revenue > 0 AND 5 * hours_problem >= hours
+                THEN 10000 * hours / (24 * lost_revenue) END AS payback_days
+    FROM {_PRICED_STEPS} GROUP BY {STATION} HAVING hours_problem > 0"""
 
 CAPACITY_CHANGE_IMPACT = f"""
     WITH kept AS (

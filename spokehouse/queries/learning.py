@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.learning import demand, outage, repairs, usage
-from spokehouse.models import history, hourly
+from spokehouse.functions.clock import as_utc
+from spokehouse.functions.stations import STATION
+from spokehouse.learning import demand, deployment, outage, repairs, targets, usage
+from spokehouse.models import hourly
 from spokehouse.models.rides import estimates
-from spokehouse.plans.warehouse import Warehouse
-from spokehouse.queries.inputs import AS_OF, docked, moved, snapshots, weather
+from spokehouse.operators.districts import DISTRICT_M
+from spokehouse.operators.latest import latest
+from spokehouse.queries.inputs import AS_OF, docked, moved, output_warehouse, raw, snapshots, weather
 from spokehouse.session import materialize, side_by_side
 
 # Backtests learn from what came before this time and are judged on the rest.
 TRAIN_UNTIL = datetime(2026, 1, 12, tzinfo=UTC)
+TARGET_ROUNDS = 8
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, train_until: datetime = TRAIN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    train_until: datetime = TRAIN_UNTIL,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The last week's hourly rides beside their prediction; also stores the demand outlook.
+    """The last week's hourly rides beside their prediction; also stores ``demand_outlook``.
 
     The week is held out from training, so the errors show what the outlook can be trusted for.
     """
     rides = materialize(estimates(moved(spark, data_dir)), "rides")
-    conditions, outlook = weather(spark, data_dir), Warehouse.scratch(spark)["demand_outlook"]
+    conditions, store = weather(spark, data_dir), output_warehouse(spark, warehouse)
     backtest, _ = side_by_side(
         spark,
         lambda: demand.predict_rides(rides, conditions, train_until),
-        lambda: outlook.replace(demand.demand_outlook(rides, conditions, as_of)),
+        lambda: store["demand_outlook"].replace(demand.demand_outlook(rides, conditions, as_of)),
     )
     return backtest
 
@@ -51,25 +60,86 @@ def station_outage_risk(
     return risks.where(F.col("outage").isNotNull())
 
 
-def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations sorted into four types by their weekday occupancy; also stores the four means.
+def station_usage_clusters(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Stations sorted into four types by their weekday occupancy; also stores ``usage_profiles``.
 
     Stations that drain in the morning and those that fill call for opposite treatment.
     """
     assigned = usage.assign_clusters(usage.weekday_profiles(docked(spark, data_dir)))
-    means = Warehouse.scratch(spark).publish("usage_profiles", usage.mean_profiles(assigned))
+    store = output_warehouse(spark, warehouse)
+    means = store.publish("usage_profiles", usage.mean_profiles(assigned))
     return usage.with_distances(assigned, means)
 
 
 def predictive_maintenance_schedule(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, min_risk: float = repairs.MIN_RISK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    min_risk: float = repairs.MIN_RISK,
+    district_m: float = DISTRICT_M,
 ) -> DataFrame:
-    """Visits to stations likely to need repair, placed in the coming week's quietest hours."""
+    """Visits to stations that are faulty or likely to become so, in the coming week's quiet hours.
+
+    ``reason`` tells the predicted faults from those that are there already.
+    """
     readings, conditions = snapshots(spark, data_dir), weather(spark, data_dir)
+    tickets, depots = (raw(spark, data_dir, name) for name in ("repair_tickets", "truck_depots"))
     risks, rides = side_by_side(
         spark,
-        lambda: repairs.repair_risk(hourly.station_hours(readings), conditions, as_of),
+        lambda: repairs.repair_risk(hourly.station_hours(readings), conditions, tickets, as_of),
         lambda: materialize(estimates(moved(spark, data_dir)), "rides"),
     )
-    positions = history.latest_station_attributes(readings)
-    return repairs.schedule_visits(risks, positions, rides, conditions, as_of, min_risk)
+    due = repairs.with_reason(risks, as_of, min_risk)
+    slots = repairs.quiet_slots(due.select("network_id").distinct(), rides, conditions, as_of)
+    positions = latest(readings.drop("name"), STATION, "snapshot_ts_utc")
+    return repairs.schedule_visits(due, positions, depots, slots, district_m)
+
+
+def weather_aware_deployment(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    train_until: datetime = TRAIN_UNTIL,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """The bikes each station needed for last week's rushes; also stores ``deployment_outlook``.
+
+    Beside the need under that day's weather stands the usual one, to show what the forecast saves.
+    """
+    readings, conditions = snapshots(spark, data_dir), weather(spark, data_dir)
+    rushes, stations = side_by_side(
+        spark,
+        lambda: materialize(deployment.station_rushes(readings), "rushes"),
+        lambda: materialize(readings.select(*STATION).distinct(), "stations"),
+    )
+    outlook = output_warehouse(spark, warehouse)["deployment_outlook"]
+    backtest, _ = side_by_side(
+        spark,
+        lambda: deployment.deployment_plan(rushes, conditions, as_utc(train_until).date()),
+        lambda: outlook.replace(deployment.deployment_outlook(rushes, stations, conditions, as_of)),
+    )
+    return backtest
+
+
+def ridership_growth_targets(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    mondays: Sequence[date] = (),
+    horizon_weeks: int = 4,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Weekly ride targets with a likely range, and how they held; also stores ``growth_targets``.
+
+    Targets are set on the given ``mondays``, by default the last eight up to ``as_of``. The table
+    gets those of the last one.
+    """
+    today = as_utc(as_of).date()
+    mondays = mondays or [today - timedelta(today.weekday() + 7 * n) for n in range(TARGET_ROUNDS)]
+    rides = moved(spark, data_dir, as_utc(min(mondays) - timedelta(weeks=targets.HISTORY_WEEKS)))
+    planned = materialize(targets.growth_targets(rides, mondays, horizon_weeks), "targets")
+    newest = planned.where(F.col("set_on") == F.lit(max(mondays)))
+    output_warehouse(spark, warehouse)["growth_targets"].replace(newest)
+    return planned

@@ -19,9 +19,11 @@ from spokehouse.queries.landing_sql import (
     READING_KEY,
     READING_VALUES,
     STATION_ENTRIES,
-    WEATHER_ENTRIES,
+    polls_of,
+    weather_time,
 )
 from spokehouse.queries.models_sql import BIKES_DOCKED_HOURLY, STG_STATION_SNAPSHOT
+from spokehouse.sources.schemas import WEATHER_ARRAYS
 
 _NEVER_NULL = {
     "station_snapshot": ["station_id", "snapshot_ts_utc", "loaded_at_utc"],
@@ -149,10 +151,17 @@ def _fields_of(feed: str, entries: str, fields: str) -> str:
 
 
 _TIMED_ENTRIES = f"(SELECT *, nullif(time_is_fallback, true) AS updated_at FROM {STATION_ENTRIES})"
+_ELEMENTS = ", ".join(
+    f"(doc ->> '$.hourly.{name}[*]')[i] AS {column}" for name, (column, _) in WEATHER_ARRAYS.items()
+)
+_WEATHER_POSITIONS = f"""(
+    SELECT network_id, {weather_time("times[i]")} AS ts_utc, {_ELEMENTS}
+    FROM (SELECT *, generate_subscripts(times, 1) AS i
+          FROM (SELECT *, doc ->> '$.hourly.time[*]' AS times FROM {polls_of("weather_polls")})))"""
 FEED_FIELD_COVERAGE = f"""
     {_fields_of("station", _TIMED_ENTRIES, f"station_id, updated_at, {READING_VALUES}, slots")}
     UNION ALL
-    {_fields_of("weather", WEATHER_ENTRIES, MEASURES)}"""
+    {_fields_of("weather", _WEATHER_POSITIONS, f"ts_utc, {MEASURES}")}"""
 
 _SOUND = f"(FROM {SNAPSHOTS} WHERE capacity > 0 AND free_bikes NOT IN (-1, 255))"
 RIDE_ESTIMATE_BIAS = f"""

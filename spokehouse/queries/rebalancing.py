@@ -7,7 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import moves, rebalancing, routes
-from spokehouse.queries.inputs import AS_OF, snapshots
+from spokehouse.functions.stations import STATION
+from spokehouse.operators.districts import DISTRICT_M, with_district
+from spokehouse.operators.latest import latest
+from spokehouse.queries.inputs import AS_OF, raw, snapshots
+from spokehouse.session import materialize
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +50,17 @@ def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalancing_truck_routes(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    truck: routes.Truck = routes.Truck(),
+    district_m: float = DISTRICT_M,
 ) -> DataFrame:
-    """The stops of truck tours that refill and clear stations before the next two rushes."""
+    """Truck tours from the depots that refill and clear stations before the next two rushes.
+
+    It also says how many trucks and bikes that takes, and why any other station gets no visit.
+    """
+    newest = materialize(latest(snapshots(spark, data_dir), STATION, "snapshot_ts_utc"), "stations")
+    stations = with_district(newest, raw(spark, data_dir, "truck_depots"), district_m)
     losses = rush_hour_prepositioning(spark, data_dir, as_of)
-    return routes.truck_routes(routes.service_needs(_stations(spark, data_dir), losses, as_of))
+    return routes.truck_routes(routes.service_needs(stations, losses, as_of, truck), truck)

@@ -51,6 +51,17 @@ def weather_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.weather_demand_regression(moved(spark, data_dir), weather(spark, data_dir))
 
 
+def weather_effect_significance(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Which effects of rain, wind and temperature on ridership are real, with their intervals.
+
+    Plan on a network's weather effect only where it is marked ``significant``.
+    """
+    rides = moved(spark, data_dir, first_midnight(as_of, marts.DAILY_HISTORY_DAYS))
+    return analysis.weather_effect_significance(rides, weather(spark, data_dir), as_of)
+
+
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far weather forecasts miss the later observation, by lead time.
 

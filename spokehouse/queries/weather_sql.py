@@ -1,7 +1,7 @@
 """The weather reports in plain SQL."""
 
 from spokehouse.queries.inputs_sql import AS_OF, RIDES, WEATHER, decimal_mean, decimal_sum, minutes
-from spokehouse.queries.landing_sql import iso_time, polls_of
+from spokehouse.queries.landing_sql import polls_of, weather_time
 from spokehouse.queries.models_sql import DAILY_WEATHER_RIDES
 
 OBSERVED_DAILY_WEATHER = f"""
@@ -46,7 +46,7 @@ WEATHER_FORECAST_ERROR = f"""
         FROM (SELECT *, unnest(['temperature_2m', 'precipitation', 'wind_speed_10m']) AS variable
               FROM {polls_of("weather_polls")})),
     pairs AS (
-        SELECT DISTINCT ON (poll_id, variable, ts) *, {iso_time("moment")} AS ts
+        SELECT DISTINCT ON (poll_id, variable, ts) *, {weather_time("moment")} AS ts
         FROM (SELECT poll_id, network_id, fetched_at, variable, unnest(times) AS moment,
                      CAST(unnest(amounts) AS DOUBLE) AS amount, generate_subscripts(times, 1) AS i
               FROM lists)

@@ -1,6 +1,7 @@
 """The reports on cases worked out by hand, at their boundaries and with other settings."""
 
 from datetime import date, timedelta
+from random import Random
 
 import pytest
 
@@ -95,7 +96,66 @@ def test_blocked_hours_are_priced_at_the_usual_demand_for_their_time_of_day(spar
     ]
     docked = bikes_docked_hourly(staged(spark, *readings, reading("2026-01-14 09:00", 0, 10)))
     assert rows(availability.lost_rides(docked, AS_OF)) == [("north", "a", 2, 1, (4 + 1) / 4)]
-    assert rows(availability.dock_expansion(docked, AS_OF)) == [("north", "a", 2, 2, 4.0, 2)]
+    assert rows(availability.dock_expansion(docked, AS_OF)) == [("north", "a", 2, 2, 0, 4.0, 2)]
+
+
+def test_a_station_that_is_always_full_is_never_told_that_it_needs_nothing(spark):
+    levels = {("busy", "full"): (10, 10), ("busy", "open"): (2, 5), ("idle", "full"): (10, 10)}
+    levels |= {("idle", "open"): (2, 2), ("alone", "full"): (10, 10)}
+    readings = [
+        reading(at("07:00") + day * DAY + hour * HOUR, bikes, 10 - bikes, station, network_id=network)
+        for (network, station), pair in levels.items()
+        for day in range(5)
+        for hour, bikes in enumerate(pair)
+    ]
+    docked = bikes_docked_hourly(staged(spark, *readings))
+    assert rows(availability.dock_expansion(docked, AS_OF).drop("station_id")) == [
+        ("alone", 5, 5, 5, 0.0, None),
+        ("busy", 5, 5, 0, 15.0, 3),
+        ("idle", 5, 5, 0, 0.0, None),
+    ]
+
+
+def test_an_expansion_pays_back_only_where_a_fifth_of_the_hours_are_blocked(spark):
+    mornings = {"chronic": [(0, 0)] + [(6, 2)] * 4, "rare": [(0, 0)] + [(6, 4)] * 5, "fine": [(5, 5)]}
+    readings = [
+        reading(at("07:00") + day * DAY + hour * HOUR, bikes, 10 - bikes, station)
+        for station, days in mornings.items()
+        for day, levels in enumerate(days)
+        for hour, bikes in enumerate(levels)
+    ]
+    docked = bikes_docked_hourly(staged(spark, *readings))
+    costs = availability.downtime_cost(docked, AS_OF, revenue_per_ride=5, expansion_cost=960)
+    assert rows(costs.drop("network_id")) == [
+        ("chronic", 5, 1, 0, 4.0, 0.0, 20.0, 10.0),
+        ("rare", 6, 1, 0, 2.0, 0.0, 10.0, None),
+    ]
+
+
+def test_a_weather_field_that_nine_of_ten_polls_lack_is_a_tenth_filled(spark):
+    times = ["2026-01-12T07:00", "2026-01-12T08:00"]
+    bodies = [weather_body(times)] + [weather_body(times, cloud_cover=None)] * 9
+    polls = raw_frame(spark, "weather_polls", (poll(n, "08:00", b) for n, b in enumerate(bodies)))
+    shares = dict(rows(feeds.feed_field_coverage(polls.limit(0), polls), "field", "filled_pct"))
+    assert shares.pop("cloud_cover_pct") == 10.0
+    assert list(shares.values()) == [100.0] * 6
+
+
+def test_a_weather_effect_is_significant_only_with_a_month_of_days(spark):
+    noise = Random(1)
+    days = [AS_OF - n * DAY for n in range(30)]
+    rain = {day: float(noise.randrange(5)) for day in days}
+    counts = {day: int(100 - 10 * rain[day]) + noise.randrange(3) for day in days}
+    hours = [
+        weather_hour(day, precip_mm=rain[day], temp_c=-rain[day] if n else None, wind_mps=7.3)
+        for n, day in enumerate(days)
+    ]
+    tests = weather.weather_effect_significance(ride_frame(spark, counts), staged_weather(spark, *hours), AS_OF)
+    assert rows(tests, "variable", "days", "effect", "q_value", "significant") == [
+        ("rain_mm", 30, pytest.approx(-10, abs=0.3), 1e-6, True),
+        ("temp_c", 29, pytest.approx(10, abs=0.3), 1e-6, False),
+        ("wind_mps", 30, None, None, False),
+    ]
 
 
 def test_the_worst_fifth_rounds_up_and_splits_ties(spark):

@@ -1,23 +1,34 @@
 """Learned models: accuracy on held-out time, and that nothing later leaks into a prediction."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import instant
-from spokehouse.learning import demand, outage, repairs, usage
+from spokehouse.learning import demand, deployment, outage, repairs, targets, usage
 from spokehouse.models.hourly import bikes_docked_hourly, station_hours
+from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import inputs, learning
 from spokehouse.queries.inputs_sql import HOURS, RIDE_DAYS, RIDES, WEATHER
 from spokehouse.queries.learning import TRAIN_UNTIL
 from spokehouse.queries.weather import weather_demand_regression
-from tests.builders import at, reading, ride_frame, staged, staged_weather, weather_hour
+from tests.builders import (
+    at,
+    frame,
+    raw_frame,
+    reading,
+    ride_frame,
+    staged,
+    staged_weather,
+    weather_hour,
+)
 from tests.compare import assert_same, rows, run_sql, to_table
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 CUTOFF = TRAIN_UNTIL.replace(tzinfo=None)
+NOW = at("2026-01-19 12:00")
 STATION = ["network_id", "station_id"]
 DATA = pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 
@@ -38,7 +49,16 @@ def test_demand_forecast_covers_every_later_hour(spark, data_sets, concurrently,
                 QUALIFY NOT past AND count_if(past) OVER network >= 48""",
             data_sets[data],
         )
-        forecast = learning.hourly_demand_forecast(spark, data_sets[data])
+        warehouse = Warehouse.scratch(spark)
+        forecast = learning.hourly_demand_forecast(spark, data_sets[data], warehouse=warehouse.root)
+        coming = f"""
+            SELECT network_id, date_hour_utc FROM {WEATHER}
+            WHERE date_hour_utc > '{NOW}' AND network_id IN (
+                SELECT network_id FROM {RIDES} WHERE date_hour_utc < '{NOW}'
+                GROUP BY ALL HAVING count(*) >= 48)"""
+        outlook = warehouse.read("demand_outlook").where("predicted_rides >= 0")
+        assert_same(outlook.drop("predicted_rides"), run_sql(coming, data_sets[data]))
+        assert not outlook.isEmpty()
         assert_same(forecast.drop("predicted_rides"), expected.drop_columns("usual"))
         got, naive = to_table(forecast).to_pandas(), expected.to_pandas()
         assert np.isfinite(got.predicted_rides).all() and (got.predicted_rides >= 0).all()
@@ -94,7 +114,7 @@ def test_outage_risk_does_not_look_ahead(spark, data_sets):
     assert_same(live.drop("outage"), hindsight.drop("outage"))
 
 
-def test_usage_clusters_are_tight_and_stable(spark, data_sets):
+def test_usage_clusters_are_tight_and_stable(spark, data_sets, warehouse):
     by_hour = f"""
         SELECT network_id, station_id, hour(ts) AS hour, avg(bikes_docked / capacity) AS occupancy,
                count(*) AS hours
@@ -102,13 +122,16 @@ def test_usage_clusters_are_tight_and_stable(spark, data_sets):
     wide = run_sql(by_hour, data_sets["sf0.01"]).to_pandas().pivot(index=STATION, columns="hour")
     wide = wide.dropna().sort_index()
     profiles = wide.occupancy.sub(wide.occupancy.mean(axis=1), axis=0)
-    got = to_table(learning.station_usage_clusters(spark, data_sets["sf0.01"])).to_pandas()
-    got = got.set_index(STATION).sort_index()
+    clusters = learning.station_usage_clusters(spark, data_sets["sf0.01"], warehouse.root)
+    got = to_table(clusters).to_pandas().set_index(STATION).sort_index()
 
     means = profiles.groupby(got.cluster).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert got.hours.to_dict() == wide.hours.sum(axis=1).to_dict()
     assert list(means.index) == [0, 1, 2, 3]
+    _, sizes, stored = zip(*rows(warehouse.read("usage_profiles")))
+    assert list(sizes) == got.cluster.value_counts().sort_index().tolist()
+    assert np.array(stored) == pytest.approx(means.to_numpy())
     assert list(got.distance) == pytest.approx(distances[range(len(got)), got.cluster])
     assert (distances.argmin(axis=1) == got.cluster).mean() >= 0.95
     assert (got.distance**2).sum() <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2
@@ -169,25 +192,62 @@ def test_faults_are_read_from_symptoms_that_last(spark):
     assert faults == {name: name for name in ("shut", "no_counts", "docks_lost", "frozen")}
 
 
-def test_repair_risk_ranks_the_faults_of_a_held_out_week(spark, data_sets):
-    hours = station_hours(inputs.snapshots(spark, data_sets["sf0.01"]))
-    risks = repairs.repair_risk(hours, inputs.weather(spark, data_sets["sf0.01"]), CUTOFF)
-    week = repairs.daily_faults(hours).where(F.col("date").between("2026-01-12", "2026-01-18"))
-    failed = week.groupBy(*STATION).agg((F.count("fault") > 0).alias("failed"))
-    got = to_table(risks.join(failed, STATION)).to_pandas()
-    assert area_under_curve(got.risk, got.failed) > 0.6
+def test_new_faults_of_a_held_out_week_are_ranked_better_than_by_past_tickets(spark, data_sets):
+    folder, opened = data_sets["sf0.1"], F.col("opened_at")
+    hours, tickets = station_hours(inputs.snapshots(spark, folder)), inputs.raw(spark, folder, "repair_tickets")
+    risks = repairs.repair_risk(hours, inputs.weather(spark, folder), tickets, CUTOFF)
+    sound = repairs.with_reason(risks, CUTOFF, min_risk=0).where("reason = 'predicted'")
+    counts = tickets.distinct().groupBy(*STATION).agg(
+        F.count_if(opened.between(instant(CUTOFF - 28 * DAY), instant(CUTOFF))).alias("past"),
+        F.count_if(opened.between(instant(CUTOFF), instant(CUTOFF + 7 * DAY))).alias("coming"),
+    )
+    got = to_table(sound.join(counts, STATION, "left").fillna(0)).to_pandas()
+    model, baseline = (area_under_curve(scores, got.coming > 0) for scores in (got.risk, got.past))
+    assert model > max(0.68, baseline + 0.1)
+
+
+def test_present_faults_are_told_from_predicted_ones(spark):
+    just_heard, silent = NOW - DAY, NOW - DAY - timedelta(seconds=1)
+    stations = [
+        ("north", "open_ticket", 0.9, "shut", True, silent),
+        ("north", "silent", 0.0, None, False, silent),
+        ("north", "symptom", 0.9, "frozen", False, NOW),
+        ("north", "predicted", 0.5, None, False, just_heard),
+        ("north", "sound", 0.49, None, False, just_heard),
+        ("south", "network_silent", 0.0, None, False, silent),
+    ]
+    columns = """network_id string, station_id string, risk double, symptom string,
+        has_open_ticket boolean, last_seen_at timestamp"""
+    due = repairs.with_reason(frame(spark, columns, stations), NOW, min_risk=0.5)
+    reasons = dict(rows(due, "station_id", "reason"))
+    assert reasons == {row[1]: row[1] for row in stations if row[1] != "sound"}
+
+
+def test_a_ticket_is_open_until_it_is_closed_and_unknown_before_it_is_opened(spark):
+    times = {"open": ("01:00", None), "closing": ("01:00", "09:00"), "closed": ("01:00", "02:00")}
+    times |= {"later": ("09:00", None), "unlisted": ("01:00", None)}
+    tickets = [
+        (number, "north", station, at(opened), closed and at(closed), " Lock")
+        for number, (station, (opened, closed)) in enumerate(times.items())
+    ]
+    hours = station_hours(staged(spark, *(reading("00:00", 1, 1, name) for name in list(times)[:4])))
+    listed = raw_frame(spark, "repair_tickets", tickets * 2)
+    risks = repairs.repair_risk(hours, staged_weather(spark), listed, at("08:00"))
+    is_open = dict(rows(risks, "station_id", "has_open_ticket"))
+    assert is_open == {"open": True, "closing": True, "closed": False, "later": False}
 
 
-def test_every_risky_station_gets_one_visit_in_a_quiet_hour(spark):
-    stations = staged(spark, *(reading("00:00", 1, 1, f"s{n:03d}") for n in range(120)))
-    risks = stations.selectExpr(*STATION, "int(substr(station_id, 2)) / 120 AS risk")
-    risks = risks.withColumn("last_fault", F.lit("shut"))
+def test_every_due_station_gets_one_visit_in_a_quiet_hour_and_present_faults_go_first(spark):
+    stations = staged(spark, *(reading("00:00", 1, 1, f"s{n:03d}") for n in range(60)))
+    due = stations.selectExpr(*STATION, "int(substr(station_id, 2)) / 60 AS risk")
+    due = due.withColumn("reason", F.when(F.col("risk") < 0.1, "silent").otherwise("predicted"))
     past = [CUTOFF - n * HOUR for n in range(1, 24 * 14)]
     moved = ride_frame(spark, {time: 1 if 12 <= time.hour < 18 else 30 for time in past})
+    slots = repairs.quiet_slots(due.select("network_id").distinct(), moved, staged_weather(spark), CUTOFF)
 
-    plan = repairs.schedule_visits(risks, stations, moved, staged_weather(spark), CUTOFF, 0.5)
-    visits = to_table(plan).to_pandas().sort_values("risk", ascending=False)
-    assert sorted(visits.station_id) == [f"s{n:03d}" for n in range(60, 120)]
+    plan = repairs.schedule_visits(due, stations, raw_frame(spark, "truck_depots", []), slots)
+    visits = to_table(plan).to_pandas().sort_values(["reason", "risk"], ascending=False)
+    assert sorted(visits.station_id) == [f"s{n:03d}" for n in range(60)]
     assert visits.visit_at.dt.hour.between(12, 17).all()
     assert visits.visit_at.between(CUTOFF, CUTOFF + 7 * DAY).all()
     assert visits.visit_at.is_monotonic_increasing
@@ -197,9 +257,69 @@ def test_every_risky_station_gets_one_visit_in_a_quiet_hour(spark):
 @DATA
 def test_maintenance_is_scheduled_within_the_coming_week(spark, data_sets, concurrently, data):
     def check(data):
-        plan = learning.predictive_maintenance_schedule(spark, data_sets[data])
-        visits, now = to_table(plan).to_pandas(), at("2026-01-19 12:00")
-        assert len(visits) > 0 and not visits.duplicated(STATION).any()
-        assert visits.visit_at.between(now + HOUR, now + 7 * DAY).all()
+        plan = to_table(learning.predictive_maintenance_schedule(spark, data_sets[data])).to_pandas()
+        assert len(plan) > 0 and not plan.duplicated(STATION).any()
+        is_visited = plan.visit_at.between(NOW + HOUR, NOW + 7 * DAY)
+        assert (is_visited == (plan.reason != "network_silent")).all()
 
     concurrently(check)
+
+
+def test_a_rush_counts_only_with_four_sound_hours(spark):
+    counts = {"sound": [9, 4, 2, 6], "spike": [9, 255, 2, 6], "short": [9, 4, 2]}
+    readings = [
+        reading(CUTOFF + hour * HOUR, bikes, 3, station)
+        for station, levels in counts.items()
+        for hour, bikes in enumerate(levels, 6)
+    ]
+    rushes = deployment.station_rushes(staged(spark, *readings))
+    assert rows(rushes) == [("north", "sound", CUTOFF.date(), "morning", 9, 12, 7)]
+
+
+def test_deployment_beats_each_stations_own_quantile_and_saves_bikes_in_rain(spark, data_sets, warehouse):
+    rush = "if(hour(date_hour_utc) < 12, 'morning', 'evening') AS rush, date_hour_utc::DATE AS date"
+    in_rush = "hour(date_hour_utc) IN (6, 7, 8, 9, 15, 16, 17, 18)"
+    rushes = f"""
+        SELECT *, quantile_cont(draw, 0.9) FILTER (date < '{CUTOFF}')
+                      OVER (PARTITION BY network_id, station_id, rush) AS plain
+        FROM (SELECT network_id, station_id, {rush}, arg_min(capacity, ts) AS capacity,
+                     arg_min(free_bikes, ts) AS stock, stock - min(free_bikes) AS draw
+              FROM {HOURS} WHERE {in_rush} AND free_bikes BETWEEN 0 AND 254 AND capacity > 0
+              GROUP BY 1, 2, 3, 4 HAVING count(*) = 4)
+        LEFT JOIN (SELECT network_id, {rush}, sum(precip_mm) AS rain
+                   FROM {WEATHER} WHERE {in_rush} GROUP BY ALL) USING (network_id, rush, date)
+        QUALIFY date >= '{CUTOFF}'"""
+    expected = run_sql(rushes, data_sets["sf0.01"]).to_pandas()
+    plan = learning.weather_aware_deployment(spark, data_sets["sf0.01"], warehouse=warehouse.root)
+    got = to_table(plan).to_pandas().merge(expected, validate="1:1")
+    assert len(got) == len(expected) == plan.count() > 1000
+
+    def loss(predicted):
+        return np.maximum(9 * (got.draw - predicted), predicted - got.draw)[got.plain.notna()].mean()
+
+    assert loss(got.bikes_needed) <= min(0.9 * loss(got.plain), loss(got.usual_bikes))
+    assert got.bikes_needed[got.rain > 0].sum() < got.usual_bikes[got.rain > 0].sum()
+    short = np.minimum(np.ceil(got.bikes_needed), got.capacity) - got.stock
+    assert (got.bikes_to_bring == short.clip(lower=0)).all()
+    outlook = to_table(warehouse.read("deployment_outlook")).to_pandas()
+    assert set(zip(outlook.date, outlook.rush)) == {(NOW.date(), "evening")}
+    assert (outlook.bikes_needed >= 0).all() and not outlook.duplicated(STATION).any()
+
+
+def test_targets_need_four_complete_weeks_and_ignore_what_came_later(spark):
+    monday = date(2025, 12, 1)
+    days = {at("2025-11-03 08:00") + n * DAY: 100 if n < 28 else 900 for n in range(41)}
+    mondays = [monday - 7 * DAY, monday]
+    first, second = rows(targets.growth_targets(ride_frame(spark, days), mondays, horizon_weeks=2))
+    assert first[:6] == ("north", monday, monday, 700, 6300, pytest.approx(700))
+    assert second[:6] == ("north", monday, monday + 7 * DAY, 700, None, pytest.approx(700))
+    assert second[6] < first[6] < 700 < first[7] < second[7]
+
+
+def test_targets_beat_the_last_week_and_their_ranges_hold(spark, data_sets, warehouse):
+    planned = learning.ridership_growth_targets(spark, data_sets["sf0.1"], warehouse=warehouse.root)
+    got = to_table(planned).to_pandas().dropna()
+    assert len(got) >= 500
+    assert (got.rides - got.target_rides).abs().mean() <= 0.95 * (got.rides - got.base_rides).abs().mean()
+    assert 0.65 <= got.rides.between(got.low_rides, got.high_rides).mean() <= 0.9
+    assert_same(warehouse.read("growth_targets"), planned.where(F.col("set_on") == NOW.date()))

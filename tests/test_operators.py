@@ -10,7 +10,12 @@ from spokehouse.operators.components import connected_components
 from spokehouse.operators.latest import latest
 from spokehouse.operators.merge import OnSchemaChange, last_write_wins, upsert
 from spokehouse.operators.ridge import fit_ridge
-from spokehouse.operators.sequences import runs, with_position, with_previous
+from spokehouse.operators.sequences import runs, with_position
+from spokehouse.operators.significance import (
+    coefficient_test,
+    student_critical_value,
+    with_q_value,
+)
 from spokehouse.operators.skew import salted_join
 from spokehouse.operators.versions import advance_history, versions_at
 from tests.builders import at, frame
@@ -83,13 +88,10 @@ def test_runs_equal_a_sequential_scan(spark, series, max_gap):
     assert set(rows(long_ones)) == {tuple(run) for run in expected if run[4] >= 3}
 
 
-def test_positions_and_predecessors_reach_across_silent_days(spark, series):
-    linked = with_previous(frame(spark, SERIES, series), ["id"], "ts", ["value"])
-    expected = [
-        (*point, series[index - 1][2] if index % 300 else None, index % 300 + 1)
-        for index, point in enumerate(series)
-    ]
-    assert rows(with_position(linked, ["id"], "ts", "position")) == expected
+@pytest.mark.parametrize("period", [timedelta(days=1), timedelta(minutes=1)])
+def test_positions_reach_across_silent_periods(spark, series, period):
+    numbered = with_position(frame(spark, SERIES, series), ["id"], "ts", "position", period)
+    assert rows(numbered) == [(*point, index % 300 + 1) for index, point in enumerate(series)]
 
 
 def test_history_opens_a_version_only_when_a_tracked_column_changes(spark):
@@ -122,7 +124,7 @@ def test_checks_count_their_own_violations(spark):
         checks.accepted_range("docks", low=0, high=5, inclusive=False): 3,
         checks.station_capacity_valid("size", "bikes", "docks"): 1,
     }
-    counted = rows(checks.count_failures(table, list(expected)))
+    counted = rows(checks.count_failures(table, list(expected)).drop("model"))
     assert counted == sorted((check.column, check.test, n) for check, n in expected.items())
     assert {check: check.violations(table).count() for check in expected} == expected
 
@@ -156,3 +158,33 @@ def test_salted_join_equals_a_plain_join(spark):
     left = frame(spark, "k int, n int", [(n % 7 if n % 3 == 0 else 1, n) for n in range(500)])
     right = frame(spark, "k int, label string", [(1, "x"), (1, "y"), (2, "z"), (9, "unmatched")])
     assert rows(salted_join(left, right, ["k"], spread=["n"])) == rows(left.join(right, "k"))
+
+
+def test_critical_values_equal_the_printed_tables():
+    table = {1: 12.7062, 2: 4.3027, 3: 3.1824, 10: 2.2281, 25: 2.0595, 120: 1.9799}
+    assert {n: round(student_critical_value(0.95, n), 4) for n in table} == table
+
+
+def test_a_coefficient_test_equals_the_closed_form_and_refuses_degenerate_fits():
+    generator = np.random.default_rng(2)
+    controls = np.column_stack([np.ones(14), np.arange(14), np.arange(14) % 7 >= 5])
+    variable, target = generator.normal(size=(2, 14))
+    design = np.column_stack([variable, controls])
+    weights, [squares], *_ = np.linalg.lstsq(design, target)
+    error = np.sqrt(squares / 10 * np.linalg.inv(design.T @ design)[0, 0])
+    grid = np.linspace(0, abs(weights[0]) / error, 20_001)
+    p_value = 1 - 2 * np.trapezoid(0.3891084 * (1 + grid**2 / 10) ** -5.5, grid)
+    expected = weights[0], weights[0] - 2.228139 * error, weights[0] + 2.228139 * error, p_value
+    assert coefficient_test(target, variable, controls, 0.95) == pytest.approx(expected, abs=1e-6)
+    assert coefficient_test(target, np.full(14, 0.1), controls, 0.95) is None
+    assert coefficient_test(3 * variable + controls[:, 1], variable, controls, 0.95) is None
+
+
+def test_q_values_equal_the_sorted_definition(spark):
+    p_values = (np.random.default_rng(3).random(900) ** 4).round(3).tolist() + [1.0]
+    ordered = sorted(p_values)
+    scaled = [p * len(ordered) / rank for rank, p in enumerate(ordered, 1)]
+    tests = frame(spark, "p_value double", [(p,) for p in [None, *p_values]])
+    blank, *adjusted = rows(with_q_value(tests))
+    assert blank == (None, None)
+    assert [q for _, q in adjusted] == pytest.approx([min(scaled[i:]) for i in range(len(scaled))])

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from spokehouse.plans import quality
 from spokehouse.queries.catalog import all_queries
 from spokehouse.queries.inputs import AS_OF, docked, moved
+from spokehouse.sources.raw import RawFolder
 
 # Queries that are a single plan, with no stored step to hide a part of it.
 SINGLE_PLANS = """
@@ -68,3 +70,12 @@ def test_the_top_stations_are_trimmed_before_a_network_meets_in_one_task(spark,
 @pytest.mark.parametrize("name", ["decode_station_polls", "decode_weather_polls"])
 def test_a_response_is_parsed_once(spark, data_sets, plan_of, name):
     assert plan_of(all_queries()[name](spark, data_sets["sf0.001"])).count("from_json") == 1
+
+
+def test_related_figures_share_a_scan_of_the_readings(spark, data_sets, plan_of):
+    def scans(report):
+        return len(re.findall("ReadSchema: .*snapshot_ts_utc", plan_of(report)))
+
+    models = quality.tested_models(RawFolder(spark, data_sets["sf0.001"]))
+    assert scans(all_queries()["ride_estimate_bias"](spark, data_sets["sf0.001"])) == 1
+    assert scans(quality.run_checks(models)) == scans(quality.failed_check_rows(models)) == 2

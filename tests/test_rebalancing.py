@@ -8,18 +8,17 @@ from random import Random
 
 import pytest
 
-from spokehouse.analytics import rebalancing, routes
-from spokehouse.analytics.moves import STATIONS_PER_TASK, rebalancing_moves
+from spokehouse.analytics import moves, rebalancing, routes
 from spokehouse.operators.districts import with_district
 from spokehouse.operators.nearest import nearest_station
 from spokehouse.queries import rebalancing as queries
 from spokehouse.queries.inputs import snapshots
 from spokehouse.queries.rebalancing_sql import NEAREST_RELIEF_STATION
-from tests.builders import at, frame, reading, staged
+from tests.builders import at, deliver, frame, raw_frame, reading, staged
 from tests.compare import assert_same, rows, run_sql, to_table
 
 PLACES = "network_id string, station_id string, latitude double, longitude double"
-NEEDS = f"{PLACES}, rush string, rush_starts_at timestamp, bikes_to_bring int"
+NEEDS = f"{PLACES}, rush string, rush_starts_at timestamp, bikes_to_bring int, obstacle string"
 
 
 @pytest.fixture(scope="module")
@@ -39,21 +38,60 @@ def serve_one_by_one(stations):
     for station in listed:
         bikes = min(max(station["bikes_available"], 0), station["capacity"])
         station["left"] = bikes - station["capacity"] // 2
-    pairs = [(a, b) for a in listed for b in listed if a["network_id"] == b["network_id"]]
-    moves = []
+    givers, takers = ([s for s in listed if sign * s["left"] > 0] for sign in (1, -1))
+    pairs = [(a, b) for a in givers for b in takers if a["network_id"] == b["network_id"]]
+    served = []
     for a, b in sorted(pairs, key=lambda ab: (metres(*ab), *(end["station_id"] for end in ab))):
         bikes = min(a["left"], -b["left"])
         if bikes > 0 and metres(a, b) <= 1000:
             a["left"], b["left"] = a["left"] - bikes, b["left"] + bikes
-            moves.append((a["network_id"], a["station_id"], b["station_id"], bikes, metres(a, b)))
-    return sorted(moves)
+            served.append((a["network_id"], a["station_id"], b["station_id"], bikes, metres(a, b)))
+    return sorted(served)
 
 
-@pytest.mark.parametrize("per_task", [STATIONS_PER_TASK, 25])
-def test_moves_equal_serving_all_pairs_one_by_one(stations, per_task):
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for each pass that a plan of moves takes."""
+    started, in_tiles = [], moves._in_tiles
+    monkeypatch.setattr(moves, "_in_tiles", lambda *given: started.append(1) or in_tiles(*given))
+    return started
+
+
+def north_of(latitude, offset_m):
+    return latitude + math.degrees(offset_m / 6_371_000)
+
+
+def depots(spark, *positions):
+    listed = [(number, "north", None, *position) for number, position in enumerate(positions, 1)]
+    return raw_frame(spark, "truck_depots", listed)
+
+
+@pytest.mark.parametrize("tile_m", [moves.TILE_M, 1500])
+def test_moves_equal_serving_all_pairs_one_by_one(stations, tile_m):
     expected = serve_one_by_one(stations)
     assert len(expected) > 50
-    assert rows(rebalancing_moves(stations, stations_per_task=per_task)) == expected
+    assert rows(moves.rebalancing_moves(stations, tile_m=tile_m)) == expected
+
+
+def test_a_chain_of_tied_distances_advances_a_tile_per_pass(spark, passes):
+    counts = [(7, 3), (3, 7)]
+    chain = [
+        reading("08:00", *counts[n % 2], f"s{n:03d}", lat=north_of(50, 100 * n)) for n in range(300)
+    ]
+    located = rebalancing.located_stations(staged(spark, *chain))
+    assert rows(moves.rebalancing_moves(located)) == serve_one_by_one(located)
+    assert 1 < len(passes) <= 6
+
+
+def test_a_crowd_on_one_spot_is_served_in_one_pass(spark, passes):
+    random = Random(5)
+    crowd = [
+        reading("08:00", bikes, 10 - bikes, f"s{n}", lat=north_of(50, random.choice([0] * 20 + [90, -90])))
+        for n, bikes in enumerate(random.choices(range(11), k=1400))
+    ]
+    located = rebalancing.located_stations(staged(spark, *crowd))
+    assert rows(moves.rebalancing_moves(located)) == serve_one_by_one(located)
+    assert len(passes) == 1
 
 
 def test_nearest_relief_stays_exact_when_cells_must_be_split(stations, data_sets):
@@ -66,7 +104,7 @@ def test_a_cell_within_reach_offers_nothing_if_all_its_stations_are_beyond_it(sp
     either_side = frame(spark, PLACES, [("north", "a", 50.01, 10.0), ("north", "b", 49.99, 10.0)])
     assert nearest_station(seekers, either_side, ["network_id"], within_m=1111).isEmpty()
     found = nearest_station(seekers, either_side, ["network_id"], within_m=1112)
-    assert rows(found, "nearest.station_id", "nearest.distance_m", "ties") == [("a", 1112, 2)]
+    assert rows(found, "nearest.station_id", "nearest.distance_m") == [("a", 1112)]
 
 
 def test_a_zone_follows_a_chain_and_ends_at_501_metres(spark):
@@ -80,15 +118,17 @@ def test_a_zone_follows_a_chain_and_ends_at_501_metres(spark):
     assert rows(zones, *figures) == [("far", 1, 1, 3)] + [("s00", 20, 20, 60)] * 20
 
 
-def test_districts_stay_small_even_where_stations_share_one_spot(spark):
-    between = Random(3).uniform
-    spread = [("big", f"s{n}", between(50, 50.2), between(10, 10.2)) for n in range(400)]
-    heap = [("big", f"h{n}", 50.1, 10.1) for n in range(300)]
-    small = [("small", f"s{n}", 40.0 + n, 10.0) for n in range(5)]
-    placed = with_district(frame(spark, PLACES, spread + heap + small), ["network_id"], size=50)
-    sizes = Counter(rows(placed, "network_id", "district"))
-    assert sizes.total() == 705 and max(sizes.values()) <= 75
-    assert [size for (network, _), size in sizes.items() if network == "small"] == [5]
+def test_districts_are_squares_around_the_nearest_depot_whatever_the_number_of_stations(spark):
+    offsets = {"inside": 2990, "beyond": 3010, "south": -3010, "second": 16_000}
+    places = [("north", name, north_of(50, offset), 10.0) for name, offset in offsets.items()]
+    places += [("north", "lost", 0.0, 0.0), ("south", "alone", 40.0, 179.999)]
+    expected = {"inside": "1/0/0", "beyond": "1/0/1", "south": "1/0/-1", "second": "2/0/-2"}
+    expected |= {"lost": None, "alone": "centre/0/0"}
+    bases = depots(spark, (50.0, 10.0), (north_of(50, 30_000), 10.0), (50.0, 10.0), (0.0, 0.0))
+    crowd = [("north", f"h{n}", 50.0, 10.0) for n in range(500)]
+    placed = with_district(frame(spark, PLACES, places + crowd), bases)
+    expected |= {name: "1/0/0" for _, name, _, _ in crowd}
+    assert dict(rows(placed, "station_id", "district")) == expected
 
 
 def test_rushes_skip_the_weekend_and_need_notice():
@@ -106,27 +146,37 @@ def test_rushes_skip_the_weekend_and_need_notice():
 def test_only_stations_that_would_fail_in_a_rush_need_a_truck(spark):
     counts = {"empty": (0, 20), "full": (20, 0), "drains": (5, 15), "fine": (10, 10)}
     readings = [reading("01:00", *pair, name) for name, pair in counts.items()]
-    located = staged(spark, *readings, reading("2026-01-01 01:00", 0, 20, "silent"))
+    located = staged(spark, *readings, reading("2026-01-11 01:59", 0, 20, "silent"))
     columns = "network_id string, station_id string, rush string, bikes_to_bring int"
     losses = frame(spark, columns, [("north", name, "morning", 8) for name in ("drains", "fine")])
     needs = routes.service_needs(located, losses, at("02:00"))
-    assert rows(needs, "station_id", "rush", "bikes_to_bring") == [
-        ("drains", "morning", 6),
-        ("empty", "morning", 3),
-        ("full", "morning", -3),
+    assert rows(needs, "station_id", "rush", "bikes_to_bring", "obstacle") == [
+        ("drains", "morning", 6, None),
+        ("empty", "morning", 3, None),
+        ("full", "morning", -3, None),
+        ("silent", "evening", None, "silent"),
+        ("silent", "morning", None, "silent"),
     ]
 
 
 def assert_drivable(stops, truck=routes.Truck()):
-    tours = defaultdict(list)
-    for stop in sorted(stops, key=lambda stop: stop["stop"]):
-        tours[stop["network_id"], stop["rush"], stop["district"], stop["truck"]].append(stop)
-        bikes, before_rush = stop["bikes_to_bring"], stop["rush_starts_at"] - stop["arrive_at"]
-        stop["work"] = truck.minutes_per_stop + truck.minutes_per_bike * abs(bikes)
-        assert 0 <= stop["load_after"] <= truck.capacity
-        assert 0 <= stop["load_after"] + bikes <= truck.capacity
-        assert stop["work"] - 0.02 <= before_rush.total_seconds() / 60 <= truck.shift_minutes
+    """Check loads, times and depot calls, and return the number of tours."""
+    tours, calls = defaultdict(list), defaultdict(list)
+    for stop in sorted((s for s in stops if s["truck"]), key=lambda stop: stop["arrive_at"]):
+        plan = stop["network_id"], stop["rush"], stop["district"]
+        tours[plan, stop["truck"]].append(stop)
+        assert 0 <= stop["load_after"] <= truck.capacity and stop["truck"] <= stop["trucks_needed"]
+        if stop["status"] == "depot":
+            stop["work"] = truck.minutes_at_depot
+            calls[plan].append(stop["bikes_to_bring"])
+            assert stop["bikes_needed"] + sum(calls[plan]) >= 0
+        else:
+            stop["work"] = truck.handling(stop["bikes_to_bring"])
+            before_rush = (stop["rush_starts_at"] - stop["arrive_at"]).total_seconds() / 60
+            assert stop["work"] - 0.02 <= before_rush <= truck.shift_minutes
     for tour in tours.values():
+        assert tour[0]["status"] == tour[-1]["status"] == "depot"
+        assert tour[0]["load_after"] + tour[0]["bikes_to_bring"] == tour[-1]["load_after"] == 0
         for here, there in pairwise(tour):
             minutes = (there["arrive_at"] - here["arrive_at"]).total_seconds() / 60
             driving = there["leg_m"] / truck.metres_per_minute
@@ -135,23 +185,47 @@ def assert_drivable(stops, truck=routes.Truck()):
     return len(tours)
 
 
+def plan_tours(spark, *needs):
+    listed = [("north", *place, "morning", at("07:00"), bikes, None) for *place, bikes in needs]
+    return routes.truck_routes(with_district(frame(spark, NEEDS, listed), depots(spark, (50.0, 10.0))))
+
+
+def test_a_truck_reloads_at_the_depot_and_unserved_stations_say_why(spark):
+    near, far = ("near", north_of(50, 1000), 10.0, 25), ("far", north_of(50, 23_000), 10.0, 1)
+    tours = plan_tours(spark, near, far, ("lost", None, None, 2))
+    assert rows(tours, "stop", "status", "arrive_at", "bikes_to_bring", "leg_m") == [
+        (None, "no_position", None, 2, None),
+        (None, "out_of_reach", None, 1, None),
+        (1, "depot", at("05:00"), -20, 0),
+        (2, "serve", at("05:18"), 20, 1000),
+        (3, "depot", at("05:36"), -5, 1000),
+        (4, "serve", at("05:54"), 5, 1000),
+        (5, "depot", at("06:04:30"), 0, 1000),
+    ]
+    assert set(rows(tours.dropna(subset="truck"), "trucks_needed", "bikes_needed")) == {(1, 25)}
+
+
 def test_tours_meet_every_need_within_load_and_shift(spark):
     random = Random(4)
     wanted = {f"s{n}": random.choice([-45, -6, -3, -1, 2, 3, 7, 21]) for n in range(150)}
-    rush = "morning", at("07:00")
     needs = [
-        ("north", name, random.uniform(50, 50.04), random.uniform(10, 10.04), *rush, bikes)
+        (name, random.uniform(50, 50.04), random.uniform(10, 10.04), bikes)
         for name, bikes in wanted.items()
     ]
-    tours = routes.truck_routes(frame(spark, NEEDS, needs), stops_per_district=60)
-    stops = to_table(tours).to_pylist()
-    served = Counter()
-    for stop in stops:
+    stops = to_table(plan_tours(spark, *needs)).to_pylist()
+    visits, served = [stop for stop in stops if stop["status"] == "serve"], Counter()
+    for stop in visits:
         served[stop["station_id"]] += stop["bikes_to_bring"]
     assert dict(served) == wanted
-    assert assert_drivable(stops) < len(stops) / 3
+    assert assert_drivable(stops) < len(visits) / 3
 
 
 def test_tours_for_the_sample_data_are_drivable(spark, data_sets):
     stops = to_table(queries.rebalancing_truck_routes(spark, data_sets["sf0.01"])).to_pylist()
     assert assert_drivable(stops) > 0
+
+
+def test_tours_need_no_list_of_depots(spark, tmp_path):
+    deliver(tmp_path, "station_snapshot", [reading("01:00", 0, 20)])
+    tours = queries.rebalancing_truck_routes(spark, str(tmp_path), as_of=at("02:00"))
+    assert rows(tours.where("status = 'serve'"), "district", "bikes_to_bring") == [("centre/0/0", 3)]
