@@ -8,10 +8,3 @@ otherwise, every operator treats odd input alike:
 * An empty table gives an empty result with the usual columns.
 * Other columns may have any name. One that is named like a result column is replaced by it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the helpers they call, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

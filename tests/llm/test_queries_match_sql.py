@@ -1,5 +1,3 @@
-import os
-
 import duckdb
 import pytest
 
@@ -7,8 +5,8 @@ from spokehouse.llm import queries, queries_sql
 
 
 @pytest.mark.parametrize("name", ["common_line_removal", "repeated_passage_removal"])
-def test_report_equals_its_statement(spark, name):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_report_equals_its_statement(spark, data_sets, name):
+    folder = data_sets["sf0.001"]
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         expected = connection.sql(getattr(queries_sql, name.upper()))
