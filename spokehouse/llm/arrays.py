@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from spokehouse.llm.columns import WHITESPACE
 
@@ -16,6 +18,7 @@ NOT_WHITESPACE = bytes(chr(value) not in WHITESPACE for value in range(256))
 ALPHANUMERIC = bytes(value > 127 or chr(value).isalnum() for value in range(256))
 PUNCTUATION = bytes(NOT_WHITESPACE[value] and not ALPHANUMERIC[value] for value in range(256))
 
+CHUNK_BYTES = 1 << 19
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -92,11 +95,26 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array, limit: int = 1 << 19) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of about ``limit`` bytes, which bound the working memory of a task."""
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def map_chunks(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Apply ``function`` to consecutive rows with about ``chunk_bytes`` of ``text``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (function(batch[part]) for part in text_slices(batch["text"], chunk_bytes))
+
+    return rows.mapInArrow(task, schema)
+
+
 def utf8(texts: pa.Array) -> Ragged:
     """The bytes of each text; a null has none."""
     texts = texts.fill_null("").cast(pa.large_binary())

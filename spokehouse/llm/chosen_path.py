@@ -9,10 +9,10 @@ nodes are compared exhaustively and large ones branch again.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +24,25 @@ from spokehouse.llm.arrays import Ragged, expand, lowest_connected, mix, slices_
 from spokehouse.session import materialize
 
 TOKENS = 128
-# Paths need no communication, so nodes are only counted after each of these numbers of levels.
-LEVELS_PER_ROUND = (4, 4)
+# Paths need no communication, so nodes are only counted after each round of several levels.
+LEVELS_PER_ROUND = 4
+ROUNDS = 16
+
+_SUBTREES = 4
+# If a node's sets are this similar on average, branching multiplies them faster than it parts them.
+_CROWD_SIMILARITY = 0.5
 _ROWS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` whose nodes select ``fanout`` positions on average.
+    """``trees`` for sets of a given ``similarity``.
 
     Two sets in a small node are candidates if at least ``min_agreement`` of their tokens agree.
     """
 
     trees: int
-    fanout: float
+    similarity: float
     min_agreement: int
 
     @classmethod
@@ -45,27 +50,39 @@ class Forest:
         """The fewest trees in which a pair of this similarity meets with probability ``recall``.
 
         That holds at the deepest level. More similar pairs, and those in nodes that are small
-        before then, are missed far less often.
+        before then, are missed less often.
         """
         if not (0.5 <= similarity <= 1 and 0 < recall < 1):
             raise ValueError("similarity must lie in [0.5, 1] and recall in (0, 1)")
         agreeing = np.arange(TOKENS + 1)
         ways = np.array([float(math.comb(TOKENS, k)) for k in agreeing])
         chance = ways * similarity**agreeing * (1 - similarity) ** (TOKENS - agreeing)
-        min_agreement = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 2))
-        fanout, survival = 1 / similarity, np.ones(TOKENS + 1)
-        for _ in range(sum(LEVELS_PER_ROUND)):
+        tree = cls(1, similarity, int(np.searchsorted(np.cumsum(chance), (1 - recall) / 2)))
+        survival = np.ones(TOKENS + 1)
+        for level in reversed(range(ROUNDS * LEVELS_PER_ROUND)):
             lost = 1 - survival * agreeing / TOKENS
-            survival = 1 - (2 - fanout) * lost - (fanout - 1) * lost**2
-        chance[:min_agreement] = 0
+            whole, extra = divmod(tree.fanout(level), 1)
+            survival = 1 - lost**whole * (1 - extra + extra * lost)
+        chance[: tree.min_agreement] = 0
         trees = next(n for n in count(1) if chance @ (1 - (1 - survival) ** n) >= recall)
-        return cls(trees, fanout, min_agreement)
+        return replace(tree, trees=trees)
+
+    def fanout(self, level: int) -> float:
+        """How many positions a node selects on average.
+
+        In the first round, a similar pair expects to share one child. Few nodes go deeper, so
+        they can afford more: several fresh subtrees, in which even a pair with the least
+        agreement expects that. The recall then hardly falls with the depth.
+        """
+        if level < LEVELS_PER_ROUND:
+            return 1 / self.similarity
+        return TOKENS / self.min_agreement * (_SUBTREES if level == LEVELS_PER_ROUND else 1)
 
     def branch(
-        self, tokens: np.ndarray, row: np.ndarray, node: np.ndarray
+        self, tokens: np.ndarray, row: np.ndarray, node: np.ndarray, level: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Move the sets ``tokens[row]`` from their ``node`` to its one or two children."""
-        parent, nth = expand(1 + (mix(node) / 2.0**64 < self.fanout - 1))
+        """Move the sets ``tokens[row]`` from their ``node`` to a child for each selected position."""
+        parent, nth = expand((self.fanout(level) + mix(node) / 2.0**64).astype(np.intp))
         choice = mix(node[parent] + nth.astype(np.uint64) + 1)
         row = row[parent]
         return row, mix(choice ^ tokens[row, (choice % TOKENS).astype(np.intp)])
@@ -85,29 +102,47 @@ def candidate_cells(sets: DataFrame, forest: Forest, node_limit: int) -> DataFra
     """Rows of ``(cell, id)`` in which similar ``(id, tokens)`` of ``sets`` share a cell.
 
     A node of at most ``node_limit`` sets gives a cell for each group that its comparisons
-    connect. A node that is still larger at the deepest level is a crowd of near copies, which more
-    branching would only multiply; it becomes one cell without ever being gathered in a task.
+    connect. A larger one branches again, unless it is a crowd of near copies or has reached the
+    deepest level. Then it becomes one cell, without ever being gathered in a task.
     """
     roots = F.transform(F.sequence(F.lit(1), F.lit(forest.trees)), lambda tree: F.xxhash64(tree))
-    frontier, small = sets.withColumn("nodes", roots), []
-    for levels in LEVELS_PER_ROUND:
+    frontier, small, crowds = sets.withColumn("nodes", roots), [], []
+    for levels in batched(range(ROUNDS * LEVELS_PER_ROUND), LEVELS_PER_ROUND):
         paths = _descend(frontier, forest, levels)
         sizes = materialize(paths.groupBy("node").count().where(F.col("count") > 1), "node-sizes")
         shared = materialize(paths.join(sizes, "node"), "nodes")
         small.append(shared.where(F.col("count") <= node_limit))
         large = shared.where(F.col("count") > node_limit)
-        if large.isEmpty():
+        verdicts = materialize(_spot_crowds(large, sets, node_limit), "crowds")
+        crowds.append(large.join(verdicts.where("is_crowd"), "node", "semi"))
+        mixed = large.join(verdicts.where(~F.col("is_crowd")), "node", "semi")
+        if verdicts.where(~F.col("is_crowd")).isEmpty():
             break
-        frontier = large.groupBy("id").agg(F.collect_set("node").alias("nodes")).join(sets, "id")
+        frontier = mixed.groupBy("id").agg(F.collect_set("node").alias("nodes")).join(sets, "id")
+    else:
+        crowds.append(mixed)
     compared = _compare_exhaustively(reduce(DataFrame.union, small), sets, forest)
-    return compared.union(large.select("node", "id")).distinct()
+    return compared.union(reduce(DataFrame.union, crowds).select("node", "id")).distinct()
+
+
+def _spot_crowds(large: DataFrame, sets: DataFrame, node_limit: int) -> DataFrame:
+    """Judge each node by about ``node_limit`` of its sets. A wrong verdict only costs time."""
+
+    def judge(members: pa.Table) -> pa.Table:
+        tokens = _token_matrix(members.sort_by("draw")["tokens"].combine_chunks())
+        similarity = np.mean(tokens == np.roll(tokens, 1, axis=0))
+        return pa.table({"node": members["node"][:1], "is_crowd": [similarity >= _CROWD_SIMILARITY]})
+
+    drawn = large.withColumn("draw", F.xxhash64("node", "id"))
+    sample = drawn.where(F.pmod("draw", "count") < node_limit).join(sets, "id")
+    return sample.groupBy("node").applyInArrow(judge, "node bigint, is_crowd boolean")
 
 
 def _token_matrix(tokens: pa.Array) -> np.ndarray:
     return utf8(tokens).values.view(np.uint16).reshape(-1, TOKENS)
 
 
-def _descend(frontier: DataFrame, forest: Forest, levels: int) -> DataFrame:
+def _descend(frontier: DataFrame, forest: Forest, levels: Sequence[int]) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = pc.list_value_length(batch["nodes"]).to_numpy()
@@ -115,8 +150,8 @@ def _descend(frontier: DataFrame, forest: Forest, levels: int) -> DataFrame:
                 chunk = batch[rows]
                 tokens, (row, _) = _token_matrix(chunk["tokens"]), expand(widths[rows])
                 node = chunk["nodes"].flatten().to_numpy().astype(np.uint64)
-                for _ in range(levels):
-                    row, node = forest.branch(tokens, row, node)
+                for level in levels:
+                    row, node = forest.branch(tokens, row, node, level)
                 yield pa.record_batch({"node": node.view(np.int64), "id": chunk["id"].take(row)})
 
     return frontier.select("id", "tokens", "nodes").mapInArrow(task, "node bigint, id bigint")

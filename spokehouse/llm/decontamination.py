@@ -6,14 +6,19 @@ agree, greedy string tiling measures how much of the item the document covers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import ALPHANUMERIC, Ragged, hash_ngrams, hash_words, text_slices
+from spokehouse.llm.arrays import (
+    ALPHANUMERIC,
+    Ragged,
+    hash_ngrams,
+    hash_words,
+    map_chunks,
+    text_slices,
+)
 from spokehouse.llm.bloom import BloomFilter
 from spokehouse.llm.columns import attach, row_identity
 from spokehouse.llm.tiling import greedy_tiles
@@ -116,9 +121,5 @@ def _with_seeds(rows: DataFrame, min_match: int, among: BloomFilter | None = Non
         chunk = chunk.append_column("n_words", pa.array(words.lengths()))
         return chunk.append_column("seeds", seeds.to_arrow()).filter(seeds.lengths() > 0)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (seeded(batch[rows]) for rows in text_slices(batch["text"]))
-
     added = {"n_words": F.lit(None).cast("bigint"), "seeds": F.lit(None).cast("array<bigint>")}
-    return rows.mapInArrow(task, rows.withColumns(added).schema)
+    return map_chunks(rows, seeded, rows.withColumns(added).schema)

@@ -1,75 +1,24 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
 Documents with equal shingle sets are first reduced to one. Chosen-path trees put the others into
-cells of candidates, and every link is then confirmed on the full sets. Pairs are never written
-out: texts meet in tiles of bounded size, which return only the links that connect something new.
-
-1. Each candidate follows the best-connected document that it shares a cell with, its leader.
-   A leader is compared with its followers, tile by tile. Those that it reaches are tied to it.
-2. Followers that are tied to one leader need no more comparing. All others that share a cell do.
-
-So a tight crowd of copies costs linear time. Documents on its fringe, which no link ties to the
-leader, are compared with the whole crowd, since any member could be their only partner.
+cells of candidates, and every link is then confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import (
-    NOT_WHITESPACE,
-    Ragged,
-    differs_from_previous,
-    hash_ngrams,
-    hash_words,
-    lowest_connected,
-    text_slices,
-)
-from spokehouse.llm.bloom import BloomFilter
+from spokehouse.llm.arrays import map_chunks
 from spokehouse.llm.chosen_path import Forest, candidate_cells, minwise_tokens
+from spokehouse.llm.confirmation import confirm_cells
+from spokehouse.llm.shingles import Similarity
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.skew import salted_join
 from spokehouse.session import materialize
 
-# Added to each text's size, which bounds the documents in a tile as well as its bytes.
-_BYTES_PER_DOCUMENT = 2048
-# Within a tile, shingles in more sets than this are counted by a matrix product.
-_RARE = 16
-_COLUMNS_AT_ONCE = 1024
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of ``shingle_words`` words reach ``threshold``.
-
-    Words are runs without ASCII white space, with A to Z lower-cased, and shingles are compared
-    by their 64-bit hashes. A text with fewer words has one shingle, of all of them.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def sets(self, texts: pa.Array) -> Ragged:
-        words = hash_words(pc.ascii_lower(texts), NOT_WHITESPACE)
-        return hash_ngrams(words, self.shingle_words, keep_short=True).distinct()
-
-    def links(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of ``sets`` that reach the threshold, decided in whole numbers."""
-        above, below = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        scaled = above * sets.lengths()
-        excess = np.multiply(_intersection_sizes(sets), above + below, dtype=np.int64)
-        excess -= scaled
-        return np.nonzero(np.triu(excess >= scaled[:, None], 1))
-
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -96,7 +45,7 @@ def find_near_duplicates(
     copies = salted_join(linkable.select("fingerprint", "id"), originals, ["fingerprint"], ["id"])
 
     cells = materialize(candidate_cells(classes.select("id", "tokens"), forest, node_limit), "cells")
-    links = _confirm_cells(cells, texts, similarity, tile_bytes).union(copies.select("a", "id"))
+    links = confirm_cells(cells, texts, similarity, tile_bytes).union(copies.select("a", "id"))
     labelled = sketches.join(_smallest_reachable(links), "id", "left")
     component = F.coalesce("smallest", "id")
     return labelled.select(
@@ -124,110 +73,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         columns = [chunk["id"], pa.array(sets.lengths()), fingerprints, minwise_tokens(sets)]
         return pa.record_batch(columns, ["id", "n_shingles", "fingerprint", "tokens"])
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (sketch(batch[rows]) for rows in text_slices(batch["text"]))
-
-    return texts.mapInArrow(task, "id bigint, n_shingles bigint, fingerprint binary, tokens binary")
-
-
-def _confirm_cells(
-    cells: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int
-) -> DataFrame:
-    """Links ``(a, b)`` that connect whatever the exact links within ``cells`` connect."""
-    leaders = materialize(_choose_leaders(cells), "leaders")
-    wanted = BloomFilter.build(leaders, F.xxhash64("id")).might_contain(F.xxhash64("id"))
-    weight = F.octet_length("text") + _BYTES_PER_DOCUMENT
-    followers = texts.where(wanted).join(leaders, "id").distinct().withColumn("weight", weight)
-    followers = materialize(followers, "followers")
-    parts = F.ceil(F.sum("weight") / tile_bytes).alias("parts")
-
-    groups = materialize(followers.groupBy("leader").agg(parts), "groups")
-    seated = leaders.join(groups, "leader").select("id", "leader", "parts")
-    leading = groups.select("leader", F.explode(_all_parts("parts")), F.col("leader").alias("id"))
-    seats = seated.select("leader", _own_part().alias("part"), "id").union(leading)
-    seats = seats.select(F.xxhash64("leader", "part").alias("tile"), "id")
-    first = materialize(_confirm_tiles(seats, followers, similarity), "links")
-
-    reached = first.where("to_leader").select(F.col("b").alias("id"), F.col("a").alias("leader"))
-    reached = reached.distinct().withColumn("tied", F.lit(True))
-    sides = followers.drop("text").join(reached, ["id", "leader"], "left").fillna({"tied": False})
-    sides = materialize(sides.join(groups, "leader"), "sides")
-    second = _confirm_tiles(_open_seats(cells, sides, parts), followers, similarity)
-    return first.union(second).select("a", "b")
-
-
-def _choose_leaders(cells: DataFrame) -> DataFrame:
-    """The document that is in most cells tends to be the one that the others were copied from."""
-    standing = cells.groupBy("id").agg(F.struct(F.count("*").alias("cells"), "id").alias("best"))
-    best = cells.join(standing, "id").groupBy("cell").agg(F.max("best").alias("best"))
-    offers = salted_join(cells, best, ["cell"], ["id"])
-    return offers.groupBy("id").agg(F.max("best")["id"].alias("leader"))
-
-
-def _own_part() -> Column:
-    return F.pmod(F.xxhash64("id"), F.col("parts"))
-
-
-def _all_parts(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
-
-
-def _open_seats(cells: DataFrame, sides: DataFrame, parts: Column) -> DataFrame:
-    """``(tile, id)`` for the sides, a leader's tied or loose followers, that have yet to meet."""
-    sides = sides.withColumn("side", F.xxhash64("leader", "tied"))
-    present = cells.join(sides, "id").select("cell", "side", "leader", "tied", "parts").distinct()
-    others = present.drop("parts").toDF("cell", "other", "other_leader", "other_tied")
-    unmet = (F.col("parts") > 1) & ~(F.col("tied") & F.col("other_tied"))
-    meetings = present.join(others, "cell").where((F.col("leader") != F.col("other_leader")) | unmet)
-    sizes = sides.groupBy("side").agg(parts)
-    meetings = meetings.select("side", "other").distinct().join(sizes, "side")
-    meetings = materialize(meetings.join(sizes.toDF("other", "other_parts"), "other"), "meetings")
-
-    seats = sides.select("side", "id").join(meetings, "side")
-    seats = seats.withColumn("other_part", F.explode(_all_parts("other_parts")))
-    blocks = F.array(F.xxhash64("side", _own_part()), F.xxhash64("other", "other_part"))
-    return seats.select(F.xxhash64(F.sort_array(blocks)).alias("tile"), "id")
-
-
-def _confirm_tiles(seats: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link each document ``b`` of a tile to one member ``a`` of its group, a leader if possible."""
-
-    def tile(members: pa.Table) -> pa.Table:
-        leads = pc.is_in(members["id"], members["leader"]).to_numpy()
-        order = np.argsort(~leads, kind="stable")
-        ids, leads = members["id"].to_numpy()[order], leads[order]
-        sets = similarity.sets(members["text"].combine_chunks().take(order))
-        a, b = similarity.links(sets)
-        worded = sets.lengths()[a] > 0
-        root = lowest_connected(len(ids), a[worded], b[worded])
-        return pa.table({"a": ids[root], "b": ids, "to_leader": leads[root]})
-
-    members = seats.distinct().join(followers, "id").select("tile", "id", "leader", "text")
-    return members.groupBy("tile").applyInArrow(tile, "a bigint, b bigint, to_leader boolean")
-
-
-def _intersection_sizes(sets: Ragged) -> np.ndarray:
-    """A matrix that holds, above its diagonal, how many elements each two sets share."""
-    order = np.argsort(sets.values, kind="stable")
-    row, element = sets.row_numbers()[order], np.cumsum(differs_from_previous(sets.values[order]))
-    holders = np.bincount(element)[element]
-    count = len(sets.lengths())
-    shared = np.zeros((count, count), np.int32)
-
-    left, padded = np.flatnonzero((holders > 1) & (holders <= _RARE)), np.append(element, 0)
-    distance = 1
-    while len(left := left[padded[left] == padded[left + distance]]):
-        np.add.at(shared.ravel(), row[left] * count + row[left + distance], np.int32(1))
-        distance += 1
-
-    row, column = row[holders > _RARE], np.cumsum(differs_from_previous(element[holders > _RARE]))
-    for low in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
-        within = slice(*np.searchsorted(column, [low, low + _COLUMNS_AT_ONCE]))
-        incidence = np.zeros((count, _COLUMNS_AT_ONCE), np.float32)
-        incidence[row[within], column[within] - low] = 1
-        shared += (incidence @ incidence.T).astype(np.int32)
-    return shared
+    schema = "id bigint, n_shingles bigint, fingerprint binary, tokens binary"
+    return map_chunks(texts, sketch, schema)
 
 
 def _smallest_reachable(links: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from spokehouse.llm.domains import DomainClassifier, fit_domain_classifier
 from spokehouse.llm.licenses import scan_licenses
 from spokehouse.llm.lines import drop_common_lines
 from spokehouse.llm.mixing import Mixture, rate_documents
-from spokehouse.llm.near_duplicates import Similarity, find_near_duplicates
+from spokehouse.llm.near_duplicates import find_near_duplicates
 from spokehouse.llm.quality import judge_documents
 from spokehouse.llm.sharding import shuffle_into_shards
+from spokehouse.llm.shingles import Similarity
 from spokehouse.llm.substrings import remove_repeated_passages
 
 # Half English, the rest lifted above its share of the crawl. Toxic and poor text get no weight.

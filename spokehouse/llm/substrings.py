@@ -30,6 +30,7 @@ from spokehouse.llm.arrays import (
     Ragged,
     differs_from_previous,
     expand,
+    map_chunks,
     mix,
     slices_by_weight,
     text_slices,
@@ -108,17 +109,9 @@ def _fragment_type(window: int) -> np.dtype:
     return np.dtype([*where, ("count", "<i4"), ("settled", "?"), ("bytes", "u1", width)])
 
 
-def _map_chunks(
-    texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
-) -> DataFrame:
-    """The rows are sorted first, so that a task that is run again makes the same chunks."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.drop_null()
-            yield from (function(batch[rows]) for rows in text_slices(batch["text"], chunk_bytes))
-
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(task, BLOCKS)
+def _in_order(texts: DataFrame) -> DataFrame:
+    """What a chunk reduces depends on its rows, so a task that is run again must cut the same."""
+    return texts.sortWithinPartitions("doc_id", "text")
 
 
 def _sight_anchors(texts: DataFrame, window: int, exchange: Exchange, chunk_bytes: int) -> DataFrame:
@@ -134,7 +127,7 @@ def _sight_anchors(texts: DataFrame, window: int, exchange: Exchange, chunk_byte
         route = np.where(sightings["copies"], runs.anchor, mix(sightings["doc_id"]))
         return exchange.pack(sightings, route)
 
-    return _map_chunks(texts, sight, chunk_bytes)
+    return map_chunks(_in_order(texts.dropna()), sight, BLOCKS, chunk_bytes)
 
 
 def _repeated_anchors(
@@ -174,6 +167,8 @@ def _deal_fragments(
     marked: DataFrame, window: int, exchange: Exchange, spread: Broadcast, chunk_bytes: int
 ) -> DataFrame:
     def deal(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        # As a filter in the plan, this would keep the two joins from sharing one shuffle of texts.
+        chunk = chunk.drop_null()
         texts = utf8(chunk["text"])
         runs, singled = _marked_runs(texts, chunk["starts"], window, spread.value)
         fragments = np.zeros(len(runs.row), exchange.dtype)
@@ -194,7 +189,7 @@ def _deal_fragments(
         fragments["check"][~settled] = route[~settled]
         return exchange.pack(fragments, np.where(settled, mix(fragments["doc_id"]), route))
 
-    return _map_chunks(marked, deal, chunk_bytes)
+    return map_chunks(_in_order(marked), deal, BLOCKS, chunk_bytes)
 
 
 def _marked_runs(

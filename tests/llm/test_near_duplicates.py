@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pytest
 
+from spokehouse.llm import confirmation
 from spokehouse.llm.arrays import Ragged, mix, utf8
-from spokehouse.llm.chosen_path import LEVELS_PER_ROUND, TOKENS, Forest, minwise_tokens
-from spokehouse.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from spokehouse.llm.chosen_path import TOKENS, Forest, minwise_tokens
+from spokehouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from spokehouse.llm.shingles import Similarity
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, edited, prose, table, words_of
 
 
@@ -53,13 +55,31 @@ def test_the_threshold_itself_links(spark):
     assert [row[0] for row in found(spark, rows, 2) if not row[3]] == list(range(1, 200, 2))
 
 
+@pytest.mark.parametrize("kind", ["shared passage", "heavy edits"])
+def test_a_crowd_that_is_not_linked_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
+    rng, seats, confirm = random.Random(1), [], confirmation._confirm_tiles
+    common = prose(rng, 100)
+    if kind == "shared passage":
+        rows = [(i, f"{common} {prose(rng, 100)}") for i in range(600)]
+    else:
+        rows = [(i, edited(rng, common, 4 if i % 2 else 1)) for i in range(1, 600)] + [(0, common)]
+
+    def counting(given, *others):
+        seats.append(given.distinct().count())
+        return confirm(given, *others)
+
+    monkeypatch.setattr(confirmation, "_confirm_tiles", counting)
+    assert found(spark, rows, 5, tile_bytes=60_000) == brute_force(rows, 5)
+    assert sum(seats) < 4 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c"), (1, "A  b c"), (1, "A  b c"), (2, ""), (4, ""), *[(None, "a b c")] * 2]
     kept = drop_near_duplicates(table(spark, rows)).collect()
     assert sorted(map(tuple, kept), key=repr) == [rows[1], *rows[3:]]
 
 
-def test_the_trees_reach_their_recall_at_the_deepest_level():
+def test_the_trees_keep_their_recall_deep_down():
     pairs, forest = 1500, Forest.for_recall(0.8, 0.9)
     elements = mix(np.arange(1, 100 * pairs + 1)).reshape(pairs, 100)
     sets = np.hstack([elements[:, :90], elements[:, 10:]]).ravel()
@@ -67,7 +87,7 @@ def test_the_trees_reach_their_recall_at_the_deepest_level():
     tokens = utf8(tokens).values.view(np.uint16).reshape(-1, TOKENS)
     row = np.repeat(np.arange(2 * pairs), forest.trees)
     node = np.tile(mix(np.arange(1, forest.trees + 1)), 2 * pairs)
-    for _ in range(sum(LEVELS_PER_ROUND)):
-        row, node = forest.branch(tokens, row, node)
+    for level in range(12):
+        row, node = forest.branch(tokens, row, node, level)
     first, second = (set(zip(row[row % 2 == side] // 2, node[row % 2 == side])) for side in (0, 1))
     assert len({pair for pair, _ in first & second}) >= 0.9 * pairs
