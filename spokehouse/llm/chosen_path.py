@@ -81,7 +81,7 @@ class Forest:
     def branch(
         self, tokens: np.ndarray, row: np.ndarray, node: np.ndarray, level: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Move the sets ``tokens[row]`` from their ``node`` to a child for each selected position."""
+        """Move the sets ``tokens[row]`` from their ``node`` to a child per selected position."""
         parent, nth = expand((self.fanout(level) + mix(node) / 2.0**64).astype(np.intp))
         choice = mix(node[parent] + nth.astype(np.uint64) + 1)
         row = row[parent]
@@ -130,8 +130,8 @@ def _spot_crowds(large: DataFrame, sets: DataFrame, node_limit: int) -> DataFram
 
     def judge(members: pa.Table) -> pa.Table:
         tokens = _token_matrix(members.sort_by("draw")["tokens"].combine_chunks())
-        similarity = np.mean(tokens == np.roll(tokens, 1, axis=0))
-        return pa.table({"node": members["node"][:1], "is_crowd": [similarity >= _CROWD_SIMILARITY]})
+        is_crowd = np.mean(tokens == np.roll(tokens, 1, axis=0)) >= _CROWD_SIMILARITY
+        return pa.table({"node": members["node"][:1], "is_crowd": [is_crowd]})
 
     drawn = large.withColumn("draw", F.xxhash64("node", "id"))
     sample = drawn.where(F.pmod("draw", "count") < node_limit).join(sets, "id")

@@ -26,7 +26,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
     Spark would otherwise compute it again for each element of an array that ``body`` loops over.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
+
+
+def positions_covered(starts: Column, width: int) -> Column:
+    """How many positions lie in windows of ``width`` that begin at the sorted ``starts``."""
+
+    def added_by_each(bound: Column) -> Column:
+        return F.transform(bound, lambda at, i: F.least(at - F.get(bound, i - 1), F.lit(width)))
+
+    return F.aggregate(let(starts, added_by_each), F.lit(0), lambda total, added: total + added)
 
 
 def row_identity() -> list[Column]:

@@ -33,7 +33,7 @@ _BYTES_PER_DOCUMENT = 2048
 _BUCKET_BYTES = 8 << 20
 # Keeps a bound on the safe side of floating-point error.
 _SLACK = 1 - 1e-6
-# A shingle in a chunk of texts: one text that has it, and whether others there do.
+# A shingle, one text that has it, and whether others are known to.
 _HOLDING = np.dtype([("shingle", "<u8"), ("key", "<i8"), ("is_shared", "?")])
 # What a tile hands back of each follower. The key tells apart texts that carry the same id.
 _FOLLOWER = ["id", "key", "leader", "weight"]
@@ -123,30 +123,41 @@ def _hopeful(
     members = materialize(members, "members")
 
     smallest = members.groupBy(F.col("side").alias("other")).agg(F.min(size).alias("partner"))
-    partners = meetings.join(smallest, "other").groupBy("side").agg(F.min("partner").alias("partner"))
+    partners = meetings.join(smallest, "other").groupBy("side")
+    partners = partners.agg(F.min("partner").alias("partner"))
     enough = shared * (1 + threshold) >= threshold * (size + F.col("partner"))
-    return salted_join(members, partners, ["side"], ["id"]).where(enough).select("side", "id", "weight")
+    hopeful = salted_join(members, partners, ["side"], ["id"]).where(enough)
+    return hopeful.select("side", "id", "weight")
 
 
 def _own_shingles(followers: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
     """By ``key``, how many shingles a text has that none of the others has."""
-    exchange = Exchange(_HOLDING, buckets)
+    exchange = Exchange(_HOLDING, buckets, _one_per_shingle)
 
     def list_holdings(chunk: pa.RecordBatch) -> pa.RecordBatch:
         sets = similarity.sets(chunk["text"])
-        shingles, first, copies = np.unique(sets.values, return_index=True, return_counts=True)
-        keys = chunk["key"].to_numpy()[sets.row_numbers()[first]]
-        return exchange.pack(np.rec.fromarrays([shingles, keys, copies > 1], _HOLDING), shingles)
+        holdings = np.zeros(len(sets.values), _HOLDING)
+        holdings["shingle"] = sets.values
+        holdings["key"] = chunk["key"].to_numpy()[sets.row_numbers()]
+        return exchange.pack(holdings, sets.values)
 
     def count_own(holdings: np.ndarray) -> pa.Table:
-        _, first, copies = np.unique(holdings["shingle"], return_index=True, return_counts=True)
-        once = holdings[first[copies == 1]]
-        return pa.table(np.unique(once["key"][~once["is_shared"]], return_counts=True), ["key", "own"])
+        holdings, _ = _one_per_shingle(holdings, np.zeros(len(holdings)))
+        keys, own = np.unique(holdings["key"][~holdings["is_shared"]], return_counts=True)
+        return pa.table({"key": keys, "own": own})
 
-    counts = exchange.apply(map_chunks(followers, list_holdings, BLOCKS), count_own, "key bigint, own bigint")
+    blocks = map_chunks(followers.sortWithinPartitions("key"), list_holdings, BLOCKS)
+    counts = exchange.apply(blocks, count_own, "key bigint, own bigint")
     return counts.groupBy("key").agg(F.sum("own").alias("own"))
 
 
+def _one_per_shingle(holdings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, first, copies = np.unique(holdings["shingle"], return_index=True, return_counts=True)
+    distinct = holdings[first]
+    distinct["is_shared"] |= copies > 1
+    return distinct, ways[first]
+
+
 def _seat_meetings(members: DataFrame, meetings: DataFrame, parts: Column) -> DataFrame:
     """``(tile, id)``, with a tile for each part of a side and each part of a side that it meets."""
     sizes = members.groupBy("side").agg(parts)

@@ -6,9 +6,11 @@ agree, greedy string tiling measures how much of the item the document covers.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
@@ -20,7 +22,7 @@ from spokehouse.llm.arrays import (
     text_slices,
 )
 from spokehouse.llm.bloom import BloomFilter
-from spokehouse.llm.columns import attach, row_identity
+from spokehouse.llm.columns import attach, positions_covered, row_identity
 from spokehouse.llm.tiling import greedy_tiles
 from spokehouse.operators.skew import salted_join
 from spokehouse.session import materialize
@@ -28,6 +30,8 @@ from spokehouse.session import materialize
 _UNICODE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
 # Every word of the corpus probes the filter, so false positives have to be very rare.
 _BITS_PER_SEED = 128
+_COMMON_SEED = 8
+_ITEMS_AT_ONCE = 256
 
 
 def find_overlaps(
@@ -45,31 +49,39 @@ def find_overlaps(
     """
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item"))
     items = materialize(_with_seeds(items.distinct(), min_match), "items")
-    item_seeds = items.select("item", "n_words", F.explode("seeds").alias("seed"))
+    item_seeds = materialize(_seeds_to_join(items, min_match, min_coverage), "item-seeds")
     bloom = BloomFilter.build(item_seeds, F.col("seed"), _BITS_PER_SEED)
-    suspects = _with_seeds(docs.select(*row_identity(), "text"), min_match, bloom)
-    suspects = materialize(suspects.withColumn("doc", F.xxhash64("doc_id", "text_hash")), "suspects")
+    texts = docs.select(*row_identity(), "text").withColumn("doc", F.xxhash64("doc_id", "text"))
+    suspects = _with_seeds(texts.select("doc", "text"), min_match, bloom)
+    doc_seeds = materialize(suspects.select("doc", F.explode("seeds").alias("seed")), "seeds")
 
-    doc_seeds = suspects.select("doc", F.explode("seeds").alias("seed"))
     shared = salted_join(doc_seeds, item_seeds, ["seed"], ["doc"])
-    shared = shared.groupBy("doc", "item", "n_words").count()
-    # Every tiled word lies in a shared seed, so pairs with fewer seeds cannot reach the coverage.
-    pairs = shared.where(F.col("count") * min_match / F.col("n_words") >= min_coverage)
-    pairs = pairs.join(suspects.select("doc", "doc_id", "text_hash", "text"), "doc")
-    pairs = pairs.join(items.select("item", "item_id", F.col("text").alias("item_text")), "item")
-
-    @F.arrow_udf("array<struct<item_start: int, doc_start: int, length: int>>")
+    shared = shared.groupBy("doc", "item", "needed").count()
+    pairs = materialize(shared.where(F.col("count") >= F.col("needed")), "pairs")
+    wanted = BloomFilter.build(pairs, F.col("doc")).might_contain(F.col("doc"))
+    # A page may hold a whole benchmark. It is read once for each bundle of items, not per item.
+    nth = F.row_number().over(Window.partitionBy("doc").orderBy("item"))
+    bundles = pairs.join(items, "item").withColumn("bundle", F.floor(nth / _ITEMS_AT_ONCE))
+    listed = F.collect_list(F.struct("item_id", "n_words", "text")).alias("items")
+    bundles = texts.where(wanted).join(bundles.groupBy("doc", "bundle").agg(listed), "doc")
+
+    @F.arrow_udf("array<array<struct<item_start: int, doc_start: int, length: int>>>")
     def tile(item_texts: pa.Array, texts: pa.Array) -> pa.Array:
-        tilings = [
-            greedy_tiles(item, text, min_match)
-            for rows in text_slices(texts)
-            for item, text in zip(_words(item_texts[rows]).rows(), _words(texts[rows]).rows())
-        ]
+        tilings = []
+        for rows in text_slices(texts):
+            patterns = iter(_words(item_texts[rows].flatten()).rows())
+            for bundle, text in zip(item_texts[rows], _words(texts[rows]).rows()):
+                own = islice(patterns, len(bundle))
+                tilings.append([greedy_tiles(pattern, text, min_match) for pattern in own])
         fields = dict.fromkeys(("item_start", "doc_start", "length"), pa.int32())
-        return pa.array(tilings, pa.list_(pa.struct(fields)))
+        return pa.array(tilings, pa.list_(pa.list_(pa.struct(fields))))
 
-    tiles = tile("item_text", "text").alias("tiles")
-    tiled = materialize(pairs.select("doc_id", "text_hash", "item_id", "n_words", tiles), "tiles")
+    def beside(item: Column, tiles: Column) -> Column:
+        return item.withField("tiles", tiles).dropFields("text")
+
+    tiled = bundles.withColumn("tilings", tile("items.text", "text"))
+    tiled = tiled.select("doc_id", "text_hash", F.inline(F.zip_with("items", "tilings", beside)))
+    tiled = materialize(tiled, "tiles")
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     coverage = (covered / F.col("n_words")).alias("coverage")
     overlaps = tiled.select("doc_id", "text_hash", "item_id", coverage, "tiles")
@@ -105,6 +117,24 @@ def drop_contaminated(
     return flagged.where(~F.col("contaminated")).select("row.*")
 
 
+def _seeds_to_join(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """``(item, seed)`` for each place in an item, and how many are ``needed`` for the coverage.
+
+    Every tiled word lies in a shared seed. The seeds of a phrase that many items have would pair
+    each of those with every document that has it. So an item leaves them out and takes their words
+    as covered, unless they alone would be enough.
+    """
+    seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
+    seeds = salted_join(seeds, seeds.groupBy("seed").count(), ["seed"], ["item"])
+    is_common = F.col("count") > _COMMON_SEED
+    starts = F.sort_array(F.collect_list(F.when(is_common, F.col("start"))))
+    granted = seeds.groupBy("item").agg(positions_covered(starts, min_match).alias("granted"))
+    can_skip = F.col("granted") / F.col("n_words") < min_coverage
+    missing = F.floor(min_coverage * F.col("n_words")) - can_skip.cast("int") * F.col("granted")
+    joined = seeds.join(granted, "item").where(~(is_common & can_skip))
+    return joined.select("item", "seed", F.ceil(missing / min_match).alias("needed"))
+
+
 def _words(texts: pa.Array) -> Ragged:
     separated = pc.replace_substring_regex(pc.utf8_lower(texts), _UNICODE_SEPARATOR, " ")
     return hash_words(separated, ALPHANUMERIC)

@@ -106,7 +106,7 @@ def _telling_tokens(sample: DataFrame, sizes: dict[str, int], per_domain: int) -
 
     tokens = sample.select("domain", F.explode(distinct_tokens("text")).alias("token"))
     counts = tokens.groupBy("token", "domain").count()
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("domain")]
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("domain")]
     elsewhere = F.sum("count").over(Window.partitionBy("token")) - F.col("count")
     inside, outside = F.col("count") / size, elsewhere / (sum(sizes.values()) - size + 1)
     scored = counts.withColumn("score", (inside - outside) / F.sqrt(inside + outside))

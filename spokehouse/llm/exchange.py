@@ -15,6 +15,11 @@ from spokehouse.llm.arrays import differs_from_previous
 
 BLOCKS = "bucket bigint, block binary"
 FAN_OUT = 512
+ANYWHERE = -1
+# Neighbours that may go anywhere stay together in runs of this length, which compress well.
+_RUN = 64
+
+Combine = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -23,10 +28,15 @@ class Exchange:
 
     A task that wrote to millions of buckets would make a block of every record. So it writes to
     at most ``fan_out``, and further shuffles each split those by as many again.
+
+    Before every shuffle, ``combine(records, ways)`` may reduce records that go the same way, so
+    that no bucket fills up with a hot key. Those that it gives the way ``ANYWHERE`` need no longer
+    meet others, and are spread evenly.
     """
 
     dtype: np.dtype
     buckets: int
+    combine: Combine | None = None
     fan_out: int = FAN_OUT
 
     def pack(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
@@ -55,6 +65,10 @@ class Exchange:
 
     def _pack(self, records: np.ndarray, way: np.ndarray, bucket: int, span: int) -> pa.RecordBatch:
         """Spend the last digit of each record's remaining ``way`` on choosing its next bucket."""
+        if self.combine:
+            records, way = self.combine(records, way.astype(np.int64))
+            in_turn = (way.sum() + np.arange(len(way)) // _RUN) % -(-self.buckets // span)
+            way = np.where(way == ANYWHERE, in_turn, way)
         way, digit = np.divmod(way.astype(np.uint32), self.fan_out)
         order = np.argsort(digit.astype(np.uint16), kind="stable")
         firsts = np.flatnonzero(differs_from_previous(digit[order]))

@@ -7,9 +7,9 @@ differences decide whether the license is confirmed. Nothing is shuffled.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ from spokehouse.llm.license_texts import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLA
 _WORD = re.compile(r"[^\W_]+")
 # The head makes every block worth compressing, and no match is looked for in the tail.
 _HEAD, _TAIL = b"\xff" * 128, bytes(range(1, 10))
-_WINNERS = 4
+_WINNERS = 3
 # A template can win if it saves this share of what it saves on a block that holds it verbatim.
 _LEAST_SAVING = 0.25
 # The share of a template's words that may differ before a passage is no longer a variant of it.
@@ -165,13 +165,14 @@ class _Scanner:
             if share > _LEAST_SAVING:
                 # Bytes alone would favour long templates, and shares the notices that they quote.
                 ranking.append((saved * share, saved, template))
-        winners = heapq.nlargest(_WINNERS, ranking, key=lambda entry: entry[0])
-        matches = (template.match(words, cue, saved) for _, saved, template in winners)
-        return max(filter(None, matches), default=None)
+        ranking.sort(key=lambda entry: -entry[0])
+        # A template may owe its rank to a neighbouring statement; it then takes no winner's place.
+        matches = (template.match(words, cue, saved) for _, saved, template in ranking)
+        return max(islice(filter(None, matches), _WINNERS), default=None)
 
 
 def _compressor(template: bytes = b"") -> zstandard.ZstdCompressor:
-    """Zstandard searches differently once it has any dictionary, so the baseline has a blank one."""
+    """Zstandard searches differently with any dictionary, so the baseline has a blank one."""
     raw = zstandard.ZstdCompressionDict(template + _TAIL, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=6, dict_data=raw)
 

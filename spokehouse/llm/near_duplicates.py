@@ -44,7 +44,8 @@ def find_near_duplicates(
     originals = classes.where(F.col("copies") > 1).select("fingerprint", F.col("id").alias("a"))
     copies = salted_join(linkable.select("fingerprint", "id"), originals, ["fingerprint"], ["id"])
 
-    cells = materialize(candidate_cells(classes.select("id", "tokens"), forest, node_limit), "cells")
+    sets = classes.select("id", "tokens")
+    cells = materialize(candidate_cells(sets, forest, node_limit), "cells")
     links = confirm_cells(cells, texts, similarity, tile_bytes).union(copies.select("a", "id"))
     labelled = sketches.join(_smallest_reachable(links), "id", "left")
     component = F.coalesce("smallest", "id")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.columns import WORD_PATTERN, let, whole_text
+from spokehouse.llm.columns import WORD_PATTERN, let, positions_covered, whole_text
 from spokehouse.operators.skew import salted_join
 from spokehouse.session import materialize
 
@@ -155,15 +155,9 @@ def _repeat_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def words_covered(starts: Column) -> Column:
-        def words_added(start: Column, i: Column) -> Column:
-            return F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
-
-        return F.aggregate(F.transform(starts, words_added), F.lit(0), lambda a, b: a + b)
-
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        covered = let(let(F.sort_array(entries), repeated_starts), words_covered)
+        covered = positions_covered(let(F.sort_array(entries), repeated_starts), REPEAT_WINDOW)
         # Most texts repeat nothing, which a hash set tells faster than the sort.
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
 

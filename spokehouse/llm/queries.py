@@ -56,7 +56,8 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of the rest."""
     cleaned = drop_common_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,8 @@ def fit_secret_model(
     after = F.left(F.coalesce("after", F.lit("")), F.lit(CONTEXT))
     held_out = F.pmod(F.xxhash64("candidate"), F.lit(3)) == 0
     usable = findings.select(before, "candidate", after, "is_secret", held_out)
-    usable = usable.toDF("before", "candidate", "after", "is_secret", "held_out").dropna().distinct()
-    rows = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_findings).collect()
+    usable = usable.toDF("before", "candidate", "after", "is_secret", "held_out").dropna()
+    rows = usable.distinct().orderBy(F.xxhash64(*usable.columns)).limit(max_findings).collect()
 
     def part(held: bool) -> tuple[list[np.ndarray], np.ndarray]:
         chosen = [row for row in rows if row.held_out == held]

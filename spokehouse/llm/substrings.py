@@ -16,7 +16,7 @@ common anchor are spread over all buckets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,10 @@ from spokehouse.llm.arrays import (
     map_chunks,
     mix,
     slices_by_weight,
-    text_slices,
     utf8,
 )
 from spokehouse.llm.columns import let, whole_text
-from spokehouse.llm.exchange import BLOCKS, Exchange
+from spokehouse.llm.exchange import ANYWHERE, BLOCKS, Exchange
 from spokehouse.llm.suffixes import (
     Runs,
     anchored_runs,
@@ -79,7 +78,8 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // bucket_bytes + 1
     per_bucket = bucket_bytes // _fragment_type(min_bytes).itemsize + 1
-    sightings, places, ranges = (Exchange(kind, buckets) for kind in (_SIGHTING, _PLACE, _RANGE))
+    sightings = Exchange(_SIGHTING, buckets, _count_copies)
+    places, ranges = Exchange(_PLACE, buckets), Exchange(_RANGE, buckets)
 
     sighted = _sight_anchors(texts, min_bytes, sightings, bucket_bytes // 2)
     repeats = _repeated_anchors(sighted, sightings, places, common=per_bucket // 4)
@@ -89,7 +89,7 @@ def remove_repeated_passages(
     spread = docs.sparkSession.sparkContext.broadcast(spread.astype(np.uint32))
 
     repeated = repeats.agg(F.sum("repeated")).first()[0] or 0
-    fragments = Exchange(_fragment_type(min_bytes), repeated // per_bucket + 1)
+    fragments = Exchange(_fragment_type(min_bytes), repeated // per_bucket + 1, _settle_copies)
     starts = _starts_by_document(repeats.dropna(subset="block"), places)
     marked = texts.join(starts, "doc_id", "left").withColumn("version", _version())
     dealt = _deal_fragments(marked, min_bytes, fragments, spread, bucket_bytes // 4)
@@ -114,22 +114,33 @@ def _in_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "text")
 
 
-def _sight_anchors(texts: DataFrame, window: int, exchange: Exchange, chunk_bytes: int) -> DataFrame:
+def _sight_anchors(
+    texts: DataFrame, window: int, exchange: Exchange, chunk_bytes: int
+) -> DataFrame:
     def sight(chunk: pa.RecordBatch) -> pa.RecordBatch:
         runs = anchored_runs(utf8(chunk["text"]), window)
         sightings = np.zeros(len(runs.row), _SIGHTING)
         sightings["check"] = runs.anchor
         sightings["doc_id"] = chunk["doc_id"].to_numpy()[runs.row]
         sightings["start"] = runs.start
-        order = np.argsort(runs.anchor)
-        firsts = np.flatnonzero(differs_from_previous(runs.anchor[order]))
-        sightings["copies"][order[firsts]] = np.diff(firsts, append=len(order))
-        route = np.where(sightings["copies"], runs.anchor, mix(sightings["doc_id"]))
-        return exchange.pack(sightings, route)
+        sightings["copies"] = 1
+        return exchange.pack(sightings, runs.anchor)
 
     return map_chunks(_in_order(texts.dropna()), sight, BLOCKS, chunk_bytes)
 
 
+def _count_copies(sightings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let one sighting of each anchor stand for all. The others are known to be repeated."""
+    anchor, copies = ways << 32 | sightings["check"], sightings["copies"]
+    pending = np.flatnonzero(copies)
+    pending = pending[np.argsort(anchor[pending], kind="stable")]
+    firsts = np.flatnonzero(differs_from_previous(anchor[pending]))
+    totals = np.add.reduceat(copies[pending].astype(np.int64), firsts)
+    copies[:] = 0
+    copies[pending[firsts]] = np.minimum(totals, np.iinfo(copies.dtype).max)
+    return sightings, np.where(copies > 0, ways, ANYWHERE)
+
+
 def _repeated_anchors(
     sighted: DataFrame, sightings: Exchange, places: Exchange, common: int
 ) -> DataFrame:
@@ -180,14 +191,10 @@ def _deal_fragments(
         padded = np.concatenate([texts.values, np.zeros(width, np.uint8)])
         content = sliding_window_view(padded, width)[texts.offsets[runs.row] + runs.start]
         content *= np.arange(width) < runs.count[:, None] + window - 1
-        factors = mix(np.arange(1, width // 8 + 1)) | 1
-        digest = mix((mix(content.view(np.uint64)) * factors).sum(axis=1))
-        route = np.where(singled, digest, runs.anchor)
-
-        settled = fragments["settled"] = _later_copies(fragments, content, digest)
-        fragments["bytes"][~settled] = content[~settled]
-        fragments["check"][~settled] = route[~settled]
-        return exchange.pack(fragments, np.where(settled, mix(fragments["doc_id"]), route))
+        route = runs.anchor.copy()
+        route[singled] = _digests(content[singled])
+        fragments["bytes"], fragments["check"] = content, route
+        return exchange.pack(fragments, route)
 
     return map_chunks(_in_order(marked), deal, BLOCKS, chunk_bytes)
 
@@ -206,24 +213,36 @@ def _marked_runs(
     return Runs(runs.row[run], runs.start[run] + nth, count[run], runs.anchor[run]), singled[run]
 
 
-def _later_copies(fragments: np.ndarray, content: np.ndarray, digest: np.ndarray) -> np.ndarray:
-    """Marks the fragments that equal, byte for byte, one of an earlier document among them."""
-    order = np.lexsort((fragments["doc_id"], digest))
+def _digests(content: np.ndarray) -> np.ndarray:
+    words = content.view(np.uint64)
+    return mix((mix(words) * (mix(np.arange(words.shape[1]) + 1) | 1)).sum(axis=1))
+
+
+def _settle_copies(fragments: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Settle the fragments that equal, byte for byte, one of an earlier document among them."""
+    pending = np.flatnonzero(~fragments["settled"])
+    doc_id, count, content = (fragments[name][pending] for name in ("doc_id", "count", "bytes"))
+    digest = _digests(content)
+    order = np.lexsort((doc_id, digest))
     opens = differs_from_previous(digest[order])
     first = np.empty_like(order)
     first[order] = order[opens][np.cumsum(opens) - 1]
-    equal = (content == content[first]).all(axis=1)
-    equal &= fragments["count"] == fragments["count"][first]
-    return equal & (fragments["doc_id"] > fragments["doc_id"][first])
+    equal = (content == content[first]).all(axis=1) & (count == count[first])
+    later = pending[equal & (doc_id > doc_id[first])]
+    fragments["settled"][later], fragments["check"][later], fragments["bytes"][later] = True, 0, 0
+    return fragments, np.where(fragments["settled"], ANYWHERE, ways)
 
 
-def _matched_ranges(dealt: DataFrame, window: int, fragments: Exchange, ranges: Exchange) -> DataFrame:
+def _matched_ranges(
+    dealt: DataFrame, window: int, fragments: Exchange, ranges: Exchange
+) -> DataFrame:
     """Blocks of the byte ranges that an earlier document holds."""
 
     def bucket(found: np.ndarray) -> pa.Table:
         fragment, start, end = map(np.concatenate, zip(*_matches_in(found, window)))
         matched = np.empty(len(fragment), _RANGE)
-        matched["doc_id"], matched["version"] = found["doc_id"][fragment], found["version"][fragment]
+        for name in ("doc_id", "version"):
+            matched[name] = found[name][fragment]
         matched["start"], matched["length"] = found["start"][fragment] + start, end - start
         matched = matched[np.argsort(fragment)]
         return pa.table(ranges.pack(matched, mix(matched["doc_id"])))
@@ -239,7 +258,8 @@ def _matches_in(fragments: np.ndarray, window: int) -> Iterator[tuple[np.ndarray
 
     pending = pending[np.argsort(fragments["check"][pending])]
     bounds = np.flatnonzero(np.append(differs_from_previous(fragments["check"][pending]), True))
-    for anchors in slices_by_weight(np.add.reduceat(count[pending], bounds[:-1]), _SUFFIXES_AT_ONCE):
+    suffixes = np.add.reduceat(count[pending], bounds[:-1])
+    for anchors in slices_by_weight(suffixes, _SUFFIXES_AT_ONCE):
         chosen = pending[bounds[anchors.start] : bounds[anchors.stop]]
         content = fragments["bytes"][chosen]
         owner, offset = expand(count[chosen])

@@ -21,7 +21,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 
 
 class Runs(NamedTuple):
-    """``count`` consecutive windows of text ``row``, from ``start`` on, that share an ``anchor``."""
+    """``count`` windows of text ``row``, from ``start`` on, that share an ``anchor``."""
 
     row: np.ndarray
     start: np.ndarray
@@ -62,7 +62,9 @@ def anchored_runs(texts: Ragged, window: int) -> Runs:
     return Runs(row, start - texts.offsets[row], np.minimum(stop[run] - start, reach), anchor[run])
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of ``starts`` by their first ``depth`` bytes, and its LCP array."""
     prefixes = sliding_window_view(data, depth)[starts]
     order = np.argsort(prefixes.view(f"S{depth}").ravel())

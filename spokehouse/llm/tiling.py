@@ -44,8 +44,9 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
     Of equally long matches, the first in the pattern and then in the text is taken. The search
     length is bisected and matches are never listed in pairs, so periodic text costs no more.
     """
-    sequences = _Sequence(pattern), _Sequence(text)
-    tiles, longest = [], min(len(pattern), len(text))
+    wanted = _Sequence(pattern)
+    places, excerpt = _excerpt(wanted, _Sequence(text), min_length)
+    sequences, tiles, longest = (wanted, excerpt), [], min(len(pattern), len(places))
     while longest >= min_length and _share_window(*sequences, min_length):
         length = min_length
         while length < longest:
@@ -56,7 +57,21 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
                 longest = middle - 1
         tiles += _mark_matches(*sequences, length)
         longest -= 1
-    return tiles
+    return [tile._replace(text_start=int(places[tile.text_start])) for tile in tiles]
+
+
+def _excerpt(pattern: _Sequence, text: _Sequence, length: int) -> tuple[np.ndarray, _Sequence]:
+    """The stretches of a text that can match at all, and where their words stand in it.
+
+    The word after each stretch is kept as a barrier.
+    """
+    starts, hashes = text.free_windows(length)
+    seeds = starts[np.isin(hashes, pattern.free_windows(length)[1])]
+    matching = np.unique(seeds[:, None] + np.arange(length))
+    places = np.union1d(matching, matching[:-1] + 1)
+    excerpt = _Sequence(text.words[places])
+    excerpt.tiled = ~np.isin(places, matching)
+    return places, excerpt
 
 
 def _share_window(pattern: _Sequence, text: _Sequence, length: int) -> bool:

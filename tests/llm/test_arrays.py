@@ -58,7 +58,7 @@ def test_a_heavy_element_gets_a_slice_of_its_own():
 def test_records_meet_in_their_buckets_over_any_number_of_hops(spark, fan_out):
     records = np.zeros(500, [("id", "<i8"), ("flag", "?"), ("bytes", "u1", 3)])
     records["id"], records["bytes"][:, 1] = np.arange(500), np.arange(500) % 20
-    exchange = Exchange(records.dtype, 20, fan_out)
+    exchange = Exchange(records.dtype, 20, fan_out=fan_out)
     packed = [exchange.pack(part, part["id"] << 32) for part in np.split(records, [0, 7, 300])]
 
     def describe(found):

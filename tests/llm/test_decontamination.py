@@ -68,3 +68,12 @@ def test_reordered_and_respelt_passages_are_caught(spark):
     for i, coverage in enumerate(cases.values()):
         assert (flagged[i].coverage, flagged[i].contaminated) == (coverage, coverage is not None)
     assert sorted(by_id(drop_contaminated(docs, benchmark))) == list(range(4, len(cases)))
+
+
+def test_a_phrase_that_all_items_share_counts_towards_each(spark):
+    rng = random.Random(4)
+    phrase, endings = prose(rng, 8), [prose(rng, 16).split() for _ in range(20)]
+    tests = [f"{phrase} {' '.join(ending)}" for ending in endings] + [f"{phrase} and no more"]
+    texts = [phrase, f"{' '.join(endings[3][5:9])} {phrase}", f"{phrase} {endings[4][0]}"]
+    overlaps = find_overlaps(table(spark, enumerate(texts)), items(spark, tests)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in overlaps) == [(0, 20), (1, 3), (1, 20), (2, 20)]

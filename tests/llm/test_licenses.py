@@ -38,13 +38,14 @@ def test_wording_differences_decide(spark):
     cases = {
         "# " + grant.upper().replace("\n", "\n# "): ("MIT", True, [], []),
         grant.replace("furnished", "given"): ("MIT", True, ["furnished"], ["given"]),
-        grant.replace("to use,", "to non-commercial use,"): ("MIT", False, [], ["non", "commercial"]),
+        grant.replace("and/or sell", "and/or not sell"): ("MIT", False, [], ["not"]),
         "Released under MIT license": ("MIT", True, ["the"], []),
         "It is not released under the MIT License.": ("MIT", False, [], ["not"]),
         "Offered under the Apache License, Version 1.0": ("Apache-2.0", False, ["2"], ["1"]),
     }
     for expected, row in zip(cases.values(), scanned(spark, list(cases))):
-        assert [(f.license, f.confirmed, f.missing, f.added) for f in row.license_findings] == [expected]
+        [found] = row.license_findings
+        assert (found.license, found.confirmed, found.missing, found.added) == expected
         assert row.licenses == [expected[0]] * expected[1]
 
 

@@ -15,8 +15,9 @@ def corpus(spark, seed, count):
     rng = random.Random(seed)
     domains = rng.choices(list(SYLLABLES), [7, 2, 1], k=count)
     texts = [(prose(rng, rng.randint(30, 90), SYLLABLES[name]), name) for name in domains]
-    rows = enumerate([*texts, *((text, None) for text in ODD_TEXTS)])
-    return table(spark, [(i, *row) for i, row in rows], doc_id="int64", text="string", domain="string")
+    texts += [(text, None) for text in ODD_TEXTS]
+    rows = [(i, *row) for i, row in enumerate(texts)]
+    return table(spark, rows, doc_id="int64", text="string", domain="string")
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +41,13 @@ def expected_shares(rows):
 def test_unseen_documents_are_mixed_to_the_targets(docs, classifier):
     mixture = Mixture({"news": 2, "code": 1, "chat": 1, "unknown": 5})
     rows = rate_documents(docs, classifier, mixture).collect()
-    right = [max(row.posteriors, key=row.posteriors.get) == row.domain for row in rows if row.domain]
+    right = [max(r.posteriors, key=r.posteriors.get) == r.domain for r in rows if r.domain]
     assert np.mean(right) > 0.98
     targets = {"news": 0.5, "code": 0.25, "chat": 0.25}
     assert expected_shares(rows) == pytest.approx(targets, abs=0.002)
 
     mixed = mix_documents(docs, classifier, mixture).collect()
-    assert Counter(row.doc_id for row in mixed) == +Counter({row.doc_id: row.copies for row in rows})
+    assert Counter(row.doc_id for row in mixed) == +Counter({r.doc_id: r.copies for r in rows})
     words = {name: sum(len(r.text.split()) for r in mixed if r.domain == name) for name in targets}
     shares = {name: count / sum(words.values()) for name, count in words.items()}
     assert shares == pytest.approx(targets, abs=0.03)
@@ -58,7 +59,8 @@ def test_soft_memberships_still_meet_the_targets(docs, classifier):
     rows = rate_documents(docs, unsure, mixture).collect()
     assert np.median([max(row.posteriors.values()) for row in rows]) < 0.85
     assert min(row.rate for row in rows) >= 0
-    assert expected_shares(rows) == pytest.approx({"news": 0.15, "code": 0.2, "chat": 0.15}, abs=0.002)
+    targets = {"news": 0.15, "code": 0.2, "chat": 0.15}
+    assert expected_shares(rows) == pytest.approx(targets, abs=0.002)
 
 
 def test_a_target_out_of_reach_stops_at_the_highest_rate(docs, classifier):

@@ -23,8 +23,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     planted = ["ñosci ra", edited(rng, original[1], 1), f"{prose(rng, 90, SYLLABLES['es'])} {item}"]
     rows += [(400 + i, text, "es", "web") for i, text in enumerate(planted)]
     labels = [(i, 1, 0) for i in range(0, 400, 2)]
+    docs = table(spark, rows, doc_id="int64", text="string", lang="string", source="string")
     tables = {
-        "documents": table(spark, rows, doc_id="int64", text="string", lang="string", source="string"),
+        "documents": docs,
         "benchmark": table(spark, [(0, item)], item_id="int64", text="string"),
         "labels": table(spark, labels, doc_id="int64", quality="int32", toxic="int32"),
     }

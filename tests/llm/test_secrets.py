@@ -8,7 +8,12 @@ import numpy as np
 import pytest
 
 from spokehouse.llm import char_cnn
-from spokehouse.llm.secrets import fit_secret_model, recall_threshold, scan_secrets, summarize_secrets
+from spokehouse.llm.secrets import (
+    fit_secret_model,
+    recall_threshold,
+    scan_secrets,
+    summarize_secrets,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
 
@@ -19,9 +24,9 @@ def findings(seed, count):
         token = "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40)))
         digits = "".join(rng.choices("0123456789ABCDEF", k=32))
         identifier = prose(rng, 4, ["get", "user", "row", "max"]).replace(" ", "_")
-        lead, candidate, is_secret = rng.choice(
-            [("", token, True), ("auth=", digits, True), ("md5=", digits, False), ("", identifier, False)]
-        )
+        secret = [("", token, True), ("auth=", digits, True)]
+        harmless = [("", identifier, False), ("md5=", digits, False)]
+        lead, candidate, is_secret = rng.choice(secret + harmless)
         yield f"{prose(rng, 5)} {lead}", candidate, f" {prose(rng, 5)}", is_secret
 
 
@@ -36,8 +41,12 @@ def model(spark):
 
 
 def base_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds

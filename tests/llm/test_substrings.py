@@ -1,10 +1,13 @@
 import itertools
 import os
 import random
+from functools import partial
 
 import numpy as np
 import pytest
 
+from spokehouse.llm import substrings
+from spokehouse.llm.exchange import Exchange
 from spokehouse.llm.substrings import remove_repeated_passages
 from spokehouse.llm.suffixes import longest_previous_factors, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
@@ -21,7 +24,8 @@ def brute_force(rows, length):
         for start in range(len(data) - length + 1):
             if doc_id is not None and first[data[start : start + length]] < doc_id:
                 gone[start : start + length] = [True] * length
-        runs = [list(run) for cut, run in itertools.groupby(range(len(data)), gone.__getitem__) if cut]
+        stretches = itertools.groupby(range(len(data)), gone.__getitem__)
+        runs = [list(run) for cut, run in stretches if cut]
         kept = bytes(byte for byte, cut in zip(data, gone) if not cut)
         yield doc_id, kept, kept.decode(errors="ignore"), [(run[0], run[-1] + 1) for run in runs]
 
@@ -33,10 +37,12 @@ def assert_equals_brute_force(spark, rows, length, **options):
 
 
 @pytest.mark.parametrize("length, bucket_bytes", [(50, 8 << 20), (50, 4000), (9, 20_000)])
-def test_result_equals_brute_force(spark, length, bucket_bytes):
+def test_result_equals_brute_force(spark, monkeypatch, length, bucket_bytes):
+    monkeypatch.setattr(substrings, "Exchange", partial(Exchange, fan_out=16))
     rng = random.Random(length)
     original, passage, long = prose(rng, 80), prose(rng, 12), prose(rng, 12_000)
-    texts = [*ODD_TEXTS, long, edited(rng, long, 300), "ab" * 400, "ba" * 90, "é" * 70, "x" + "é" * 40]
+    texts = [*ODD_TEXTS, long, edited(rng, long, 300)]
+    texts += ["ab" * 400, "ba" * 90, "é" * 70, "x" + "é" * 40, "\0" * 99, "\0" * 80]
     texts += [edited(rng, original, rng.randrange(9)) for _ in range(30)]
     texts += [f"{prose(rng, 6)}{rng.choice('éèĩ')}{passage}{rng.choice('éè')}" for _ in range(60)]
     texts += [f"{prose(rng, 5)} a phrase shorter than a passage {prose(rng, 5)}" for _ in range(60)]

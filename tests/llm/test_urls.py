@@ -13,7 +13,7 @@ def pages(spark, urls):
 
 def test_spellings_of_one_page_agree(spark):
     cases = {
-        " HTTPS://u:p@WWW.Site.example:443//a/index.html?z=1&utm_id=3&b#top": "site.example/a?b&z=1",
+        " HTTPS://u:p@WWW.Site.example:443//a/index.html?z&utm_id=3&b#top": "site.example/a?b&z",
         "http://site.example./A/": "site.example/A",
         "http://site.example:8080?ref=x&refund=1": "site.example:8080?refund=1",
         "site.example/a": None,
@@ -37,7 +37,7 @@ def test_the_longest_rule_decides_before_the_list(spark):
         "example.net/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = pages(spark, ["https://example.org/fr/1", "https://example.org/de/1", None, "junk"] * 2)
+    listed = pages(spark, ["https://example.org/fr/1", "https://example.org/de/1", None, "x"] * 2)
     judged = by_id(judge_urls(pages(spark, cases), listed, rules))
     assert [tuple(judged[i][1:5]) for i in range(len(cases))] == list(cases.values())
 
