@@ -7,15 +7,18 @@ lost executor only repeats work of the current one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm.decontamination import drop_contaminated
 from spokehouse.llm.mixing import mix_documents
-from spokehouse.llm.near_duplicates import Similarity, drop_near_duplicates
+from spokehouse.llm.near_duplicates import drop_near_duplicates
 from spokehouse.llm.quality import drop_rejected
 from spokehouse.llm.queries import TRAINING_MIXTURE, labelled_domains, read_table
-from spokehouse.llm.sharding import shuffle_into_shards
-from spokehouse.session import materialize
+from spokehouse.llm.sharding import shuffle_into_shards, write_shards
+from spokehouse.llm.shingles import Similarity
+from spokehouse.session import build_session, materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("data", help="folder with the tables documents, benchmark and labels")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
