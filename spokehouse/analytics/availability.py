@@ -198,7 +198,7 @@ def _blocked_hours(docked: DataFrame, as_of: datetime, days: int) -> DataFrame:
     return (
         salted_join(by_hour, typical, network_hour, ["station_id"])
         .withColumns({f"own_{name}": F.try_divide(name, f"{name}_steps") for name in flows})
-        .withColumns({f"{name}_each": F.coalesce(f"own_{name}", f"typical_{name}") for name in flows})
+        .withColumns({f"{n}_each": F.coalesce(f"own_{n}", f"typical_{n}") for n in flows})
     )
 
 
@@ -248,14 +248,14 @@ def downtime_cost(
     lost revenue and was blocked for at least ``chronic_share`` of its hours.
     """
     blocked = {"rides": F.col("empty"), "returns": F.size("full_dates")}
-    unpriced = [F.when(F.col(f"{n}_each").isNull(), steps).otherwise(0) for n, steps in blocked.items()]
-    losses = {name: F.coalesce(F.col(f"{name}_each") * n, F.lit(0.0)) for name, n in blocked.items()}
+    losses = {name: F.col(f"{name}_each") * steps for name, steps in blocked.items()}
+    unpriced = [F.nvl2(losses[name], F.lit(0), steps) for name, steps in blocked.items()]
     stations = _blocked_hours(docked, as_of, days).groupBy(*STATION)
     stations = stations.agg(
         F.sum("steps").alias("hours"),
         F.sum(sum(blocked.values())).alias("hours_problem"),
         F.sum(sum(unpriced)).alias("unpriced_hours"),
-        *(F.sum(loss).alias(f"lost_{name}") for name, loss in losses.items()),
+        *(F.sum(F.zeroifnull(loss)).alias(f"lost_{name}") for name, loss in losses.items()),
     )
     revenue = (F.col("lost_rides") + F.col("lost_returns")) * revenue_per_ride
     payback = F.try_divide(F.lit(expansion_cost), 24 * revenue / F.col("hours"))

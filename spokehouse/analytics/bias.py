@@ -72,7 +72,8 @@ def _station_hours(snapshots: DataFrame) -> DataFrame:
         is_sound.alias("is_sound"),
     )
     among_sound = Window.partitionBy(*STATION_HOUR).orderBy("is_sound", "snapshot_ts_utc")
-    sound_level, sound_at = (F.when(F.col("is_sound"), F.col(n)) for n in ("level", "snapshot_ts_utc"))
+    sound_level = F.when(F.col("is_sound"), F.col("level"))
+    sound_at = F.when(F.col("is_sound"), F.col("snapshot_ts_utc"))
     steps = readings.withColumn("delta", sound_level - F.lag(sound_level).over(among_sound))
     return steps.groupBy(*STATION_HOUR).agg(
         F.max_by("level", "snapshot_ts_utc").alias("level"),

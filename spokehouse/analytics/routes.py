@@ -128,9 +128,8 @@ def truck_routes(needs: DataFrame, truck: Truck = Truck()) -> DataFrame:
     from_depot = geo.distance_m(*POSITION, "depot.latitude", "depot.longitude")
     unreachable = F.when(F.col("district").isNull(), "no_position")
     unreachable = unreachable.when(from_depot >= truck.reach_m, "out_of_reach")
-    judged = needs.withColumns(
-        {"status": F.coalesce("obstacle", unreachable), "rush_second": F.unix_seconds("rush_starts_at")}
-    )
+    judged = needs.withColumn("status", F.coalesce("obstacle", unreachable))
+    judged = judged.withColumn("rush_second", F.unix_seconds("rush_starts_at"))
     judged = materialize(judged, "needs")
 
     def plan(key: tuple, district: pd.DataFrame) -> pd.DataFrame:
@@ -169,7 +168,9 @@ def _plan_district(needs: pd.DataFrame, truck: Truck) -> Iterator[tuple]:
             yield number, nth, station_id, bikes, load, leg, minute, len(tours), bikes_needed
 
 
-def _drive_tour(truck: Truck, depot: np.ndarray, places: np.ndarray, left: np.ndarray) -> list[_Stop]:
+def _drive_tour(
+    truck: Truck, depot: np.ndarray, places: np.ndarray, left: np.ndarray
+) -> list[_Stop]:
     """The trips that one truck makes in its shift. What it delivers is taken off ``left``."""
     tour, aboard, leg, minute = [], 0, 0, 0.0
     while trip := _drive_trip(truck, depot, places, left, minute + truck.minutes_at_depot):

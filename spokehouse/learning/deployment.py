@@ -116,14 +116,15 @@ def _predict_needs(
         return (total + prior * worth) / (F.count_if(is_past).over(peers) + worth)
 
     rushes = rushes.withColumn("weekend", clock.is_weekend("date"))
-    means = (F.avg(F.when(kind, draw)) for kind in (F.lit(True), F.col("weekend"), ~F.col("weekend")))
-    overall, weekends, weekdays = (mean or 1.0 for mean in rushes.where(is_past).agg(*means).first())
+    by_day_type = (F.avg(F.when(F.col("weekend") == kind, draw)) for kind in (True, False))
+    means = rushes.where(is_past).agg(F.avg(draw), *by_day_type).first()
+    overall, weekends, weekdays = (mean or 1.0 for mean in means)
     day_factor = F.when(F.col("weekend"), weekends / overall).otherwise(weekdays / overall)
     usual = habit(draw, slot, habit(draw, station, overall, _MEAN_PRIOR) * day_factor, _MEAN_PRIOR)
     examples = rushes.join(_departures(conditions, is_past), ["network_id", *_RUSH], "left")
     examples = materialize(examples.fillna(0.0, _WEATHER).withColumn("usual", usual), "rushes")
 
-    effect = clamp(_weather_effect(examples.where(is_past)), -_MAX_WEATHER_EFFECT, _MAX_WEATHER_EFFECT)
+    effect = _weather_effect(examples.where(is_past))
     models = {"bikes_needed": F.col("usual") * F.exp(effect), "usual_bikes": F.col("usual")}
     for name, mean in models.items():
         excess = (draw - mean) ** 2 / (mean + _LEAST_VARIANCE)
@@ -158,4 +159,5 @@ def _weather_effect(examples: DataFrame) -> Column:
     sums = np.array([total or 0.0 for total in examples.agg(*map(F.sum, terms)).first()])
     *curvature, gradient = sums.reshape(-1, len(features))
     weights = np.linalg.solve(curvature + _WEATHER_PENALTY * np.eye(len(features)), gradient)
-    return sum(feature * weight for feature, weight in zip(features, weights.round(9).tolist()))
+    effect = sum(feature * weight for feature, weight in zip(features, weights.round(9).tolist()))
+    return clamp(effect, -_MAX_WEATHER_EFFECT, _MAX_WEATHER_EFFECT)

@@ -108,7 +108,9 @@ def repair_risk(
     return latest(examples.select(*STATION, "date", risk, *state), STATION, "date").drop("date")
 
 
-def _repair_days(hours: DataFrame, weather: DataFrame, tickets: DataFrame, now: Column) -> DataFrame:
+def _repair_days(
+    hours: DataFrame, weather: DataFrame, tickets: DataFrame, now: Column
+) -> DataFrame:
     """A station's days with readings or tickets: their ``wear`` and the tickets opened."""
     observed = weather.where(F.col("date_hour_utc") <= now)
     exposure = observed.groupBy("network_id", clock.utc_date("date_hour_utc").alias("date")).agg(
@@ -154,7 +156,8 @@ def with_reason(
         .when(F.col("risk") >= min_risk, "predicted")
     )
     judged = salted_join(risks, feeds, ["network_id"], ["station_id"]).withColumn("reason", reason)
-    return judged.select(*STATION, "reason", "risk", "symptom", "last_seen_at").dropna(subset="reason")
+    due = judged.dropna(subset="reason")
+    return due.select(*STATION, "reason", "risk", "symptom", "last_seen_at")
 
 
 def quiet_slots(

@@ -28,8 +28,8 @@ def with_district(stations: DataFrame, depots: DataFrame, side_m: float = DISTRI
     listed = listed.toDF("network_id", "station_id", *POSITION)
     listed = listed.where(geo.is_located(latitude, longitude))
     # An exact median holds each distinct value, and the rounding bounds their number.
-    centres = located.groupBy("network_id").agg(*(F.median(F.round(n, 3)).alias(n) for n in POSITION))
-    assumed = centres.join(listed, "network_id", "left_anti")
+    centre = (F.median(F.round(name, 3)).alias(name) for name in POSITION)
+    assumed = located.groupBy("network_id").agg(*centre).join(listed, "network_id", "left_anti")
     bases = materialize(listed.unionByName(assumed, allowMissingColumns=True), "depots")
 
     nearest = nearest_station(located, bases, ["network_id"])

@@ -28,7 +28,7 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def output_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
-    """Where a query stores its other tables: at ``path``, or else in a new folder that is logged."""
+    """Where a query stores its other tables: at ``path``, or in a new folder that is logged."""
     warehouse = Warehouse(spark, path) if path else Warehouse.scratch(spark)
     log.info("Storing tables in %s", warehouse.root)
     return warehouse

@@ -15,7 +15,15 @@ from spokehouse.models import hourly
 from spokehouse.models.rides import estimates
 from spokehouse.operators.districts import DISTRICT_M
 from spokehouse.operators.latest import latest
-from spokehouse.queries.inputs import AS_OF, docked, moved, output_warehouse, raw, snapshots, weather
+from spokehouse.queries.inputs import (
+    AS_OF,
+    docked,
+    moved,
+    output_warehouse,
+    raw,
+    snapshots,
+    weather,
+)
 from spokehouse.session import materialize, side_by_side
 
 # Backtests learn from what came before this time and are judged on the rest.

@@ -15,6 +15,9 @@ class Folder:
         self._jvm = spark._jvm
         self._fs = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, in sorted order."""
         depth = pattern.count("/") + 1

@@ -88,7 +88,7 @@ class RawFolder:
     file_format: str = "parquet"
 
     def has(self, name: str) -> bool:
-        return bool(Folder(self.spark, self.path).names(self._entry(name)))
+        return Folder(self.spark, self.path).has(self._entry(name))
 
     def read(self, name: str, since: datetime | None = None) -> DataFrame:
         """One raw table under its declared schema, optionally only from ``since`` on."""

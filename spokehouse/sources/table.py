@@ -37,6 +37,10 @@ MAX_PIECES = 16
 _PART = "_part"
 _A_MONDAY = date(1970, 1, 5)
 
+# The newest version that this process has seen of each table. Versions are numbered without gaps,
+# so it is still the newest if its successor is missing, and the folder need not be listed.
+_last_seen: dict[str, int] = {}
+
 Marks = Mapping[str, str]
 Audit = Callable[[DataFrame], None]
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -81,7 +85,7 @@ class _Write:
 
     def without(self, labels: Collection[str]) -> _Write:
         partitions = [label for label in self.partitions if label not in labels]
-        remaining = {label: self.remaining[label] for label in partitions if label in self.remaining}
+        remaining = {label: files for label, files in self.remaining.items() if label not in labels}
         return replace(self, partitions=partitions, remaining=remaining)
 
 
@@ -165,7 +169,7 @@ class Table:
         return self._scan(version, {label for write in writes for label in write.partitions})
 
     def read_written(self, after_version: int) -> DataFrame:
-        """The rows that were added or changed after a version, and perhaps some of their neighbours."""
+        """The rows that were added or changed after a version, and perhaps some others."""
         version = self._current()
         later = replace(version, writes=[w for w in version.writes if w.number > after_version])
         return self._scan(later, later.partitions())
@@ -247,7 +251,9 @@ class Table:
         self._commit(base, write, touched, marks)
         return touched
 
-    def upsert(self, batch: DataFrame, combine: Combine = upsert, marks: Marks | None = None) -> None:
+    def upsert(
+        self, batch: DataFrame, combine: Combine = upsert, marks: Marks | None = None
+    ) -> None:
         """Merge ``batch`` into a table that is split by time, at a cost that follows the batch.
 
         ``combine(stored, batch, key)`` gets only the stored rows that have a key of the batch. Its
@@ -264,7 +270,8 @@ class Table:
             outdated = self._files_holding(base, touched - compacted, keys)
             outdated.update(base.paths(compacted))
             stored = self._read(base, outdated)
-            parts = [combine(stored.join(keys, key, "left_semi").select(stored.columns), batch, key)]
+            overwritten = stored.join(keys, key, "left_semi").select(stored.columns)
+            parts = [combine(overwritten, batch, key)]
             if outdated:
                 parts.append(stored.join(keys, key, "left_anti").select(stored.columns))
             jobs = (partial(self._write, base, self._arranged(rows)) for rows in parts)
@@ -349,10 +356,14 @@ class Table:
         return _conform(self.spark.range(1).limit(0).drop("id"), columns)
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
+        seen = _last_seen.get(self.path, 0)
+        name, successor = (_Version(number).file_name() for number in (seen, seen + 1))
+        if self._versions.has(successor) or not self._versions.has(name):
+            name = self._versions.last_name("*.json")
         if name is None:
             return _Version()
         stored = json.loads(self._versions.read_text(name))
+        _last_seen[self.path] = stored["number"]
         return _Version(**{**stored, "writes": [_Write(**write) for write in stored["writes"]]})
 
     def _commit(
@@ -372,6 +383,7 @@ class Table:
             self._versions.publish_text(version.file_name(), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
+        _last_seen[self.path] = version.number
 
 
 def _folder_of(path: str) -> str:

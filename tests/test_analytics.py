@@ -103,8 +103,8 @@ def test_a_station_that_is_always_full_is_never_told_that_it_needs_nothing(spark
     levels = {("busy", "full"): (10, 10), ("busy", "open"): (2, 5), ("idle", "full"): (10, 10)}
     levels |= {("idle", "open"): (2, 2), ("alone", "full"): (10, 10)}
     readings = [
-        reading(at("07:00") + day * DAY + hour * HOUR, bikes, 10 - bikes, station, network_id=network)
-        for (network, station), pair in levels.items()
+        reading(at("07:00") + day * DAY + hour * HOUR, bikes, 10 - bikes, name, network_id=network)
+        for (network, name), pair in levels.items()
         for day in range(5)
         for hour, bikes in enumerate(pair)
     ]
@@ -117,7 +117,8 @@ def test_a_station_that_is_always_full_is_never_told_that_it_needs_nothing(spark
 
 
 def test_an_expansion_pays_back_only_where_a_fifth_of_the_hours_are_blocked(spark):
-    mornings = {"chronic": [(0, 0)] + [(6, 2)] * 4, "rare": [(0, 0)] + [(6, 4)] * 5, "fine": [(5, 5)]}
+    mornings = {"chronic": [(0, 0)] + [(6, 2)] * 4, "rare": [(0, 0)] + [(6, 4)] * 5}
+    mornings["fine"] = [(5, 5)]
     readings = [
         reading(at("07:00") + day * DAY + hour * HOUR, bikes, 10 - bikes, station)
         for station, days in mornings.items()
@@ -150,7 +151,8 @@ def test_a_weather_effect_is_significant_only_with_a_month_of_days(spark):
         weather_hour(day, precip_mm=rain[day], temp_c=-rain[day] if n else None, wind_mps=7.3)
         for n, day in enumerate(days)
     ]
-    tests = weather.weather_effect_significance(ride_frame(spark, counts), staged_weather(spark, *hours), AS_OF)
+    moved, conditions = ride_frame(spark, counts), staged_weather(spark, *hours)
+    tests = weather.weather_effect_significance(moved, conditions, AS_OF)
     assert rows(tests, "variable", "days", "effect", "q_value", "significant") == [
         ("rain_mm", 30, pytest.approx(-10, abs=0.3), 1e-6, True),
         ("temp_c", 29, pytest.approx(10, abs=0.3), 1e-6, False),

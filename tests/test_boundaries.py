@@ -45,8 +45,9 @@ def test_exactly_a_fifth_of_downtime_is_chronic(spark):
 
 def test_a_tie_at_rank_ten_goes_to_the_smaller_id(spark):
     levels = {f"worse{n}": [0, 0] for n in range(9)} | {"b": [0, 5], "a": [5, 10], "fine": [5]}
-    top = rows(availability.top_problem_stations(downtime_of(spark, levels)), "downtime_rank", "station_id")
-    assert top == list(enumerate([*(f"worse{n}" for n in range(9)), "a"], 1))
+    top = availability.top_problem_stations(downtime_of(spark, levels))
+    expected = [*(f"worse{n}" for n in range(9)), "a"]
+    assert rows(top, "downtime_rank", "station_id") == list(enumerate(expected, 1))
 
 
 def test_the_last_bike_and_the_last_dock_keep_a_station_green(spark):
@@ -176,7 +177,8 @@ def test_an_hour_is_observed_from_the_moment_that_it_starts(spark):
 def test_thirty_days_are_enough_for_a_correlation_and_a_constant_has_none(spark):
     columns = "network_id string, rides bigint, rain_mm double, wind_mps double, temp_c double"
     days = [("north", 100 - n, n / 10, 7.3, -float(n) if n else None) for n in range(30)]
-    assert rows(weather.weather_ride_correlation(frame(spark, columns, days)).drop("network_id")) == [
+    correlations = weather.weather_ride_correlation(frame(spark, columns, days))
+    assert rows(correlations.drop("network_id")) == [
         ("rain_mm", 30, pytest.approx(-1), True),
         ("temp_c", 29, pytest.approx(1), False),
         ("wind_mps", 30, None, True),

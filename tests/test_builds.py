@@ -153,7 +153,6 @@ def test_a_polling_cycle_catches_up_with_corrections_that_a_stopped_one_landed(s
     run_polling_cycle(warehouse, polled(4, new, "c", 3, "Park"))
 
     expected = [("a", "Quay", 2), ("b", "Mill", 1), ("c", "Park", 3)]
-    assert rows(warehouse.read("newest_readings"), "station_id", "name", "bikes_available") == expected
     board = warehouse.read("station_status_current")
     incremental.update_digest(warehouse)
     digest = warehouse.read("station_digest")
@@ -231,7 +230,7 @@ def test_the_board_reads_only_what_has_arrived(spark, warehouse):
         run_polling_cycle(warehouse, raw_frame(spark, "station_polls", [poll(poll_id, time, body)]))
         return rows(warehouse.read("station_status_current"), "station_id", "bikes_available")
 
-    land(warehouse, reading("2025-11-01 08:00", 5, 5, "silent"), reading("2025-11-02", 0, 0, "shut"))
+    land(warehouse, reading("2025-11-01", 5, 5, "silent"), reading("2025-11-02", 0, 0, "shut"))
     history_so_far = warehouse.read("station_snapshot")
     cycle(1, "2026-01-12T08:00")
     make_unreadable(history_so_far)

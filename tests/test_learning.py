@@ -194,7 +194,8 @@ def test_faults_are_read_from_symptoms_that_last(spark):
 
 def test_new_faults_of_a_held_out_week_are_ranked_better_than_by_past_tickets(spark, data_sets):
     folder, opened = data_sets["sf0.1"], F.col("opened_at")
-    hours, tickets = station_hours(inputs.snapshots(spark, folder)), inputs.raw(spark, folder, "repair_tickets")
+    hours = station_hours(inputs.snapshots(spark, folder))
+    tickets = inputs.raw(spark, folder, "repair_tickets")
     risks = repairs.repair_risk(hours, inputs.weather(spark, folder), tickets, CUTOFF)
     sound = repairs.with_reason(risks, CUTOFF, min_risk=0).where("reason = 'predicted'")
     counts = tickets.distinct().groupBy(*STATION).agg(
@@ -230,7 +231,8 @@ def test_a_ticket_is_open_until_it_is_closed_and_unknown_before_it_is_opened(spa
         (number, "north", station, at(opened), closed and at(closed), " Lock")
         for number, (station, (opened, closed)) in enumerate(times.items())
     ]
-    hours = station_hours(staged(spark, *(reading("00:00", 1, 1, name) for name in list(times)[:4])))
+    readings = [reading("00:00", 1, 1, name) for name in times if name != "unlisted"]
+    hours = station_hours(staged(spark, *readings))
     listed = raw_frame(spark, "repair_tickets", tickets * 2)
     risks = repairs.repair_risk(hours, staged_weather(spark), listed, at("08:00"))
     is_open = dict(rows(risks, "station_id", "has_open_ticket"))
@@ -243,7 +245,8 @@ def test_every_due_station_gets_one_visit_in_a_quiet_hour_and_present_faults_go_
     due = due.withColumn("reason", F.when(F.col("risk") < 0.1, "silent").otherwise("predicted"))
     past = [CUTOFF - n * HOUR for n in range(1, 24 * 14)]
     moved = ride_frame(spark, {time: 1 if 12 <= time.hour < 18 else 30 for time in past})
-    slots = repairs.quiet_slots(due.select("network_id").distinct(), moved, staged_weather(spark), CUTOFF)
+    networks = due.select("network_id").distinct()
+    slots = repairs.quiet_slots(networks, moved, staged_weather(spark), CUTOFF)
 
     plan = repairs.schedule_visits(due, stations, raw_frame(spark, "truck_depots", []), slots)
     visits = to_table(plan).to_pandas().sort_values(["reason", "risk"], ascending=False)
@@ -257,7 +260,8 @@ def test_every_due_station_gets_one_visit_in_a_quiet_hour_and_present_faults_go_
 @DATA
 def test_maintenance_is_scheduled_within_the_coming_week(spark, data_sets, concurrently, data):
     def check(data):
-        plan = to_table(learning.predictive_maintenance_schedule(spark, data_sets[data])).to_pandas()
+        schedule = learning.predictive_maintenance_schedule(spark, data_sets[data])
+        plan = to_table(schedule).to_pandas()
         assert len(plan) > 0 and not plan.duplicated(STATION).any()
         is_visited = plan.visit_at.between(NOW + HOUR, NOW + 7 * DAY)
         assert (is_visited == (plan.reason != "network_silent")).all()
@@ -276,7 +280,7 @@ def test_a_rush_counts_only_with_four_sound_hours(spark):
     assert rows(rushes) == [("north", "sound", CUTOFF.date(), "morning", 9, 12, 7)]
 
 
-def test_deployment_beats_each_stations_own_quantile_and_saves_bikes_in_rain(spark, data_sets, warehouse):
+def test_deployment_beats_a_plain_quantile_and_saves_bikes_in_rain(spark, data_sets, warehouse):
     rush = "if(hour(date_hour_utc) < 12, 'morning', 'evening') AS rush, date_hour_utc::DATE AS date"
     in_rush = "hour(date_hour_utc) IN (6, 7, 8, 9, 15, 16, 17, 18)"
     rushes = f"""
@@ -295,7 +299,8 @@ def test_deployment_beats_each_stations_own_quantile_and_saves_bikes_in_rain(spa
     assert len(got) == len(expected) == plan.count() > 1000
 
     def loss(predicted):
-        return np.maximum(9 * (got.draw - predicted), predicted - got.draw)[got.plain.notna()].mean()
+        shortfall = (got.draw - predicted)[got.plain.notna()]
+        return np.maximum(9 * shortfall, -shortfall).mean()
 
     assert loss(got.bikes_needed) <= min(0.9 * loss(got.plain), loss(got.usual_bikes))
     assert got.bikes_needed[got.rain > 0].sum() < got.usual_bikes[got.rain > 0].sum()
@@ -320,6 +325,7 @@ def test_targets_beat_the_last_week_and_their_ranges_hold(spark, data_sets, ware
     planned = learning.ridership_growth_targets(spark, data_sets["sf0.1"], warehouse=warehouse.root)
     got = to_table(planned).to_pandas().dropna()
     assert len(got) >= 500
-    assert (got.rides - got.target_rides).abs().mean() <= 0.95 * (got.rides - got.base_rides).abs().mean()
+    error, naive = ((got.rides - got[name]).abs().mean() for name in ("target_rides", "base_rides"))
+    assert error <= 0.95 * naive
     assert 0.65 <= got.rides.between(got.low_rides, got.high_rides).mean() <= 0.9
     assert_same(warehouse.read("growth_targets"), planned.where(F.col("set_on") == NOW.date()))

@@ -84,9 +84,9 @@ def test_a_chain_of_tied_distances_advances_a_tile_per_pass(spark, passes):
 
 
 def test_a_crowd_on_one_spot_is_served_in_one_pass(spark, passes):
-    random = Random(5)
+    random, offsets = Random(5), [0] * 20 + [90, -90]
     crowd = [
-        reading("08:00", bikes, 10 - bikes, f"s{n}", lat=north_of(50, random.choice([0] * 20 + [90, -90])))
+        reading("08:00", bikes, 10 - bikes, f"s{n}", lat=north_of(50, random.choice(offsets)))
         for n, bikes in enumerate(random.choices(range(11), k=1400))
     ]
     located = rebalancing.located_stations(staged(spark, *crowd))
@@ -187,7 +187,8 @@ def assert_drivable(stops, truck=routes.Truck()):
 
 def plan_tours(spark, *needs):
     listed = [("north", *place, "morning", at("07:00"), bikes, None) for *place, bikes in needs]
-    return routes.truck_routes(with_district(frame(spark, NEEDS, listed), depots(spark, (50.0, 10.0))))
+    placed = with_district(frame(spark, NEEDS, listed), depots(spark, (50.0, 10.0)))
+    return routes.truck_routes(placed)
 
 
 def test_a_truck_reloads_at_the_depot_and_unserved_stations_say_why(spark):
@@ -228,4 +229,5 @@ def test_tours_for_the_sample_data_are_drivable(spark, data_sets):
 def test_tours_need_no_list_of_depots(spark, tmp_path):
     deliver(tmp_path, "station_snapshot", [reading("01:00", 0, 20)])
     tours = queries.rebalancing_truck_routes(spark, str(tmp_path), as_of=at("02:00"))
-    assert rows(tours.where("status = 'serve'"), "district", "bikes_to_bring") == [("centre/0/0", 3)]
+    visits = tours.where("status = 'serve'")
+    assert rows(visits, "district", "bikes_to_bring") == [("centre/0/0", 3)]
