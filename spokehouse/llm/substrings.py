@@ -3,8 +3,8 @@
 One suffix array of a whole corpus fits no machine. But suffixes that agree in their first
 ``min_bytes`` bytes have the same anchor, so the array can be built in independent parts:
 
-1. Only the anchors are shuffled, to find those that occur more than once. A suffix with a unique
-   anchor can have no earlier match, and most text ends here.
+1. Only the anchors are shuffled, to find those that several documents have. A suffix with any
+   other anchor can have no earlier match, and most text ends here.
 2. The fragments of text around the other anchors are dealt into buckets by anchor. A bucket sorts
    their suffixes and reads the earlier matches off its longest-previous-factor array.
 3. The matched ranges return to their documents and are cut out.
@@ -53,8 +53,10 @@ _SUFFIXES_AT_ONCE = 1 << 15
 _UTF8_OR_STRAY_BYTE = (
     r"([\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3})|[\x80-\xFF]"
 )
-# An occurrence of an anchor. It stands for `copies` occurrences; 0 means known to be repeated.
-_SIGHTING = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("copies", "<u4")])
+# A place of an anchor that stands for so many `documents`. A `settled` one is known to be shared.
+_SIGHTING = np.dtype(
+    [("check", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("documents", "<u4"), ("settled", "?")]
+)
 _PLACE = np.dtype([("doc_id", "<i8"), ("start", "<u4")])
 _RANGE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<u4"), ("length", "<i4")])
 
@@ -78,13 +80,13 @@ def remove_repeated_passages(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // bucket_bytes + 1
     per_bucket = bucket_bytes // _fragment_type(min_bytes).itemsize + 1
-    sightings = Exchange(_SIGHTING, buckets, _count_copies)
+    sightings = Exchange(_SIGHTING, buckets, _count_documents)
     places, ranges = Exchange(_PLACE, buckets), Exchange(_RANGE, buckets)
 
     sighted = _sight_anchors(texts, min_bytes, sightings, bucket_bytes // 2)
     repeats = _repeated_anchors(sighted, sightings, places, common=per_bucket // 4)
     repeats = materialize(repeats, "anchors")
-    commonest = repeats.select(F.inline("common")).orderBy(F.desc("copies"), "check")
+    commonest = repeats.select(F.inline("common")).orderBy(F.desc("documents"), "check")
     spread = commonest.limit(_MOST_SPREAD_ANCHORS).select("check").toArrow()["check"].to_numpy()
     spread = docs.sparkSession.sparkContext.broadcast(spread.astype(np.uint32))
 
@@ -123,22 +125,25 @@ def _sight_anchors(
         sightings["check"] = runs.anchor
         sightings["doc_id"] = chunk["doc_id"].to_numpy()[runs.row]
         sightings["start"] = runs.start
-        sightings["copies"] = 1
+        sightings["documents"] = 1
         return exchange.pack(sightings, runs.anchor)
 
     return map_chunks(_in_order(texts.dropna()), sight, BLOCKS, chunk_bytes)
 
 
-def _count_copies(sightings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Let one sighting of each anchor stand for all. The others are known to be repeated."""
-    anchor, copies = ways << 32 | sightings["check"], sightings["copies"]
-    pending = np.flatnonzero(copies)
+def _count_documents(sightings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let one sighting of each anchor stand for all, and settle those of the other documents."""
+    anchor, documents = ways << 32 | sightings["check"], sightings["documents"]
+    pending = np.flatnonzero(~sightings["settled"])
     pending = pending[np.argsort(anchor[pending], kind="stable")]
-    firsts = np.flatnonzero(differs_from_previous(anchor[pending]))
-    totals = np.add.reduceat(copies[pending].astype(np.int64), firsts)
-    copies[:] = 0
-    copies[pending[firsts]] = np.minimum(totals, np.iinfo(copies.dtype).max)
-    return sightings, np.where(copies > 0, ways, ANYWHERE)
+    anchor, doc_id = anchor[pending], sightings["doc_id"][pending]
+    opens = differs_from_previous(anchor)
+    group = np.cumsum(opens) - 1
+    totals = np.bincount(group, documents[pending] * differs_from_previous(anchor, doc_id))
+    documents[:] = 0
+    documents[pending[opens]] = np.minimum(totals, np.iinfo(documents.dtype).max)
+    sightings["settled"][pending] = doc_id != doc_id[opens][group]
+    return sightings, np.where(sightings["settled"], ANYWHERE, ways)
 
 
 def _repeated_anchors(
@@ -146,21 +151,21 @@ def _repeated_anchors(
 ) -> DataFrame:
     """Blocks of the places of repeated anchors, and a row per bucket that counts them.
 
-    That row also lists the anchors with more than ``common`` copies.
+    That row also lists the anchors that more than ``common`` documents have.
     """
 
     def bucket(seen: np.ndarray) -> pa.Table:
         checks, anchor = np.unique(seen["check"], return_inverse=True)
-        copies = np.bincount(anchor, seen["copies"]).astype(np.int64)
-        repeated = seen[(copies[anchor] > 1) | (seen["copies"] == 0)]
+        documents = np.bincount(anchor, seen["documents"]).astype(np.int64)
+        repeated = seen[(documents[anchor] > 1) | seen["settled"]]
         blocks = pa.table(places.pack(repeated, mix(repeated["doc_id"])))
-        counted = pa.table({"check": checks.astype(np.int64), "copies": copies})
-        counted = counted.filter(copies > common).to_struct_array().combine_chunks()
+        counted = pa.table({"check": checks.astype(np.int64), "documents": documents})
+        counted = counted.filter(documents > common).to_struct_array().combine_chunks()
         listed = pa.ListArray.from_arrays([0, len(counted)], counted)
         summary = pa.table({"repeated": [len(repeated)], "common": listed})
         return pa.concat_tables([blocks, summary], promote_options="default")
 
-    schema = f"{BLOCKS}, repeated bigint, common array<struct<check: bigint, copies: bigint>>"
+    schema = f"{BLOCKS}, repeated bigint, common array<struct<check: bigint, documents: bigint>>"
     return sightings.apply(sighted, bucket, schema)
 
 
