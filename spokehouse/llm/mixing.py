@@ -28,7 +28,7 @@ class Mixture:
     """The ``weights`` of the domains in a mix of ``size`` times the corpus's tokens.
 
     No document is taken at more than ``max_rate``. The fit stops once all totals are within
-    ``tolerance`` times the mix of their targets, or can come no closer.
+    ``tolerance`` times the mix of their targets, or a step moves them by under a tenth of that.
     """
 
     weights: Mapping[str, float]
@@ -83,8 +83,7 @@ def rate_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixtu
         }
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 11) / 2.0**53
-    whole = F.floor("rate")
-    return rated.withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int"))
+    return rated.withColumn("copies", F.ceil(F.col("rate") - draw).cast("int"))
 
 
 def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -113,9 +112,9 @@ def _fit_rates(scores: DataFrame, weights: np.ndarray, mixture: Mixture) -> _Des
         factors = np.round((totals + momentum * (totals - previous) - targets) / scale, 9)
         descent = replace(descent, steps=(*descent.steps, (momentum, factors)))
         totals, previous = _expected_totals(scores, descent, len(weights)), totals
-        error, before = (np.sum((reached - targets) ** 2 / scale) for reached in (totals, previous))
-        if abs(before - error) <= mixture.tolerance * before:
+        if np.abs(totals - previous).max() <= mixture.tolerance * budget / 10:
             break
+        error, before = (np.sum((reached - targets) ** 2 / scale) for reached in (totals, previous))
         streak = streak + 1 if error < before else 0
     return descent
 
