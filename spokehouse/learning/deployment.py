@@ -112,8 +112,10 @@ def _predict_needs(
     slot = Window.partitionBy(*STATION, "rush", "weekend")
 
     def habit(value: Column, peers: WindowSpec, prior: Column | float, worth: float) -> Column:
-        total = F.sum(F.when(is_past, value).otherwise(0)).over(peers)
-        return (total + prior * worth) / (F.count_if(is_past).over(peers) + worth)
+        # A past rush is left out of its own average, or past errors would look too small.
+        own, counts = F.when(is_past, value).otherwise(0), is_past.cast("int")
+        total = F.sum(own).over(peers) - own + prior * worth
+        return total / (F.sum(counts).over(peers) - counts + worth)
 
     rushes = rushes.withColumn("weekend", clock.is_weekend("date"))
     by_day_type = (F.avg(F.when(F.col("weekend") == kind, draw)) for kind in (True, False))

@@ -13,7 +13,7 @@ from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import inputs, learning
 from spokehouse.queries.inputs_sql import HOURS, RIDE_DAYS, RIDES, WEATHER
 from spokehouse.queries.learning import TRAIN_UNTIL
-from spokehouse.queries.weather import weather_demand_regression
+from spokehouse.queries.weather import weather_demand_regression, weather_effect_significance
 from tests.builders import (
     at,
     frame,
@@ -172,6 +172,25 @@ def test_weather_regression_equals_the_closed_form(spark, data_sets, data):
         assert list(fit[2:]) == pytest.approx([*weights, rmse], abs=1e-8)
 
 
+@DATA
+def test_weather_effects_equal_the_closed_form(spark, data_sets, data):
+    pairs = f"""
+        SELECT network_id, variable, level, value, 1 AS one, date - DATE '2025-10-22' AS day,
+               CAST(isodow(date) > 5 AS INT)
+        FROM (SELECT network_id, CAST(date_hour_utc AS DATE) AS date, sum(precip_mm) AS rain_mm,
+                     avg(wind_mps) AS wind_mps, avg(temp_c) AS temp_c
+              FROM {WEATHER} GROUP BY ALL)
+             UNPIVOT (value FOR variable IN (rain_mm, wind_mps, temp_c))
+        JOIN {RIDE_DAYS} USING (network_id, date) WHERE day >= 0"""
+    days = run_sql(pairs, data_sets[data]).to_pandas()
+    samples = [group for group in days.groupby(["network_id", "variable"]) if len(group[1]) >= 7]
+    effects = rows(weather_effect_significance(spark, data_sets[data]))
+    assert effects
+    for found, (key, sample) in zip(effects, samples, strict=True):
+        weights, _, rank, _ = np.linalg.lstsq(sample.iloc[:, 3:].to_numpy(float), sample.level)
+        assert found[:4] == (*key, len(sample), pytest.approx(weights[0]) if rank == 4 else None)
+
+
 def test_faults_are_read_from_symptoms_that_last(spark):
     def day(station, symptom=None, hours=0):
         usual = [(hour % 5 + 1, 9 - hour % 5) for hour in range(24)]
@@ -304,6 +323,7 @@ def test_deployment_beats_a_plain_quantile_and_saves_bikes_in_rain(spark, data_s
 
     assert loss(got.bikes_needed) <= min(0.9 * loss(got.plain), loss(got.usual_bikes))
     assert got.bikes_needed[got.rain > 0].sum() < got.usual_bikes[got.rain > 0].sum()
+    assert 0.85 <= (got.draw <= got.bikes_needed).mean() <= 0.95
     short = np.minimum(np.ceil(got.bikes_needed), got.capacity) - got.stock
     assert (got.bikes_to_bring == short.clip(lower=0)).all()
     outlook = to_table(warehouse.read("deployment_outlook")).to_pandas()
