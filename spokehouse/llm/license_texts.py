@@ -70,6 +70,7 @@ License, or (at your option) any later version."""
 # Pairs of a license and one wording of it.
 TEMPLATES = (
     *((key, f"under {name}") for key, names in _NAMES.items() for name in names),
+    *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *((f"CC-{key}-4.0", f"under CC {key} 4.0") for key in _CREATIVE_COMMONS),
     *((f"CC-{key}-4.0", f"Creative Commons {name} 4.0") for key, name in _CREATIVE_COMMONS.items()),
     ("MIT", _MIT),
