@@ -46,7 +46,8 @@ def row_identity() -> list[Column]:
 def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add the columns of ``found``, which has at most one row per ``row_identity``, to ``docs``."""
     added = [name for name in found.columns if name not in ("doc_id", "text_hash")]
+    # Hashed ahead of the join, a text is only shuffled if the result needs it.
+    keyed = docs.drop(*added).select(F.struct("*").alias("row"), *row_identity()).alias("doc")
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
-    same_text = F.xxhash64("doc.text") == F.col("found.text_hash")
-    joined = docs.drop(*added).alias("doc").join(found.alias("found"), same_id & same_text, "left")
-    return joined.select("doc.*", *(f"found.{name}" for name in added))
+    same_text = F.col("doc.text_hash") == F.col("found.text_hash")
+    return keyed.join(found.alias("found"), same_id & same_text, "left").select("row.*", *added)

@@ -80,8 +80,9 @@ def find_overlaps(
         return item.withField("tiles", tiles).dropFields("text")
 
     tiled = bundles.withColumn("tilings", tile("items.text", "text"))
-    tiled = tiled.select("doc_id", "text_hash", F.inline(F.zip_with("items", "tilings", beside)))
-    tiled = materialize(tiled, "tiles")
+    # An inner generator would add a filter that tiles everything a second time.
+    each_item = F.inline_outer(F.zip_with("items", "tilings", beside))
+    tiled = materialize(tiled.select("doc_id", "text_hash", each_item), "tiles")
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     coverage = (covered / F.col("n_words")).alias("coverage")
     overlaps = tiled.select("doc_id", "text_hash", "item_id", coverage, "tiles")

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 
@@ -77,3 +78,14 @@ def test_a_phrase_that_all_items_share_counts_towards_each(spark):
     texts = [phrase, f"{' '.join(endings[3][5:9])} {phrase}", f"{phrase} {endings[4][0]}"]
     overlaps = find_overlaps(table(spark, enumerate(texts)), items(spark, tests)).collect()
     assert sorted((r.doc_id, r.item_id) for r in overlaps) == [(0, 20), (1, 3), (1, 20), (2, 20)]
+
+
+def test_a_report_without_texts_does_not_shuffle_them(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table(session, [(1, "a b c d e")]).write.parquet(str(tmp_path / "docs"))
+    docs = session.read.parquet(str(tmp_path / "docs"))
+    flagged = flag_contaminated(docs, items(session, ["a b c d"]))
+    flagged.select("doc_id", "n_items").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(text|row)#", "".join(shuffled))
