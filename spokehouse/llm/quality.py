@@ -54,7 +54,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source
 def drop_rejected(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
     rejected = _judge(docs, rules, host).where(~F.col("kept")).select("doc_id", "row_hash")
-    rejected = materialize(rejected, "rejected")
+    # The list grows with the corpus and is never broadcast. A hash join need not sort the texts.
+    rejected = materialize(rejected, "rejected").hint("shuffle_hash")
     same_row = F.xxhash64(docs["text"], docs[host]) == rejected["row_hash"]
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]) & same_row, "anti")
 
