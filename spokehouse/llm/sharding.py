@@ -32,7 +32,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
         raise ValueError("shards must be at least 1")
     total = docs.count()
     side = math.isqrt(total) + 1
-    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", _row_hash(docs.schema, seed))
+    # The columns travel under their positions, so that no name can clash with a working one.
+    names = {f"_{position}": name for position, name in enumerate(docs.columns)}
+    carried = docs.toDF(*names)
+    keyed = carried.withColumn("key", _row_hash(carried.schema, seed))
     keyed = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(side)))
     supply = np.zeros(side, np.int64)
     for partition, rows in keyed.groupBy("partition").count().collect():
@@ -54,15 +57,17 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
         columns = [shard[segment].astype(np.int32), first_slot[segment]]
         return pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
 
-    # Copies of a row are numbered, or they would stay side by side.
+    # Copies of a row are numbered, or they would stay side by side. Both windows share a shuffle.
     copy = F.row_number().over(Window.partitionBy("partition", "key").orderBy("key"))
     in_partition = Window.partitionBy("partition").orderBy(F.xxhash64("copy", "key"), "key", "copy")
-    ranked = keyed.withColumn("copy", copy).withColumn("rank", F.row_number().over(in_partition))
+    numbered = keyed.repartition("partition").withColumn("copy", copy)
+    ranked = numbered.withColumn("rank", F.row_number().over(in_partition))
     dealt = ranked.withColumn("segment", segment_of("partition", "rank"))
     in_segment = Window.partitionBy("segment").orderBy(F.xxhash64("key", "rank"), "key", "rank")
     slot = F.col("segment.first_slot") + F.row_number().over(in_segment) - 1
-    placed = F.col("row").withField("shard", F.col("segment.shard")).withField("slot", slot)
-    return dealt.select(placed.alias("row")).select("row.*")
+    result = {name.lower(): F.col(position).alias(name) for position, name in names.items()}
+    result |= {"shard": F.col("segment.shard"), "slot": F.col("slot")}
+    return dealt.withColumn("slot", slot).select(*result.values())
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -106,6 +111,6 @@ def _row_hash(schema: StructType, seed: int) -> Column:
     """A hash of the whole row. Null flags are added because Spark's hash skips nulls."""
     values = []
     for field in schema:
-        value = F.col("row")[field.name]
+        value = F.col(field.name)
         values.append(value if isinstance(field.dataType, NumericType) else value.cast("string"))
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))

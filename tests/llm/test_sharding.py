@@ -34,6 +34,11 @@ def test_copies_of_a_row_are_scattered(spark):
     assert in_one_shard == pytest.approx(100, abs=35)
 
 
+def test_rows_are_shuffled_only_twice(spark, capsys):
+    sharding.shuffle_into_shards(table(spark, [(i, "x") for i in range(9)])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_written_shards_read_back_the_same(spark, tmp_path):
     sharded = sharding.shuffle_into_shards(table(spark, [(i, str(i)) for i in range(30)]), shards=3)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
