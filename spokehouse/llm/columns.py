@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -43,6 +44,15 @@ def row_identity() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of all columns. Null flags are added because Spark's hash skips nulls."""
+    values = []
+    for field in rows.schema:
+        value = F.col(f"`{field.name.replace('`', '``')}`")
+        values.append(value if isinstance(field.dataType, NumericType) else value.cast("string"))
+    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+
+
 def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add the columns of ``found``, which has at most one row per ``row_identity``, to ``docs``."""
     added = [name for name in found.columns if name not in ("doc_id", "text_hash")]

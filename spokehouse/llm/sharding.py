@@ -13,11 +13,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
 
 from spokehouse.llm.arrays import expand, offsets_of
+from spokehouse.llm.columns import row_hash
+from spokehouse.session import materialize
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
@@ -26,20 +27,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
     Shard sizes differ by at most one row. The result depends on the rows and the seed, not on
     how they are stored or partitioned, so a task that is run again deals out the same rows. No
     column is interpreted: nulls are values like any other, and each copy of a repeated row gets
-    a slot of its own.
+    a slot of its own, however many there are.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    total = docs.count()
-    side = math.isqrt(total) + 1
     # The columns travel under their positions, so that no name can clash with a working one.
     names = {f"_{position}": name for position, name in enumerate(docs.columns)}
-    carried = docs.toDF(*names)
-    keyed = carried.withColumn("key", _row_hash(carried.schema, seed))
-    keyed = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(side)))
-    supply = np.zeros(side, np.int64)
-    for partition, rows in keyed.groupBy("partition").count().collect():
-        supply[partition] = rows
+    keyed, supply = _source_partitions(docs.toDF(*names), seed)
+    total, side = int(supply.sum()), len(supply)
 
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     shard, nth = expand(-(-shard_sizes // side))
@@ -60,7 +55,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
     # Copies of a row are numbered, or they would stay side by side. Both windows share a shuffle.
     copy = F.row_number().over(Window.partitionBy("partition", "key").orderBy("key"))
     in_partition = Window.partitionBy("partition").orderBy(F.xxhash64("copy", "key"), "key", "copy")
-    numbered = keyed.repartition("partition").withColumn("copy", copy)
+    numbered = keyed.withColumn("copy", copy)
     ranked = numbered.withColumn("rank", F.row_number().over(in_partition))
     dealt = ranked.withColumn("segment", segment_of("partition", "rank"))
     in_segment = Window.partitionBy("segment").orderBy(F.xxhash64("key", "rank"), "key", "rank")
@@ -107,10 +102,35 @@ def draw_hypergeometric(urn: np.ndarray, count: int, generator: np.random.Genera
     return taken
 
 
-def _row_hash(schema: StructType, seed: int) -> Column:
-    """A hash of the whole row. Null flags are added because Spark's hash skips nulls."""
-    values = []
-    for field in schema:
-        value = F.col(field.name)
-        values.append(value if isinstance(field.dataType, NumericType) else value.cast("string"))
-    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+def _source_partitions(rows: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """``rows`` dealt into about sqrt(n) even ``partition`` groups by a ``key``, and their sizes.
+
+    The key is a hash of the row, so copies meet. A row with more copies than a partition should
+    hold is reduced to one and sent out in lots with keys of their own, which are expanded where
+    they arrive. There are fewer than sqrt(n) such rows.
+    """
+    keyed = rows.withColumn("key", row_hash(rows, seed))
+    counts = materialize(keyed.groupBy("key").count(), "row-counts")
+    side = math.isqrt(counts.agg(F.sum("count")).first()[0] or 0) + 1
+    frequent = F.col("key").isin([row.key for row in counts.where(F.col("count") > side).collect()])
+
+    whole = F.struct(*keyed.columns)
+    reduced = keyed.where(frequent).groupBy(F.to_json(whole))
+    reduced = reduced.agg(F.first(whole).alias("row"), F.count("*").alias("count"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(side)))
+    lots = reduced.withColumn("start", starts).select(
+        *(f"row.{name}" for name in rows.columns),
+        F.xxhash64("row.key", "start").alias("key"),
+        F.least(F.col("count") - F.col("start"), F.lit(side)).alias("count"),
+    )
+
+    partition = F.pmod(F.xxhash64("key"), F.lit(side))
+    sizes = counts.where(~frequent).union(lots.select("key", "count"))
+    supply = np.zeros(side, np.int64)
+    for number, size in sizes.groupBy(partition).sum("count").collect():
+        supply[number] = size
+
+    sent = keyed.where(~frequent).withColumn("count", F.lit(1)).union(lots)
+    arrived = sent.withColumn("partition", partition).repartition("partition")
+    each_copy = F.explode(F.array_repeat(F.lit(1), F.col("count").cast("int")))
+    return arrived.withColumn("count", each_copy).drop("count"), supply

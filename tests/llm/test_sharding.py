@@ -34,6 +34,31 @@ def test_copies_of_a_row_are_scattered(spark):
     assert in_one_shard == pytest.approx(100, abs=35)
 
 
+def test_a_row_that_fills_much_of_the_table_is_spread_over_the_partitions(spark, monkeypatch):
+    draw_row = sharding.communication_row
+
+    def only_if_balanced(supply, *others):
+        if supply.max() > 8 * supply.mean():
+            raise ValueError(f"one partition holds {supply.max()} rows")
+        return draw_row(supply, *others)
+
+    monkeypatch.setattr(sharding, "communication_row", only_if_balanced)
+    rows = [(i, "x") for i in range(1000)] + [(-1, "hot")] * 1001 + [(None, None)] * 999
+    docs = table(spark, rows)
+    found = places(sharding.shuffle_into_shards(docs))
+    assert [place[:2] for place in found] == sorted((i % 8, i // 8) for i in range(3000))
+    assert Counter(place[2] for place in found) == Counter(row[0] for row in rows)
+    per_shard = Counter(shard for shard, _, doc_id in found if doc_id == -1)
+    assert list(per_shard.values()) == pytest.approx([125] * 8, abs=35)
+    assert places(sharding.shuffle_into_shards(docs.repartition(7))) == found
+
+
+def test_frequent_rows_that_print_alike_stay_apart(spark):
+    rows = [(["a, b"],)] * 30 + [(["a", "b"],)] * 20
+    sharded = sharding.shuffle_into_shards(spark.createDataFrame(rows, "tags array<string>"))
+    assert Counter(tuple(row.tags) for row in sharded.collect()) == {("a, b",): 30, ("a", "b"): 20}
+
+
 def test_rows_are_shuffled_only_twice(spark, capsys):
     sharding.shuffle_into_shards(table(spark, [(i, "x") for i in range(9)])).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
