@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import map_chunks
 from spokehouse.llm.chosen_path import Forest, candidate_cells, minwise_tokens
+from spokehouse.llm.columns import row_hash
 from spokehouse.llm.confirmation import confirm_cells
 from spokehouse.llm.shingles import Similarity
 from spokehouse.operators.components import connected_components
@@ -58,13 +59,18 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, with all its columns. Of a repeated id, one row stays."""
+    """The first document of each group, with all its columns.
+
+    Of a repeated id, the row with the least hash stays, in whatever order the rows are read.
+    """
     later = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    firsts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    firsts = firsts.join(materialize(later, "later-copies"), "doc_id", "anti")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    once = firsts.withColumn("nth", nth).where(F.col("nth") == 1).select("row.*")
-    return once.union(docs.where(F.col("doc_id").isNull()))
+    named = docs.where(F.col("doc_id").isNotNull())
+    named = named.select("doc_id", row_hash(docs).alias("hash"), F.struct("*").alias("row"))
+    # Ahead of the join, the window reduces a repeated id before the shuffle that the two share.
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    once = named.withColumn("nth", nth).where(F.col("nth") == 1)
+    firsts = once.join(materialize(later, "later-copies"), "doc_id", "anti")
+    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -79,6 +79,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=repr) == [rows[1], *rows[3:]]
 
 
+def test_the_row_that_stays_of_a_repeated_id_does_not_depend_on_the_order(spark):
+    rows = [(1, "a b c", source) for source in ("web", None, "books")]
+    types = {"doc_id": "int64", "text": "string", "source": "string"}
+    docs = (table(spark, ordered, **types) for ordered in (rows, rows[::-1]))
+    forwards, backwards = (drop_near_duplicates(given).collect() for given in docs)
+    assert len(forwards) == 1 and forwards == backwards
+
+
 def test_the_trees_keep_their_recall_deep_down():
     pairs, forest = 1500, Forest.for_recall(0.8, 0.9)
     elements = mix(np.arange(1, 100 * pairs + 1)).reshape(pairs, 100)
