@@ -63,7 +63,8 @@ def find_overlaps(
     nth = F.row_number().over(Window.partitionBy("doc").orderBy("item"))
     bundles = pairs.join(items, "item").withColumn("bundle", F.floor(nth / _ITEMS_AT_ONCE))
     listed = F.collect_list(F.struct("item_id", "n_words", "text")).alias("items")
-    bundles = texts.where(wanted).join(bundles.groupBy("doc", "bundle").agg(listed), "doc")
+    candidates = texts.where(wanted).distinct()
+    bundles = candidates.join(bundles.groupBy("doc", "bundle").agg(listed), "doc")
 
     @F.arrow_udf("array<array<struct<item_start: int, doc_start: int, length: int>>>")
     def tile(item_texts: pa.Array, texts: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from spokehouse.llm import decontamination
 from spokehouse.llm.arrays import mix
 from spokehouse.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
 from spokehouse.llm.tiling import greedy_tiles
@@ -89,3 +90,14 @@ def test_a_report_without_texts_does_not_shuffle_them(spark, tmp_path, capsys):
     flagged.select("doc_id", "n_items").explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and not re.search(r"\b(text|row)#", "".join(shuffled))
+
+
+def test_a_repeated_row_is_tiled_once(spark, monkeypatch):
+    stored, store = {}, decontamination.materialize
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda df, label: stored.setdefault(label, store(df, label))
+    )
+    docs = table(spark, [(1, "a b c d e")] * 500)
+    flagged = flag_contaminated(docs, items(spark, ["a b c d"])).collect()
+    assert [row.n_items for row in flagged] == [1] * 500
+    assert stored["tiles"].count() == 1
