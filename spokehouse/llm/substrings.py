@@ -16,7 +16,7 @@ common anchor are spread over all buckets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ from spokehouse.llm.arrays import (
     Ragged,
     differs_from_previous,
     expand,
-    map_chunks,
     mix,
     slices_by_weight,
+    text_slices,
     utf8,
 )
 from spokehouse.llm.columns import let, whole_text
@@ -81,7 +81,7 @@ def remove_repeated_passages(
     buckets = size // bucket_bytes + 1
     per_bucket = bucket_bytes // _fragment_type(min_bytes).itemsize + 1
     sightings = Exchange(_SIGHTING, buckets, _count_documents)
-    places, ranges = Exchange(_PLACE, buckets), Exchange(_RANGE, buckets)
+    places, ranges = (Exchange(dtype, buckets, _once_each) for dtype in (_PLACE, _RANGE))
 
     sighted = _sight_anchors(texts, min_bytes, sightings, bucket_bytes // 2)
     repeats = _repeated_anchors(sighted, sightings, places, common=per_bucket // 4)
@@ -111,9 +111,38 @@ def _fragment_type(window: int) -> np.dtype:
     return np.dtype([*where, ("count", "<i4"), ("settled", "?"), ("bytes", "u1", width)])
 
 
-def _in_order(texts: DataFrame) -> DataFrame:
-    """What a chunk reduces depends on its rows, so a task that is run again must cut the same."""
-    return texts.sortWithinPartitions("doc_id", "text")
+def _pack_texts(
+    texts: DataFrame, pack: Callable[[pa.RecordBatch], pa.RecordBatch], chunk_bytes: int
+) -> DataFrame:
+    """The blocks that ``pack`` makes of each task's distinct ``(doc_id, text)``, chunk by chunk.
+
+    What a chunk reduces depends on its rows. Sorted, they are cut the same if a task is run again.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            ids, text = batch["doc_id"], batch["text"]
+            same = pc.and_(pc.equal(ids[1:], ids[:-1]), pc.equal(text[1:], text[:-1]))
+            repeats = np.append((ids[0], text[0]) == last, same.fill_null(False))
+            last = ids[-1], text[-1]
+            for rows in text_slices(text, chunk_bytes):
+                if not repeats[rows].all():
+                    yield pack(batch[rows].filter(~repeats[rows]))
+
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(task, BLOCKS)
+
+
+def _distinct(records: np.ndarray) -> np.ndarray:
+    """The positions of the distinct records, in the order of their fields."""
+    columns = [records[name] for name in records.dtype.names]
+    order = np.lexsort(columns[::-1])
+    return order[differs_from_previous(*(column[order] for column in columns))]
+
+
+def _once_each(records: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    kept = _distinct(records)
+    return records[kept], ways[kept]
 
 
 def _sight_anchors(
@@ -128,7 +157,7 @@ def _sight_anchors(
         sightings["documents"] = 1
         return exchange.pack(sightings, runs.anchor)
 
-    return map_chunks(_in_order(texts.dropna()), sight, BLOCKS, chunk_bytes)
+    return _pack_texts(texts.dropna(), sight, chunk_bytes)
 
 
 def _count_documents(sightings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +186,7 @@ def _repeated_anchors(
     def bucket(seen: np.ndarray) -> pa.Table:
         checks, anchor = np.unique(seen["check"], return_inverse=True)
         documents = np.bincount(anchor, seen["documents"]).astype(np.int64)
-        repeated = seen[(documents[anchor] > 1) | seen["settled"]]
+        repeated = seen[(documents[anchor] > 1) | seen["settled"]][list(_PLACE.names)]
         blocks = pa.table(places.pack(repeated, mix(repeated["doc_id"])))
         counted = pa.table({"check": checks.astype(np.int64), "documents": documents})
         counted = counted.filter(documents > common).to_struct_array().combine_chunks()
@@ -171,7 +200,7 @@ def _repeated_anchors(
 
 def _starts_by_document(blocks: DataFrame, places: Exchange) -> DataFrame:
     def bucket(found: np.ndarray) -> pa.Table:
-        found = found[np.argsort(found["doc_id"])]
+        found = found[_distinct(found)]
         firsts = np.flatnonzero(differs_from_previous(found["doc_id"]))
         starts = Ragged(found["start"], np.append(firsts, len(found))).to_arrow()
         return pa.table({"doc_id": found["doc_id"][firsts], "starts": starts})
@@ -201,7 +230,7 @@ def _deal_fragments(
         fragments["bytes"], fragments["check"] = content, route
         return exchange.pack(fragments, route)
 
-    return map_chunks(_in_order(marked), deal, BLOCKS, chunk_bytes)
+    return _pack_texts(marked, deal, chunk_bytes)
 
 
 def _marked_runs(

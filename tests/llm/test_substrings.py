@@ -68,3 +68,18 @@ def test_longest_previous_factors_equal_their_definition():
         max((len(os.path.commonprefix([prefixes[i], p])) for p in prefixes[:i]), default=0)
         for i in order
     ]
+
+
+def test_the_places_of_a_repeated_row_are_listed_once(spark, monkeypatch):
+    listed, gather = [], substrings._starts_by_document
+
+    def recording(*given):
+        listed.extend(gather(*given).collect())
+        return gather(*given)
+
+    monkeypatch.setattr(substrings, "_starts_by_document", recording)
+    text = prose(random.Random(5), 40)
+    docs = table(spark, [(1, text), *[(2, text)] * 400, *[(2, f"{text}!")] * 3]).repartition(5)
+    cleaned = remove_repeated_passages(docs, bucket_bytes=20_000).select("doc_id", "text")
+    assert sorted(map(tuple, cleaned.collect())) == [(1, text), *[(2, "")] * 400, *[(2, "!")] * 3]
+    assert listed and all(len(row.starts) == len(set(row.starts)) for row in listed)
