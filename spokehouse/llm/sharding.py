@@ -10,6 +10,7 @@ and dealt out by these counts, and each segment permutes what it receives.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> Data
     demand = np.minimum(side, shard_sizes[shard] - first_slot)
 
     @F.arrow_udf("shard int, first_slot bigint")
-    def segment_of(partitions: pa.Array, ranks: pa.Array) -> pa.Array:
-        partitions, ranks = partitions.to_numpy(), ranks.to_numpy()
-        segment = np.zeros(len(ranks), np.int64)
-        for partition in np.unique(partitions):
-            rows = partitions == partition
-            sent = communication_row(supply, demand, int(partition), seed)
-            segment[rows] = np.searchsorted(np.cumsum(sent), ranks[rows])
-        columns = [shard[segment].astype(np.int32), first_slot[segment]]
-        return pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
+    def segment_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        places = ((partitions.to_numpy(), ranks.to_numpy()) for partitions, ranks in batches)
+        for segment in deal_to_segments(places, supply, demand, seed):
+            columns = [shard[segment].astype(np.int32), first_slot[segment]]
+            yield pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
 
     # Copies of a row are numbered, or they would stay side by side. Both windows share a shuffle.
     copy = F.row_number().over(Window.partitionBy("partition", "key").orderBy("key"))
@@ -70,6 +67,28 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def deal_to_segments(
+    batches: Iterable[tuple[np.ndarray, np.ndarray]],
+    supply: np.ndarray,
+    demand: np.ndarray,
+    seed: int,
+) -> Iterator[np.ndarray]:
+    """For each batch of source partitions and ranks in them, from 1, the segments that they go to.
+
+    A row of the matrix is as long as a partition, so it is kept while its partition continues.
+    """
+    current, last_ranks = None, None
+    for partitions, ranks in batches:
+        segment = np.zeros(len(ranks), np.int64)
+        for partition in np.unique(partitions).tolist():
+            if partition != current:
+                sent = communication_row(supply, demand, partition, seed)
+                current, last_ranks = partition, np.cumsum(sent)
+            rows = partitions == partition
+            segment[rows] = np.searchsorted(last_ranks, ranks[rows])
+        yield segment
+
+
 def communication_row(supply: np.ndarray, demand: np.ndarray, row: int, seed: int) -> np.ndarray:
     """One row of a random matrix with the row sums ``supply`` and the column sums ``demand``.
 

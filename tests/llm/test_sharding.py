@@ -85,3 +85,21 @@ def test_counts_follow_the_hypergeometric_law():
     for counts, times in seen.items():
         expected = draws * math.prod(map(math.comb, demand, counts)) / math.comb(9, 3)
         assert abs(times - expected) < 4 * math.sqrt(expected)
+
+
+def test_a_partition_that_spans_many_batches_draws_its_counts_once(monkeypatch):
+    supply, demand, drawn = np.array([50, 0, 70]), np.array([40, 40, 40]), []
+    communication_row = sharding.communication_row
+
+    def recording_row(supply, demand, row, seed):
+        drawn.append(row)
+        return communication_row(supply, demand, row, seed)
+
+    monkeypatch.setattr(sharding, "communication_row", recording_row)
+    partitions = np.repeat(np.arange(3), supply)
+    ranks = np.concatenate([np.arange(size) + 1 for size in supply])
+    batches = zip(np.array_split(partitions, 17), np.array_split(ranks, 17))
+    segments = np.concatenate(list(sharding.deal_to_segments(batches, supply, demand, seed=3)))
+    assert drawn == [0, 2]
+    assert np.bincount(segments).tolist() == demand.tolist()
+    assert np.bincount(segments[:50]).tolist() == communication_row(supply, demand, 0, 3).tolist()
