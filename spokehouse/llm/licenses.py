@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ _WINNERS = 3
 _LEAST_SAVING = 0.25
 # The share of a template's words that may differ before a passage is no longer a variant of it.
 _MOST_EDITS = 0.25
+# A negation counts up to this many words before a statement.
+_NEGATION_REACH = 2
+_REMEMBERED_BLOCKS = 2048
 _FINDINGS = """array<struct<
     license: string, start: bigint, end: bigint, confirmed: boolean, saved_bytes: int,
     missing: array<string>, added: array<string>>>"""
@@ -113,49 +117,57 @@ class _Template:
     def __init__(self, name: str, wording: str):
         self.license = name
         self.words = [word.lower() for word in _WORD.findall(wording)]
+        self.reach = int(len(self.words) * (1 + _MOST_EDITS))
         codes = _encode(self.words)
         self.compressor = _compressor(codes.tobytes())
         self.own_saving = _size(_compressor(), codes) - _size(self.compressor, codes)
 
     def block_around(self, cue: int) -> tuple[int, int]:
         """The range of words in which a variant that includes word ``cue`` must lie."""
-        reach = int(len(self.words) * (1 + _MOST_EDITS))
-        return max(cue - reach, 0), cue + reach + 1
+        return max(cue - self.reach, 0), cue + self.reach + 1
 
-    def match(self, words: list[str], cue: int, saved_bytes: int) -> _Match | None:
+    def match(self, words: Sequence[str], cue: int, saved_bytes: int) -> _Match | None:
         low, high = self.block_around(cue)
         start, end, edits, missing, added = align(self.words, words[low:high])
         start, end = low + start, low + end
         if edits > _MOST_EDITS * len(self.words) or not start <= cue < end:
             return None
-        added = [word for word in words[max(start - 2, 0) : start] if word in NEGATIONS] + added
+        before = words[max(start - _NEGATION_REACH, 0) : start]
+        added = [word for word in before if word in NEGATIONS] + added
         decisive = any(word in DECISIVE_WORDS or word.isdigit() for word in missing + added)
         found = Alignment(start, end, edits, missing, added)
         return _Match(not decisive, len(self.words) - 2 * edits, self.license, saved_bytes, found)
 
 
 class _Scanner:
+    """License texts recur word for word, so a block that was judged lately is not judged again."""
+
     def __init__(self, templates: Sequence[tuple[str, str]], cues: str):
         self._cues = re.compile(cues)
         self._baseline = _compressor()
         self._templates = [_Template(*template) for template in templates]
+        self._reach = max((t.reach for t in self._templates), default=0) + _NEGATION_REACH
+        self._judge = lru_cache(_REMEMBERED_BLOCKS)(self._best_match)
 
     def scan(self, text: str) -> list[tuple]:
         """The findings of one text, in their order. The words of each are blanked once found."""
         spans = [word.span() for word in _WORD.finditer(text)]
         words = [text[start:end].lower() for start, end in spans]
         cues = [cue.start() for cue in self._cues.finditer(text)]
-        codes, findings, end = _encode(words), [], 0
+        findings, end = [], 0
         for cue in np.searchsorted([span[1] for span in spans], cues, "right").tolist():
-            if cue >= end and (best := self._best_match(words, codes, cue)):
-                start, end, _, missing, added = best.alignment
-                words[start:end], codes[start:end] = ["_"] * (end - start), 0
-                verdict = best.confirmed, best.saved_bytes, missing, added
+            low = max(cue - self._reach, 0)
+            block = tuple(words[low : cue + self._reach + 1])
+            if cue >= end and (best := self._judge(block, cue - low)):
+                start, end = low + best.alignment.start, low + best.alignment.end
+                words[start:end] = ["_"] * (end - start)
+                differences = best.alignment.missing, best.alignment.added
+                verdict = best.confirmed, best.saved_bytes, *differences
                 findings.append((best.license, spans[start][0], spans[end - 1][1], *verdict))
         return findings
 
-    def _best_match(self, words: list[str], codes: np.ndarray, cue: int) -> _Match | None:
-        ranking, plain = [], {}
+    def _best_match(self, words: Sequence[str], cue: int) -> _Match | None:
+        codes, ranking, plain = _encode(words), [], {}
         for template in self._templates:
             low, high = block = template.block_around(cue)
             if block not in plain:

@@ -2,7 +2,8 @@ import functools
 import itertools
 import random
 
-from spokehouse.llm.license_texts import TEMPLATES
+from spokehouse.llm import licenses
+from spokehouse.llm.license_texts import CUES, TEMPLATES
 from spokehouse.llm.licenses import align, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
@@ -57,6 +58,21 @@ def test_all_statements_of_a_text_are_found_and_mere_talk_is_not(spark):
     assert not any(row.license_findings for row in rows[1:])
 
 
+def test_a_recurring_license_text_is_aligned_once_and_found_at_each_place(monkeypatch):
+    rng, aligned = random.Random(3), []
+    monkeypatch.setattr(licenses, "align", lambda *pair: aligned.append(pair) or align(*pair))
+    wording = dict(TEMPLATES)["BSD-3-Clause"]
+    terms = f"{prose(rng, 200)} {wording} {prose(rng, 200)}"
+    scanner = licenses._Scanner(TEMPLATES, CUES)
+    scanner.scan(terms)
+    assert aligned
+    aligned.clear()
+    for text in (f"{prose(rng, words)} {terms}" for words in (1, 50, 999)):
+        [(name, start, end, confirmed, *_)] = scanner.scan(text)
+        assert (name, text[start : end + 1], confirmed) == ("BSD-3-Clause", wording, True)
+    assert not aligned
+
+
 def test_alignment_has_the_fewest_edits_of_any_stretch():
     rng = random.Random(2)
     for _ in range(150):
