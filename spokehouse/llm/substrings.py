@@ -290,17 +290,35 @@ def _matches_in(fragments: np.ndarray, window: int) -> Iterator[tuple[np.ndarray
     settled, pending = np.flatnonzero(fragments["settled"]), np.flatnonzero(~fragments["settled"])
     yield settled, np.zeros_like(settled), count[settled] + window - 1
 
-    pending = pending[np.argsort(fragments["check"][pending])]
+    twins = _group_twins(fragments, pending)
+    pending, copies = twins.values[twins.offsets[:-1]], twins.lengths()
     bounds = np.flatnonzero(np.append(differs_from_previous(fragments["check"][pending]), True))
     suffixes = np.add.reduceat(count[pending], bounds[:-1])
     for anchors in slices_by_weight(suffixes, _SUFFIXES_AT_ONCE):
-        chosen = pending[bounds[anchors.start] : bounds[anchors.stop]]
+        groups = np.arange(bounds[anchors.start], bounds[anchors.stop])
+        chosen = pending[groups]
         content = fragments["bytes"][chosen]
         owner, offset = expand(count[chosen])
         order, lcp = sort_suffixes(content.ravel(), owner * content.shape[1] + offset, window)
         factors = longest_previous_factors(fragments["doc_id"][chosen][owner[order]], lcp, window)
         copied = order[factors >= window]
-        yield merge_ranges(chosen[owner[copied]], offset[copied], offset[copied] + window)
+        starts = offset[copied]
+        group, start, end = merge_ranges(groups[owner[copied]], starts, starts + window)
+        match, nth = expand(copies[group])
+        yield twins.values[twins.offsets[group[match]] + nth], start[match], end[match]
+
+
+def _group_twins(fragments: np.ndarray, chosen: np.ndarray) -> Ragged:
+    """The ``chosen`` fragments by anchor, with the equal ones of a document in one row.
+
+    Those have the same matches, so a periodic text of any length is sorted as a few fragments.
+    """
+    names = "check", "doc_id", "count", "bytes"
+    check, doc_id, count, content = (fragments[name][chosen] for name in names)
+    order = np.lexsort((_digests(content), doc_id, check))
+    columns = check[order], doc_id[order], count[order], *content[order].view(np.uint64).T
+    firsts = np.flatnonzero(differs_from_previous(*columns))
+    return Ragged(chosen[order], np.append(firsts, len(chosen)))
 
 
 def _spans_by_document(blocks: DataFrame, ranges: Exchange) -> DataFrame:

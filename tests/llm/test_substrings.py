@@ -58,6 +58,21 @@ def test_matches_need_the_full_length_within_one_earlier_document(spark):
     assert sorted(map(tuple, result["doc_id", "text"].collect())) == [*rows[:4], (5, "--")]
 
 
+def test_equal_fragments_of_a_periodic_text_are_sorted_once(monkeypatch):
+    sizes = []
+
+    def recording(data, starts, depth):
+        sizes.append(len(starts))
+        return sort_suffixes(data, starts, depth)
+
+    monkeypatch.setattr(substrings, "sort_suffixes", recording)
+    fragments = np.zeros(2000, substrings._fragment_type(50))
+    fragments["doc_id"], fragments["count"], fragments["bytes"][:, :59] = [7, 3] * 1000, 10, 97
+    matches = zip(*map(np.concatenate, zip(*substrings._matches_in(fragments, 50))))
+    assert sorted(matches) == [(later, 0, 59) for later in range(0, 2000, 2)]
+    assert sizes == [20]
+
+
 def test_longest_previous_factors_equal_their_definition():
     text, depth = bytes(random.Random(1).choices(b"\0a\xff", k=300)), 12
     starts = np.arange(len(text) - depth + 1)
