@@ -72,8 +72,7 @@ def find_overlaps(
         for rows in text_slices(texts):
             patterns = iter(_words(item_texts[rows].flatten()).rows())
             for bundle, text in zip(item_texts[rows], _words(texts[rows]).rows()):
-                own = islice(patterns, len(bundle))
-                tilings.append([greedy_tiles(pattern, text, min_match) for pattern in own])
+                tilings.append(greedy_tiles(islice(patterns, len(bundle)), text, min_match))
         fields = dict.fromkeys(("item_start", "doc_start", "length"), pa.int32())
         return pa.array(tilings, pa.list_(pa.list_(pa.struct(fields))))
 

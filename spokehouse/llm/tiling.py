@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from spokehouse.llm.arrays import ODD_MULTIPLIER, offsets_of
+from spokehouse.llm.arrays import ODD_MULTIPLIER, expand, offsets_of
 
 
 class Tile(NamedTuple):
@@ -38,15 +39,31 @@ class _Sequence:
         return not (self.tiled[start] or self.tiled[start + length - 1])
 
 
-def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list[Tile]:
-    """Mark the longest match of untiled words, again and again, down to ``min_length``.
+def greedy_tiles(
+    patterns: Iterable[np.ndarray], text: np.ndarray, min_length: int
+) -> list[list[Tile]]:
+    """For each pattern, mark its longest match of untiled words, again and again.
 
-    Of equally long matches, the first in the pattern and then in the text is taken. The search
-    length is bisected and matches are never listed in pairs, so periodic text costs no more.
+    Matches have at least ``min_length`` words. Of equally long ones, the first in the pattern and
+    then in the text is taken. The text is indexed once, so a pattern costs only as much as the
+    stretches that it can match.
     """
-    wanted = _Sequence(pattern)
-    places, excerpt = _excerpt(wanted, _Sequence(text), min_length)
-    sequences, tiles, longest = (wanted, excerpt), [], min(len(pattern), len(places))
+    _, hashes = _Sequence(text).free_windows(min_length)
+    starts = np.argsort(hashes)
+    hashes, tilings = hashes[starts], []
+    for pattern in map(_Sequence, patterns):
+        seeds = np.unique(pattern.free_windows(min_length)[1])
+        low, high = (np.searchsorted(hashes, seeds, side) for side in ("left", "right"))
+        seed, nth = expand(high - low)
+        places, excerpt = _excerpt(text, starts[low[seed] + nth], min_length)
+        tiles = _tile(pattern, excerpt, min_length)
+        tilings.append([tile._replace(text_start=int(places[tile.text_start])) for tile in tiles])
+    return tilings
+
+
+def _tile(pattern: _Sequence, text: _Sequence, min_length: int) -> list[Tile]:
+    """The search length is bisected and no pairs are listed, so periodic text costs no more."""
+    sequences, tiles, longest = (pattern, text), [], min(len(pattern.words), len(text.words))
     while longest >= min_length and _share_window(*sequences, min_length):
         length = min_length
         while length < longest:
@@ -57,19 +74,17 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
                 longest = middle - 1
         tiles += _mark_matches(*sequences, length)
         longest -= 1
-    return [tile._replace(text_start=int(places[tile.text_start])) for tile in tiles]
+    return tiles
 
 
-def _excerpt(pattern: _Sequence, text: _Sequence, length: int) -> tuple[np.ndarray, _Sequence]:
-    """The stretches of a text that can match at all, and where their words stand in it.
+def _excerpt(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, _Sequence]:
+    """The stretches of a text in the windows at ``starts``, and where their words stand in it.
 
     The word after each stretch is kept as a barrier.
     """
-    starts, hashes = text.free_windows(length)
-    seeds = starts[np.isin(hashes, pattern.free_windows(length)[1])]
-    matching = np.unique(seeds[:, None] + np.arange(length))
+    matching = np.unique(starts[:, None] + np.arange(length))
     places = np.union1d(matching, matching[:-1] + 1)
-    excerpt = _Sequence(text.words[places])
+    excerpt = _Sequence(text[places])
     excerpt.tiled = ~np.isin(places, matching)
     return places, excerpt
 

@@ -32,10 +32,12 @@ def brute_force_tiles(pattern, text, min_length):
 def test_tiling_equals_brute_force():
     rng = random.Random(1)
     for _ in range(200):
-        pattern, text = (rng.choices([1, 2, 3], [6, 3, 1], k=rng.randrange(n)) for n in (20, 30))
+        sizes = (rng.randrange(most) for most in (20, 20, 30))
+        *patterns, text = (rng.choices([1, 2, 3], [6, 3, 1], k=size) for size in sizes)
         min_length = rng.randint(1, 4)
-        tiles = greedy_tiles(mix(np.array(pattern)), mix(np.array(text)), min_length)
-        assert tiles == brute_force_tiles(pattern, text, min_length)
+        *hashed, hashed_text = (mix(np.array(words)) for words in (*patterns, text))
+        tilings = greedy_tiles(hashed, hashed_text, min_length)
+        assert tilings == [brute_force_tiles(pattern, text, min_length) for pattern in patterns]
 
 
 def test_the_seed_join_loses_no_pair(spark):
