@@ -6,6 +6,7 @@ agree, greedy string tiling measures how much of the item the document covers.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
@@ -34,22 +35,44 @@ _COMMON_SEED = 8
 _ITEMS_AT_ONCE = 256
 
 
+@dataclass(frozen=True)
+class Threshold:
+    """How much of an item must lie in matches of ``min_match`` words or more to reveal it.
+
+    It takes the share ``min_coverage`` of its words, but at least ``min_words``, or all of a
+    shorter item. Half of a short question is often a stock phrase that clean documents use too.
+    """
+
+    min_match: int = 4
+    min_coverage: float = 0.5
+    min_words: int = 8
+
+    def __post_init__(self) -> None:
+        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("min_match must be at least 1, and min_coverage lie in (0, 1]")
+
+    def words_required(self, n_words: Column) -> Column:
+        share = F.ceil(F.round(self.min_coverage * n_words, 9))
+        return F.least(F.greatest(share, F.lit(self.min_words)), n_words)
+
+
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, threshold: Threshold = Threshold()
 ) -> DataFrame:
     """A row for each document text and ``(item_id, text)`` of ``benchmark`` that it reveals.
 
-    Words are runs of letters and digits, in either case. ``tiles`` are non-overlapping matches of
-    ``min_match`` words or more, in any order, with positions counted in words. ``coverage`` is the
-    share of the item's words in them, and is at least ``min_coverage``.
+    Words are runs of letters and digits, in either case. ``tiles`` are non-overlapping matches, in
+    any order, with positions counted in words. ``coverage`` is the share of the item's words in
+    them, and reaches the ``threshold``.
 
     An item that is null or shorter than ``min_match`` words matches nothing. Repeated items and
     repeated documents count once. Only a Bloom filter of bounded size is broadcast, so the
     benchmark may be of any size.
     """
+    min_match = threshold.min_match
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item"))
     items = materialize(_with_seeds(items.distinct(), min_match), "items")
-    item_seeds = materialize(_seeds_to_join(items, min_match, min_coverage), "item-seeds")
+    item_seeds = materialize(_seeds_to_join(items, threshold), "item-seeds")
     bloom = BloomFilter.build(item_seeds, F.col("seed"), _BITS_PER_SEED)
     texts = docs.select(*row_identity(), "text").withColumn("doc", F.xxhash64("doc_id", "text"))
     suspects = _with_seeds(texts.select("doc", "text"), min_match, bloom)
@@ -85,19 +108,19 @@ def find_overlaps(
     tiled = materialize(tiled.select("doc_id", "text_hash", each_item), "tiles")
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     coverage = (covered / F.col("n_words")).alias("coverage")
-    overlaps = tiled.select("doc_id", "text_hash", "item_id", coverage, "tiles")
-    return overlaps.where(F.col("coverage") >= min_coverage).distinct()
+    overlaps = tiled.where(covered >= threshold.words_required(F.col("n_words")))
+    return overlaps.select("doc_id", "text_hash", "item_id", coverage, "tiles").distinct()
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, threshold: Threshold = Threshold()
 ) -> DataFrame:
     """``docs`` with ``contaminated`` and the number of items that each reveals (``n_items``).
 
     ``item_id``, ``coverage`` and ``tiles`` describe the best covered item, the one with the
     smallest id among equals, and are null for a clean document. See ``find_overlaps``.
     """
-    overlaps = find_overlaps(docs, benchmark, min_match, min_coverage)
+    overlaps = find_overlaps(docs, benchmark, threshold)
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias("best")
     found = overlaps.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n_items"), best)
     found = found.select(
@@ -110,28 +133,29 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, threshold: Threshold = Threshold()
 ) -> DataFrame:
     """The rows of ``docs`` that reveal no item, with all their columns."""
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    flagged = flag_contaminated(wrapped, benchmark, min_match, min_coverage)
+    flagged = flag_contaminated(wrapped, benchmark, threshold)
     return flagged.where(~F.col("contaminated")).select("row.*")
 
 
-def _seeds_to_join(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _seeds_to_join(items: DataFrame, threshold: Threshold) -> DataFrame:
     """``(item, seed)`` for each place in an item, and how many are ``needed`` for the coverage.
 
     Every tiled word lies in a shared seed. The seeds of a phrase that many items have would pair
     each of those with every document that has it. So an item leaves them out and takes their words
     as covered, unless they alone would be enough.
     """
+    min_match, required = threshold.min_match, threshold.words_required(F.col("n_words"))
     seeds = items.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
     seeds = salted_join(seeds, seeds.groupBy("seed").count(), ["seed"], ["item"])
     is_common = F.col("count") > _COMMON_SEED
     starts = F.sort_array(F.collect_list(F.when(is_common, F.col("start"))))
     granted = seeds.groupBy("item").agg(positions_covered(starts, min_match).alias("granted"))
-    can_skip = F.col("granted") / F.col("n_words") < min_coverage
-    missing = F.floor(min_coverage * F.col("n_words")) - can_skip.cast("int") * F.col("granted")
+    can_skip = F.col("granted") < required
+    missing = required - can_skip.cast("int") * F.col("granted")
     joined = seeds.join(granted, "item").where(~(is_common & can_skip))
     return joined.select("item", "seed", F.ceil(missing / min_match).alias("needed"))
 

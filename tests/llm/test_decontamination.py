@@ -3,10 +3,16 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from spokehouse.llm import decontamination
 from spokehouse.llm.arrays import mix
-from spokehouse.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
+from spokehouse.llm.decontamination import (
+    Threshold,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from spokehouse.llm.tiling import greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
@@ -40,16 +46,18 @@ def test_tiling_equals_brute_force():
         assert tilings == [brute_force_tiles(pattern, text, min_length) for pattern in patterns]
 
 
-def test_the_seed_join_loses_no_pair(spark):
+@pytest.mark.parametrize("min_words", [1, 8])
+def test_the_seed_join_loses_no_pair(spark, min_words):
     rng = random.Random(2)
-    tests, texts = ([rng.choices("abc", k=rng.randint(4, 18)) for _ in range(n)] for n in (12, 40))
+    tests, texts = ([rng.choices("abc", k=rng.randint(4, 18)) for _ in range(n)] for n in (12, 90))
     expected = {}
     for (i, item), (j, text) in itertools.product(enumerate(tests), enumerate(texts)):
         covered = sum(tile[2] for tile in brute_force_tiles(item, text, 4))
-        if 2 * covered >= len(item):
+        if 2 * covered >= len(item) and covered >= min(min_words, len(item)):
             expected[j, i] = covered / len(item)
     docs = table(spark, enumerate(map(" ".join, texts)))
-    overlaps = find_overlaps(docs, items(spark, map(" ".join, tests))).collect()
+    benchmark = items(spark, map(" ".join, tests))
+    overlaps = find_overlaps(docs, benchmark, Threshold(min_words=min_words)).collect()
     assert len(expected) > 20
     assert {(row.doc_id, row.item_id): row.coverage for row in overlaps} == expected
 
@@ -83,6 +91,18 @@ def test_a_phrase_that_all_items_share_counts_towards_each(spark):
     assert sorted((r.doc_id, r.item_id) for r in overlaps) == [(0, 20), (1, 3), (1, 20), (2, 20)]
 
 
+def test_a_stock_phrase_does_not_reveal_a_short_item(spark):
+    questions = ["Which of the following is a prime number?", "Name the longest river"]
+    cases = {
+        "Tell us which of the following is your address.": None,
+        "Is a prime number, you ask? Which of the following?": 0,
+        "Quiz: name the longest river.": 1,
+        "Name the longest street.": None,
+    }
+    flagged = by_id(flag_contaminated(table(spark, enumerate(cases)), items(spark, questions)))
+    assert [flagged[i].item_id for i in range(len(cases))] == list(cases.values())
+
+
 def test_a_report_without_texts_does_not_shuffle_them(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
