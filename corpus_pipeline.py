@@ -32,7 +32,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of an item of the ``benchmark`` table."""
+    """Drop documents that hold half of a ``benchmark`` item, or more than that of a short one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
