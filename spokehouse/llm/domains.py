@@ -10,12 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import ALPHANUMERIC, PUNCTUATION, Ragged, hash_words, text_slices
+from spokehouse.llm.arrays import (
+    ALPHANUMERIC,
+    PUNCTUATION,
+    Ragged,
+    differs_from_previous,
+    hash_words,
+    offsets_of,
+    text_slices,
+)
 from spokehouse.session import materialize
 
 _SLOTS = 1 << 16
 _PENALTY = 3e-5
 _STEPS = 400
+# A token tells of a domain if so many of the domain's texts hold it, at this p-value or less.
+_LEAST_SUPPORT = 3
+_SIGNIFICANCE = 0.01
+_SPARSITY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -33,8 +45,8 @@ class DomainClassifier:
         """
 
         def of_chunk(texts: pa.Array) -> pa.Array:
-            n_tokens, present = _presence(texts, self.vocabulary)
-            posteriors = _softmax(present @ self.weights)
+            n_tokens, held = _presence(texts, self.vocabulary)
+            posteriors = _softmax(np.add.reduceat(self.weights[held.values], held.offsets[:-1]))
             offsets = pa.array(np.arange(len(texts) + 1) * len(self.domains), pa.int32())
             lists = pa.ListArray.from_arrays(offsets, posteriors.ravel())
             return pa.StructArray.from_arrays([n_tokens, lists], ["n_tokens", "posteriors"])
@@ -46,13 +58,12 @@ class DomainClassifier:
         return of_batch(text)
 
 
-def fit_domain_classifier(
-    labelled: DataFrame, max_labelled: int = 5000, tokens_per_domain: int = 48
-) -> DomainClassifier:
+def fit_domain_classifier(labelled: DataFrame, max_labelled: int = 5000) -> DomainClassifier:
     """Learn from at most ``max_labelled`` rows of ``(doc_id, text, domain)``, chosen by hash.
 
     The sample is uniform, so the posteriors keep the domains' true frequencies. Rows without a
-    domain are skipped; without any other, the classifier knows no domain.
+    domain are skipped; without any other, the classifier knows no domain. Every token that is
+    significantly over-represented in a domain enters the fit, however many there are.
     """
     labelled = labelled.where(F.col("domain").isNotNull()).select("doc_id", "text", "domain")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled.count(), 1)))
@@ -62,28 +73,32 @@ def fit_domain_classifier(
     domains = tuple(sorted(sizes))
     if not domains:
         return DomainClassifier((), np.zeros(0, np.uint64), np.zeros((1, 0)))
-    vocabulary = _telling_tokens(sample, sizes, tokens_per_domain)
+    vocabulary, telling = _telling_tokens(sample, sizes)
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        chunks = (_presence(texts[rows], vocabulary)[1] for rows in text_slices(texts))
+        chunks = (_presence(texts[rows], vocabulary)[1].rows() for rows in text_slices(texts))
         return pa.array([row.tobytes() for chunk in chunks for row in chunk], pa.binary())
 
     rows = sorted(sample.select(features("text"), "domain").collect())
-    present = np.stack([np.frombuffer(row[0], bool) for row in rows]).astype(np.float32)
-    truth = np.eye(len(domains), dtype=np.float32)[[domains.index(row[1]) for row in rows]]
-    return DomainClassifier(domains, vocabulary, _fit_softmax(present, truth).astype(float))
+    held = [np.frombuffer(row[0], np.int32) for row in rows]
+    present = Ragged(np.concatenate(held), offsets_of([len(tokens) for tokens in held]))
+    truth = np.eye(len(domains))[[domains.index(row[1]) for row in rows]]
+    weights = _fit_softmax(present, telling, truth)
+    # A token whose weights all came out as zero changes no posterior, so it need not be looked up.
+    weighted = weights[:-1].any(axis=1)
+    return DomainClassifier(domains, vocabulary[weighted], weights[np.append(weighted, True)])
 
 
 def _tokens(texts: pa.Array) -> list[Ragged]:
     return [hash_words(pc.ascii_lower(texts), ALPHANUMERIC), hash_words(texts, PUNCTUATION)]
 
 
-def _presence(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token counts, and which of ``vocabulary`` each text holds; a last column is always set."""
-    n_tokens = np.zeros(len(texts), np.int64)
-    present = np.zeros((len(texts), len(vocabulary) + 1), bool)
-    present[:, -1] = True
+def _presence(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """Token counts, and the positions in ``vocabulary`` that each text holds, plus one past it."""
+    n_tokens, width = np.zeros(len(texts), np.int64), len(vocabulary) + 1
+    bounds = np.arange(len(texts) + 1) * width
+    cells = [bounds[1:] - 1]
     occupied = np.zeros(_SLOTS, bool)
     occupied[vocabulary.astype(np.uint16)] = True
     for tokens in _tokens(texts):
@@ -91,12 +106,14 @@ def _presence(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
         likely = tokens.where(occupied[tokens.values.astype(np.uint16)])
         column = np.searchsorted(vocabulary, likely.values, "right") - 1
         known = vocabulary[column] == likely.values
-        present[likely.row_numbers()[known], column[known]] = True
-    return n_tokens, present
+        cells.append(likely.row_numbers()[known] * width + column[known])
+    cells = np.sort(np.concatenate(cells))
+    cells = cells[differs_from_previous(cells)]
+    return n_tokens, Ragged((cells % width).astype(np.int32), np.searchsorted(cells, bounds))
 
 
-def _telling_tokens(sample: DataFrame, sizes: dict[str, int], per_domain: int) -> np.ndarray:
-    """The tokens that are most over-represented in each domain, by a chi-squared score."""
+def _telling_tokens(sample: DataFrame, sizes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens that some domain has significantly often, and for which of the sorted domains."""
 
     @F.arrow_udf("array<bigint>")
     def distinct_tokens(texts: pa.Array) -> pa.Array:
@@ -106,26 +123,64 @@ def _telling_tokens(sample: DataFrame, sizes: dict[str, int], per_domain: int) -
 
     tokens = sample.select("domain", F.explode(distinct_tokens("text")).alias("token"))
     counts = tokens.groupBy("token", "domain").count()
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("domain")]
-    elsewhere = F.sum("count").over(Window.partitionBy("token")) - F.col("count")
-    inside, outside = F.col("count") / size, elsewhere / (sum(sizes.values()) - size + 1)
-    scored = counts.withColumn("score", (inside - outside) / F.sqrt(inside + outside))
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("score"), "token"))
-    best = scored.withColumn("rank", rank).where(F.col("rank") <= per_domain)
-    return np.unique(best.select("token").toArrow()["token"].to_numpy().astype(np.uint64))
-
-
-def _fit_softmax(present: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Minimise the penalised cross-entropy with full-batch Adam."""
-    weights, mean, square = np.zeros((3, present.shape[1], truth.shape[1]), np.float32)
+    counts = counts.withColumn("holders", F.sum("count").over(Window.partitionBy("token")))
+    supported = counts.where(F.col("count") >= _LEAST_SUPPORT).toArrow()
+    chosen = []
+    for domain, size in sorted(sizes.items()):
+        own = supported.filter(pc.field("domain") == domain)
+        token, count, holders = (own[name].to_numpy() for name in ("token", "count", "holders"))
+        chance = _chance_of_at_least(count, holders, size, sum(sizes.values()))
+        chosen.append(token[chance <= _SIGNIFICANCE].astype(np.uint64))
+    vocabulary = np.unique(np.concatenate(chosen))
+    return vocabulary, np.column_stack([np.isin(vocabulary, own) for own in chosen])
+
+
+def _chance_of_at_least(
+    counts: np.ndarray, holders: np.ndarray, size: int, total: int
+) -> np.ndarray:
+    """Fisher's exact test of ``counts`` among ``holders``, in ``size`` of ``total`` documents."""
+    log_factorial = np.append(0, np.cumsum(np.log(np.arange(1, total + 1))))
+
+    def log_ways(n: int, k: int | np.ndarray) -> np.ndarray:
+        return log_factorial[n] - log_factorial[k] - log_factorial[n - k]
+
+    chance = np.ones(len(counts))
+    for drawn in np.unique(holders):
+        inside = np.arange(min(drawn, size), max(drawn - (total - size), 0) - 1, -1)
+        ways = log_ways(size, inside) + log_ways(total - size, drawn - inside)
+        tails, same = np.cumsum(np.exp(ways - log_ways(total, drawn))), holders == drawn
+        chance[same] = tails[inside[0] - counts[same]]
+    return chance
+
+
+def _fit_softmax(present: Ragged, telling: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Minimise the penalised cross-entropy with full-batch Adam.
+
+    A token can only speak for the domains that it is ``telling`` of. Its weight costs more in a
+    domain with many such tokens, or the many words of a language would outvote a single insult.
+    """
+    free = np.vstack([telling, np.ones(truth.shape[1], bool)])
+    token, domain = np.nonzero(free)
+    is_bias = token == len(telling)
+    cost = np.where(is_bias, 0, _SPARSITY * np.sqrt(telling.sum(axis=0))[domain])
+    floor = np.where(is_bias, -np.inf, 0)
+    # Each vote adds one weight to one cell of the table of texts by domains.
+    voter, voted = np.nonzero(free[present.values])
+    weight = (np.cumsum(free) - 1).reshape(free.shape)[present.values[voter], voted]
+    cell = present.row_numbers()[voter] * truth.shape[1] + voted
+
+    weights, mean, square = np.zeros((3, len(token)))
     for step in range(1, _STEPS + 1):
-        errors = _softmax(present @ weights) - truth
-        gradient = present.T @ errors / len(truth) + _PENALTY * weights
+        scores = np.bincount(cell, weights[weight]).reshape(truth.shape)
+        errors = (_softmax(scores) - truth).ravel()
+        gradient = np.bincount(weight, errors[cell]) / len(truth) + _PENALTY * weights + cost
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         rate = 0.2 * (1 - step / _STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        weights -= rate * mean / (np.sqrt(square) + 1e-8)
-    return weights
+        weights = np.maximum(weights - rate * mean / (np.sqrt(square) + 1e-8), floor)
+    fitted = np.zeros(free.shape)
+    fitted[free] = weights
+    return fitted
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

@@ -68,3 +68,22 @@ def test_a_target_out_of_reach_stops_at_the_highest_rate(docs, classifier):
     rates = {name: np.mean([row.rate for row in rows if row.domain == name]) for name in SYLLABLES}
     assert rates == pytest.approx({"news": 0, "code": 0, "chat": 2}, abs=0.05)
     assert max(row.copies for row in rows) == 2
+
+
+def test_every_telling_token_counts_however_many_a_domain_has(spark):
+    # The texts and their stand-ins for insults are made up for the test.
+    rng = random.Random(3)
+    common, rare = [f"insult{n}" for n in range(100)], [f"insulto{n}" for n in range(30)]
+
+    def text(word):
+        return f"{prose(rng, 20, SYLLABLES['news'])} {word}"
+
+    texts = [(text(word), "toxic") for word in common * 8 + rare * 6]
+    texts += [(text(f"name{n}"), "news") for n in range(3000)]
+    rows = [(i, *row) for i, row in enumerate(texts)]
+    labelled = table(spark, rows, doc_id="int64", text="string", domain="string")
+    fitted = fit_domain_classifier(labelled)
+    expected = dict.fromkeys(common + rare, "toxic") | {"name1": "news", "unseen": "news"}
+    unseen = table(spark, enumerate(map(text, expected))).orderBy("doc_id")
+    found = unseen.select(fitted.classify(unseen["text"])["posteriors"]).collect()
+    assert [fitted.domains[np.argmax(row[0])] for row in found] == list(expected.values())
