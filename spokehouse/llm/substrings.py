@@ -168,7 +168,9 @@ def _count_documents(sightings: np.ndarray, ways: np.ndarray) -> tuple[np.ndarra
     anchor, doc_id = anchor[pending], sightings["doc_id"][pending]
     opens = differs_from_previous(anchor)
     group = np.cumsum(opens) - 1
-    totals = np.bincount(group, documents[pending] * differs_from_previous(anchor, doc_id))
+    # A document seen again counts once, but the others that its sighting stands for still count.
+    seen_again = ~differs_from_previous(anchor, doc_id) & (documents[pending] > 0)
+    totals = np.bincount(group, documents[pending] - seen_again)
     documents[:] = 0
     documents[pending[opens]] = np.minimum(totals, np.iinfo(documents.dtype).max)
     sightings["settled"][pending] = doc_id != doc_id[opens][group]

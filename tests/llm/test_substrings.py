@@ -98,3 +98,23 @@ def test_the_places_of_a_repeated_row_are_listed_once(spark, monkeypatch):
     cleaned = remove_repeated_passages(docs, bucket_bytes=20_000).select("doc_id", "text")
     assert sorted(map(tuple, cleaned.collect())) == [(1, text), *[(2, "")] * 400, *[(2, "!")] * 3]
     assert listed and all(len(row.starts) == len(set(row.starts)) for row in listed)
+
+
+def test_a_row_in_two_partitions_hides_no_later_copy_over_several_hops(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "Exchange", partial(Exchange, fan_out=2))
+    rng = random.Random(6)
+    originals = [(2 * n, prose(rng, 12)) for n in range(40)]
+    copies = [(doc_id + 1, text) for doc_id, text in originals]
+    partitions = spark.sparkContext.parallelize([originals, originals + copies], 2)
+    docs = spark.createDataFrame(partitions.flatMap(list), "doc_id bigint, text string")
+    cleaned = remove_repeated_passages(docs, bucket_bytes=3000).select("doc_id", "text")
+    expected = originals * 2 + [(doc_id, "") for doc_id, _ in copies]
+    assert sorted(map(tuple, cleaned.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("counts, total", [([1, 1], 1), ([1, 2], 2), ([2, 1], 2), ([3, 0, 2], 4)])
+def test_sightings_of_one_document_keep_the_others_that_they_stand_for(counts, total):
+    sightings = np.zeros(len(counts), substrings._SIGHTING)
+    sightings["doc_id"], sightings["documents"] = 5, counts
+    counted, _ = substrings._count_documents(sightings, np.zeros(len(counts), np.int64))
+    assert counted["documents"].sum() == total
