@@ -87,15 +87,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document states, with the evidence for its first statement."""
+    """A row with the evidence for each license statement, and one for a document without any.
+
+    ``license`` lists all confirmed licenses of the document; ``stated_license`` is the row's own.
+    """
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
-    first = F.get("license_findings", 0)
-    return scanned.select(
+    statements = scanned.select(
         "doc_id",
         F.nullif(F.array_join("licenses", " AND "), F.lit("")).alias("license"),
         F.size("license_findings").alias("n_findings"),
-        *(first[name].alias(name) for name in ("start", "end", "confirmed", "saved_bytes")),
-        *(F.array_join(first[name], " ").alias(f"{name}_words") for name in ("missing", "added")),
+        "license_findings",
+    ).withColumn("finding", F.explode_outer("license_findings"))
+    finding = F.col("finding")
+    return statements.select(
+        *("doc_id", "license", "n_findings"),
+        *(finding[name].alias(name) for name in ("start", "end", "confirmed", "saved_bytes")),
+        *(F.array_join(finding[name], " ").alias(f"{name}_words") for name in ("missing", "added")),
+        finding["license"].alias("stated_license"),
     )
 
 

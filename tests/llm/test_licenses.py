@@ -5,6 +5,7 @@ import random
 from spokehouse.llm import licenses
 from spokehouse.llm.license_texts import CUES, TEMPLATES
 from spokehouse.llm.licenses import align, scan_licenses
+from spokehouse.llm.queries import license_statements
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
 
@@ -58,6 +59,21 @@ def test_all_statements_of_a_text_are_found_and_mere_talk_is_not(spark):
     assert not any(row.license_findings for row in rows[1:])
 
 
+def test_the_report_gives_the_evidence_for_every_statement(spark, tmp_path):
+    text = "Code under the ISC License. The manual is not released under the MIT License."
+    texts = [text, "Nothing is stated here.", None]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = license_statements(spark, str(tmp_path)).orderBy("doc_id", "start").collect()
+    assert [(r.doc_id, r.license, r.n_findings, r.confirmed, r.added_words) for r in report] == [
+        (0, "ISC", 2, True, ""),
+        (0, "ISC", 2, False, "not"),
+        (1, None, 0, None, None),
+        (2, None, 0, None, None),
+    ]
+    found = [(f.license, f.start, f.end) for f in scanned(spark, [text])[0].license_findings]
+    assert [(r.stated_license, r.start, r.end) for r in report[:2]] == found
+
+
 def test_a_recurring_license_text_is_aligned_once_and_found_at_each_place(monkeypatch):
     rng, aligned = random.Random(3), []
     monkeypatch.setattr(licenses, "align", lambda *pair: aligned.append(pair) or align(*pair))
