@@ -27,6 +27,7 @@ class _Pattern(NamedTuple):
     kind: str
     regex: str
     min_length: int
+    skips_plain_words: bool = False
 
 
 # The patterns whose spans are always reported.
@@ -44,7 +45,7 @@ _BASE = (
 _CANDIDATES = (
     _Pattern(LEARNED_KIND, r"://[^\s:/@]+:([^\s/@]+)@", 4),
     _Pattern(LEARNED_KIND, r"""\w["']?\x20?[:=]\x20?["']?([^\s"',;/][^\s"',;]*)""", 8),
-    _Pattern(LEARNED_KIND, r"([A-Za-z0-9+/_-]{16,}=?=?)", 16),
+    _Pattern(LEARNED_KIND, r"([A-Za-z0-9+/_-]{16,}=?=?)", 16, skips_plain_words=True),
 )
 _PLAIN_WORD = re.compile(r"[A-Z]*[a-z]*")
 
@@ -165,16 +166,17 @@ def summarize_secrets(scanned: DataFrame) -> DataFrame:
 
 
 def _spans(text: str, patterns: Sequence[_Pattern]) -> list[tuple[str, int, int]]:
-    """All base spans, and the candidates that are neither plain words nor inside another span."""
+    """All base spans, and the candidates that are neither bare words nor inside another span."""
     spans, covered = [], np.zeros(len(text), bool)
-    for kind, regex, min_length in patterns:
+    for kind, regex, min_length, skips_plain_words in patterns:
         for match in re.finditer(regex, text, re.ASCII):
             start, end = match.span(match.lastindex)
             if end - start < min_length:
                 continue
-            if kind == LEARNED_KIND:
-                if _PLAIN_WORD.fullmatch(text, start, end) or covered[start:end].all():
-                    continue
+            if skips_plain_words and _PLAIN_WORD.fullmatch(text, start, end):
+                continue
+            if kind == LEARNED_KIND and covered[start:end].all():
+                continue
             covered[start:end] = True
             spans.append((kind, start, end))
     return sorted(spans, key=lambda span: span[1])

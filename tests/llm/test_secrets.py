@@ -3,6 +3,7 @@ import hashlib
 import random
 import re
 import string
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -86,6 +87,15 @@ def test_unseen_secrets_are_found_and_look_alikes_left_alone(spark, model):
     assert np.mean((model.probabilities(encoded) - truth) ** 2) < 0.02
 
 
+def test_letters_alone_are_judged_as_a_password_or_value_but_not_as_a_bare_word(spark, model):
+    # These passwords are made up for the test.
+    texts = ["postgres://admin:swordfish@db", "pwd=correcthorsebattery", "an Internationalization"]
+    found = by_id(scan_secrets(table(spark, enumerate(texts)), replace(model, threshold=0.0)))
+    judged = [[text[s.start : s.end] for s in found[i].secrets] for i, text in enumerate(texts)]
+    assert "swordfish" in judged[0]
+    assert judged[1:] == [["correcthorsebattery"], []]
+
+
 def test_findings_of_one_class_are_refused(spark):
     with pytest.raises(ValueError, match="too few findings"):
         fit_secret_model(finding_table(spark, [row for row in findings(4, 40) if row[3]]))
