@@ -22,7 +22,7 @@ _CONFIDENCE = 0.95
 
 
 class _Pattern(NamedTuple):
-    """The last group of ``regex`` is a span of this ``kind`` if it has ``min_length`` or more."""
+    """A match of ``regex`` counts if its value, the last group, has ``min_length`` or more."""
 
     kind: str
     regex: str
@@ -30,7 +30,16 @@ class _Pattern(NamedTuple):
     skips_plain_words: bool = False
 
 
-# The patterns whose spans are always reported.
+class _Span(NamedTuple):
+    """What is reported, and the bounds of the ``value`` in it that the network scores."""
+
+    kind: str
+    start: int
+    end: int
+    value: tuple[int, int]
+
+
+# The patterns whose whole matches are always reported.
 _BASE = (
     _Pattern(
         "assign",
@@ -113,10 +122,11 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """``docs`` with ``secrets``: the ``kind``, ``start``, ``end`` and ``probability`` of each.
 
     Positions count code points, and the end is exclusive. Three kinds are always reported, each
-    leftmost and without overlaps among its own: ``assign`` (a value of 6 or more characters given
-    to a password, secret, token or API key), ``access`` (a cloud access key id) and ``hex`` (24
-    or more lower-case hex digits). The network scores these and all other candidates, and adds
-    as ``learned`` those that reach its threshold. Spans are ordered by start, then by kind.
+    leftmost and without overlaps among its own: ``assign`` (a password, secret, token or API key
+    that is given a value of 6 or more characters, from that name to the value's end), ``access``
+    (a cloud access key id) and ``hex`` (24 or more lower-case hex digits). The network scores
+    their values and all other candidates, and adds as ``learned`` those that reach its threshold.
+    Spans are ordered by start, then by kind.
 
     A null text has no secrets. Nothing is shuffled.
     """
@@ -127,8 +137,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         spans, encoded = [], []
         for row, (text, *has) in enumerate(zip(texts.to_pylist(), *present)):
             found = _spans(text, [pattern for pattern, occurs in zip(patterns, has) if occurs])
-            spans += [(row, *span) for span in found]
-            encoded += [encode(text, start, end) for _, start, end in found]
+            spans += [(row, span.kind, span.start, span.end) for span in found]
+            encoded += [encode(text, *span.value) for span in found]
         counts, reported = np.zeros(len(texts), np.int64), []
         for (row, kind, start, end), probability in zip(spans, model.probabilities(encoded)):
             if kind != LEARNED_KIND or probability >= model.threshold:
@@ -165,21 +175,23 @@ def summarize_secrets(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _spans(text: str, patterns: Sequence[_Pattern]) -> list[tuple[str, int, int]]:
+def _spans(text: str, patterns: Sequence[_Pattern]) -> list[_Span]:
     """All base spans, and the candidates that are neither bare words nor inside another span."""
     spans, covered = [], np.zeros(len(text), bool)
     for kind, regex, min_length, skips_plain_words in patterns:
         for match in re.finditer(regex, text, re.ASCII):
-            start, end = match.span(match.lastindex)
+            start, end = value = match.span(match.lastindex)
             if end - start < min_length:
                 continue
             if skips_plain_words and _PLAIN_WORD.fullmatch(text, start, end):
                 continue
-            if kind == LEARNED_KIND and covered[start:end].all():
+            if kind != LEARNED_KIND:
+                start, end = match.span()
+            elif covered[start:end].all():
                 continue
             covered[start:end] = True
-            spans.append((kind, start, end))
-    return sorted(spans, key=lambda span: span[1])
+            spans.append(_Span(kind, start, end, value))
+    return sorted(spans, key=lambda span: span.start)
 
 
 def _platt_scaling(scored: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
