@@ -17,7 +17,7 @@ from spokehouse.functions.numeric import clamp
 from spokehouse.functions.stations import STATION, STATION_HOUR, in_service, is_unavailable
 from spokehouse.learning.logistic import learn_probability
 from spokehouse.models.hourly import station_hours
-from spokehouse.session import materialize
+from spokehouse.session import materialize, sorting_tasks
 
 HORIZON_HOURS = 3
 
@@ -66,6 +66,7 @@ def _healthy_hours(snapshots: DataFrame, horizon: int) -> DataFrame:
     return (
         station_hours(snapshots)
         .where(in_service())
+        .repartition(sorting_tasks(snapshots), *STATION)
         .withColumn("hour", clock.period_number("date_hour_utc", clock.HOUR))
         .withColumns(context)
         .where(~is_unavailable())

@@ -1,7 +1,8 @@
 """From readings to station hours.
 
-Readings shrink to one row per station and hour before anything is shuffled. From there on the
+Readings shrink to one row per station and day before anything is shuffled. From there on the
 calendar bounds the rows of a station, so a window per station is safe however often it reports.
+The hours of a day come out side by side, so their keys compress well in any later shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,12 @@ from pyspark.sql import functions as F
 from spokehouse.functions import clock
 from spokehouse.functions.numeric import percentage, safe_divide
 from spokehouse.functions.stations import STATION, STATION_HOUR, bikes_docked, capacity
+from spokehouse.operators import slots
+
+# A count has a code from 1 up for each 32-bit value, and 0 for null.
+_CODES, _CODE_OF_ZERO = 2**32 + 1, 2**31 + 1
+# Measured from the middle of its hour, a time leaves room for a code in the same 64 bits.
+_HALF_HOUR_MICROS = clock.HOUR // clock.MICROSECOND // 2
 
 
 def station_hours(snapshots: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -24,13 +31,17 @@ def station_hours(snapshots: DataFrame, since: datetime | None = None) -> DataFr
     """
     start = since and clock.next_boundary(since, clock.HOUR)
     recent = clock.rows_since(snapshots, "snapshot_ts_utc", start)
-    hour = clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc")
-    # One max_by per count, not one over a struct, keeps this a hash aggregation without a sort.
-    last = recent.groupBy(*STATION, hour).agg(
-        F.max_by("bikes_available", "snapshot_ts_utc").alias("bikes_available"),
-        F.max_by("docks_available", "snapshot_ts_utc").alias("docks_available"),
-        F.max("snapshot_ts_utc").alias("last_snapshot_ts"),
-        F.count("*").alias("snapshots"),
+    # Readings without a time gather in the first slot of a day without a date.
+    filed = slots.with_date_and_hour(recent, "snapshot_ts_utc").fillna({"hour": 0})
+    stamped = {"bikes": _stamped("bikes_available"), "docks": _stamped("docks_available")}
+    per_hour = {"bikes": "max(bikes)", "docks": "max(docks)", "snapshots": "count(*)"}
+    days = slots.fold(filed.withColumns(stamped), STATION, **per_hour)
+    last = slots.unfold(days, *per_hour).select(
+        *STATION_HOUR,
+        _count_of("bikes").alias("bikes_available"),
+        _count_of("docks").alias("docks_available"),
+        _time_of("bikes").alias("last_snapshot_ts"),
+        "snapshots",
     )
     return last.withColumn("capacity", capacity()).withColumn("bikes_docked", bikes_docked())
 
@@ -66,5 +77,25 @@ def station_deltas(docked: DataFrame) -> DataFrame:
     return changes.withColumns({"arrivals": _rise(delta), "departures": _rise(-delta)})
 
 
+def _stamped(count: str) -> Column:
+    """A count and its time as one number, which is greatest for the last reading of an hour.
+
+    Its maximum needs half the fields of ``max_by``, so a whole day fits Spark's generated code.
+    """
+    micros = F.pmod(F.unix_micros("snapshot_ts_utc"), F.lit(2 * _HALF_HOUR_MICROS))
+    code = F.coalesce(F.col(count).cast("long") + _CODE_OF_ZERO, F.lit(0))
+    return F.coalesce((micros - _HALF_HOUR_MICROS) * _CODES + code, F.lit(0))
+
+
+def _count_of(stamped: str) -> Column:
+    code = F.pmod(stamped, F.lit(_CODES))
+    return F.when(code > 0, code - _CODE_OF_ZERO).cast("int")
+
+
+def _time_of(stamped: str) -> Column:
+    from_middle = F.expr(f"({stamped} - pmod({stamped}, {_CODES})) div {_CODES}")
+    return F.timestamp_micros(F.unix_micros("date_hour_utc") + _HALF_HOUR_MICROS + from_middle)
+
+
 def _rise(change: Column) -> Column:
     return F.when(change < 0, 0).otherwise(change)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
@@ -15,7 +15,9 @@ from spokehouse.functions.stations import NETWORK_HOUR, STATION, STATION_HOUR
 from spokehouse.models.hourly import bikes_docked_hourly
 from spokehouse.models.marts import station_digest
 from spokehouse.models.staging import stage_snapshots
+from spokehouse.operators import slots
 from spokehouse.operators.merge import OnSchemaChange, replace_groups, upsert
+from spokehouse.operators.sieve import sift
 from spokehouse.plans.newest import NewestReadings
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import materialize
@@ -103,19 +105,30 @@ def repair_docked_hours(table: Table, raw: DataFrame, loaded_since: datetime) ->
     """Correct the station hours of newly loaded readings, however old, and return the changes.
 
     A reading without a load time counts as new. Only the partitions that hold a changed hour
-    are rewritten.
+    are rewritten. Station days without a new reading are sifted out ahead of every join.
     """
-    loaded_at = F.col("loaded_at_utc")
+    loaded_at, hour = F.col("loaded_at_utc"), clock.truncate_to_hour("snapshot_ts_utc")
     arrivals = raw.where(loaded_at.isNull() | (loaded_at >= clock.instant(loaded_since)))
-    hour = clock.truncate_to_hour("snapshot_ts_utc").alias("date_hour_utc")
-    touched = materialize(arrivals.select(*STATION, hour).distinct(), "touched-hours")
+    days = slots.with_date_and_hour(arrivals, "snapshot_ts_utc").groupBy(*STATION, "date")
+    new_hours = F.expr("bit_or(shiftleft(1, hour))").alias("new_hours")
+    touched = materialize(days.agg(new_hours, F.min(hour).alias("date_hour_utc")), "touched-days")
     since = clock.fetch_time(touched, F.min("date_hour_utc"))
-    readings = clock.rows_since(stage_snapshots(raw), "snapshot_ts_utc", since).select("*", hour)
-    fresh = bikes_docked_hourly(readings.join(touched, STATION_HOUR, "left_semi"))
+    recent = clock.rows_since(stage_snapshots(raw), "snapshot_ts_utc", since)
+    dated = slots.with_date_and_hour(recent, "snapshot_ts_utc")
+    candidates, _ = sift(dated, touched, [*STATION, "date"])
+    readings = candidates.join(touched.hint("shuffle_hash"), [*STATION, "date"])
+    fresh = bikes_docked_hourly(readings.where(F.getbit("new_hours", "hour") == 1))
+
+    station_day = [*STATION, clock.utc_date("date_hour_utc")]
+
+    def upsert_sifted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        affected, others = sift(stored, batch, station_day)
+        return upsert(affected.hint("merge"), batch, key).unionByName(others)
 
     values = F.struct("bikes_docked", "capacity")
+    stored, _ = sift(table.read_partitions(table.partitions_of(touched)), touched, station_day)
     # Station hours compress so well that their files make them look small enough to broadcast.
-    stored = table.read_partitions(table.partitions_of(touched)).hint("merge")
+    stored = stored.hint("merge")
     compared = fresh.join(stored.select(*STATION_HOUR, values.alias("old")), STATION_HOUR, "left")
     changes = compared.where(~values.eqNullSafe(F.col("old"))).select(
         *STATION_HOUR,
@@ -126,7 +139,7 @@ def repair_docked_hours(table: Table, raw: DataFrame, loaded_since: datetime) ->
         "capacity",
     )
     changes = materialize(changes, "repairs")
-    table.merge(changes.select(*fresh.columns))
+    table.merge(changes.select(*fresh.columns), upsert_sifted)
     return changes
 
 

@@ -20,7 +20,7 @@ _WEEK = 7
 _FOUR_WEEKS = 28
 
 _READINGS = Layout(READING, "snapshot_ts_utc", is_sorted=True)
-_STATION_HOURS = Layout(STATION_HOUR, "date_hour_utc", is_sorted=True)
+_STATION_HOURS = Layout(STATION_HOUR, "date_hour_utc", is_sorted=True, is_dense=True)
 _NETWORK_HOURS = Layout(NETWORK_HOUR, "date_hour_utc", _WEEK)
 _WEATHER_HOURS = Layout(["network_id", "ts_utc"], "ts_utc", _WEEK)
 _POLLS = Layout(["poll_id"], "fetched_at", _WEEK)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -27,6 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The rows that one task should sort at most, and the fewest that are worth a task of their own.
+MAX_TASK_ROWS = 1_000_000
+_MIN_TASK_ROWS = 50_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -87,6 +92,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sorting_tasks(df: DataFrame) -> int:
+    """How many tasks should share a sort of ``df``. Finding out takes a pass over it.
+
+    Spark sizes tasks by compressed bytes, but readings take ten times that room in a sort.
+    """
+    count, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / MAX_TASK_ROWS), min(count // _MIN_TASK_ROWS, cores), 1)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the length of a block. Lost partitions are recomputed."""

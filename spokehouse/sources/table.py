@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import clock
 from spokehouse.operators.merge import upsert
-from spokehouse.session import cached, side_by_side
+from spokehouse.session import cached, side_by_side, sorting_tasks
 from spokehouse.sources.files import Folder
 
 # Spark's name for the partition of null values. It also holds a table that is not split.
@@ -54,6 +54,9 @@ class Layout:
     column is split by its value. In ``order_by`` a leading minus means descending. The files of a
     table that ``is_sorted`` are in key order, which costs a sort but makes them compress well,
     lets filters on the key skip them, and lets a scan reduce each station before it shuffles.
+
+    The rows of a table that ``is_dense`` compress so well that Spark would give a writing task too
+    many to sort. They are counted first, at the cost of one more pass, and dealt out by number.
     """
 
     key: Sequence[str] = ()
@@ -61,6 +64,7 @@ class Layout:
     days: int = 1
     order_by: Sequence[str] = ()
     is_sorted: bool = False
+    is_dense: bool = False
 
 
 @dataclass(frozen=True)
@@ -320,7 +324,9 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Label the rows and give each task few partitions, and a large partition many tasks."""
         labelled = rows.withColumn(_PART, self._label(rows))
-        if self.layout.partition_by:
+        if self.layout.is_dense:
+            labelled = labelled.repartitionByRange(sorting_tasks(rows), _PART, *self.layout.key)
+        elif self.layout.partition_by:
             labelled = labelled.hint("rebalance", _PART)
         if self.layout.is_sorted:
             labelled = labelled.sortWithinPartitions(_PART, *self.layout.key)
