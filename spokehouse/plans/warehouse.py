@@ -79,7 +79,7 @@ LAYOUTS = {
     # The workspace of one stream
     "set_aside": Layout(partition_by="snapshot_ts_utc", days=_WEEK),
     "station_days": Layout([*STATION, "date"], "date"),
-    "station_states": Layout(READING, "snapshot_ts_utc"),
+    "station_states": Layout(READING, "snapshot_ts_utc", is_dense=True),
     "station_heads": Layout(STATION),
     "load_slots": Layout(["network_id", "slot"], "slot", _WEEK),
     "network_heads": Layout(["network_id"]),

@@ -14,7 +14,7 @@ from spokehouse.models.marts import station_status_current
 from spokehouse.models.staging import stage_snapshots
 from spokehouse.operators.latest import latest
 from spokehouse.plans.quality import FRESHNESS
-from spokehouse.session import side_by_side
+from spokehouse.session import side_by_side, sorting_tasks
 from spokehouse.sources.table import NULL_PARTITION
 from spokehouse.streaming.runner import Stream, is_late
 from spokehouse.streaming.timeline import Timeline
@@ -68,10 +68,20 @@ def status_changes(stream: Stream) -> None:
 
 
 def _turns(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings that change their station's state, given each day's ``previous_state``."""
+    """The readings that change their station's state, given each day's ``previous_state``.
+
+    The readings are sorted once, in tasks of a bounded size. Only those that open a day or differ
+    from the one before go on to the join.
+    """
     within_day = Window.partitionBy(*_STATION_DAY).orderBy("snapshot_ts_utc")
-    before = F.coalesce(F.lag("state").over(within_day), "previous_state", F.lit("ok"))
-    steps = readings.join(days.select(*_STATION_DAY, "previous_state"), _STATION_DAY).select(
+    candidates = (
+        readings.repartition(sorting_tasks(readings), *_STATION_DAY)
+        .withColumn("earlier_state", F.lag("state").over(within_day))
+        .where(~F.col("state").eqNullSafe(F.col("earlier_state")))
+    )
+    before = F.coalesce("earlier_state", "previous_state", F.lit("ok"))
+    openings = days.select(*_STATION_DAY, "previous_state").hint("merge")
+    steps = candidates.join(openings, _STATION_DAY).select(
         *STATION,
         F.col("snapshot_ts_utc").alias("changed_at"),
         before.alias("from_state"),

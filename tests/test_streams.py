@@ -9,12 +9,14 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokehouse import session
 from spokehouse.cli import STREAMS
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import streams_sql
 from spokehouse.queries.inputs import AS_OF
 from spokehouse.sources.raw import RawFolder
 from spokehouse.sources.schemas import RAW_TIME_COLUMNS
+from spokehouse.sources.table import Table
 from spokehouse.streaming import hourly, monitoring
 from spokehouse.streaming.runner import Stream
 from tests import awkward
@@ -115,3 +117,24 @@ def test_a_late_reading_can_withdraw_an_event(spark, warehouse, tmp_path):
         monitoring.status_changes(Stream("events", RawFolder(spark, str(tmp_path)), warehouse))
     events = rows(warehouse.read("status_changes"), "changed_at", "from_state", "to_state")
     assert events == [(earlier, "ok", "empty")]
+
+
+def test_states_are_sorted_in_tasks_of_a_bounded_size(
+    spark, warehouse, tmp_path, monkeypatch, capsys
+):
+    write = Table._write
+
+    def explained(table, base, labelled):
+        if table.path.endswith(("station_states", "status_changes")):
+            labelled.explain()
+        return write(table, base, labelled)
+
+    monkeypatch.setattr(Table, "_write", explained)
+    monkeypatch.setattr(session, "MAX_TASK_ROWS", 10)
+    levels = {"08:00": 0, "08:20": 0, "08:40": 1}
+    readings = [reading(time, levels[time], 5, f"s{n}") for time in levels for n in range(10)]
+    deliver(tmp_path, "station_snapshot", readings)
+    monitoring.status_changes(Stream("events", RawFolder(spark, str(tmp_path)), warehouse))
+    events = rows(warehouse.read("status_changes"), "changed_at", "from_state", "to_state")
+    assert events == [(at("08:00"), "ok", "empty")] * 10 + [(at("08:40"), "empty", "ok")] * 10
+    assert capsys.readouterr().out.count(", 3), REPARTITION_BY_NUM") == 2
