@@ -58,6 +58,12 @@ class Model:
         return self.transform(first, *others, as_of, self.window_days)
 
 
+def _whole_digest(snapshots: DataFrame) -> DataFrame:
+    """A digest that is replaced whole is never updated, so it needs no rows for every day."""
+    digest = marts.station_digest(snapshots, by_day=False)
+    return digest.withColumn("date", clock.utc_date("snapshot_ts_utc"))
+
+
 MODELS = {
     "stg_station_snapshot": Model(staging.stage_snapshots, ["station_snapshot"], is_view=True),
     "stg_weather_hourly": Model(staging.stage_weather, ["weather_hourly"], is_view=True),
@@ -67,7 +73,7 @@ MODELS = {
     "bikes_moved_hourly": Model(
         rides.bikes_moved_hourly, ["bikes_docked_hourly"], lookback=incremental.MOVED_LOOKBACK
     ),
-    DIGEST: Model(marts.station_digest, ["stg_station_snapshot"]),
+    DIGEST: Model(_whole_digest, ["stg_station_snapshot"]),
     "station_status_current": Model(marts.station_status_current, [DIGEST]),
     "station_problem_summary": Model(
         marts.station_problem_summary,

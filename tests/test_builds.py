@@ -160,6 +160,16 @@ def test_a_polling_cycle_catches_up_with_corrections_that_a_stopped_one_landed(s
     assert rows(digest, "station_id", "name", "bikes_available") == expected
 
 
+def test_the_digest_has_rows_by_day_only_where_it_is_updated_by_day(spark, warehouse, tmp_path):
+    readings = [reading(f"2026-01-{day} 08:00", day, 5) for day in (10, 11, 12)]
+    folder = RawFolder(spark, write_tables(tmp_path, station_snapshot=readings))
+    warehouse["station_snapshot"].replace(folder.read("station_snapshot"))
+    for sources, kept in ((folder, [12]), (warehouse, [10, 11, 12])):
+        Build(warehouse, sources, at("12:00")).run(["station_status_current"])
+        assert rows(warehouse.read("station_digest"), "bikes_available") == [(n,) for n in kept]
+        assert rows(warehouse.read("station_status_current"), "bikes_available") == [(12,)]
+
+
 def test_gates_keep_a_failed_network_out_of_everything_downstream(spark, warehouse, tmp_path):
     last_readings = {
         "sound": reading("09:00", 0, 4),
