@@ -19,6 +19,7 @@ from spokehouse.learning.logistic import learn_probability
 from spokehouse.operators.districts import DISTRICT_M, with_district
 from spokehouse.operators.latest import latest
 from spokehouse.operators.skew import salted_join
+from spokehouse.operators.slots import fold, with_date_and_hour
 from spokehouse.session import materialize
 
 HORIZON_DAYS = 7
@@ -36,36 +37,61 @@ _PRIOR_DAYS = 50
 
 
 def daily_faults(hours: DataFrame) -> DataFrame:
-    """Each station day's ``fault``, null if it had none, and its ``usage`` in bikes moved."""
+    """Each station day's ``fault``, null if it had none, and its ``usage`` in bikes moved.
+
+    Hours are folded into days before they are shuffled, and days are linked by their two ends.
+    """
     bikes, capacity = F.col("bikes_available"), F.col("capacity")
-    past_week = Window.partitionBy(*STATION).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
-    in_order = Window.partitionBy(*STATION).orderBy("date_hour_utc")
-    # A change that comes with another capacity is a faulty count or a rebuild, not a ride.
-    moved = F.when(capacity == F.lag(capacity).over(in_order), bikes - F.lag(bikes).over(in_order))
-    days = (
-        hours.withColumn("moved", F.abs(moved))
-        .groupBy(*STATION, clock.utc_date("date_hour_utc").alias("date"))
-        .agg(
-            F.sum("moved").alias("usage"),
-            F.max("last_snapshot_ts").alias("last_seen_at"),
-            F.count_if(capacity == 0).alias("shut"),
-            F.count_if(capacity.isNull() | (bikes < 0)).alias("unreadable"),
-            F.count_if(~is_unavailable()).alias("stocked"),
-            (F.max("bikes_docked") - F.min("bikes_docked")).alias("swing"),
-            F.sort_array(F.collect_list(F.when(capacity > 0, capacity))).alias("capacities"),
-        )
-        .withColumn("typical", F.get("capacities", (F.size("capacities") / 2).cast("int")))
-        .withColumn("docks", F.max("typical").over(past_week))
+    folded = fold(
+        with_date_and_hour(hours, "date_hour_utc"),
+        STATION,
+        F.max("last_snapshot_ts").alias("last_seen_at"),
+        F.count_if(capacity == 0).alias("shut"),
+        F.count_if(capacity.isNull() | (bikes < 0)).alias("unreadable"),
+        F.count_if(~is_unavailable()).alias("stocked"),
+        (F.max("bikes_docked") - F.min("bikes_docked")).alias("swing"),
+        # An hour with unknown bikes keeps its slot. It has no capacity, so it shows no ride.
+        bikes="max(coalesce(bikes_available, 0))",
+        capacity="max(capacity)",
+    )
+    reported = F.filter(F.arrays_zip("bikes", "capacity"), lambda hour: hour["bikes"].isNotNull())
+    capacities = F.sort_array(F.filter("capacity", lambda docks: docks > 0))
+    moves = F.transform("reported", lambda hour, i: _moved(F.get("reported", i - 1), hour))
+    summed = folded.withColumns({"reported": reported, "capacities": capacities}).withColumns(
+        {
+            "opening": F.get("reported", 0),
+            "closing": F.try_element_at("reported", F.lit(-1)),
+            "usage": F.aggregate(moves, F.lit(None).cast("long"), _add_known),
+            "typical": F.get("capacities", (F.size("capacities") / 2).cast("int")),
+            "lasting_low": F.get("capacities", _FAULT_HOURS - 1),
+        }
+    )
+    by_day = Window.partitionBy(*STATION).orderBy("day_number")
+    overnight = _moved(F.lag("closing").over(by_day), F.col("opening"))
+    days = summed.withColumn("day_number", F.unix_date("date")).withColumns(
+        {
+            "usage": _add_known(F.col("usage"), overnight),
+            "docks": F.max("typical").over(by_day.rangeBetween(-6, 0)),
+        }
     )
     fault = (
         F.when(F.col("shut") >= _FAULT_HOURS, "shut")
         .when(F.col("unreadable") >= _FAULT_HOURS, "no_counts")
         .when((F.col("stocked") >= _FROZEN_HOURS) & (F.col("swing") == 0), "frozen")
-        .when(F.get("capacities", _FAULT_HOURS - 1) < F.col("docks"), "docks_lost")
+        .when(F.col("lasting_low") < F.col("docks"), "docks_lost")
     )
     return days.select(*STATION, "date", "usage", "last_seen_at", fault.alias("fault"))
 
 
+def _moved(before: Column, after: Column) -> Column:
+    """A change that comes with another capacity is a faulty count or a rebuild, not a ride."""
+    return F.when(before["capacity"] == after["capacity"], F.abs(after["bikes"] - before["bikes"]))
+
+
+def _add_known(total: Column, more: Column) -> Column:
+    return F.coalesce(total + more, total, more)
+
+
 def repair_risk(
     hours: DataFrame, weather: DataFrame, tickets: DataFrame, as_of: datetime
 ) -> DataFrame:

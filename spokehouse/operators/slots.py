@@ -20,19 +20,22 @@ def with_date_and_hour(rows: DataFrame, time: Column | str) -> DataFrame:
     return rows.withColumns({"date": clock.utc_date(time), "hour": clock.hour_of_day(time)})
 
 
-def fold(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
-    """Group by ``key`` and ``date``, with each SQL aggregate evaluated apart for every ``hour``."""
+def fold(rows: DataFrame, key: Sequence[str], *daily: Column, **aggregates: str) -> DataFrame:
+    """Group by ``key`` and ``date``, with each SQL aggregate evaluated apart for every ``hour``.
+
+    The ``daily`` aggregates are evaluated over the whole day.
+    """
     per_hour = {name: sql + " FILTER (WHERE hour = {hour})" for name, sql in aggregates.items()}
-    return combine(rows, key, **per_hour)
+    return combine(rows, key, *daily, **per_hour)
 
 
-def combine(days: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
+def combine(days: DataFrame, key: Sequence[str], *daily: Column, **aggregates: str) -> DataFrame:
     """Group folded rows by ``key`` and ``date``, with aggregates such as ``sum(x[{hour}])``."""
     arrays = [
         F.expr(f"array({', '.join(sql.format(hour=hour) for hour in range(24))})").alias(name)
         for name, sql in aggregates.items()
     ]
-    return days.groupBy(*key, "date").agg(*arrays)
+    return days.groupBy(*key, "date").agg(*arrays, *daily)
 
 
 def last_filled(array: str) -> Column:

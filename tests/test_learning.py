@@ -226,6 +226,16 @@ def test_new_faults_of_a_held_out_week_are_ranked_better_than_by_past_tickets(sp
     assert model > max(0.68, baseline + 0.1)
 
 
+def test_usage_is_followed_across_gaps_and_nights_without_sorting_hours(spark, capsys):
+    counts = {1: (1, 9), 5: (4, 6), 6: (None, 6), 7: (9, 1), 8: (7, 3), 50: (0, 10), 80: (5, 6)}
+    readings = [reading(CUTOFF + hour * HOUR, *pair) for hour, pair in counts.items()]
+    days = repairs.daily_faults(station_hours(staged(spark, *readings)))
+    assert [moved for _, moved in rows(days, "date", "usage")] == [3 + 2, 7, None]
+    days.explain()
+    sorts = [step for step in capsys.readouterr().out.splitlines() if "Sort [" in step]
+    assert sorts and not any("date_hour_utc" in step for step in sorts)
+
+
 def test_present_faults_are_told_from_predicted_ones(spark):
     just_heard, silent = NOW - DAY, NOW - DAY - timedelta(seconds=1)
     stations = [
